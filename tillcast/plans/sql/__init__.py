@@ -1,0 +1,25 @@
+"""The jobs' results stated again in DuckDB SQL, for cross-checking them on a sample of the data.
+
+Each file holds one statement over the input tables. A line ``-- uses: a, b`` names the other files it reads from.
+"""
+
+import re
+from importlib.resources import files
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def statement(name: str) -> str:
+    """The named statement, made self-contained by putting all that it uses in a WITH clause."""
+    parts: dict[str, str] = {}
+
+    def add(part: str) -> None:
+        text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+        for line in _USES.findall(text):
+            for used in line.split(", "):
+                add(used)
+        parts.setdefault(part, text)
+
+    add(name)
+    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -1,14 +1,18 @@
 """Building small tables and comparing results."""
 
 import datetime as dt
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tillcast.plans.sql import statement
+from tillcast.sources import files
 
 
 def day(text):
@@ -72,3 +76,17 @@ def assert_same_rows(frame, expected):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stop_before_finishing(version):
+    """Expect the block to die after writing the data of an output version, just before it would be finished."""
+    write_json = files.write_json
+
+    def stopping(spark, path, value):
+        if path.endswith(f"{version}/_report.json"):
+            raise RuntimeError("stopped by the test")
+        write_json(spark, path, value)
+
+    with mock.patch.object(files, "write_json", stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield

@@ -62,7 +62,7 @@ def fit_trees(rows: DataFrame, features: Sequence[str], settings: BoostingSettin
         seed=settings.seed,
     )
     model = learner.fit(checkpoint(arranged.select(array_to_vector("values").alias("features"), "label")))
-    return _node_table(spark, model, features)
+    return node_table(spark, model, features)
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:
@@ -70,7 +70,7 @@ def _task_count(spark: SparkSession, rows: int) -> int:
     return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
-def _node_table(spark: SparkSession, model: GBTRegressionModel, features: Sequence[str]) -> pd.DataFrame:
+def node_table(spark: SparkSession, model: GBTRegressionModel, features: Sequence[str]) -> pd.DataFrame:
     """Convert through MLlib's saved form, the only one in which PySpark shows a model's nodes."""
     folder = new_folder(spark)
     model.save(folder)

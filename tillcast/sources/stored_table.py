@@ -4,7 +4,7 @@ A load rewrites only the partitions it touches, as a new output version whose re
 partition. Until that report exists, readers and retries see the table as it was.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,12 +46,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All current rows."""
-        facts = latest(self._spark, self._root, "a stored table").facts
-        return self._read(facts, facts["partitions"])
+        return read_stored(self._spark, self._root)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of those partitions that ``rows`` fall into."""
-        return self._read(latest(self._spark, self._root, "a stored table").facts, self._partitions_of(rows))
+        return read_stored(self._spark, self._root, self._partitions_of(rows))
 
     def merge(
         self,
@@ -72,7 +71,7 @@ class StoredTable:
         if holders:
             changes = checkpoint(changes)
             touched = self._partitions_of(changes)
-            rows = combine(self._read(facts, touched), changes)
+            rows = combine(read_stored(self._spark, self._root, touched), changes)
             holders = {name: version for name, version in holders.items() if name not in touched}
         with publish(self._spark, self._root) as output:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
@@ -101,10 +100,16 @@ class StoredTable:
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {f"{_PARTITION}={row[0]}" for row in rows.select(self._partition).distinct().collect()}
 
-    def _read(self, facts: dict[str, Any], partitions: Iterable[str]) -> DataFrame:
-        holders = facts["partitions"]
-        paths = [Output(self._spark, self._root, holders[name]).path(name) for name in partitions if name in holders]
-        return self._spark.read.schema(StructType.fromJson(facts["schema"])).parquet(*paths)
+
+def read_stored(spark: SparkSession, root: str, partitions: Container[str] | None = None) -> DataFrame:
+    """The current rows of the stored table in ``root``, or of some of its partitions."""
+    facts = latest(spark, root, "a stored table").facts
+    paths = [
+        Output(spark, root, version).path(name)
+        for name, version in facts["partitions"].items()
+        if partitions is None or name in partitions
+    ]
+    return spark.read.schema(StructType.fromJson(facts["schema"])).parquet(*paths)
 
 
 def append_load(root: str, load: int, rows: DataFrame) -> None:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, copy_tables, day, values, write_arrow
+from tests.support import assert_same_rows, copy_tables, day, write_arrow
 from tillcast.errors import InputError, MissingInputError
 from tillcast.functions.csv_text import split_fields, split_records
 from tillcast.plans.ingest import infer_export_schema, read_sales_csv, validate_export_files
@@ -145,7 +145,8 @@ def test_unknown_columns_become_features(spark, tiny_data, tmp_path):
 def test_open_schema_table_keeps_every_unit(spark, small_data):
     periods = build_period_table_open_schema(spark, small_data)
     assert {"weight_kg", "remark", "price_list", "rolling_std_28"} <= set(periods.columns)
-    totals = [rows.groupBy("site_no", "item_no").sum("quantity") for rows in (periods, read_sales_csv(spark, small_data))]
+    records = read_sales_csv(spark, small_data)
+    totals = [rows.groupBy("site_no", "item_no").sum("quantity") for rows in (periods, records)]
     assert_same_rows(totals[0], totals[1].fillna(0))
 
 

@@ -81,9 +81,9 @@ def test_attributes_come_from_the_first_line_and_fill_forward_then_backward(spar
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 90), st.none() | st.floats(-1e3, 1e6)), min_size=1, max_size=40))
+@given(st.lists(st.tuples(st.integers(0, 150), st.none() | st.floats(-1e3, 1e6)), min_size=1, max_size=40))
 def test_history_features_equal_their_definition(spark, lines):
-    spec = HistorySpec([2, 80], [1, 5, features.LONGEST_UNROLLED_WINDOW + 6])
+    spec = HistorySpec([2, 80], [1, 5, 15, 30, 120])
     offsets = range(min(at for at, _ in lines), max(at for at, _ in lines) + 1)
     totals = [sum(sold or 0.0 for at, sold in lines if at == offset) for offset in offsets]
     rows = features.add_daily_history(daily.quantity_panel(lines_of(spark, A=lines)), spec).sort("sale_day").collect()

@@ -90,7 +90,8 @@ def test_a_large_lookup_spreads_a_hot_key_over_all_tasks(spark, no_broadcast):
 
 def test_labels_and_flags(spark):
     schema = "k string, single string, empty string"
-    vocabulary = Vocabulary.fit(small_table(spark, [(k, "x", None) for k in ("b", "", "b", "B")], schema), ["k", "single", "empty"])
+    seen = small_table(spark, [(k, "x", None) for k in ("b", "", "b", "B")], schema)
+    vocabulary = Vocabulary.fit(seen, seen.columns)
     rows = small_table(spark, [(k, "x", None) for k in ("", "B", "b", None, "unseen")], schema)
     assert vocabulary.encode_labels(rows).collect() == [(code, 0, 0) for code in (0, 1, 2, 3, 3)]
     assert vocabulary.encode_onehot(rows).collect() == [([], []), ([0], ["k_B"]), ([1], ["k_b"]), ([], []), ([], [])]

@@ -43,8 +43,8 @@ def test_empty_text_is_a_level_and_null_is_nothing(spark, tiny_data, tmp_path):
 
 
 def test_active_series(spark, small_data):
-    lines = usable_lines(read_lines(spark, small_data)).select("site_no", "item_no", F.unix_date("sale_day").alias("day"))
-    lines = lines.toArrow().to_pandas()
+    lines = usable_lines(read_lines(spark, small_data))
+    lines = lines.select("site_no", "item_no", F.unix_date("sale_day").alias("day")).toArrow().to_pandas()
     periods = lines.groupby((lines.day - lines.day.min()) // 14)
     estimates = approx_active_series(spark, small_data).sort("start_date").collect()
     for row, (number, own) in zip(estimates, periods, strict=True):

@@ -9,7 +9,15 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, copy_tables, read_arrow, run_sql, stop_before_finishing, write_arrow, write_like
+from tests.support import (
+    assert_same_rows,
+    copy_tables,
+    read_arrow,
+    run_sql,
+    stop_before_finishing,
+    write_arrow,
+    write_like,
+)
 from tillcast.errors import InputError, MissingInputError
 from tillcast.plans.incremental import PeriodStore, refresh_period_table, upsert_daily_totals
 from tillcast.plans.splits import store_and_reload_splits
@@ -137,7 +145,8 @@ def test_a_refresh_reaches_series_without_new_lines(spark, tiny_data, tmp_path,
 
 
 def test_a_load_with_other_columns_is_refused(spark, tiny_data, tmp_path):
-    store, lines, holidays = PeriodStore(spark, str(tmp_path)), read_lines(spark, tiny_data), read_holidays(spark, tiny_data)
+    store = PeriodStore(spark, str(tmp_path))
+    lines, holidays = read_lines(spark, tiny_data), read_holidays(spark, tiny_data)
     store.refresh(1, lines.limit(0), holidays)
     with pytest.raises(InputError, match="attributes"):
         store.refresh(2, lines.drop("price_list"), holidays)

@@ -78,7 +78,8 @@ def test_period_totals(tiny_data, replay):
 
 def test_latest_features(spark, tiny_data, replay):
     latest = replay(stream_latest_features, "till_lines", "latest_features")
-    last_days = top_per_group(daily_feature_panel(spark, tiny_data), ["site_no", "item_no"], [F.desc("sale_day")], 1, "n")
+    panel = daily_feature_panel(spark, tiny_data)
+    last_days = top_per_group(panel, ["site_no", "item_no"], [F.desc("sale_day")], 1, "n")
     assert_same_rows(latest, last_days.select(latest.columns))
 
 

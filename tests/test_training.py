@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, copy_tables, day, read_arrow, stop_before_finishing, values, write_arrow
+from tests.support import assert_same_rows, day, read_arrow, stop_before_finishing, values, write_arrow
 from tillcast.errors import InputError, MissingColumnsError, MissingInputError
 from tillcast.models.boosting import BoostingSettings, node_table
 from tillcast.models.demand import load_model
@@ -131,7 +131,8 @@ def test_the_history_model_agrees_with_its_recursion_and_leaks_nothing(spark, sm
     for column in ("predicted_quantity_normal", "predicted_quantity_recursive"):
         assert error_ratio(predictions, column, read_periods(spark, small_data), 1) < 1
     gap = F.expr("greatest(predicted_quantity_normal, 0) - predicted_quantity_recursive")
-    assert set(values(predictions.groupBy("site_no", "item_no").agg(F.min_by(gap, "start_date").alias("gap")), "gap")) == {0}
+    first_steps = predictions.groupBy("site_no", "item_no").agg(F.min_by(gap, "start_date").alias("gap"))
+    assert set(values(first_steps, "gap")) == {0}
     changed = training.backtest_history_model(spark, with_other_test_quantities(small_data, tmp_path), boosting=QUICK)
     assert_same_rows(*[rows.select(*KEY, "predicted_quantity_recursive") for rows in (changed, predictions)])
 

@@ -18,6 +18,16 @@ from tillcast.jobs import all_jobs
 from tillcast.models.scoring import Scorer
 from tillcast.sources.outputs import publish
 
+# Applied unless the cluster or the user has chosen otherwise.
+_DEFAULT_SETTINGS = {
+    # The JVM never compiles a longer method, so very wide tables run faster without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keeps the streams' per-series state on disk instead of in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. The master and cluster settings come from ``spark-submit`` or Spark's defaults."""
@@ -27,6 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tillcast {job.__name__}").getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     try:
         if "output_dir" in inspect.signature(job).parameters or "output_dir" not in options:
             result = job(spark, input_dir, **options)

@@ -30,9 +30,14 @@ PREDICTED_ONE_STEP = "predicted_quantity_normal"
 PREDICTED_RECURSIVE = "predicted_quantity_recursive"
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(quoted(name))
 
 
 def other_columns(frame: DataFrame, excluded: Iterable[str]) -> list[str]:

@@ -30,14 +30,13 @@ def one_step_backtest(model: DemandModel, periods: DataFrame, is_test: Column) -
 
 def two_way_backtest(model: DemandModel, periods: DataFrame, is_test: Column) -> DataFrame:
     """The one-step backtest plus the recursive forecast. Both ride on the same rows, so they need no join."""
-    scorer = model.scorer()
     rows = model.with_inputs(with_name_columns(periods))
-    stepped = forecast_recursively(rows, is_test, scorer, keep=(*SERIES_NAMES, QUANTITY, *scorer.inputs))
+    stepped = forecast_recursively(rows, is_test, model.scorer(), keep=(*SERIES_NAMES, QUANTITY), one_step=True)
     return stepped.select(
         *PERIOD_KEY,
         *SERIES_NAMES,
         F.col(QUANTITY).alias(ACTUAL),
-        scorer.column().alias(PREDICTED_ONE_STEP),
+        F.col("one_step_score").alias(PREDICTED_ONE_STEP),
         F.col(PREDICTED).alias(PREDICTED_RECURSIVE),
     )
 

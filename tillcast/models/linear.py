@@ -1,74 +1,58 @@
 """Ridge regression on scaled numbers and sparse one-hot flags."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillcast.columns import PREDICTED, QUANTITY, named
+from tillcast.columns import PERIOD_KEY, PREDICTED, QUANTITY, named
 from tillcast.operators.encoding import FLAG_POSITIONS
 from tillcast.operators.preparation import Preparation
-from tillcast.runtime import small_table
+from tillcast.runtime import new_folder, small_table
 
 # Rolling sums and means are nearly collinear; a slight penalty keeps their weights finite.
 PENALTY = 0.001
 
+_SPARSE_VECTOR_TYPE = 0
 
-@dataclass(frozen=True)
-class LinearModel:
-    """A fitted regression and the one-hot preparation that it reads."""
-
-    regression: LinearRegressionModel
-    preparation: Preparation
 
-    @classmethod
-    def fit(cls, train: DataFrame, preparation: Preparation, penalty: float = PENALTY) -> LinearModel:
-        """Fit on unprepared rows. MLlib solves narrow problems in one pass and iterates on wide ones."""
-        learner = LinearRegression(featuresCol="_vector", labelCol=QUANTITY, predictionCol=PREDICTED, regParam=penalty)
-        return cls(learner.fit(_with_vector(train.dropna(subset=QUANTITY), preparation)), preparation)
+def linear_matrix(periods: DataFrame, preparation: Preparation) -> DataFrame:
+    """Each row's keys and target, with its prepared numbers followed by its flags as a sparse ``features`` vector.
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Score unprepared rows. Scores are not clipped at 0."""
-        return self.regression.transform(_with_vector(rows, self.preparation)).drop("_vector")
+    MLlib's own encoders describe every level in the schema, which does not scale to a large catalogue. Instead the
+    vector's fields are written to the shared folder and read back as a vector, which also spares the solver's passes
+    from preparing the rows again.
+    """
+    spark, dense = periods.sparkSession, _dense_features(preparation)
+    numbers = F.array([F.coalesce(named(name).cast("double"), F.lit(0.0)) for name in dense])
+    flag_indices = F.transform(FLAG_POSITIONS, lambda position: position.cast("int") + len(dense))
+    vector = F.struct(
+        F.lit(_SPARSE_VECTOR_TYPE).cast("byte").alias("type"),
+        F.lit(len(dense) + preparation.vocabulary.flag_count).alias("size"),
+        F.concat(F.lit(list(range(len(dense)))), flag_indices).alias("indices"),
+        F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(FLAG_POSITIONS))).alias("values"),
+    )
+    folder = new_folder(spark)
+    preparation.apply(periods).select(*PERIOD_KEY, QUANTITY, vector.alias("features")).write.parquet(folder)
+    schema = StructType([*periods.select(*PERIOD_KEY, QUANTITY).schema, StructField("features", VectorUDT())])
+    return spark.read.schema(schema).parquet(folder)
 
-    def weights(self) -> DataFrame:
-        """The weight of every number and flag by ``feature`` name, and the intercept."""
-        flags = self.preparation.vocabulary.flags()
-        dense = _dense_features(self.preparation)
-        names = ["(intercept)", *dense]
-        values = [self.regression.intercept, *self.regression.coefficients.toArray().tolist()]
-        rows = [(at - len(names), names[at] if at < len(names) else None, value) for at, value in enumerate(values)]
-        weights = small_table(flags.sparkSession, rows, "position long, name string, weight double")
-        return weights.join(flags, "position", "left").select(F.coalesce("name", "flag").alias("feature"), "weight")
 
+def fit_linear(matrix: DataFrame, penalty: float = PENALTY) -> LinearRegressionModel:
+    """Fit with an intercept. MLlib solves narrow problems in one pass and iterates on wide ones."""
+    learner = LinearRegression(labelCol=QUANTITY, predictionCol=PREDICTED, regParam=penalty)
+    return learner.fit(matrix.dropna(subset=QUANTITY))
 
-def _dense_features(preparation: Preparation) -> list[str]:
-    return [name for name in preparation.features if name not in preparation.vocabulary.counts]
 
+def named_weights(model: LinearRegressionModel, preparation: Preparation) -> DataFrame:
+    """The intercept and the weight of every number and flag, by ``feature`` name."""
+    flags = preparation.vocabulary.flags()
+    names, weights = ["(intercept)", *_dense_features(preparation)], [model.intercept, *model.coefficients.toArray()]
+    of_numbers = small_table(flags.sparkSession, zip(names, weights, strict=False), "feature string, weight double")
+    of_flags = small_table(flags.sparkSession, enumerate(weights[len(names) :]), "position long, weight double")
+    return of_numbers.union(flags.join(of_flags, "position").select("flag", "weight"))
 
-def _with_vector(rows: DataFrame, preparation: Preparation) -> DataFrame:
-    vector = _sparse_vector(_dense_features(preparation), preparation.vocabulary.flag_count)
-    return preparation.apply(rows).withColumn("_vector", vector)
 
-
-def _sparse_vector(dense: Sequence[str], flag_count: int) -> Column:
-    """The numbers followed by the flags, as an MLlib vector.
-
-    MLlib's own encoders keep metadata for every level in the schema, which does not scale to a large catalogue. Going
-    through the vector's JSON form builds it inside the JVM from the flag positions alone.
-    """
-    numbers = F.array([F.coalesce(named(name).cast("double"), F.lit(0.0)) for name in dense])
-    flag_indices = F.transform(FLAG_POSITIONS, lambda position: position + len(dense))
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(len(dense) + flag_count).alias("size"),
-        F.concat(F.lit(list(range(len(dense)))), flag_indices).alias("indices"),
-        F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(FLAG_POSITIONS))).alias("values"),
-    )
-    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+def _dense_features(preparation: Preparation) -> list[str]:
+    return [name for name in preparation.features if name not in preparation.vocabulary.counts]

@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tillcast.columns import END, IDLE, PREDICTED, QUANTITY, SERIES, START, named, other_columns
 from tillcast.errors import require_columns, require_count
 from tillcast.functions.dates import calendar_parts
+from tillcast.functions.moments import Moments, merge_moments, window_parts
 from tillcast.models.scoring import Features, Scorer, as_features, as_numbers
 from tillcast.operators.daily import by_series
 from tillcast.operators.holidays import HolidayDays
@@ -63,14 +65,17 @@ def pack_series(periods: DataFrame, known: Column, wanted: Column, columns: Sequ
     )
 
 
-def forecast_recursively(periods: DataFrame, is_test: Column, scorer: Scorer, keep: Sequence[str] = ()) -> DataFrame:
+def forecast_recursively(
+    periods: DataFrame, is_test: Column, scorer: Scorer, keep: Sequence[str] = (), one_step: bool = False
+) -> DataFrame:
     """Forecast each series' test rows in date order, starting from its other rows. Test quantities are never read.
 
     Lag and rolling inputs come from the history of totals and predictions, ``days_since_last_sale`` from the idle
-    counter, and all other inputs from the test row. The ``keep`` columns come back with their original values.
+    counter, and all other inputs from the test row. The ``keep`` columns come back with their original values. With
+    ``one_step``, the same pass also scores each untouched row, as ``one_step_score``.
     """
-    columns = (END, *keep, *carried_inputs(scorer))
-    return _step_through(pack_series(periods, ~is_test, is_test, columns, history_depth(scorer)), scorer)
+    columns = (END, *keep, *(scorer.inputs if one_step else carried_inputs(scorer)))
+    return _step_through(pack_series(periods, ~is_test, is_test, columns, history_depth(scorer)), scorer, one_step)
 
 
 def forecast_ahead(
@@ -95,16 +100,19 @@ def forecast_ahead(
     return _step_through(packed, scorer).select(*SERIES, START, END, STEP_NO, PREDICTED)
 
 
-def _step_through(series: DataFrame, scorer: Scorer) -> DataFrame:
+def _step_through(series: DataFrame, scorer: Scorer, one_step: bool = False) -> DataFrame:
     """Unpack the steps into rows with ``step_no``, ``idle_before``, ``raw_score`` and the clipped prediction."""
+    names = ["idle_before", "raw_score", *["one_step_score"] * one_step]
 
-    @F.arrow_udf("array<struct<idle_before: double, raw_score: double>>")
+    @F.arrow_udf(ArrayType(StructType([StructField(name, DoubleType()) for name in names])))
     def outcomes(history: pa.Array, idle: pa.Array, steps: pa.Array) -> pa.Array:
         lengths = steps.value_lengths().to_numpy()
         newest_first = as_numbers(history.flatten()).reshape(len(history), -1).T[::-1]
         rows = as_features(steps.flatten(), carried_inputs(scorer))
-        results = _advance(scorer, newest_first, as_numbers(idle), rows, lengths)
-        entries = pa.StructArray.from_arrays(results, ["idle_before", "raw_score"])
+        results = list(_advance(scorer, newest_first, as_numbers(idle), rows, lengths))
+        if one_step:
+            results.append(scorer.score(steps.flatten()))
+        entries = pa.StructArray.from_arrays(results, names)
         return pa.ListArray.from_arrays(pa.array(np.append(0, lengths.cumsum()), pa.int32()), entries)
 
     stepped = series.withColumn("outcomes", outcomes("history", "idle", "steps"))
@@ -139,12 +147,16 @@ def _advance(
 
 
 def _history_feature(name: str, history: np.ndarray) -> np.ndarray:
-    """Add newest first, as ``add_history`` does: a tree could tell apart sums that differ in the last bit."""
     kind, size = _HISTORY_FEATURE.fullmatch(name).groups()
-    window = history[: int(size)]
     if kind == "lag":
-        return window[-1]
-    if kind == "rolling_sum":
-        return sum(window)
-    mean = sum(window) / len(window)
-    return mean if kind == "rolling_mean" else np.sqrt(sum(np.square(window - mean)) / len(window))
+        return history[int(size) - 1]
+    window = _moments(history[: int(size)])
+    if kind == "rolling_std":
+        return np.sqrt(window.squares / window.size)
+    return window.total if kind == "rolling_sum" else window.total / window.size
+
+
+def _moments(values: np.ndarray) -> Moments:
+    if len(values) == 1:
+        return Moments(1, values[0], np.zeros_like(values[0]))
+    return merge_moments([_moments(values[offset : offset + size]) for offset, size in window_parts(len(values))])

@@ -24,12 +24,16 @@ class Scorer:
     inputs: Sequence[str]
     predict: Callable[[Features], np.ndarray]
 
+    def score(self, rows: pa.StructArray) -> pa.Array:
+        """The scores of one batch of rows."""
+        return pa.array(np.broadcast_to(self.predict(as_features(rows, self.inputs)), len(rows)), pa.float64())
+
     def column(self) -> Column:
         """The score of each row of a batch or streaming frame."""
 
         @F.arrow_udf("double")
         def score(rows: pa.Array) -> pa.Array:
-            return pa.array(np.broadcast_to(self.predict(as_features(rows, self.inputs)), len(rows)), pa.float64())
+            return self.score(rows)
 
         return score(F.struct([named(name) for name in self.inputs] or [F.lit(0)]))
 

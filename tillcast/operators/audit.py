@@ -99,13 +99,15 @@ def feature_drift(rows: DataFrame) -> DataFrame:
     features = [name for name in audited_features(rows) if isinstance(rows.schema[name].dataType, has_mean)]
     if not features:
         raise InputError("The rows to audit have no numeric or boolean feature.")
-    facts = {
-        name: {f"{side}_mean": F.avg(F.when(_is(side), named(name).cast("double"))) for side in (TRAIN, TEST)}
-        for name in features
-    }
+    sides = [_is(TRAIN), _is(TEST)]
+
+    def means(name: str) -> list[Column]:
+        value = named(name).cast("double")
+        return [F.avg(F.when(side, value)) for side in sides]
+
     difference = F.abs(F.col("train_mean") - F.col("test_mean"))
     larger = F.greatest(F.abs("train_mean"), F.abs("test_mean"))
-    return aggregate_per_column(rows, "feature", facts, [DATASET]).withColumns(
+    return aggregate_per_column(rows, features, means, ("feature", "train_mean", "test_mean"), [DATASET]).withColumns(
         {
             "difference_pct": F.when(difference == 0, 0.0).otherwise(F.try_divide(100 * difference, larger)),
             "drifted": F.coalesce(difference > DRIFT_SHARE * larger, F.lit(False)),

@@ -31,9 +31,9 @@ def day_span(rows: DataFrame) -> DaySpan:
     return DaySpan(*rows.agg(F.min(DAY), F.max(DAY)).first())
 
 
-def along_series(keys: Sequence[str] = SERIES) -> WindowSpec:
-    """A series' days in order."""
-    return Window.partitionBy(*keys).orderBy(DAY)
+def along_series(keys: Sequence[str] = SERIES, time: str = DAY) -> WindowSpec:
+    """A series' rows in time order. The last key tells most rows apart and goes first, where Spark sorts fastest."""
+    return Window.partitionBy(*reversed(keys)).orderBy(time)
 
 
 def by_series(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -51,11 +51,12 @@ def collapse_days(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     Without a ``line_no`` the smallest value is taken, so that the result never depends on how rows are stored.
     """
     ordered = LINE_NO in lines.columns
-    attributes = [
-        (first_known(named(name), F.col(LINE_NO)) if ordered else F.min(named(name))).alias(name)
-        for name in other_columns(lines, (*keys, DAY, QUANTITY, LINE_NO))
+    attributes = other_columns(lines, (*keys, DAY, QUANTITY, LINE_NO))
+    chosen = [
+        (first_known(named(name), F.col(LINE_NO)) if ordered else F.min(named(name))).alias(name) for name in attributes
     ]
-    return lines.groupBy(*keys, DAY).agg(total(QUANTITY).alias(QUANTITY), *attributes)
+    days = lines.groupBy(*reversed(keys), DAY).agg(total(QUANTITY).alias(QUANTITY), *chosen)
+    return days.select(*keys, DAY, QUANTITY, *map(named, attributes))
 
 
 def fill_attributes(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -108,5 +109,7 @@ def spans(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def series_days(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Every day of every series and nothing else. Only one row per series is shuffled."""
-    bounds = by_series(lines.groupBy(*keys).agg(F.min(DAY).alias("first_day"), F.max(DAY).alias("last_day")), keys)
-    return bounds.select(*keys, F.explode(F.sequence("first_day", "last_day")).alias(DAY))
+    bounds = lines.groupBy(*keys).agg(F.min(DAY).alias("first_day"), F.max(DAY).alias("last_day"))
+    # On the keys alone Spark would drop this shuffle as redundant, and expand all series in a few merged partitions.
+    spread = by_series(bounds, (*keys, "first_day"))
+    return spread.select(*keys, F.explode(F.sequence("first_day", "last_day")).alias(DAY))

@@ -1,12 +1,12 @@
 """Features of a series' own sales: lags, rolling statistics, days since the last sale and the promotion flag."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, IDLE, QUANTITY, SERIES, START, named, other_columns
+from tillcast.functions.moments import Moments, merge_moments, window_parts
 from tillcast.operators.daily import along_series
 from tillcast.settings import HistorySpec
 
@@ -14,10 +14,6 @@ IS_PROMO = "is_promo"
 PROMO_THRESHOLD = "q3"
 PROMO_QUANTILE = 0.75
 
-# Spark re-aggregates a sliding frame for every row. Arithmetic on lagged values is several times faster, as long as
-# it is short enough to compile; longer windows use frames.
-LONGEST_UNROLLED_WINDOW = 64
-
 
 def add_daily_history(panel: DataFrame, spec: HistorySpec, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add lag and rolling features to a gap-free daily panel. No feature sees its own day.
@@ -27,21 +23,14 @@ def add_daily_history(panel: DataFrame, spec: HistorySpec, keys: Sequence[str] =
     """
     order = along_series(keys)
 
-    def past(days: int) -> Column:
-        return F.lag(QUANTITY, days, 0.0).over(order)
+    def statistics(window: Moments) -> dict[str, Column]:
+        count = F.least("_day_no", F.lit(window.size))
+        from_padding = window.total * window.total * (1 / count - 1 / window.size)
+        variance = F.greatest(window.squares - from_padding, F.lit(0.0)) / F.greatest(count - 1, F.lit(1))
+        return {"mean": window.total / count, "sum": window.total, "std": F.sqrt(variance)}
 
-    unrolled = replace(spec, windows=[size for size in spec.windows if size <= LONGEST_UNROLLED_WINDOW])
-    featured = add_history(panel, unrolled, past, observed=F.row_number().over(order))
-    for size in set(spec.windows) - set(unrolled.windows):
-        frame = order.rowsBetween(1 - size, Window.currentRow)
-        sliding = {"mean": F.avg, "sum": F.sum, "std": F.stddev_samp}
-        featured = featured.withColumn("_previous", past(1)).withColumns(
-            {
-                f"rolling_{metric}_{size}": F.coalesce(sliding[metric]("_previous").over(frame), F.lit(0.0))
-                for metric in spec.metrics
-            }
-        )
-    return featured.select(*[named(name) for name in other_columns(panel, spec.columns)], *spec.columns)
+    numbered = panel.withColumn("_day_no", F.row_number().over(order))
+    return _add_history(numbered, spec, order, statistics).drop("_day_no")
 
 
 def add_period_history(periods: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
@@ -49,46 +38,12 @@ def add_period_history(periods: DataFrame, spec: HistorySpec = HistorySpec()) ->
 
     Missing periods are skipped, short histories are padded with zeros and the deviation is the population deviation.
     """
-    order = Window.partitionBy(*SERIES).orderBy(START)
-    known = F.coalesce(F.col(QUANTITY).cast("double"), F.lit(0.0))
-    return add_history(periods, spec, lambda steps: F.lag(known, steps, 0.0).over(order))
-
 
-def add_history(
-    rows: DataFrame, spec: HistorySpec, past: Callable[[int], Column], observed: Column | None = None
-) -> DataFrame:
-    """Add the features of ``spec``, given ``past(n)``: the value n steps back, or 0 where there is none.
+    def statistics(window: Moments) -> dict[str, Column]:
+        return {"mean": window.total / window.size, "sum": window.total, "std": F.sqrt(window.squares / window.size)}
 
-    With ``observed``, only that many past values are observations and deviations are sample deviations. Without it,
-    the padding counts too and they are population deviations. Deviations are taken around the window's own mean, which
-    keeps them accurate for large, steady quantities.
-    """
-    steps = sorted({*spec.lags, *range(1, max(spec.windows, default=0) + 1)})
-    inputs = {f"_past_{step}": past(step) for step in steps}
-    if observed is not None:
-        inputs["_observed"] = observed
-    sums: dict[str, str] = {}
-    means: dict[str, str] = {}
-    formulas = {f"lag_{lag}": f"_past_{lag}" for lag in spec.lags}
-    for size in spec.windows:
-        values = [f"_past_{step}" for step in range(1, size + 1)]
-        count = str(size) if observed is None else f"least(_observed, {size})"
-        mean = f"_mean_{size}"
-        squares = " + ".join(f"({value} - {mean}) * ({value} - {mean})" for value in values)
-        if observed is None:
-            variance = f"({squares}) / {size}"
-        else:
-            padding = f"({size} - {count}) * {mean} * {mean}"
-            variance = f"greatest({squares} - {padding}, 0) / greatest({count} - 1, 1)"
-        sums[f"_sum_{size}"] = " + ".join(values)
-        means[mean] = f"coalesce(_sum_{size} / {count}, 0)"
-        formulas[f"rolling_sum_{size}"] = f"_sum_{size}"
-        formulas[f"rolling_mean_{size}"] = mean
-        formulas[f"rolling_std_{size}"] = f"sqrt({variance})"
-    rows = rows.withColumns(inputs)
-    for stage in (sums, means, {name: formulas[name] for name in spec.columns}):
-        rows = rows.withColumns({name: F.expr(formula) for name, formula in stage.items()})
-    return rows.drop(*inputs, *sums, *means)
+    totals = periods.withColumn(QUANTITY, F.col(QUANTITY).cast("double"))
+    return _add_history(totals, spec, along_series(SERIES, START), statistics)
 
 
 def add_days_since_last_sale(panel: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -107,6 +62,53 @@ def add_promo_flag(panel: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def add_sales_features(panel: DataFrame, spec: HistorySpec, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add every feature of this module. Their windows are the same, so Spark computes them in one pass."""
+    """Add every feature of this module. They share one partitioning and one sort."""
     flagged = add_promo_flag(add_days_since_last_sale(panel, keys), keys)
     return add_daily_history(flagged.drop(PROMO_THRESHOLD), spec, keys)
+
+
+def _add_history(
+    rows: DataFrame, spec: HistorySpec, order: WindowSpec, statistics: Callable[[Moments], dict[str, Column]]
+) -> DataFrame:
+    """Add the lags, and the ``statistics`` of each window of earlier quantities padded with zeros."""
+    kept = [named(name) for name in other_columns(rows, spec.columns)]
+    rows = rows.withColumns({f"lag_{lag}": F.lag(QUANTITY, lag, 0.0).over(order) for lag in spec.lags})
+    rows = _add_moments(rows, set(spec.windows), order)
+    rolling = {size: statistics(Moments(size, *map(F.col, _moment_columns(size)))) for size in spec.windows}
+    features = {f"rolling_{metric}_{size}": rolling[size][metric] for size in rolling for metric in spec.metrics}
+    return rows.withColumns(features).select(*kept, *spec.columns)
+
+
+def _add_moments(rows: DataFrame, sizes: set[int], order: WindowSpec) -> DataFrame:
+    """Add the moments of windows of these sizes. Each pass merges the windows whose parts earlier passes have made."""
+    pending: dict[int, list[tuple[int, int]]] = {}
+    while sizes:
+        pending |= {size: window_parts(size) for size in sorted(sizes)}
+        sizes = {part for size in sizes for _, part in pending[size] if part > 1}
+    while pending:
+        ready = [size for size, parts in pending.items() if all(part == 1 or part not in pending for _, part in parts)]
+        rows = _merge_windows(rows, {size: pending.pop(size) for size in ready}, order)
+    return rows
+
+
+def _merge_windows(rows: DataFrame, windows: dict[int, list[tuple[int, int]]], order: WindowSpec) -> DataFrame:
+    lagged: dict[str, Column] = {}
+
+    def earlier(name: str, steps: int) -> Column:
+        lagged[f"_{steps}_back_{name}"] = F.lag(name, steps, 0.0).over(order) if steps else F.col(name)
+        return F.col(f"_{steps}_back_{name}")
+
+    def part(offset: int, size: int) -> Moments:
+        if size == 1:
+            return Moments(1, earlier(QUANTITY, offset + 1))
+        return Moments(size, *[earlier(name, offset) for name in _moment_columns(size)])
+
+    merged: dict[str, Column] = {}
+    for size, parts in windows.items():
+        moments = merge_moments([part(*where) for where in parts])
+        merged.update(zip(_moment_columns(size), (moments.total, moments.squares), strict=True))
+    return rows.withColumns(lagged).withColumns(merged)
+
+
+def _moment_columns(size: int) -> tuple[str, str]:
+    return f"_total_{size}", f"_squares_{size}"

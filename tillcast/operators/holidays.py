@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from tillcast.columns import DAY
 from tillcast.functions.dates import date_literal
 from tillcast.operators.daily import DaySpan
 from tillcast.operators.lookup import Lookup, attach
-from tillcast.runtime import checkpoint
+from tillcast.runtime import small_table
 
 HOLIDAY_DATE = "holiday_date"
 IS_HOLIDAY = "is_holiday"
@@ -48,22 +49,17 @@ class HolidayDays:
     lookup: Lookup
     first: dt.date | None
     last: dt.date | None
-    fingerprint: int
+    fingerprint: str
 
     @classmethod
     def of(cls, calendar: DataFrame) -> HolidayDays:
-        """Expand a prepared calendar: each holiday covers the days up to the next one."""
-        in_order = F.sort_array(F.collect_list(F.struct(HOLIDAY_DATE, HOLIDAY_NAME)))
-        packed = checkpoint(calendar.agg(in_order.alias("holidays")))
-        dates = F.col("holidays")[HOLIDAY_DATE]
-        name_bytes = F.octet_length(F.array_join(F.col("holidays")[HOLIDAY_NAME], ""))
-        summary = packed.select(F.array_min(dates), F.array_max(dates), name_bytes, F.xxhash64("holidays"))
-        first, last, size, fingerprint = summary.first()
-
-        holidays = packed.select(dates.alias("dates"), F.posexplode("holidays").alias("position", "holiday")).select(
-            "holiday.*",
-            F.get("dates", F.col("position") - 1).alias("previous"),
-            F.get("dates", F.col("position") + 1).alias("_next_holiday"),
+        """Expand a prepared calendar, which has at most a row per day: each holiday covers the days up to the next."""
+        entries = sorted(map(tuple, calendar.select(HOLIDAY_DATE, HOLIDAY_NAME).collect()))
+        dates = [None, *(date for date, _ in entries), None]
+        holidays = small_table(
+            calendar.sparkSession,
+            [(*entry, dates[position], dates[position + 2]) for position, entry in enumerate(entries)],
+            f"{HOLIDAY_DATE} date, {HOLIDAY_NAME} string, previous date, _next_holiday date",
         )
         covered = F.sequence(HOLIDAY_DATE, F.coalesce(F.date_sub("_next_holiday", 1), HOLIDAY_DATE))
         is_holiday = F.col("_day") == F.col(HOLIDAY_DATE)
@@ -73,9 +69,9 @@ class HolidayDays:
             F.when(is_holiday, F.col("previous")).otherwise(F.col(HOLIDAY_DATE)).alias("_last_holiday"),
             "_next_holiday",
         )
-        if first is not None:
-            size += ((last - first).days + 1) * _BYTES_PER_DAY
-        return cls(Lookup(days, ["_day"], size), first, last, fingerprint)
+        first, last, content = dates[1], dates[-2], repr(entries).encode()
+        size = len(content) + _BYTES_PER_DAY * ((last - first).days if entries else 0)
+        return cls(Lookup(days, ["_day"], size), first, last, hashlib.sha256(content).hexdigest())
 
     def add_to_days(self, rows: DataFrame, day: str = DAY) -> DataFrame:
         """Add the four holiday features of each row's day. Distances exclude the day itself and are 0 if none."""

@@ -57,11 +57,10 @@ def exact_quantiles(
     return {columns[column]: [value_at(column, at) for at in wanted] for column, wanted in positions.items()}
 
 
-def _values(frame: DataFrame, columns: Sequence[str], wanted: set[int]) -> DataFrame:
-    """The wanted columns stacked as (column, value). The others are not read."""
-    cells = [named(name) if column in wanted else F.lit(None) for column, name in enumerate(columns)]
-    stacked = frame.select(F.posexplode(F.array(cells).cast("array<double>")).alias("column", "value"))
-    return stacked.dropna(subset="value")
+def stacked_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns' non-null values as rows of ``column``, a position in ``columns``, and ``value``."""
+    cells = F.array([named(name) for name in columns]).cast("array<double>")
+    return frame.select(F.posexplode(cells).alias("column", "value")).dropna(subset="value")
 
 
 def _histograms(values: DataFrame, *bin_keys: Column | str) -> pd.DataFrame:
@@ -72,18 +71,19 @@ def _histograms(values: DataFrame, *bin_keys: Column | str) -> pd.DataFrame:
 def _coarse_histograms(frame: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
     """Logarithmic bins need no prior knowledge of the range, and the exponents of doubles bound their number."""
     magnitude = F.rint(F.log2(F.abs("value")) * BINS_PER_DOUBLING)
-    return _histograms(_values(frame, columns, set(range(len(columns)))), "column", F.signum("value"), magnitude)
+    return _histograms(stacked_numbers(frame, columns), "column", F.signum("value"), magnitude)
 
 
 def _finer_histograms(frame: DataFrame, columns: Sequence[str], parents: Sequence[_Bin]) -> pd.DataFrame:
-    """Divide each parent bin evenly, or list its values if it has few."""
+    """Divide each parent bin evenly, or list its values if it has few. Columns that are settled are not read."""
+    unsettled = sorted({parent.column for parent in parents})
     ranges = small_table(
         frame.sparkSession,
-        [(number, parent.column, parent.low, parent.high, parent.rows) for number, parent in enumerate(parents)],
+        [(number, unsettled.index(own.column), own.low, own.high, own.rows) for number, own in enumerate(parents)],
         "parent int, column int, start double, stop double, size long",
     )
     value, start, stop = F.col("value"), F.col("start"), F.col("stop")
-    values = _values(frame, columns, {parent.column for parent in parents})
+    values = stacked_numbers(frame, [columns[column] for column in unsettled])
     inside = values.join(F.broadcast(ranges), "column").where(value.between(start, stop))
     step = F.rint((value - start) / (stop - start) * BINS_PER_REFINEMENT)
     return _histograms(inside, "parent", F.when(F.col("size") <= BINS_PER_REFINEMENT, value).otherwise(step))

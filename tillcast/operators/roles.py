@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,27 +65,33 @@ def text_features(table: DataFrame) -> list[str]:
 def describe_columns(table: DataFrame) -> DataFrame:
     """Each column's role and number of nulls."""
     role_of = {name: role for role, names in vars(ColumnRoles.of(table)).items() for name in names}
-    facts = {
-        name: {"column_role": F.lit(role_of[name]), "null_rows": F.count("*") - F.count(named(name))}
-        for name in table.columns
-    }
-    return aggregate_per_column(table, "column_name", facts)
+
+    def describe(name: str) -> list[Column]:
+        return [F.lit(role_of[name]), F.count_if(F.isnull(named(name)))]
+
+    return aggregate_per_column(table, table.columns, describe, ("column_name", "column_role", "null_rows"))
 
 
 def estimate_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact number of values and estimated number of distinct ones."""
-    facts = {
-        name: {"filled_rows": F.count(named(name)), "level_count": estimate_distinct(named(name))} for name in columns
-    }
-    return aggregate_per_column(table, "column_name", facts)
+
+    def count(name: str) -> list[Column]:
+        return [F.count(named(name)), estimate_distinct(named(name))]
+
+    return aggregate_per_column(table, columns, count, ("column_name", "filled_rows", "level_count"))
 
 
 def aggregate_per_column(
-    table: DataFrame, label: str, facts: Mapping[str, Mapping[str, Column]], group: Sequence[str] = ()
+    table: DataFrame,
+    columns: Sequence[str],
+    aggregates: Callable[[str], Sequence[Column]],
+    names: Sequence[str],
+    group: Sequence[str] = (),
 ) -> DataFrame:
-    """Compute the same aggregates for many columns in one scan, and return one row per group and column."""
-    entries = [
-        F.struct(F.lit(name).alias(label), *[value.alias(fact) for fact, value in aggregates.items()])
-        for name, aggregates in facts.items()
-    ]
-    return table.groupBy(*group).agg(F.array(entries).alias("entries")).select(*group, F.inline_outer("entries"))
+    """Compute the same aggregates for many columns in one scan.
+
+    Returns a row per group and column, holding the column's name and its aggregates under ``names``.
+    """
+    entries = [F.struct(F.lit(name), *aggregates(name)) for name in columns]
+    stacked = table.groupBy(*group).agg(F.array(entries).alias("entries")).select(*group, F.inline_outer("entries"))
+    return stacked.toDF(*group, *names)

@@ -10,12 +10,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import named
+from tillcast.columns import named, quoted
 from tillcast.errors import require_choice
-from tillcast.operators.quantiles import exact_quantiles
+from tillcast.operators.quantiles import exact_quantiles, stacked_numbers
 from tillcast.operators.roles import aggregate_per_column
 from tillcast.sources.files import read_json, write_json
 
@@ -47,11 +47,11 @@ class Scaler:
         if kind == ROBUST:
             return cls.from_quartiles(columns, exact_quantiles(rows, columns, QUARTILES))
         scales: dict[str, Scale | None] = dict.fromkeys(columns)
-        for name, low, high, mean, deviation in _moments(rows, columns):
-            if low == high:
-                scales[name] = Scale(low, 1.0)
-            else:
-                scales[name] = Scale(low, high - low) if kind == MINMAX else Scale(mean, deviation or 1.0)
+        statistics = (F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
+        summary = stacked_numbers(rows, columns).groupBy("column").agg(*statistics)
+        for column, low, high, mean, deviation in summary.collect():
+            center, spread = (low, high - low) if kind == MINMAX or low == high else (mean, deviation)
+            scales[columns[column]] = Scale(center, spread or 1.0)
         return cls(kind, scales)
 
     @classmethod
@@ -62,12 +62,11 @@ class Scaler:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Scale the columns in place. Nulls stay null, and so does all of a column that was fitted without values."""
-        return rows.withColumns(
-            {
-                name: (named(name) - scale.center) / scale.spread if scale else F.lit(None).cast("double")
-                for name, scale in self.scales.items()
-            }
-        )
+        formulas = {
+            name: f"({quoted(name)} - {scale.center}D) / {scale.spread}D" if scale else "double(NULL)"
+            for name, scale in self.scales.items()
+        }
+        return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the statistics to ``scaler.json`` in a folder."""
@@ -83,22 +82,13 @@ class Scaler:
 
 def approximate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's count, estimated quartiles and spread, from one scan."""
-    facts = {
-        name: {
-            "filled_rows": F.count(named(name)),
-            "quartiles": F.percentile_approx(named(name).cast("double"), QUARTILES, _SKETCH_ACCURACY),
-        }
-        for name in columns
-    }
+    probabilities = F.lit(list(QUARTILES))
+
+    def sketch(name: str) -> list[Column]:
+        return [F.count(named(name)), F.percentile_approx(named(name).cast("double"), probabilities, _SKETCH_ACCURACY)]
+
     q1, q2, q3 = (F.col("quartiles")[position] for position in range(3))
     spread = F.when(q3 == q1, 1.0).otherwise(q3 - q1)
-    return aggregate_per_column(rows, "feature", facts).select(
+    return aggregate_per_column(rows, columns, sketch, ("feature", "filled_rows", "quartiles")).select(
         "feature", "filled_rows", q1.alias("q1"), q2.alias("q2"), q3.alias("q3"), spread.alias("spread")
     )
-
-
-def _moments(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, float, float, float, float]]:
-    """The minimum, maximum, mean and population deviation of each column that has values."""
-    aggregates = {"low": F.min, "high": F.max, "mean": F.avg, "deviation": F.stddev_pop}
-    facts = {name: {fact: of(named(name).cast("double")) for fact, of in aggregates.items()} for name in columns}
-    return aggregate_per_column(rows, "name", facts).dropna().collect() if columns else []

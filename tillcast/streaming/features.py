@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillcast.columns import DAY, IDLE, QUANTITY, SERIES, SITE
 from tillcast.operators.cleaning import usable_lines
-from tillcast.operators.features import add_history
+from tillcast.operators.features import add_daily_history
 from tillcast.runtime import checkpoint, new_folder
 from tillcast.settings import HistorySpec
 from tillcast.sources.stored_table import StoredTable, by_hash
@@ -38,7 +38,7 @@ def stream_latest_features(
         .groupBy(*SERIES)
         .applyInPandasWithState(
             _update_series,
-            outputStructType="site_no long, item_no long, day int, length int, idle int, recent array<double>",
+            outputStructType="site_no long, item_no long, day int, idle int, recent array<double>",
             stateStructType="days binary, totals binary",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
@@ -46,15 +46,10 @@ def stream_latest_features(
     )
 
     def apply(series: DataFrame, batch: int) -> None:
-        featured = add_history(checkpoint(series), _HISTORY, lambda days: F.get("recent", days), F.col("length"))
-        latest = featured.select(
-            *SERIES,
-            F.date_from_unix_date("day").alias(DAY),
-            F.get("recent", 0).alias(QUANTITY),
-            *_HISTORY.columns,
-            F.col("idle").alias(IDLE),
-        )
-        table.upsert(batch, latest, SERIES)
+        recent = checkpoint(series).select(*SERIES, "day", "idle", F.posexplode("recent").alias("age", QUANTITY))
+        panel = recent.withColumn(DAY, F.date_from_unix_date(F.col("day") - F.col("age")))
+        latest = add_daily_history(panel, _HISTORY).where(F.col("age") == 0).withColumnRenamed("idle", IDLE)
+        table.upsert(batch, latest.select(*SERIES, DAY, QUANTITY, *_HISTORY.columns, IDLE), SERIES)
 
     run_batches(changed, root, apply, mode="update")
     return table.read()
@@ -80,6 +75,6 @@ def _update_series(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupSta
     ages = days[-1] - days
     length = ages[0] + 1
     is_recent = ages <= _HISTORY.depth
-    recent = np.bincount(ages[is_recent], weights=totals[is_recent], minlength=_HISTORY.depth + 1)
+    recent = np.bincount(ages[is_recent], weights=totals[is_recent], minlength=min(length, _HISTORY.depth + 1))
     idle = ages[totals > 0].min(initial=length)
-    yield pd.DataFrame([(*key, days[-1], length, idle, recent)], columns=[*SERIES, "day", "length", "idle", "recent"])
+    yield pd.DataFrame([(*key, days[-1], idle, recent)], columns=[*SERIES, "day", "idle", "recent"])

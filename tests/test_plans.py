@@ -45,7 +45,7 @@ def test_days_are_expanded_in_all_partitions(spark, small_data):
 
 def test_a_series_with_a_third_of_all_lines_makes_no_large_partition(spark):
     lines = spark.range(600_000).selectExpr(
-        "1 AS site_no",
+        "if(id % 3 = 0, -1, id % 10) AS site_no",
         "if(id % 3 = 0, -1, id % 2000) AS item_no",
         "date_add(DATE '2024-01-01', int(id / 6000)) AS sale_day",
         "1D AS quantity",

@@ -18,7 +18,7 @@ from tillcast.runtime import checkpoint, new_folder
 
 # Boosting runs one job per tree level. Tasks with fewer rows spend longer being scheduled than working, and tasks
 # with more no longer keep their rows in memory.
-_FEWEST_ROWS_PER_TASK = 20_000
+_FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 

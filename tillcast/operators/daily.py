@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, LINE_NO, QUANTITY, SERIES, named, other_columns
 from tillcast.functions.aggregates import first_known, total
-from tillcast.runtime import shuffle_partitions
+from tillcast.runtime import partitions_for
 
 IS_FILLED = "is_filled"
 
@@ -42,7 +42,7 @@ def by_series(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     The number of partitions is explicit because the work that follows is far larger than the shuffled bytes suggest,
     and adaptive execution would merge partitions on those bytes alone.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(partitions_for(rows), *keys)
 
 
 def collapse_days(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

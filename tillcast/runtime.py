@@ -18,6 +18,7 @@ from tillcast.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FEWEST_BYTES_PER_PARTITION = 2**19
 _folder_lock = threading.Lock()
 
 
@@ -71,6 +72,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(frame: DataFrame) -> int:
+    """The session's shuffle partitions, or for a small frame no more than it takes to keep every core busy."""
+    most, cores = shuffle_partitions(frame.sparkSession), frame.sparkSession.sparkContext.defaultParallelism
+    if most <= cores:
+        return most
+    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(most, max(cores, estimated_bytes // _FEWEST_BYTES_PER_PARTITION))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A frame of a few fitted values. Going through Arrow puts them in the plan, so no Python worker starts."""
     struct = StructType.fromDDL(schema)

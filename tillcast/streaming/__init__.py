@@ -4,5 +4,5 @@ Each job reads a table of the data folder as a file stream, works through everyt
 stored result. Run again with the same ``output_dir``, it resumes from its checkpoint and reads only new files.
 
 Lines and forecasts may be late by any amount and must still count, so no job uses a watermark. Totals that grow with
-history are merged into a stored table batch by batch; Spark's state store holds only what is needed per series or file.
+history are merged into a stored table batch by batch; Spark's state store holds only what is needed per series.
 """

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillcast.columns import DAY, END, PERIOD_KEY, SERIES, START
 from tillcast.functions.dates import period_end, period_start
 from tillcast.operators.cleaning import faulty_lines, usable_lines
+from tillcast.operators.lookup import Lookup, attach
 from tillcast.operators.totals import LINE_COUNT, RunningTotals
 from tillcast.runtime import cached, concurrently, new_folder
 from tillcast.settings import PERIOD_DAYS, PeriodGrid
 from tillcast.sources import exports
-from tillcast.sources.stored_table import StoredTable, append_load, by_month
+from tillcast.sources.stored_table import StoredTable, append_load, by_month, read_stored
 from tillcast.sources.tables import EXPORTS, LINES
 from tillcast.streaming.feeds import FILES_PER_BATCH, open_feed, run_batches
 
@@ -20,23 +21,26 @@ def stream_ingest_exports(
 ) -> DataFrame:
     """Ingest the stores' CSV exports as they arrive and keep daily totals current.
 
-    The stream remembers each ``file_id``, so a file counts once however late it is delivered again. Skipped files and
-    bad records are quarantined with their reason.
+    A ledger of ingested ``file_id`` values makes a file count once, however late it is delivered again. Skipped files
+    and bad records are quarantined with their reason.
     """
     root = output_dir or new_folder(spark)
     table, totals = StoredTable(spark, f"{root}/daily_totals", by_month(DAY)), RunningTotals((*SERIES, DAY))
+    ledger = f"{root}/ingested_files"
 
     def apply(files: DataFrame, batch: int) -> None:
+        if batch > 0:
+            files = _not_in_ledger(files, read_stored(spark, ledger))
         with cached(exports.parse_exports(files)) as parsed:
-            # A repeated batch skips both writes, yet Spark requires that it runs, to rebuild the stream's state.
-            parsed.count()
             concurrently(
                 spark,
                 lambda: append_load(f"{root}/quarantine", batch, exports.rejects(parsed)),
                 lambda: table.merge(batch, totals.of_lines(exports.good_records(parsed), batch), totals.merge),
             )
+        # The ledger comes last, so that a batch which was stopped half-way finds the same files new again.
+        append_load(ledger, batch, files.select("file_id").distinct())
 
-    run_batches(open_feed(spark, data_dir, EXPORTS, files_per_batch).dropDuplicates(["file_id"]), root, apply)
+    run_batches(open_feed(spark, data_dir, EXPORTS, files_per_batch), root, apply)
     return totals.values(table.read()).withColumnRenamed(LINE_COUNT, "record_count")
 
 
@@ -85,3 +89,9 @@ def stream_period_totals(
 
     run_batches(feed.withColumns({START: start, END: period_end(start, grid)}), root, apply)
     return totals.values(table.read())
+
+
+def _not_in_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Find the repeats among the ids alone. They are usually few, and then the files' text is not shuffled."""
+    repeats = ledger.join(files.select("file_id").distinct(), "file_id").withColumn("_seen", F.lit(True))
+    return attach(files, Lookup.measure(repeats, ["file_id"])).where(F.col("_seen").isNull()).drop("_seen")

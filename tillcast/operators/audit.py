@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from tillcast.columns import END, PERIOD_KEY, QUANTITY, SERIES, SIDE, START, TEST, TRAIN, named, other_columns
 from tillcast.errors import InputError, require_columns
-from tillcast.operators.lookup import Lookup, attach
+from tillcast.operators.lookup import with_key_in
 from tillcast.operators.ranking import top_per_group
 from tillcast.operators.roles import aggregate_per_column
 from tillcast.runtime import checkpoint, concurrently
@@ -57,9 +57,7 @@ def duplicate_groups(rows: DataFrame, columns: Sequence[str] | None = None) -> D
 
 def duplicate_test_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The test rows that equal a train row in the compared columns. Nulls match each other."""
-    groups = duplicate_groups(rows, columns).drop("test_rows")
-    matches = Lookup.measure(groups, other_columns(groups, ["train_rows"]))
-    return attach(rows.where(_is(TEST)), matches).dropna(subset="train_rows").drop("train_rows")
+    return with_key_in(rows.where(_is(TEST)), duplicate_groups(rows, columns).drop("train_rows", "test_rows"))
 
 
 def time_separation(rows: DataFrame) -> DataFrame:

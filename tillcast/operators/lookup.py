@@ -63,6 +63,12 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined.drop(_SALT)
 
 
+def with_key_in(rows: DataFrame, keys: DataFrame, present: bool = True) -> DataFrame:
+    """The rows whose key is among the distinct ``keys``, or with ``present=False`` the others."""
+    marked = attach(rows, Lookup.measure(keys.withColumn("_found", F.lit(True)), keys.columns))
+    return marked.where(F.isnotnull("_found") if present else F.isnull("_found")).drop("_found")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
     matches = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -57,7 +57,7 @@ def with_last_names(rows: DataFrame, periods: DataFrame) -> DataFrame:
 def with_metadata_names(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """Name rows from metadata that has one row per series and period. Rows it lacks keep null names."""
     names = metadata.select(*PERIOD_KEY, *present_columns(metadata, SERIES_NAMES))
-    return with_name_columns(rows.drop(*SERIES_NAMES).join(names, list(PERIOD_KEY), "left"))
+    return with_name_columns(rows.drop(*SERIES_NAMES).join(names.hint("merge"), list(PERIOD_KEY), "left"))
 
 
 def with_name_columns(rows: DataFrame) -> DataFrame:

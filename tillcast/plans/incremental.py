@@ -22,13 +22,13 @@ from tillcast.errors import InputError, require_columns
 from tillcast.operators.cleaning import drop_columns, parse_percentages, usable_lines
 from tillcast.operators.daily import day_span
 from tillcast.operators.holidays import HolidayDays, prepare_calendar
-from tillcast.operators.lookup import Lookup
+from tillcast.operators.lookup import Lookup, with_key_in
 from tillcast.operators.names import looked_up_columns, most_frequent_names, with_names
 from tillcast.operators.period_table import Sales
 from tillcast.operators.totals import FIRST_LOAD, LINE_COUNT, RunningTotals, merge_action
 from tillcast.runtime import concurrently, new_folder
 from tillcast.settings import HistorySpec, PeriodGrid
-from tillcast.sources.stored_table import StoredTable, by_hash, by_month
+from tillcast.sources.stored_table import StoredTable, by_hash, by_quarter
 from tillcast.sources.tables import read_holidays, read_lines
 
 
@@ -60,7 +60,7 @@ def refresh_period_table(
 
 def merge_daily_totals(root: str, lines: DataFrame, load: int) -> DataFrame:
     """Merge one numbered load of raw lines into the daily totals in ``root``, and return the table."""
-    table, totals = StoredTable(lines.sparkSession, root, by_month(DAY)), RunningTotals((*SERIES, DAY))
+    table, totals = StoredTable(lines.sparkSession, root, by_quarter(DAY)), RunningTotals((*SERIES, DAY))
     table.merge(load, totals.of_lines(usable_lines(lines), load), totals.merge)
     return merge_action(table.read(), load)
 
@@ -75,7 +75,7 @@ class PeriodStore:
     def __init__(
         self, spark: SparkSession, root: str, history: HistorySpec = HistorySpec(), grid: PeriodGrid = PeriodGrid()
     ) -> None:
-        self.days = StoredTable(spark, f"{root}/days", by_month(DAY))
+        self.days = StoredTable(spark, f"{root}/days", by_quarter(DAY))
         self.spellings = StoredTable(spark, f"{root}/spellings", by_hash(SITE))
         self.periods = StoredTable(spark, f"{root}/periods", by_hash(SITE))
         self._spark, self._history, self._grid = spark, history, grid
@@ -103,7 +103,7 @@ class PeriodStore:
         }
         if basis == self.periods.notes():
             changed = usable.select(*SERIES).union(self._renamed_series(names)).distinct()
-            days = days.join(changed, list(SERIES), "left_semi")
+            days = with_key_in(days, changed)
         rebuilt = Sales(days, names, span, holidays).period_table(self._history, grid)
         self.periods.merge(load, rebuilt.withColumn(FIRST_LOAD, F.lit(load).cast("long")), _replace_series, basis)
 
@@ -134,10 +134,10 @@ class PeriodStore:
 
 def _replace_series(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Swap in the rebuilt series. A period that was stored before keeps the load that first made it."""
-    untouched = stored.join(rebuilt.select(*SERIES).distinct(), list(SERIES), "left_anti")
+    untouched = with_key_in(stored, rebuilt.select(*SERIES).distinct(), present=False)
     before = stored.select(*SERIES, START, F.col(FIRST_LOAD).alias("_first_stored"))
     first_load = F.coalesce("_first_stored", FIRST_LOAD)
-    dated = rebuilt.join(before, [*SERIES, START], "left").withColumn(FIRST_LOAD, first_load)
+    dated = rebuilt.join(before.hint("merge"), [*SERIES, START], "left").withColumn(FIRST_LOAD, first_load)
     return dated.unionByName(untouched, allowMissingColumns=True).select([named(name) for name in rebuilt.columns])
 
 

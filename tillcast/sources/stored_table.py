@@ -18,9 +18,9 @@ from tillcast.sources.outputs import Output, find_latest, latest, publish
 _PARTITION = "part"
 
 
-def by_month(day: str) -> Column:
-    """Partition by the month of a date column, so that a load of recent days leaves history alone."""
-    return F.year(day) * 100 + F.month(day)
+def by_quarter(day: str) -> Column:
+    """Partition by the quarter of a date column, so that a load of recent days leaves history alone."""
+    return F.year(day) * 10 + F.quarter(day)
 
 
 def by_hash(key: str, buckets: int = 16) -> Column:

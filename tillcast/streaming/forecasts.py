@@ -17,7 +17,7 @@ from tillcast.operators.daily import by_series
 from tillcast.operators.holidays import HolidayDays, prepare_calendar
 from tillcast.runtime import checkpoint, concurrently, new_folder
 from tillcast.settings import HORIZON
-from tillcast.sources.stored_table import StoredTable, by_hash, by_month
+from tillcast.sources.stored_table import StoredTable, by_hash, by_quarter
 from tillcast.sources.tables import FORECASTS, PERIODS, read_holidays
 from tillcast.streaming.feeds import FILES_PER_BATCH, catch_up, open_feed, run_batches
 
@@ -92,10 +92,10 @@ def stream_compare_forecasts(
     """Monitor one-step against recursive accuracy per end date while the two kinds of forecast arrive separately.
 
     A forecast waits for its partner in a stored table, for as long as it takes. Each batch recomputes the metrics of
-    the months that it touches.
+    the quarters that it touches.
     """
     root = output_dir or new_folder(spark)
-    pairs = StoredTable(spark, f"{root}/paired_errors", by_month(END))
+    pairs = StoredTable(spark, f"{root}/paired_errors", by_quarter(END))
     metrics = StoredTable(spark, f"{root}/metrics", F.year(END))
 
     def apply(forecasts: DataFrame, batch: int) -> None:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tillcast.columns import DAY, END, PERIOD_KEY, SERIES, START
 from tillcast.functions.dates import period_end, period_start
 from tillcast.operators.cleaning import faulty_lines, usable_lines
-from tillcast.operators.lookup import Lookup, attach
+from tillcast.operators.lookup import with_key_in
 from tillcast.operators.totals import LINE_COUNT, RunningTotals
 from tillcast.runtime import cached, concurrently, new_folder
 from tillcast.settings import PERIOD_DAYS, PeriodGrid
 from tillcast.sources import exports
-from tillcast.sources.stored_table import StoredTable, append_load, by_month, read_stored
+from tillcast.sources.stored_table import StoredTable, append_load, by_quarter, read_stored
 from tillcast.sources.tables import EXPORTS, LINES
 from tillcast.streaming.feeds import FILES_PER_BATCH, open_feed, run_batches
 
@@ -25,12 +25,14 @@ def stream_ingest_exports(
     and bad records are quarantined with their reason.
     """
     root = output_dir or new_folder(spark)
-    table, totals = StoredTable(spark, f"{root}/daily_totals", by_month(DAY)), RunningTotals((*SERIES, DAY))
+    table, totals = StoredTable(spark, f"{root}/daily_totals", by_quarter(DAY)), RunningTotals((*SERIES, DAY))
     ledger = f"{root}/ingested_files"
 
     def apply(files: DataFrame, batch: int) -> None:
         if batch > 0:
-            files = _not_in_ledger(files, read_stored(spark, ledger))
+            # Repeats are found among the ids alone. They are usually few, and then no text is shuffled to drop them.
+            repeats = with_key_in(read_stored(spark, ledger), files.select("file_id").distinct())
+            files = with_key_in(files, repeats, present=False)
         with cached(exports.parse_exports(files)) as parsed:
             concurrently(
                 spark,
@@ -52,7 +54,7 @@ def stream_collapse_daily(
     Price and vendor are the day's first in file order, whatever the order of arrival.
     """
     root = output_dir or new_folder(spark)
-    table = StoredTable(spark, f"{root}/daily_totals", by_month(DAY))
+    table = StoredTable(spark, f"{root}/daily_totals", by_quarter(DAY))
     totals = RunningTotals((*SERIES, DAY), attributes=("price_list", "vendor_name"))
 
     def apply(lines: DataFrame, batch: int) -> None:
@@ -80,7 +82,7 @@ def stream_period_totals(
     The anchor is given, because a stream never knows its earliest day.
     """
     root, grid = output_dir or new_folder(spark), PeriodGrid(period_days, anchor)
-    table, totals = StoredTable(spark, f"{root}/period_totals", by_month(START)), RunningTotals(PERIOD_KEY)
+    table, totals = StoredTable(spark, f"{root}/period_totals", by_quarter(START)), RunningTotals(PERIOD_KEY)
     start = period_start(F.col(DAY), grid)
     feed = usable_lines(open_feed(spark, data_dir, LINES, files_per_batch))
 
@@ -89,9 +91,3 @@ def stream_period_totals(
 
     run_batches(feed.withColumns({START: start, END: period_end(start, grid)}), root, apply)
     return totals.values(table.read())
-
-
-def _not_in_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Find the repeats among the ids alone. They are usually few, and then the files' text is not shuffled."""
-    repeats = ledger.join(files.select("file_id").distinct(), "file_id").withColumn("_seen", F.lit(True))
-    return attach(files, Lookup.measure(repeats, ["file_id"])).where(F.col("_seen").isNull()).drop("_seen")

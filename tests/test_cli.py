@@ -2,12 +2,19 @@
 
 import pytest
 
-from tillcast.cli import main
+from tillcast.cli import DEFAULT_SETTINGS, main
 from tillcast.jobs import all_jobs
 from tillcast.sources.outputs import latest
 from tillcast.sources.tables import read_table
 
 
+@pytest.fixture(autouse=True)
+def restore_settings(spark):
+    yield
+    for name in DEFAULT_SETTINGS:
+        spark.conf.unset(name)
+
+
 def test_a_job_stores_its_own_output(spark, tiny_data, tmp_path, capsys):
     main(["split_years", tiny_data, "--output-dir", str(tmp_path), "--test-years", "[2023, 2024]", "--show", "1"])
     assert latest(spark, str(tmp_path)).facts["sides"]["test"]["years"] == [2023, 2024]

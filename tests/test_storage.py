@@ -25,7 +25,7 @@ from tillcast.runtime import new_folder, shared_folder, small_table
 from tillcast.sources.files import write_json
 from tillcast.sources.outputs import find_latest, latest, publish
 from tillcast.sources.split_files import read_split_files
-from tillcast.sources.stored_table import StoredTable, read_stored
+from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import read_holidays, read_lines
 
 
@@ -65,6 +65,21 @@ def test_an_upsert_counts_once_and_rewrites_only_what_it_touches(spark, tmp_path
     assert facts["loads"] == [[0, 1], [3, 3], [5, 6]]
 
 
+def test_a_writer_that_was_overtaken_fails_and_loses_nothing(spark, tmp_path):
+    slow, fast = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    fast.append(1, spark.range(3))
+    with pytest.raises(FileExistsError):
+        slow.append(2, spark.range(5))
+    assert StoredTable(spark, str(tmp_path)).read().count() == 3
+
+
+def test_a_data_folder_can_be_one_numbered_load(spark, tiny_data, tmp_path):
+    for load in (1, 2, 2):
+        totals = upsert_daily_totals(spark, tiny_data, str(tmp_path), load=load)
+    lines = pc.sum(run_sql("upsert_daily_totals", tiny_data)["line_count"]).as_py()
+    assert totals.groupBy("merge_action").sum("line_count").collect() == [("updated", 2 * lines)]
+
+
 def test_awkward_values_survive_the_csv_hand_over(spark, tiny_data, tmp_path):
     # Made-up names with everything that CSV readers tend to mangle.
     names = ['a,"b"', '"', '""', "\\", 'a\\"', "\\N", " a ", " ", "\t", "\n", "a\r\nb", "a\rb", "\r", "\n\na\n"]
@@ -98,7 +113,7 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_adds_nothing(spark, ti
         upsert_daily_totals(spark, tiny_data, str(tmp_path))
     expected = run_sql("upsert_daily_totals", tiny_data)
     first_load = expected.filter(pc.field("merge_action") != "inserted")
-    assert read_stored(spark, str(tmp_path)).count() == first_load.num_rows
+    assert StoredTable(spark, str(tmp_path)).read().count() == first_load.num_rows
     for _ in range(2):
         assert_same_rows(upsert_daily_totals(spark, tiny_data, str(tmp_path)), expected)
 

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batch boundaries and the stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +18,10 @@ from tillcast.operators.cleaning import usable_lines
 from tillcast.operators.ranking import top_per_group
 from tillcast.plans.daily import daily_feature_panel
 from tillcast.plans.ingest import read_sales_csv
-from tillcast.sources.stored_table import read_stored
+from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import read_lines
 from tillcast.streaming.features import stream_latest_features
+from tillcast.streaming.feeds import Pace
 from tillcast.streaming.forecasts import stream_compare_forecasts, stream_reforecast, stream_score_periods
 from tillcast.streaming.totals import stream_collapse_daily, stream_ingest_exports, stream_period_totals
 
@@ -34,7 +37,7 @@ def replay(spark, tiny_data, tmp_path):
         copy_tables(tiny_data, tmp_path, "tree_nodes", "holiday_dates")
 
         def catch_up():
-            return job(spark, str(tmp_path), f"{tmp_path}/out", files_per_batch=1)
+            return job(spark, str(tmp_path), f"{tmp_path}/out", pace=Pace(files_per_batch=1))
 
         write_arrow(tmp_path, table, rows.take(parts[0]), "first")
         catch_up()
@@ -52,6 +55,10 @@ def replay(spark, tiny_data, tmp_path):
     return run
 
 
+def quarantined(spark, tmp_path):
+    return StoredTable(spark, f"{tmp_path}/out/quarantine").read().count()
+
+
 def test_exports_count_once(spark, tiny_data, tmp_path, replay):
     expected = (
         read_sales_csv(spark, tiny_data)
@@ -61,14 +68,14 @@ def test_exports_count_once(spark, tiny_data, tmp_path, replay):
     assert_same_rows(replay(stream_ingest_exports, "export_files", "daily_totals", repeats=15), expected)
     files = brute_force.read_exports(tiny_data).values()
     rejected = sum((status != "accepted") + sum(bool(bad) for bad, _ in records) for status, _, records in files)
-    assert read_stored(spark, f"{tmp_path}/out/quarantine").count() == rejected > 0
+    assert quarantined(spark, tmp_path) == rejected > 0
 
 
 def test_daily_rows(spark, tiny_data, tmp_path, replay):
     totals = replay(stream_collapse_daily, "till_lines", "daily_totals")
     assert_same_rows(totals, run_sql("stream_collapse_daily", tiny_data))
     lines = read_lines(spark, tiny_data)
-    assert read_stored(spark, f"{tmp_path}/out/quarantine").count() == lines.count() - usable_lines(lines).count() > 0
+    assert quarantined(spark, tmp_path) == lines.count() - usable_lines(lines).count() > 0
 
 
 def test_period_totals(tiny_data, replay):
@@ -126,3 +133,31 @@ def test_a_model_that_needs_an_undeclared_column_is_refused(spark, tiny_data, tm
     copy_tables(tiny_data, tmp_path, "period_rows")
     with pytest.raises(MissingColumnsError, match="footfall"):
         stream_score_periods(spark, str(tmp_path))
+
+
+def test_a_declared_column_that_the_files_lack_is_refused(spark, tiny_data, tmp_path):
+    write_arrow(tmp_path, "period_rows", read_arrow(tiny_data, "period_rows").drop_columns("lag_1"))
+    copy_tables(tiny_data, tmp_path, "tree_nodes")
+    with pytest.raises(MissingColumnsError, match="lag_1"):
+        stream_score_periods(spark, str(tmp_path))
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tiny_data, tmp_path):
+    (tmp_path / "till_lines.parquet").mkdir()
+    copy_tables(tiny_data, tmp_path / "staging", "till_lines")
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not (condition() or running.done()) and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_period_totals, spark, str(tmp_path), f"{tmp_path}/out", pace=Pace(1, "1 second"))
+        try:
+            wait_until(lambda: spark.streams.active)
+            (tmp_path / "staging/till_lines.parquet/all.parquet").rename(tmp_path / "till_lines.parquet/all.parquet")
+            wait_until((tmp_path / "out/checkpoint/commits/0").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), run_sql("stream_period_totals", tiny_data))

@@ -19,7 +19,7 @@ from tillcast.models.scoring import Scorer
 from tillcast.sources.outputs import publish
 
 # Applied unless the cluster or the user has chosen otherwise.
-_DEFAULT_SETTINGS = {
+DEFAULT_SETTINGS = {
     # The JVM never compiles a longer method, so very wide tables run faster without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keeps the streams' per-series state on disk instead of in the executors' heaps.
@@ -33,11 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. The master and cluster settings come from ``spark-submit`` or Spark's defaults."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    job, input_dir, shown = (options.pop(name) for name in ("job", "input_dir", "show"))
+    job, input_dir, shown, ui = (options.pop(name) for name in ("job", "input_dir", "show", "ui"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tillcast {job.__name__}").getOrCreate()
-    for name, value in _DEFAULT_SETTINGS.items():
+    spark = SparkSession.builder.appName(f"tillcast {job.__name__}").config("spark.ui.enabled", ui).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     try:
@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input_dir", help="the folder with the job's input")
         command.add_argument("--output-dir", help="the folder in which to store the result")
         command.add_argument("--show", type=int, default=10, metavar="ROWS", help="result rows to print (default: 10)")
+        command.add_argument("--ui", action="store_true", default=False, help="serve Spark's web UI during the job")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation is not Scorer:
                 required = parameter.default is parameter.empty

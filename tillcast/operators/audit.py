@@ -43,6 +43,14 @@ def audited_features(rows: DataFrame) -> list[str]:
     return other_columns(rows, (ROW_NO, DATASET, SIDE, *PERIOD_KEY, QUANTITY))
 
 
+def in_shared_periods(rows: DataFrame) -> DataFrame:
+    """The rows of periods that occur on both sides of their dataset, the only ones whose keys or dates can match.
+
+    A sound split has none, so this filter, whose size the calendar bounds, spares the checks nearly all their shuffle.
+    """
+    return with_key_in(rows, _on_both_sides(rows, (START, END)).select(DATASET, START, END))
+
+
 def key_overlaps(rows: DataFrame) -> DataFrame:
     """The series and periods that occur on both sides, with their rows on each. Null codes match nothing."""
     return _on_both_sides(rows.where(_has_codes()), PERIOD_KEY)
@@ -129,11 +137,12 @@ class SplitAudit:
     drift: DataFrame
 
     @classmethod
-    def run(cls, rows: DataFrame, columns: Sequence[str] | None = None) -> SplitAudit:
-        """Run the checks side by side. ``columns`` narrows what the duplicate check compares."""
+    def run(cls, rows: DataFrame) -> SplitAudit:
+        """Run the checks side by side."""
+        suspects = in_shared_periods(rows)
         findings = (
-            key_overlaps(rows),
-            duplicate_groups(rows, columns),
+            key_overlaps(suspects),
+            duplicate_groups(suspects),
             time_separation(rows),
             series_order(rows).where("out_of_order"),
             feature_drift(rows),

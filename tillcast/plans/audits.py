@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.columns import END, START
 from tillcast.operators import audit
 from tillcast.runtime import concurrently
 from tillcast.sources.outputs import Output, publish
@@ -13,12 +14,15 @@ from tillcast.sources.tables import read_splits
 
 def audit_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the observations that are in both the train and the test set, which invalidates any evaluation."""
-    return audit.key_overlaps(read_splits(spark, data_dir))
+    return audit.key_overlaps(audit.in_shared_periods(read_splits(spark, data_dir)))
 
 
 def audit_duplicate_rows(spark: SparkSession, data_dir: str, *, columns: Sequence[str] | None = None) -> DataFrame:
     """Find the test rows that equal a train row in ``columns``; by default in both dates and every feature."""
-    return audit.duplicate_test_rows(read_splits(spark, data_dir), columns).select(audit.ROW_NO, audit.DATASET)
+    rows = read_splits(spark, data_dir)
+    if not columns or {START, END} <= set(columns):
+        rows = audit.in_shared_periods(rows)
+    return audit.duplicate_test_rows(rows, columns).select(audit.ROW_NO, audit.DATASET)
 
 
 def audit_time_separation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Jobs that fold further loads of sales lines, late ones included, into stored tables."""
+"""Jobs that fold further loads of sales lines, late ones included, into stored tables.
 
-from dataclasses import asdict
+Given a ``load`` number, a job takes the data folder's lines as that one load. Otherwise it divides them by
+``loaded_at`` into loads 1 and 2 and applies both. Loads are numbered upwards; one that was applied before is skipped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,36 +35,38 @@ from tillcast.sources.tables import read_holidays, read_lines
 
 
 def upsert_daily_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, second_load_from: str = "2025-07-01 15:00:00"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    load: int | None = None,
+    second_load_from: str = "2025-07-01 15:00:00",
 ) -> DataFrame:
-    """Store the daily totals of the lines loaded so far, then merge in those loaded from ``second_load_from`` on.
-
-    Returns the stored table with what the second load did to each row. Running it again changes nothing.
-    """
-    root = output_dir or new_folder(spark)
-    for load, lines in _two_loads(read_lines(spark, data_dir), second_load_from).items():
-        totals = merge_daily_totals(root, lines, load)
-    return totals
+    """Merge loads of sales lines into stored daily totals, and return them with what the last load did to each row."""
+    table, totals = StoredTable(spark, output_dir or new_folder(spark), by_quarter(DAY)), RunningTotals((*SERIES, DAY))
+    loads = _loads(read_lines(spark, data_dir), load, second_load_from)
+    for number, lines in loads.items():
+        table.merge(number, totals.of_lines(usable_lines(lines), number), totals.merge)
+    return merge_action(table.read(), max(loads))
 
 
 def refresh_period_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, second_load_from: str = "2025-12-01 00:00:00"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    load: int | None = None,
+    second_load_from: str = "2025-12-01 00:00:00",
 ) -> DataFrame:
-    """Store the period table of the lines loaded so far, then refresh it with those from ``second_load_from`` on.
+    """Bring a stored period table up to date with loads of sales lines.
 
-    Returns the stored table, which equals a full rebuild; ``is_new`` marks the periods that the refresh added.
+    Returns the stored table, which equals a full rebuild; ``is_new`` marks the periods that the last load added.
     """
     store, holiday_dates = PeriodStore(spark, output_dir or new_folder(spark)), read_holidays(spark, data_dir)
-    for load, lines in _two_loads(read_lines(spark, data_dir), second_load_from).items():
-        store.refresh(load, lines, holiday_dates)
-    return store.periods.read().withColumn("is_new", F.col(FIRST_LOAD) == load).drop(FIRST_LOAD)
-
-
-def merge_daily_totals(root: str, lines: DataFrame, load: int) -> DataFrame:
-    """Merge one numbered load of raw lines into the daily totals in ``root``, and return the table."""
-    table, totals = StoredTable(lines.sparkSession, root, by_quarter(DAY)), RunningTotals((*SERIES, DAY))
-    table.merge(load, totals.of_lines(usable_lines(lines), load), totals.merge)
-    return merge_action(table.read(), load)
+    loads = _loads(read_lines(spark, data_dir), load, second_load_from)
+    for number, lines in loads.items():
+        store.refresh(number, lines, holiday_dates)
+    return store.periods.read().withColumn("is_new", F.col(FIRST_LOAD) == max(loads)).drop(FIRST_LOAD)
 
 
 class PeriodStore:
@@ -88,6 +92,7 @@ class PeriodStore:
         """
         if self.periods.has_load(load):
             return
+        require_columns(lines, [LINE_NO], "the sales lines")
         cleaned = parse_percentages(drop_columns(lines))
         usable = usable_lines(cleaned).drop(*SERIES_NAMES)
         days, names = concurrently(
@@ -97,18 +102,18 @@ class PeriodStore:
         holidays = HolidayDays.of(prepare_calendar(holiday_dates, span))
         grid = self._grid.or_anchored_at(span.first)
         basis = {
-            "grid": {name: str(value) for name, value in asdict(grid).items()},
+            "grid": [grid.days, str(grid.anchor)],
             "holidays": holidays.fingerprint,
             "columns": sorted([*days.columns, *looked_up_columns(names), *self._history.columns]),
         }
-        if basis == self.periods.notes():
+        if basis == self.periods.notes:
             changed = usable.select(*SERIES).union(self._renamed_series(names)).distinct()
             days = with_key_in(days, changed)
         rebuilt = Sales(days, names, span, holidays).period_table(self._history, grid)
         self.periods.merge(load, rebuilt.withColumn(FIRST_LOAD, F.lit(load).cast("long")), _replace_series, basis)
 
     def _merge_days(self, load: int, usable: DataFrame) -> DataFrame:
-        known = (self.days.notes() or {}).get("attributes")
+        known = self.days.notes.get("attributes")
         attributes = other_columns(usable, (*SERIES, DAY, QUANTITY, LINE_NO))
         if known is not None and set(known) != set(attributes):
             raise InputError(f"The load has the attributes {attributes}, but the stored table has {known}.")
@@ -141,7 +146,9 @@ def _replace_series(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return dated.unionByName(untouched, allowMissingColumns=True).select([named(name) for name in rebuilt.columns])
 
 
-def _two_loads(lines: DataFrame, second_load_from: str) -> dict[int, DataFrame]:
+def _loads(lines: DataFrame, load: int | None, second_load_from: str) -> dict[int, DataFrame]:
+    if load is not None:
+        return {load: lines}
     require_columns(lines, [LOADED_AT], "the sales lines")
     is_second = F.col(LOADED_AT) >= F.lit(second_load_from).cast(lines.schema[LOADED_AT].dataType)
     return {1: lines.where(~is_second), 2: lines.where(is_second)}

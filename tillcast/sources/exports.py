@@ -23,6 +23,7 @@ MAX_OPEN_COLUMNS = 2000
 
 # Codes and names stay text even if they look like numbers, because leading zeros matter.
 _TEXT_HEADERS = ("Date", "Site_No", "Item_No", "Vendor_No", "Site_Name", "Item_Name", "Vendor_Name")
+_KNOWN_TYPES = dict.fromkeys(_TEXT_HEADERS, "string") | {"Quantity": "double", "PriceList": "double"}
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +113,9 @@ def open_schema_lines(parsed: DataFrame, reserved: Iterable[str] = ()) -> DataFr
     found = infer_schema(parsed).orderBy("column_name").take(MAX_OPEN_COLUMNS + 1)
     if len(found) > MAX_OPEN_COLUMNS:
         raise InputError(f"The exports have over {MAX_OPEN_COLUMNS} different columns; check their header lines.")
-    types = dict.fromkeys(REQUIRED_HEADERS, "double") | {row.column_name: row.inferred_type for row in found}
+    types = dict.fromkeys(REQUIRED_HEADERS) | {row.column_name: row.inferred_type for row in found}
     columns = [
-        _field(header).try_cast("string" if header in _TEXT_HEADERS else types[header]).alias(name)
+        _field(header).try_cast(_KNOWN_TYPES.get(header, types[header])).alias(name)
         for header, name in column_names(types, (LINE_NO, LOADED_AT, *reserved)).items()
     ]
     return parsed.where(_is_good()).select(F.struct("file_id", "record_no").alias(LINE_NO), *columns)

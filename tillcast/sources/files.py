@@ -17,8 +17,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_path(spark: SparkSession, path: str, what: str) -> str:
-    """Return ``path``, or fail saying what should have been there."""
-    if not exists(spark, path):
+    """Return a path or pattern that matches something, or fail saying what should have been there."""
+    system, location = _locate(spark, path)
+    if not system.globStatus(location):
         raise MissingInputError(f"Cannot find {what} at {path}.")
     return path
 

@@ -65,10 +65,17 @@ class Output:
 
 
 @contextmanager
-def publish(spark: SparkSession, root: str | None) -> Iterator[Output]:
-    """Open the next version under ``root``, or in a new shared folder, and finish it if the block succeeds."""
+def publish(spark: SparkSession, root: str | None, after: int | None = None) -> Iterator[Output]:
+    """Open the next version under ``root``, or in a new shared folder, and finish it if the block succeeds.
+
+    A run that builds on the version ``after`` fails if another run has finished a later one in the meantime.
+    """
     root = root or new_folder(spark)
-    output = Output(spark, root, max(_versions(spark, root), default=0) + 1)
+    output = Output(spark, root, 1 + (max(_versions(spark, root), default=0) if after is None else after))
+    while files.exists(spark, output.folder):
+        if files.exists(spark, output.path(_REPORT)):
+            raise FileExistsError(f"{output.folder} was written by another run.")
+        output.version += 1
     yield output
     files.write_json(spark, output.path(_REPORT), output.facts)
     log.info("published %s", output.folder)

@@ -5,15 +5,17 @@ partition. Until that report exists, readers and retries see the table as it was
 """
 
 from collections.abc import Callable, Container, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.errors import MissingInputError
 from tillcast.runtime import checkpoint
 from tillcast.sources.files import list_names
-from tillcast.sources.outputs import Output, find_latest, latest, publish
+from tillcast.sources.outputs import Output, find_latest, publish
 
 _PARTITION = "part"
 
@@ -29,28 +31,37 @@ def by_hash(key: str, buckets: int = 16) -> Column:
 
 
 class StoredTable:
-    """A table in ``root``. ``partition`` maps each row's key to one of a bounded set of whole numbers."""
+    """The table in ``root`` as of now, plus the loads applied through this object.
 
-    def __init__(self, spark: SparkSession, root: str, partition: Column) -> None:
+    ``partition`` maps a row's key to one of a bounded set of whole numbers. Reading and appending need none.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition: Column | None = None) -> None:
         self._spark = spark
-        self._root = root
         self._partition = partition
+        self._current = find_latest(spark, root) or Output(spark, root, 0, {"partitions": {}, "loads": [], "notes": {}})
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What the last load noted about how the rows were made."""
+        return self._current.facts["notes"]
 
     def has_load(self, load: int) -> bool:
         """Whether this load is already part of the table."""
-        return any(first <= load <= last for first, last in self._facts().get("loads", []))
-
-    def notes(self) -> dict[str, Any] | None:
-        """What the last load noted about how the rows were made; None before the first load."""
-        return self._facts().get("notes")
+        return any(first <= load <= last for first, last in self._current.facts["loads"])
 
     def read(self) -> DataFrame:
-        """All current rows."""
-        return read_stored(self._spark, self._root)
+        """All rows."""
+        return self._read(self._holders)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The current rows of those partitions that ``rows`` fall into."""
-        return read_stored(self._spark, self._root, self._partitions_of(rows))
+        """The rows of those partitions that ``rows`` fall into."""
+        return self._read(self._partitions_of(rows))
+
+    def append(self, load: int, rows: DataFrame) -> None:
+        """Add rows as a partition of their own, unless the load was applied before."""
+        if not self.has_load(load):
+            self._commit(load, rows.withColumn(_PARTITION, F.lit(load)), replaced=(), notes={})
 
     def merge(
         self,
@@ -61,60 +72,54 @@ class StoredTable:
     ) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``.
 
-        The first load is stored as it is, and a load that was applied before is skipped.
+        An empty table takes the changes as they are, and a load that was applied before is skipped.
         """
         if self.has_load(load):
             return
-        facts = self._facts()
-        holders = dict(facts.get("partitions", {}))
-        rows = changes
-        if holders:
+        rows, touched = changes, set()
+        if self._holders:
             changes = checkpoint(changes)
             touched = self._partitions_of(changes)
-            rows = combine(read_stored(self._spark, self._root, touched), changes)
-            holders = {name: version for name, version in holders.items() if name not in touched}
-        with publish(self._spark, self._root) as output:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            arranged = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-            arranged.write.partitionBy(_PARTITION).parquet(output.folder)
-            written = [name for name in list_names(self._spark, output.folder) if name.startswith(f"{_PARTITION}=")]
-            output.facts.update(
-                schema=rows.schema.jsonValue(),
-                partitions=holders | dict.fromkeys(written, output.version),
-                loads=_with_load(facts.get("loads", []), load),
-                notes=notes or {},
-            )
+            rows = combine(self._read(touched), changes)
+        self._commit(load, rows.withColumn(_PARTITION, self._partition), touched, notes or {})
 
     def upsert(self, load: int, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share their keys with a change, and add the other changes."""
 
-        def replace(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return stored.join(fresh.select(*keys), list(keys), "left_anti").select(fresh.columns).union(fresh)
+        def overwrite(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            unchanged = stored.join(fresh.select(*keys).hint("merge"), list(keys), "left_anti")
+            return fresh.unionByName(unchanged)
 
-        self.merge(load, changes, replace)
+        self.merge(load, changes, overwrite)
 
-    def _facts(self) -> dict[str, Any]:
-        output = find_latest(self._spark, self._root)
-        return output.facts if output else {}
+    @property
+    def _holders(self) -> dict[str, int]:
+        """The version that holds each partition."""
+        return self._current.facts["partitions"]
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {f"{_PARTITION}={row[0]}" for row in rows.select(self._partition).distinct().collect()}
 
+    def _read(self, partitions: Container[str]) -> DataFrame:
+        if not self._current.version:
+            raise MissingInputError(f"Cannot find a stored table in {self._current.root}.")
+        wanted = {name: version for name, version in self._holders.items() if name in partitions}
+        paths = [replace(self._current, version=version).path(name) for name, version in wanted.items()]
+        return self._spark.read.schema(StructType.fromJson(self._current.facts["schema"])).parquet(*paths)
 
-def read_stored(spark: SparkSession, root: str, partitions: Container[str] | None = None) -> DataFrame:
-    """The current rows of the stored table in ``root``, or of some of its partitions."""
-    facts = latest(spark, root, "a stored table").facts
-    paths = [
-        Output(spark, root, version).path(name)
-        for name, version in facts["partitions"].items()
-        if partitions is None or name in partitions
-    ]
-    return spark.read.schema(StructType.fromJson(facts["schema"])).parquet(*paths)
-
-
-def append_load(root: str, load: int, rows: DataFrame) -> None:
-    """Add a load's rows, once, to a table that only grows, such as a quarantine. Each load is its own partition."""
-    StoredTable(rows.sparkSession, root, F.lit(load)).merge(load, rows, lambda _, fresh: fresh)
+    def _commit(self, load: int, rows: DataFrame, replaced: Container[str], notes: dict[str, Any]) -> None:
+        with publish(self._spark, self._current.root, after=self._current.version) as output:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(output.folder)
+            written = [name for name in list_names(self._spark, output.folder) if name.startswith(f"{_PARTITION}=")]
+            kept = {name: version for name, version in self._holders.items() if name not in replaced}
+            output.facts.update(
+                schema=rows.drop(_PARTITION).schema.jsonValue(),
+                partitions=kept | dict.fromkeys(written, output.version),
+                loads=_with_load(self._current.facts["loads"], load),
+                notes=notes,
+            )
+        self._current = output
 
 
 def _with_load(runs: list[list[int]], load: int) -> list[list[int]]:

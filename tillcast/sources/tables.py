@@ -15,6 +15,15 @@ PERIODS = "period_rows"
 SPLITS = "split_rows"
 FORECASTS = "forecast_rows"
 
+_ALWAYS_REQUIRED = {
+    LINES: (SALE_DATE, *SERIES, QUANTITY),
+    EXPORTS: ("file_id", "csv_text"),
+    HOLIDAYS: ("holiday_date", "holiday_name"),
+    PERIODS: (*PERIOD_KEY, QUANTITY),
+    SPLITS: ("row_no", "dataset", SIDE, *PERIOD_KEY),
+    FORECASTS: (*PERIOD_KEY, "kind", ACTUAL, PREDICTED),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -24,35 +33,35 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()) -> DataFrame:
     """Read a table, failing clearly if it or one of the required columns is missing."""
     table = spark.read.parquet(require_path(spark, table_path(data_dir, name), f"the table {name}"))
-    require_columns(table, required, f"the table {name}")
+    require_columns(table, dict.fromkeys((*_ALWAYS_REQUIRED.get(name, ()), *required)), f"the table {name}")
     return table
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales lines."""
-    return read_table(spark, data_dir, LINES, (SALE_DATE, *SERIES, QUANTITY))
+    return read_table(spark, data_dir, LINES)
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores' CSV exports, one row per delivered file."""
-    return read_table(spark, data_dir, EXPORTS, ("file_id", "csv_text"))
+    return read_table(spark, data_dir, EXPORTS)
 
 
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caller's holiday calendar."""
-    return read_table(spark, data_dir, HOLIDAYS, ("holiday_date", "holiday_name"))
+    return read_table(spark, data_dir, HOLIDAYS)
 
 
 def read_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period table: one row per series and period, with its total and features."""
-    return read_table(spark, data_dir, PERIODS, (*PERIOD_KEY, QUANTITY))
+    return read_table(spark, data_dir, PERIODS)
 
 
 def read_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and test sets that teams hand in for audit."""
-    return read_table(spark, data_dir, SPLITS, ("row_no", "dataset", SIDE, *PERIOD_KEY))
+    return read_table(spark, data_dir, SPLITS)
 
 
 def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored one-step and recursive forecasts, with the actual quantities."""
-    return read_table(spark, data_dir, FORECASTS, (*PERIOD_KEY, "kind", ACTUAL, PREDICTED))
+    return read_table(spark, data_dir, FORECASTS)

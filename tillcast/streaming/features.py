@@ -16,13 +16,13 @@ from tillcast.runtime import checkpoint, new_folder
 from tillcast.settings import HistorySpec
 from tillcast.sources.stored_table import StoredTable, by_hash
 from tillcast.sources.tables import LINES
-from tillcast.streaming.feeds import FILES_PER_BATCH, open_feed, run_batches
+from tillcast.streaming.feeds import Pace, open_feed, run_batches
 
 _HISTORY = HistorySpec()
 
 
 def stream_latest_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the lag, rolling and days-since-sale features of each series' last day current, ready for scoring.
 
@@ -31,7 +31,7 @@ def stream_latest_features(
     """
     root = output_dir or new_folder(spark)
     table = StoredTable(spark, f"{root}/latest_features", by_hash(SITE))
-    lines = usable_lines(open_feed(spark, data_dir, LINES, files_per_batch))
+    lines = usable_lines(open_feed(spark, data_dir, LINES, pace))
     numbered = lines.select(*SERIES, F.unix_date(DAY).alias("day"), F.coalesce(QUANTITY, F.lit(0.0)).alias(QUANTITY))
     changed = (
         numbered.mapInArrow(_sum_days, numbered.schema)
@@ -51,7 +51,7 @@ def stream_latest_features(
         latest = add_daily_history(panel, _HISTORY).where(F.col("age") == 0).withColumnRenamed("idle", IDLE)
         table.upsert(batch, latest.select(*SERIES, DAY, QUANTITY, *_HISTORY.columns, IDLE), SERIES)
 
-    run_batches(changed, root, apply, mode="update")
+    run_batches(changed, root, pace, apply, mode="update")
     return table.read()
 
 

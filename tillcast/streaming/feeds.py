@@ -1,6 +1,7 @@
 """The declared schemas of the live feeds, and how their streams are opened and run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,26 +32,43 @@ SCHEMAS = {
     """,
 }
 
-# A backlog is worked off in batches of this many files, so that a stop loses at most one batch of work.
-FILES_PER_BATCH = 1000
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream is run.
 
-def open_feed(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """A table as a stream of the files that arrive in its folder."""
-    require_path(spark, tables.table_path(data_dir, table), f"the feed {table}")
+    A backlog is worked off ``files_per_batch`` files at a time, so that a stop loses at most one batch of work. With an
+    ``interval`` such as ``"5 minutes"`` the stream keeps running; without one it ends once it has caught up.
+    """
+
+    files_per_batch: int = 1000
+    interval: str | None = None
+
+
+def open_feed(spark: SparkSession, data_dir: str, table: str, pace: Pace, required: Iterable[str] = ()) -> DataFrame:
+    """A table as a stream of the files that arrive in its folder.
+
+    A declared column that the files lack would silently read as null, so the files on hand must have the required ones.
+    """
+    path = require_path(spark, tables.table_path(data_dir, table), f"the feed {table}")
+    if not spark.read.schema(SCHEMAS[table]).parquet(path).isEmpty():
+        tables.read_table(spark, data_dir, table, required)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches just that file.
     pattern = tables.table_path(data_dir, "{" + table + "}")
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 
-def run_batches(stream: DataFrame, root: str, apply: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def run_batches(
+    stream: DataFrame, root: str, pace: Pace, apply: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
     """Pass each new batch and its number to ``apply``. After a stop, the last batch comes again under its number."""
-    catch_up(stream.writeStream.outputMode(mode).foreachBatch(apply), root)
+    run_stream(stream.writeStream.outputMode(mode).foreachBatch(apply), root, pace)
 
 
-def catch_up(writer: DataStreamWriter, root: str) -> None:
-    """Run a stream from its checkpoint in ``root`` until it has processed everything that has arrived."""
-    query = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+def run_stream(writer: DataStreamWriter, root: str, pace: Pace) -> None:
+    """Run a stream from its checkpoint in ``root`` until it ends or is stopped."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    query = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

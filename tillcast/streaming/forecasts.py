@@ -19,7 +19,7 @@ from tillcast.runtime import checkpoint, concurrently, new_folder
 from tillcast.settings import HORIZON
 from tillcast.sources.stored_table import StoredTable, by_hash, by_quarter
 from tillcast.sources.tables import FORECASTS, PERIODS, read_holidays
-from tillcast.streaming.feeds import FILES_PER_BATCH, catch_up, open_feed, run_batches
+from tillcast.streaming.feeds import Pace, open_feed, run_batches, run_stream
 
 
 def stream_score_periods(
@@ -28,15 +28,15 @@ def stream_score_periods(
     output_dir: str | None = None,
     *,
     model_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Score period rows with the saved model as they arrive. The file sink appends each prediction exactly once."""
     root, model = output_dir or new_folder(spark), load_model(spark, data_dir, model_dir)
     if model.history:
         raise InputError("This model reads earlier period totals, which one row lacks; use stream_reforecast.")
-    scored = model.predict(open_feed(spark, data_dir, PERIODS, files_per_batch))
+    scored = model.predict(open_feed(spark, data_dir, PERIODS, pace, model.features))
     predictions = scored.select(*PERIOD_KEY, F.col(QUANTITY).alias(ACTUAL), PREDICTED)
-    catch_up(predictions.writeStream.format("parquet").option("path", f"{root}/predictions"), root)
+    run_stream(predictions.writeStream.format("parquet").option("path", f"{root}/predictions"), root, pace)
     return spark.read.schema(predictions.schema).parquet(f"{root}/predictions")
 
 
@@ -47,7 +47,7 @@ def stream_reforecast(
     *,
     horizon: int = HORIZON,
     model_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Replace a series' recursive forecast whenever one of its periods arrives, in date order or not.
 
@@ -62,7 +62,7 @@ def stream_reforecast(
     )
     table, scorer = StoredTable(spark, f"{root}/forecasts", by_hash(SITE)), model.scorer()
     carried = recursion.carried_inputs(scorer)
-    periods = model.with_codes(open_feed(spark, data_dir, PERIODS, files_per_batch))
+    periods = model.with_codes(open_feed(spark, data_dir, PERIODS, pace, model.features))
     row = F.array([named(name).cast("double") for name in (IDLE, *carried)])
     changed = (
         periods.select(*SERIES, F.unix_date(START).alias("start"), QUANTITY, row.alias("row"))
@@ -82,12 +82,12 @@ def stream_reforecast(
         forecasts = recursion.forecast_ahead(by_series(states), scorer, holidays, horizon)
         table.upsert(batch, forecasts, (*SERIES, recursion.STEP_NO))
 
-    run_batches(changed, root, apply, mode="update")
+    run_batches(changed, root, pace, apply, mode="update")
     return table.read()
 
 
 def stream_compare_forecasts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Monitor one-step against recursive accuracy per end date while the two kinds of forecast arrive separately.
 
@@ -102,7 +102,7 @@ def stream_compare_forecasts(
         pairs.merge(batch, evaluation.paired_errors(forecasts), evaluation.merge_paired_errors)
         metrics.upsert(batch, evaluation.compare_kinds(pairs.read_near(forecasts), [END]), [END])
 
-    run_batches(open_feed(spark, data_dir, FORECASTS, files_per_batch), root, apply)
+    run_batches(open_feed(spark, data_dir, FORECASTS, pace), root, pace, apply)
     return metrics.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import DAY, END, PERIOD_KEY, SERIES, START
+from tillcast.columns import DAY, END, LINE_NO, PERIOD_KEY, SERIES, START
 from tillcast.functions.dates import period_end, period_start
 from tillcast.operators.cleaning import faulty_lines, usable_lines
 from tillcast.operators.lookup import with_key_in
@@ -11,13 +11,13 @@ from tillcast.operators.totals import LINE_COUNT, RunningTotals
 from tillcast.runtime import cached, concurrently, new_folder
 from tillcast.settings import PERIOD_DAYS, PeriodGrid
 from tillcast.sources import exports
-from tillcast.sources.stored_table import StoredTable, append_load, by_quarter, read_stored
+from tillcast.sources.stored_table import StoredTable, by_quarter
 from tillcast.sources.tables import EXPORTS, LINES
-from tillcast.streaming.feeds import FILES_PER_BATCH, open_feed, run_batches
+from tillcast.streaming.feeds import Pace, open_feed, run_batches
 
 
 def stream_ingest_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Ingest the stores' CSV exports as they arrive and keep daily totals current.
 
@@ -26,28 +26,28 @@ def stream_ingest_exports(
     """
     root = output_dir or new_folder(spark)
     table, totals = StoredTable(spark, f"{root}/daily_totals", by_quarter(DAY)), RunningTotals((*SERIES, DAY))
-    ledger = f"{root}/ingested_files"
+    ledger, quarantine = StoredTable(spark, f"{root}/ingested_files"), StoredTable(spark, f"{root}/quarantine")
 
     def apply(files: DataFrame, batch: int) -> None:
         if batch > 0:
             # Repeats are found among the ids alone. They are usually few, and then no text is shuffled to drop them.
-            repeats = with_key_in(read_stored(spark, ledger), files.select("file_id").distinct())
+            repeats = with_key_in(ledger.read(), files.select("file_id").distinct())
             files = with_key_in(files, repeats, present=False)
         with cached(exports.parse_exports(files)) as parsed:
             concurrently(
                 spark,
-                lambda: append_load(f"{root}/quarantine", batch, exports.rejects(parsed)),
+                lambda: quarantine.append(batch, exports.rejects(parsed)),
                 lambda: table.merge(batch, totals.of_lines(exports.good_records(parsed), batch), totals.merge),
             )
         # The ledger comes last, so that a batch which was stopped half-way finds the same files new again.
-        append_load(ledger, batch, files.select("file_id").distinct())
+        ledger.append(batch, files.select("file_id").distinct())
 
-    run_batches(open_feed(spark, data_dir, EXPORTS, files_per_batch), root, apply)
+    run_batches(open_feed(spark, data_dir, EXPORTS, pace), root, pace, apply)
     return totals.values(table.read()).withColumnRenamed(LINE_COUNT, "record_count")
 
 
 def stream_collapse_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep one row per store, item and day current from a live feed of sales lines, quarantining unusable ones.
 
@@ -55,16 +55,17 @@ def stream_collapse_daily(
     """
     root = output_dir or new_folder(spark)
     table = StoredTable(spark, f"{root}/daily_totals", by_quarter(DAY))
+    quarantine = StoredTable(spark, f"{root}/quarantine")
     totals = RunningTotals((*SERIES, DAY), attributes=("price_list", "vendor_name"))
 
     def apply(lines: DataFrame, batch: int) -> None:
         concurrently(
             spark,
-            lambda: append_load(f"{root}/quarantine", batch, faulty_lines(lines).where("NOT is_usable")),
+            lambda: quarantine.append(batch, faulty_lines(lines).where("NOT is_usable")),
             lambda: table.merge(batch, totals.of_lines(usable_lines(lines), batch), totals.merge),
         )
 
-    run_batches(open_feed(spark, data_dir, LINES, files_per_batch), root, apply)
+    run_batches(open_feed(spark, data_dir, LINES, pace, (LINE_NO, *totals.attributes)), root, pace, apply)
     return totals.values(table.read())
 
 
@@ -75,7 +76,7 @@ def stream_period_totals(
     *,
     anchor: str = "2023-01-09",
     period_days: int = PERIOD_DAYS,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep demand per store, item and period current from a live feed. Late lines correct their own periods.
 
@@ -84,10 +85,10 @@ def stream_period_totals(
     root, grid = output_dir or new_folder(spark), PeriodGrid(period_days, anchor)
     table, totals = StoredTable(spark, f"{root}/period_totals", by_quarter(START)), RunningTotals(PERIOD_KEY)
     start = period_start(F.col(DAY), grid)
-    feed = usable_lines(open_feed(spark, data_dir, LINES, files_per_batch))
+    feed = usable_lines(open_feed(spark, data_dir, LINES, pace))
 
     def apply(lines: DataFrame, batch: int) -> None:
         table.merge(batch, totals.of_lines(lines, batch), totals.merge)
 
-    run_batches(feed.withColumns({START: start, END: period_end(start, grid)}), root, apply)
+    run_batches(feed.withColumns({START: start, END: period_end(start, grid)}), root, pace, apply)
     return totals.values(table.read())

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tillcast.plans.sql import statement
 from tillcast.sources import files
+from tillcast.statements import statement
 
 
 def day(text):

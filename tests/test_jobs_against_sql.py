@@ -1,13 +1,12 @@
 """Every job that has a SQL statement must return the same rows as DuckDB."""
 
-from importlib.resources import files
-
 import pytest
 
 from tests.support import assert_same_rows, run_sql
 from tillcast.jobs import all_jobs
+from tillcast.statements import statement_texts
 
-JOBS = {name: job for name, job in all_jobs().items() if files("tillcast.plans.sql").joinpath(f"{name}.sql").is_file()}
+JOBS = {name: job for name, job in all_jobs().items() if name in statement_texts()}
 
 
 @pytest.mark.parametrize("name", JOBS)

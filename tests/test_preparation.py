@@ -49,6 +49,12 @@ def test_quantiles_ignore_nulls(spark, numbers):
     assert exact_quantiles(frame, ["x"], PROBABILITIES)["x"] == pytest.approx(expected, rel=1e-9, abs=1e-3)
 
 
+def test_values_that_change_between_scans_are_refused(spark):
+    unstable = spark.range(100).select((F.col("id") + F.unix_micros(F.current_timestamp())).alias("x"))
+    with pytest.raises(InputError, match="changed between two scans"):
+        exact_quantiles(unstable, ["x"], [0.5])
+
+
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [
@@ -75,12 +81,12 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_a_large_lookup_spreads_a_hot_key_over_all_tasks(spark, no_broadcast):
-    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 1000))
+    rows = spark.range(30_000, numPartitions=32).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 1000))
     table = spark.range(900).select(F.nullif("id", F.lit(0)).alias("key"), (F.col("id") * 2).alias("value"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         joined = attach(rows, Lookup.measure(table, ["key"]))
-        assert "Broadcast" not in physical_plan(joined)
+        assert "SortMergeJoin" in physical_plan(joined)
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 30_000 / 4
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")

@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps. They know nothing about where data is stored."""
+"""DataFrame-to-DataFrame steps. Those that are fitted keep their state in a class that can save and load it."""

@@ -14,7 +14,7 @@ from tillcast.runtime import checkpoint, shuffle_partitions
 BROADCAST_SETTING = "spark.tillcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
-_SALT = "_salt"
+_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -46,21 +46,18 @@ def row_bytes(table: DataFrame) -> Column:
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's other columns to the rows; they are null where the key is absent. Null keys match each other.
 
-    A small lookup is broadcast. A large one is joined on its key and a salt, which spreads the rows of a hot key over
-    all tasks; its entries are copied only for the salts that occur.
+    A small lookup is broadcast. A large one is joined by shuffle, with the rows' hot keys salted unless they are a
+    stream, whose batches are bounded anyway.
     """
-    if not all(lookup.fits_broadcast for lookup in lookups):
-        fingerprint = F.xxhash64(*[named(name) for name in rows.columns])
-        rows = rows.withColumn(_SALT, F.pmod(fingerprint, 4 * shuffle_partitions(rows.sparkSession)))
     joined = rows
     for lookup in lookups:
         if lookup.fits_broadcast:
-            joined = _join(joined, F.broadcast(lookup.table), lookup.keys, "left")
+            joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
+        elif rows.isStreaming:
+            joined = _left_join(joined, lookup.table.hint("merge"), lookup.keys)
         else:
-            salted_keys = [*lookup.keys, _SALT]
-            wanted = rows.select([named(key) for key in salted_keys]).distinct()
-            joined = _join(joined, _join(wanted, lookup.table, lookup.keys, "inner"), salted_keys, "left")
-    return joined.drop(_SALT)
+            joined = _salted_join(joined, lookup, _salts_of_hot_keys(rows, lookup.keys))
+    return joined
 
 
 def with_key_in(rows: DataFrame, keys: DataFrame, present: bool = True) -> DataFrame:
@@ -69,7 +66,28 @@ def with_key_in(rows: DataFrame, keys: DataFrame, present: bool = True) -> DataF
     return marked.where(F.isnotnull("_found") if present else F.isnull("_found")).drop("_found")
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Share out a fixed number of salts among the most frequent keys, in proportion to their rows.
+
+    There are as many of these keys as tasks, so no other key can have more than one task's share of the rows.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy([named(key) for key in keys]).agg(F.count("*").alias("_rows"))
+    hottest = checkpoint(counts.orderBy(F.desc("_rows")).limit(tasks))
+    rows_per_salt = (hottest.agg(F.sum("_rows")).first()[0] or 1) / (_SALTS_PER_TASK * tasks)
+    return hottest.withColumn("_salts", F.ceil(F.col("_rows") / rows_per_salt)).drop("_rows")
+
+
+def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame) -> DataFrame:
+    """Copy a hot key's entry once per salt. Any salt finds it, so each row can take the one of its partition."""
+    left, right = (_left_join(side, F.broadcast(hot_keys), lookup.keys) for side in (rows, lookup.table))
+    salts = F.coalesce("_salts", F.lit(1))
+    left = left.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return _left_join(left, right.hint("merge"), [*lookup.keys, "_salt"]).drop("_salt")
+
+
+def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
-    matches = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    matches = [named(key).eqNullSafe(named(alias)) for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())

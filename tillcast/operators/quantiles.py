@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import named
+from tillcast.errors import InputError
 from tillcast.runtime import small_table
 
 BINS_PER_DOUBLING = 32
@@ -34,7 +35,10 @@ class _Bin:
 def exact_quantiles(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float]]:
-    """The linearly interpolated quantiles of each column's non-null values. Columns without values are left out."""
+    """The linearly interpolated quantiles of each column's non-null values. Columns without values are left out.
+
+    The frame is read several times, so it should be stored or checkpointed.
+    """
     if not columns:
         return {}
     positions: dict[int, list[float]] = {}
@@ -46,6 +50,8 @@ def exact_quantiles(
 
     while mixed := list({found for found in located.values() if found.low < found.high}):
         finer = {mixed[parent]: bins for parent, bins in _finer_histograms(frame, columns, mixed).groupby("parent")}
+        if any(parent not in finer or finer[parent]["rows"].sum() != parent.rows for parent in mixed):
+            raise InputError("The values changed between two scans. Store or checkpoint the rows first.")
         for (column, rank), found in located.items():
             if found in finer:
                 located[column, rank] = _bin_holding(rank, column, finer[found], found.before)

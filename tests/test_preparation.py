@@ -102,6 +102,8 @@ def test_labels_and_flags(spark):
     assert vocabulary.encode_labels(rows).collect() == [(code, 0, 0) for code in (0, 1, 2, 3, 3)]
     assert vocabulary.encode_onehot(rows).collect() == [([], []), ([0], ["k_B"]), ([1], ["k_b"]), ([], []), ([], [])]
     assert sorted(vocabulary.flags().collect()) == [(0, "k_B"), (1, "k_b")]
+    dense = vocabulary.encode_flag_columns(rows).toArrow().to_pydict()
+    assert dense == {"k_B": [False, True, False, False, False], "k_b_1": [False, False, True, False, False]}
 
 
 @pytest.mark.parametrize("encoding", ["label", "onehot"])

@@ -11,6 +11,7 @@ from tillcast.plans.audits import audit_duplicate_rows, audit_split_report
 from tillcast.plans.splits import split_trailing, split_years
 from tillcast.runtime import small_table
 from tillcast.sources.outputs import latest
+from tillcast.sources.tables import read_table
 
 SETS = "dataset string, side string, site_no long, item_no long, start_date date, end_date date, x double, zone string"
 
@@ -90,7 +91,9 @@ def test_the_report_holds_statuses_and_a_few_examples(spark, small_data, tmp_pat
     summary = audit_split_report(spark, small_data, str(tmp_path)).collect()
     output = latest(spark, str(tmp_path))
     assert spark.read.csv(output.path("checks"), header=True).count() == 5 * len(summary)
-    examples = spark.read.csv(output.path("overlapping_keys"), header=True)
-    assert examples.count() == sum(min(row.key_overlaps or 0, 3) for row in summary) > 0
+    examples = {"overlapping_keys": 3, "duplicate_rows": 5, "largest_drifts": 5}
+    for (table, most), counted in zip(examples.items(), ["key_overlaps", "duplicate_rows", "drifted_features"]):
+        expected = sum(min(row[counted] or 0, most) for row in summary)
+        assert read_table(spark, output.folder, table).count() == expected > 0
     with pytest.raises(MissingInputError, match="split_rows"):
         audit_split_report(spark, str(tmp_path))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, read_arrow, stop_before_finishing, values, write_arrow
 from tillcast.errors import InputError, MissingColumnsError, MissingInputError
+from tillcast.models import linear
 from tillcast.models.boosting import BoostingSettings, node_table
 from tillcast.models.demand import load_model
 from tillcast.models.trees import tree_scorer
@@ -116,7 +117,9 @@ def test_a_saved_model_needs_only_its_folder(spark, small_data, tmp_path):
         load_model(spark, "unused", f"{tmp_path}/absent")
 
 
-def test_the_linear_model_beats_the_mean_and_names_its_weights(spark, small_data, tmp_path):
+@pytest.mark.parametrize("widest", [linear.WIDEST_DIRECT_SOLVE, 0], ids=["direct", "iterative"])
+def test_the_linear_model_beats_the_mean_and_names_its_weights(spark, small_data, tmp_path, monkeypatch, widest):
+    monkeypatch.setattr(linear, "WIDEST_DIRECT_SOLVE", widest)
     predictions = training.train_linear_model(spark, small_data, str(tmp_path))
     periods = read_periods(spark, small_data)
     assert error_ratio(predictions, "predicted_quantity", periods, 2) < 0.6

@@ -14,6 +14,9 @@ from tillcast.runtime import new_folder, small_table
 # Rolling sums and means are nearly collinear; a slight penalty keeps their weights finite.
 PENALTY = 0.001
 
+# The normal equations take memory in the square of the width in every task, and time in its cube on one machine.
+WIDEST_DIRECT_SOLVE = 1500
+
 _SPARSE_VECTOR_TYPE = 0
 
 
@@ -40,8 +43,9 @@ def linear_matrix(periods: DataFrame, preparation: Preparation) -> DataFrame:
 
 
 def fit_linear(matrix: DataFrame, penalty: float = PENALTY) -> LinearRegressionModel:
-    """Fit with an intercept. MLlib solves narrow problems in one pass and iterates on wide ones."""
-    learner = LinearRegression(labelCol=QUANTITY, predictionCol=PREDICTED, regParam=penalty)
+    """Fit with an intercept: narrow matrices in one pass, wide ones by iterating."""
+    solver = "normal" if matrix.first().features.size <= WIDEST_DIRECT_SOLVE else "l-bfgs"
+    learner = LinearRegression(labelCol=QUANTITY, predictionCol=PREDICTED, regParam=penalty, solver=solver)
     return learner.fit(matrix.dropna(subset=QUANTITY))
 
 

@@ -8,13 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from tillcast.columns import END, PERIOD_KEY, QUANTITY, SERIES, SIDE, START, TEST, TRAIN, named, other_columns
+from tillcast.columns import (
+    END,
+    PERIOD_KEY,
+    QUANTITY,
+    SERIES,
+    SIDE,
+    START,
+    TEST,
+    TRAIN,
+    named,
+    other_columns,
+    present_columns,
+)
 from tillcast.errors import InputError, require_columns
 from tillcast.operators.lookup import with_key_in
 from tillcast.operators.ranking import top_per_group
@@ -56,16 +68,11 @@ def key_overlaps(rows: DataFrame) -> DataFrame:
     return _on_both_sides(rows.where(_has_codes()), PERIOD_KEY)
 
 
-def duplicate_groups(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The value combinations on both sides, with their rows on each. By default both dates and all features count."""
+def duplicate_test_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The test rows that equal a train row in ``columns``, by default both dates and all features. Nulls match."""
     compared = list(columns or (START, END, *audited_features(rows)))
     require_columns(rows, compared, "the rows to audit")
-    return _on_both_sides(rows, compared)
-
-
-def duplicate_test_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The test rows that equal a train row in the compared columns. Nulls match each other."""
-    return with_key_in(rows.where(_is(TEST)), duplicate_groups(rows, columns).drop("train_rows", "test_rows"))
+    return with_key_in(rows.where(_is(TEST)), _on_both_sides(rows, compared).drop("train_rows", "test_rows"))
 
 
 def time_separation(rows: DataFrame) -> DataFrame:
@@ -140,21 +147,22 @@ class SplitAudit:
     def run(cls, rows: DataFrame) -> SplitAudit:
         """Run the checks side by side."""
         suspects = in_shared_periods(rows)
-        findings = (
-            key_overlaps(suspects),
-            duplicate_groups(suspects),
-            time_separation(rows),
-            series_order(rows).where("out_of_order"),
-            feature_drift(rows),
+        findings = concurrently(
+            rows.sparkSession,
+            lambda: checkpoint(key_overlaps(suspects)),
+            lambda: checkpoint(duplicate_test_rows(suspects)),
+            lambda: checkpoint(time_separation(rows)),
+            lambda: checkpoint(series_order(rows).where("out_of_order")),
+            lambda: checkpoint(feature_drift(rows)),
         )
-        return cls(*concurrently(rows.sparkSession, *[partial(checkpoint, finding) for finding in findings]))
+        return cls(*findings)
 
     def summary(self) -> DataFrame:
         """Per dataset: the number of findings of each check, null if it was skipped, and the verdict."""
         parts = (
             self.separation.selectExpr(DATASET, "train_rows", "test_rows", "overlapping_rows AS time_violations"),
             self.overlaps.selectExpr(DATASET, "1 AS key_overlaps"),
-            self.duplicates.selectExpr(DATASET, "test_rows AS duplicate_rows"),
+            self.duplicates.selectExpr(DATASET, "1 AS duplicate_rows"),
             self.disordered.selectExpr(DATASET, "1 AS series_violations"),
             self.drift.where("drifted").selectExpr(DATASET, "1 AS drifted_features"),
         )
@@ -173,10 +181,10 @@ class SplitAudit:
 
     def examples(self) -> dict[str, DataFrame]:
         """A few findings per dataset to start an investigation from."""
-        compared = [named(name) for name in other_columns(self.duplicates, [DATASET])]
+        row_order = present_columns(self.duplicates, (ROW_NO, *PERIOD_KEY))
         return {
             "overlapping_keys": top_per_group(self.overlaps, [DATASET], PERIOD_KEY, 3, "example"),
-            "duplicate_rows": top_per_group(self.duplicates, [DATASET], compared, 5, "example"),
+            "duplicate_rows": top_per_group(self.duplicates, [DATASET], row_order, 5, "example"),
             "largest_drifts": largest_drifts(self.drift),
         }
 

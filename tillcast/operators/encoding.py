@@ -13,13 +13,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import named
+from tillcast.columns import named, quoted
+from tillcast.errors import InputError
 from tillcast.operators.lookup import Lookup, attach, row_bytes
 from tillcast.operators.ranking import number_rows
 from tillcast.sources.files import read_json, require_path, write_json
 from tillcast.sources.tables import table_path
 
 FLAG_POSITIONS = "flag_positions"
+TRUE_FLAGS = "true_flags"
+MAX_FLAG_COLUMNS = 2000
 
 _LEVELS_SCHEMA = "column_name string, level string, code long"
 
@@ -101,10 +104,24 @@ class Vocabulary:
             names.append(F.when(has_flag, F.concat_ws("_", F.lit(name), named(name))))
         lists = {
             FLAG_POSITIONS: F.array_compact(F.array(positions).cast("array<long>")),
-            "true_flags": F.array_compact(F.array(names).cast("array<string>")),
+            TRUE_FLAGS: F.array_compact(F.array(names).cast("array<string>")),
         }
         return self.with_codes(rows).withColumns(lists).drop(*self.counts, *map(code_column, self.counts))
 
+    def encode_flag_columns(self, rows: DataFrame) -> DataFrame:
+        """Replace the columns with one boolean column per flag, for tools that need a dense matrix.
+
+        Spark ignores case in column names, so a flag that differs from an earlier one only in case gets its position.
+        """
+        if self.flag_count > MAX_FLAG_COLUMNS:
+            raise InputError(f"{self.flag_count} flags are too many for a column each; use the lists of true flags.")
+        columns: dict[str, Column] = {}
+        for position, flag in sorted(self.flags().collect()):
+            while flag.lower() in columns:
+                flag = f"{flag}_{position}"
+            columns[flag.lower()] = F.expr(f"array_contains({FLAG_POSITIONS}, {position}) AS {quoted(flag)}")
+        return self.encode_onehot(rows).select("*", *columns.values()).drop(FLAG_POSITIONS, TRUE_FLAGS)
+
     def save(self, folder: str) -> Vocabulary:
         """Write the levels and their counts to a folder, and return the vocabulary as stored there."""
         spark = self.levels.sparkSession

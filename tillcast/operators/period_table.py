@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, IDLE, PERIOD_KEY, QUANTITY, SERIES, named, other_columns
-from tillcast.functions.dates import CALENDAR_FEATURES, calendar_parts
+from tillcast.functions.dates import CALENDAR_FEATURES, calendar_parts, period_end, period_start
 from tillcast.operators.cleaning import drop_columns, parse_percentages, usable_lines
-from tillcast.operators.daily import DaySpan, collapse_days, daily_panel, day_span
+from tillcast.operators.daily import (
+    DaySpan,
+    along_series,
+    by_series,
+    collapse_days,
+    daily_panel,
+    day_span,
+    densify,
+    fill_attributes,
+)
 from tillcast.operators.features import IS_PROMO, add_sales_features
 from tillcast.operators.holidays import HOLIDAY_FEATURES, HolidayDays, prepare_calendar
 from tillcast.operators.lookup import Lookup
@@ -63,12 +72,22 @@ class Sales:
         Names, holidays and calendar parts follow from a period's codes and last day, so they are added after the
         roll-up, to a fraction of the rows.
         """
-        panel = add_sales_features(daily_panel(self.days), history)
-        periods = roll_up(panel, grid.or_anchored_at(self.span.first))
+        grid = grid.or_anchored_at(self.span.first)
+        periods = roll_up(add_sales_features(self._slim_panel(grid), history), grid).select("*", "_attributes.*")
         dated = self.holidays.add_to_periods(periods, LAST_DAY, F.col(DAYS_COVERED))
         complete = with_names(dated.withColumns(calendar_parts(F.col(LAST_DAY))), self.names)
         return self._in_order(complete, PERIOD_KEY, history)
 
+    def _slim_panel(self, grid: PeriodGrid) -> DataFrame:
+        """The daily panel with its attributes packed in one column that is set only where a period takes them from.
+
+        After filling, that is the period's last day, so the other days pass through the windows as narrow rows.
+        """
+        attributes = F.struct([named(name) for name in other_columns(self.days, (*SERIES, DAY, QUANTITY))])
+        filled = fill_attributes(by_series(self.days)).withColumn("_next_day", F.lead(DAY).over(along_series()))
+        is_last_day = F.isnull("_next_day") | (F.col(DAY) == period_end(period_start(F.col(DAY), grid), grid))
+        return densify(filled).select(*SERIES, DAY, QUANTITY, F.when(is_last_day, attributes).alias("_attributes"))
+
     def _in_order(self, rows: DataFrame, key: Sequence[str], history: HistorySpec) -> DataFrame:
         generated = generated_columns(history)
         attributes = looked_up_columns(self.names) + other_columns(self.days, (*SERIES, DAY, QUANTITY, *generated))

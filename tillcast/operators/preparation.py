@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import QUANTITY, named
 from tillcast.errors import require_choice, require_columns
-from tillcast.operators.encoding import Vocabulary
+from tillcast.operators.encoding import TRUE_FLAGS, Vocabulary
 from tillcast.operators.roles import feature_columns, numeric_features, text_features
 from tillcast.operators.scaling import ROBUST, SCALERS, Scaler
 from tillcast.runtime import concurrently
@@ -51,7 +51,7 @@ class Preparation:
         if self.encoding == LABEL:
             encoded = self.vocabulary.encode_labels(rows)
         else:
-            encoded = self.vocabulary.encode_onehot(rows).drop("true_flags")
+            encoded = self.vocabulary.encode_onehot(rows).drop(TRUE_FLAGS)
         filled = {name: F.coalesce(named(name), F.lit(0.0)) for name in self.scaler.scales}
         return self.scaler.apply(encoded).withColumns(filled)
 

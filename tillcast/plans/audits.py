@@ -62,5 +62,5 @@ def write_audit(output: Output, rows: DataFrame) -> DataFrame:
         output.write_csv("checks", audit.check_statuses(summary))
         return summary
 
-    examples = [partial(output.write_csv, name, found) for name, found in findings.examples().items()]
+    examples = [partial(output.write_table, name, found) for name, found in findings.examples().items()]
     return concurrently(output.spark, summarize, *examples)[0]

@@ -47,10 +47,13 @@ def encode_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return vocabulary.encode_labels(_keyed(periods, *text, *roles.boolean_features(periods)))
 
 
-def encode_onehot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def encode_onehot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_columns: bool = False
+) -> DataFrame:
     """One-hot encode the text features without each one's first level, and save the ordered list of flags.
 
-    Each row lists the names of its true flags; ``flag_count`` is the number of flags there are.
+    Each row lists the names of its true flags; ``flag_count`` is the number of flags there are. A small vocabulary
+    can instead have a boolean column per flag, with ``as_columns``.
     """
     periods = read_periods(spark, data_dir)
     text = roles.text_features(periods)
@@ -59,7 +62,10 @@ def encode_onehot(spark: SparkSession, data_dir: str, output_dir: str | None = N
         vocabulary, _ = concurrently(
             spark, lambda: fitted.save(output.folder), lambda: output.write_table("flags", fitted.flags())
         )
-    encoded = vocabulary.encode_onehot(_keyed(periods, *text, *roles.boolean_features(periods)))
+    rows = _keyed(periods, *text, *roles.boolean_features(periods))
+    if as_columns:
+        return vocabulary.encode_flag_columns(rows)
+    encoded = vocabulary.encode_onehot(rows)
     return encoded.drop(FLAG_POSITIONS).withColumn("flag_count", F.lit(vocabulary.flag_count).cast("long"))
 
 

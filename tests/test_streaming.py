@@ -15,8 +15,6 @@ from tests.support import assert_same_rows, copy_tables, read_arrow, run_sql, st
 from tillcast.errors import MissingColumnsError, MissingInputError
 from tillcast.jobs import all_jobs
 from tillcast.operators.cleaning import usable_lines
-from tillcast.operators.ranking import top_per_group
-from tillcast.plans.daily import daily_feature_panel
 from tillcast.plans.ingest import read_sales_csv
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import read_lines
@@ -83,11 +81,9 @@ def test_period_totals(tiny_data, replay):
     assert_same_rows(totals, run_sql("stream_period_totals", tiny_data))
 
 
-def test_latest_features(spark, tiny_data, replay):
+def test_latest_features(tiny_data, replay):
     latest = replay(stream_latest_features, "till_lines", "latest_features")
-    panel = daily_feature_panel(spark, tiny_data)
-    last_days = top_per_group(panel, ["site_no", "item_no"], [F.desc("sale_day")], 1, "n")
-    assert_same_rows(latest, last_days.select(latest.columns))
+    assert_same_rows(latest, run_sql("stream_latest_features", tiny_data))
 
 
 def test_a_late_return_moves_the_last_sale_back(spark, tiny_data, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import DAY, IDLE, QUANTITY, SERIES, START, named, other_columns
 from tillcast.functions.moments import Moments, merge_moments, window_parts
-from tillcast.operators.daily import along_series
+from tillcast.operators.daily import along_series, by_series, densify
 from tillcast.settings import HistorySpec
 
 IS_PROMO = "is_promo"
@@ -67,6 +67,28 @@ def add_sales_features(panel: DataFrame, spec: HistorySpec, keys: Sequence[str]
     return add_daily_history(flagged.drop(PROMO_THRESHOLD), spec, keys)
 
 
+def last_day_features(days: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The history features and idle days of each series' last day, from its collapsed days.
+
+    Only the days that the features reach are made gap-free. The observed day before them is moved up to just outside
+    that reach, where it shows that the series was already running but adds to no feature.
+    """
+    whole = along_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_day, last_day = F.min(DAY).over(whole), F.max(DAY).over(whole)
+    last_sale = F.coalesce(F.max(F.when(F.col(QUANTITY) > 0, F.col(DAY))).over(whole), F.date_sub(first_day, 1))
+    out_of_reach = F.date_sub(last_day, spec.depth + 1)
+    marked = by_series(days.select(*SERIES, DAY, QUANTITY)).withColumns(
+        {
+            "_is_needed": F.coalesce(F.lead(DAY).over(along_series()), DAY) > out_of_reach,
+            "_last_day": last_day,
+            IDLE: F.datediff(last_day, last_sale),
+            DAY: F.greatest(DAY, out_of_reach),
+        }
+    )
+    tail = add_daily_history(densify(marked.where("_is_needed")), spec)
+    return tail.where(F.col(DAY) == F.col("_last_day")).select(*SERIES, DAY, QUANTITY, *spec.columns, IDLE)
+
+
 def _add_history(
     rows: DataFrame, spec: HistorySpec, order: WindowSpec, statistics: Callable[[Moments], dict[str, Column]]
 ) -> DataFrame:

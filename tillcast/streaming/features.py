@@ -1,80 +1,35 @@
 """A stream that keeps each series' newest daily features current."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillcast.columns import DAY, IDLE, QUANTITY, SERIES, SITE
+from tillcast.columns import DAY, SERIES, SITE
 from tillcast.operators.cleaning import usable_lines
-from tillcast.operators.features import add_daily_history
-from tillcast.runtime import checkpoint, new_folder
+from tillcast.operators.features import last_day_features
+from tillcast.operators.lookup import with_key_in
+from tillcast.operators.totals import RunningTotals
+from tillcast.runtime import new_folder
 from tillcast.settings import HistorySpec
-from tillcast.sources.stored_table import StoredTable, by_hash
+from tillcast.sources.stored_table import StoredTable, by_hash, by_quarter
 from tillcast.sources.tables import LINES
 from tillcast.streaming.feeds import Pace, open_feed, run_batches
 
-_HISTORY = HistorySpec()
-
 
 def stream_latest_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the lag, rolling and days-since-sale features of each series' last day current, ready for scoring.
 
-    A late return can cancel the last sale and so bring back any earlier one. A series' state is therefore all its
-    daily totals, at 12 bytes per trading day, and a batch touches only the series that it has lines for.
+    A late return can cancel the last sale and so bring back any earlier one. The stream therefore stores all daily
+    totals, and derives the features from them again for the series that a batch has lines for.
     """
     root = output_dir or new_folder(spark)
-    table = StoredTable(spark, f"{root}/latest_features", by_hash(SITE))
-    lines = usable_lines(open_feed(spark, data_dir, LINES, pace))
-    numbered = lines.select(*SERIES, F.unix_date(DAY).alias("day"), F.coalesce(QUANTITY, F.lit(0.0)).alias(QUANTITY))
-    changed = (
-        numbered.mapInArrow(_sum_days, numbered.schema)
-        .groupBy(*SERIES)
-        .applyInPandasWithState(
-            _update_series,
-            outputStructType="site_no long, item_no long, day int, idle int, recent array<double>",
-            stateStructType="days binary, totals binary",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-
-    def apply(series: DataFrame, batch: int) -> None:
-        recent = checkpoint(series).select(*SERIES, "day", "idle", F.posexplode("recent").alias("age", QUANTITY))
-        panel = recent.withColumn(DAY, F.date_from_unix_date(F.col("day") - F.col("age")))
-        latest = add_daily_history(panel, _HISTORY).where(F.col("age") == 0).withColumnRenamed("idle", IDLE)
-        table.upsert(batch, latest.select(*SERIES, DAY, QUANTITY, *_HISTORY.columns, IDLE), SERIES)
-
-    run_batches(changed, root, pace, apply, mode="update")
-    return table.read()
-
-
-def _sum_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum one input split per series and day. Stateful operators have no map-side step to thin out a hot series."""
-    if parts := list(batches):
-        days = pa.Table.from_batches(parts).group_by([*SERIES, "day"], use_threads=False)
-        yield from days.aggregate([(QUANTITY, "sum")]).rename_columns({f"{QUANTITY}_sum": QUANTITY}).to_batches()
-
+    days, totals = StoredTable(spark, f"{root}/daily_totals", by_quarter(DAY)), RunningTotals((*SERIES, DAY))
+    latest = StoredTable(spark, f"{root}/latest_features", by_hash(SITE))
 
-def _update_series(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch to a series' daily totals, and emit its last day with the latest totals, newest first."""
-    parts = [(part["day"].to_numpy(), part[QUANTITY].to_numpy()) for part in arrivals]
-    if state.exists:
-        parts.append((np.frombuffer(state.get[0], "<i4"), np.frombuffer(state.get[1], "<f8")))
-    line_days, quantities = map(np.concatenate, zip(*parts, strict=True))
-    days, slots = np.unique(line_days, return_inverse=True)
-    totals = np.bincount(slots, weights=quantities)
-    state.update((days.astype("<i4").tobytes(), totals.astype("<f8").tobytes()))
+    def apply(lines: DataFrame, batch: int) -> None:
+        days.merge(batch, totals.of_lines(lines, batch), totals.merge)
+        changed = days.read() if batch == 0 else with_key_in(days.read(), lines.select(*SERIES).distinct())
+        latest.upsert(batch, last_day_features(changed, HistorySpec()), SERIES)
 
-    ages = days[-1] - days
-    length = ages[0] + 1
-    is_recent = ages <= _HISTORY.depth
-    recent = np.bincount(ages[is_recent], weights=totals[is_recent], minlength=min(length, _HISTORY.depth + 1))
-    idle = ages[totals > 0].min(initial=length)
-    yield pd.DataFrame([(*key, days[-1], idle, recent)], columns=[*SERIES, "day", "idle", "recent"])
+    run_batches(usable_lines(open_feed(spark, data_dir, LINES, pace)), root, pace, apply)
+    return latest.read()

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, copy_tables, day, values, write_like
+from tests.support import assert_same_rows, copy_tables, day, run_sql, values, write_like
 from tillcast.errors import InputError, MissingColumnsError, MissingInputError
 from tillcast.functions.dates import calendar_parts
 from tillcast.operators import daily, features
@@ -128,6 +128,15 @@ def test_the_period_table_is_the_rolled_up_daily_panel(spark, tiny_data):
     assert_same_rows(periods, roll_up(sales.daily_features(history), grid).select(periods.columns))
 
 
+@pytest.mark.parametrize("extra", [[], ["7 AS is_promo", "'x' AS holiday_name"]])
+def test_four_columns_are_enough_and_generated_names_win(spark, tiny_data, extra):
+    lines, holidays = read_lines(spark, tiny_data), read_holidays(spark, tiny_data)
+    bare = Sales.from_lines(lines.selectExpr("sale_date", "site_no", "item_no", "quantity", *extra), holidays)
+    periods = bare.period_table()
+    assert len(periods.columns) == 5 + 27
+    assert_same_rows(periods, run_sql("build_period_table", tiny_data).select(periods.columns))
+
+
 def test_the_period_table_is_built_from_csv_and_replaced_by_a_rerun(spark, tiny_data, tmp_path):
     # Made-up lines; the last is corrupted on purpose.
     (tmp_path / "data.csv").write_text(

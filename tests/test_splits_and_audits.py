@@ -19,7 +19,7 @@ SETS = "dataset string, side string, site_no long, item_no long, start_date date
 def test_month_ends_carry_over_from_one_cutoff_to_the_next(spark):
     dates = ["2025-01-27", "2025-01-28", "2025-02-27", "2025-02-28", "2025-04-30"]
     rows = small_table(spark, [(date,) for date in dates], "end_date string")
-    cutoffs = splits.trailing_cutoffs(rows, "months", 2, 1)
+    cutoffs = splits.trailing_cutoffs(rows, {"months": (2, 1)})["months"]
     assert cutoffs == (day("2025-01-28"), day("2025-02-28"))
     assert values(splits.split_at(rows, cutoffs), "side") == ["train", "valid", "valid", "test", "test"]
 
@@ -36,9 +36,9 @@ def test_years_after_the_test_years_train(spark):
 
 def test_splits_report_their_cutoffs_and_reject_bad_settings(spark, tiny_data, tmp_path):
     rows = split_trailing(spark, tiny_data, str(tmp_path), units=["weeks"])
-    report = latest(spark, str(tmp_path)).facts["weeks"]
-    assert report["cutoffs"]["test"] == str(max(values(rows, "end_date")) - dt.timedelta(14))
-    assert report["sides"]["test"]["rows"] == rows.where("side_weeks = 'test'").count()
+    report = latest(spark, str(tmp_path)).facts
+    assert report["cutoffs"]["weeks"]["test"] == str(max(values(rows, "end_date")) - dt.timedelta(14))
+    assert report["rows"]["side_weeks test"] == rows.where("side_weeks = 'test'").count()
     with pytest.raises(InputError, match="Unknown time unit 'days'"):
         split_trailing(spark, tiny_data, units=["days"])
     for job in (split_years, split_trailing):

@@ -35,7 +35,8 @@ def window_parts(size: int) -> list[tuple[int, int]]:
     while size >= 2 * _BLOCK * block:
         block *= _BLOCK
     rest = size % block
-    return [(0, rest)] * (rest > 0) + [(offset, block) for offset in range(rest, size, block)]
+    blocks = [(offset, block) for offset in range(rest, size, block)]
+    return [(0, rest), *blocks] if rest else blocks
 
 
 def merge_moments(parts: Sequence[Moments]) -> Moments:

@@ -1,8 +1,8 @@
 """Recursive forecasting: each prediction becomes history for the series' next period.
 
-Steps within a series are sequential, but series are independent. One shuffle packs each series into a row, whose size
-the calendar bounds because a series has one row per period. Tasks then advance all series of an Arrow batch together,
-so the model is called once per step and batch, however many series there are.
+Steps within a series are sequential, but series are independent. One shuffle packs each series into a row: its latest
+few totals and the periods to forecast. Tasks then advance all series of an Arrow batch together, so the model is called
+once per step and batch, however many series there are.
 """
 
 import re
@@ -10,11 +10,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tillcast.columns import END, IDLE, PREDICTED, QUANTITY, SERIES, START, named, other_columns
+from tillcast.columns import END, IDLE, PREDICTED, QUANTITY, SERIES, START, named
 from tillcast.errors import require_columns, require_count
 from tillcast.functions.dates import calendar_parts
 from tillcast.functions.moments import Moments, merge_moments, window_parts
@@ -47,18 +47,20 @@ def pack_series(periods: DataFrame, known: Column, wanted: Column, columns: Sequ
     require_columns(periods, (*SERIES, START, QUANTITY, IDLE, *columns), "the period table")
     past = F.struct(START, F.col(QUANTITY).cast("double").alias("total"), F.col(IDLE).cast("double").alias("idle"))
     step = F.struct([named(name) for name in dict.fromkeys((START, *columns))])
-    rows = periods.select(*SERIES, F.when(known, past).alias("past"), F.when(wanted, step).alias("steps"))
+    rows = periods.select(*SERIES, START, F.when(known, past).alias("past"), F.when(wanted, step).alias("steps"))
+    age = F.count("past").over(Window.partitionBy(*SERIES).orderBy(F.desc(START)))
     lists = [F.sort_array(F.collect_list(name)).alias(name) for name in ("past", "steps")]
     padded = F.concat(F.array_repeat(F.lit(0.0), depth), "past.total")
     return (
         by_series(rows)
+        .withColumn("past", F.when(age <= depth, F.col("past")))
         .groupBy(*SERIES)
         .agg(*lists)
         .where(F.size("steps") > 0)
         .select(
             *SERIES,
             F.slice(padded, -depth, depth).alias("history"),
-            F.least(F.size("past"), F.lit(depth)).alias("known_periods"),
+            F.size("past").alias("known_periods"),
             F.coalesce(F.try_element_at("past.idle", F.lit(-1)), F.lit(0.0)).alias("idle"),
             "steps",
         )
@@ -102,7 +104,7 @@ def forecast_ahead(
 
 def _step_through(series: DataFrame, scorer: Scorer, one_step: bool = False) -> DataFrame:
     """Unpack the steps into rows with ``step_no``, ``idle_before``, ``raw_score`` and the clipped prediction."""
-    names = ["idle_before", "raw_score", *["one_step_score"] * one_step]
+    names = ["idle_before", "raw_score"] + (["one_step_score"] if one_step else [])
 
     @F.arrow_udf(ArrayType(StructType([StructField(name, DoubleType()) for name in names])))
     def outcomes(history: pa.Array, idle: pa.Array, steps: pa.Array) -> pa.Array:
@@ -116,11 +118,12 @@ def _step_through(series: DataFrame, scorer: Scorer, one_step: bool = False) ->
         return pa.ListArray.from_arrays(pa.array(np.append(0, lengths.cumsum()), pa.int32()), entries)
 
     stepped = series.withColumn("outcomes", outcomes("history", "idle", "steps"))
-    rows = stepped.select(*SERIES, F.posexplode_outer(F.arrays_zip("steps", "outcomes")).alias("position", "step"))
-    fields = other_columns(rows.select("step.steps.*"), SERIES)
+    # A scorer may read the series' codes, and then the steps hold them as well.
+    keys = [key for key in SERIES if key not in scorer.inputs]
+    rows = stepped.select(*keys, F.posexplode_outer(F.arrays_zip("steps", "outcomes")).alias("position", "step"))
     return rows.select(
-        *SERIES,
-        *[F.col("step.steps")[name].alias(name) for name in fields],
+        *keys,
+        "step.steps.*",
         (F.col("position") + 1).alias(STEP_NO),
         "step.outcomes.*",
         F.greatest("step.outcomes.raw_score", F.lit(0.0)).alias(PREDICTED),

@@ -73,22 +73,26 @@ class Sales:
         roll-up, to a fraction of the rows.
         """
         grid = grid.or_anchored_at(self.span.first)
-        periods = roll_up(add_sales_features(self._slim_panel(grid), history), grid).select("*", "_attributes.*")
+        panel = add_sales_features(self._slim_panel(self._attributes(history), grid), history)
+        periods = roll_up(panel, grid).select("*", "_attributes.*")
         dated = self.holidays.add_to_periods(periods, LAST_DAY, F.col(DAYS_COVERED))
         complete = with_names(dated.withColumns(calendar_parts(F.col(LAST_DAY))), self.names)
         return self._in_order(complete, PERIOD_KEY, history)
 
-    def _slim_panel(self, grid: PeriodGrid) -> DataFrame:
+    def _slim_panel(self, attributes: Sequence[str], grid: PeriodGrid) -> DataFrame:
         """The daily panel with its attributes packed in one column that is set only where a period takes them from.
 
         After filling, that is the period's last day, so the other days pass through the windows as narrow rows.
         """
-        attributes = F.struct([named(name) for name in other_columns(self.days, (*SERIES, DAY, QUANTITY))])
         filled = fill_attributes(by_series(self.days)).withColumn("_next_day", F.lead(DAY).over(along_series()))
         is_last_day = F.isnull("_next_day") | (F.col(DAY) == period_end(period_start(F.col(DAY), grid), grid))
-        return densify(filled).select(*SERIES, DAY, QUANTITY, F.when(is_last_day, attributes).alias("_attributes"))
+        packed = F.when(is_last_day, F.struct([named(name) for name in attributes]))
+        return densify(filled).select(*SERIES, DAY, QUANTITY, packed.alias("_attributes"))
+
+    def _attributes(self, history: HistorySpec) -> list[str]:
+        """The days' own columns. One that is named like a generated feature gives way to it."""
+        return other_columns(self.days, (*SERIES, DAY, QUANTITY, *generated_columns(history)))
 
     def _in_order(self, rows: DataFrame, key: Sequence[str], history: HistorySpec) -> DataFrame:
-        generated = generated_columns(history)
-        attributes = looked_up_columns(self.names) + other_columns(self.days, (*SERIES, DAY, QUANTITY, *generated))
-        return rows.select(*key, QUANTITY, *[named(name) for name in attributes], *generated)
+        attributes = looked_up_columns(self.names) + self._attributes(history)
+        return rows.select(*key, QUANTITY, *[named(name) for name in attributes], *generated_columns(history))

@@ -1,6 +1,7 @@
 """Splitting by time. A split is a ``side`` column, so features, target and keys never part."""
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,12 +33,18 @@ def split_by_years(rows: DataFrame, test_years: Years, valid_years: int = 0, dat
     return rows.withColumn(SIDE, side)
 
 
-def trailing_cutoffs(rows: DataFrame, unit: str, test_length: int, valid_length: int = 0, date: str = END) -> Cutoffs:
-    """Count the test window back from the table's latest date, and the validation window back from its start."""
-    require_count(test_length, "test length", minimum=0)
-    require_count(valid_length, "validation length", minimum=0)
-    test = shift_back(F.max(_split_day(rows, date)), test_length, unit)
-    return Cutoffs(*rows.agg(shift_back(test, valid_length, unit), test).first())
+def trailing_cutoffs(rows: DataFrame, lengths: Mapping[str, Sequence[int]], date: str = END) -> dict[str, Cutoffs]:
+    """The cutoffs for each time unit's test and validation length, from one scan.
+
+    The test window is counted back from the table's latest date, and the validation window back from its start.
+    """
+    latest, cutoffs = F.max(_split_day(rows, date)), []
+    for unit, (test_length, valid_length) in lengths.items():
+        require_count(test_length, "test length", minimum=0)
+        require_count(valid_length, "validation length", minimum=0)
+        test = shift_back(latest, test_length, unit)
+        cutoffs.append(F.struct(shift_back(test, valid_length, unit), test))
+    return {unit: Cutoffs(*days) for unit, days in zip(lengths, rows.agg(*cutoffs).first(), strict=True)}
 
 
 def split_at(rows: DataFrame, cutoffs: Cutoffs, date: str = END, side: str = SIDE) -> DataFrame:

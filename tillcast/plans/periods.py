@@ -30,6 +30,7 @@ def build_period_table(
     period_days: int = PERIOD_DAYS,
     lines_csv: str | None = None,
     csv_schema: str | None = None,
+    csv_multiline: bool = True,
 ) -> DataFrame:
     """Turn raw sales lines into the stored table of demand per store, item and period, with all generated features.
 
@@ -37,7 +38,7 @@ def build_period_table(
     Parquet and as CSV. Faulty lines are quarantined, and the report counts their faults and lists the columns by role.
     """
     history, grid = HistorySpec(lags, windows, metrics), PeriodGrid(period_days)
-    lines = read_lines_csv(spark, lines_csv, csv_schema) if lines_csv else read_lines(spark, data_dir)
+    lines = read_lines_csv(spark, lines_csv, csv_schema, csv_multiline) if lines_csv else read_lines(spark, data_dir)
     with publish(spark, output_dir) as output:
         periods = write_period_table(output, lines, read_holidays(spark, data_dir), history, grid)
         output.write_csv("period_rows_csv", periods)

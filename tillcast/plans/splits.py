@@ -1,7 +1,6 @@
 """Jobs that divide a period table by time into train, validation and test rows. A period goes by its end date."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,20 +71,17 @@ def split_trailing_valid(
 
     ``lengths`` gives the test and validation length for each unit, and each unit gets a ``side_<unit>`` column.
     """
-    periods = read_periods(spark, data_dir)
+    rows, sides = read_periods(spark, data_dir), [f"{SIDE}_{unit}" for unit in lengths]
+    cutoffs = splits.trailing_cutoffs(rows, lengths, date)
+    for side, days in zip(sides, cutoffs.values(), strict=True):
+        rows = splits.split_at(rows, days, date, side)
+    sizes = rows.unpivot([], sides, "split", SIDE).groupBy("split", SIDE).count().collect()
     with publish(spark, output_dir) as output:
-
-        def fit(unit: str) -> splits.Cutoffs:
-            cutoffs = splits.trailing_cutoffs(periods, unit, *lengths[unit], date=date)
-            sides = splits.summarize_sides(splits.split_at(periods, cutoffs, date), date)
-            output.report(**{unit: {"cutoffs": cutoffs._asdict(), "sides": sides}})
-            return cutoffs
-
-        fitted = concurrently(spark, *[partial(fit, unit) for unit in lengths])
-    rows = periods
-    for unit, cutoffs in zip(lengths, fitted, strict=True):
-        rows = splits.split_at(rows, cutoffs, date, f"{SIDE}_{unit}")
-    return rows.select(*PERIOD_KEY, *[f"{SIDE}_{unit}" for unit in lengths])
+        output.report(
+            cutoffs={unit: days._asdict() for unit, days in cutoffs.items()},
+            rows={f"{split} {side}": count for split, side, count in sorted(sizes)},
+        )
+    return rows.select(*PERIOD_KEY, *sides)
 
 
 def store_and_reload_splits(

@@ -42,6 +42,7 @@ def build_training_dataset(
     encoding: str = LABEL,
     lines_csv: str | None = None,
     csv_schema: str | None = None,
+    csv_multiline: bool = True,
 ) -> DataFrame:
     """Go from raw sales lines to stored, scaled and encoded train and test sets, and return both.
 
@@ -49,7 +50,7 @@ def build_training_dataset(
     both sides; ``training_table_fit_on_train`` is the stricter alternative.
     """
     require_preparation(scaler, encoding)
-    lines = read_lines_csv(spark, lines_csv, csv_schema) if lines_csv else read_lines(spark, data_dir)
+    lines = read_lines_csv(spark, lines_csv, csv_schema, csv_multiline) if lines_csv else read_lines(spark, data_dir)
     with publish(spark, output_dir) as output:
         periods = write_period_table(output, lines, read_holidays(spark, data_dir), HistorySpec(), PeriodGrid())
         rows = split_by_years(periods, test_years)

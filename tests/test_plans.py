@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, values
+from tests.support import assert_same_rows, physical_plan, values
 from tillcast.operators.daily import quantity_panel
 from tillcast.operators.period_table import Sales
+from tillcast.operators.preparation import Preparation
 from tillcast.plans.daily import holiday_features, rolling_features
 from tillcast.plans.evaluation import worst_series_by_site
 from tillcast.plans.forecasting import forecast_recursive_custom_scorer
-from tillcast.sources.tables import read_holidays, read_lines
+from tillcast.sources.tables import read_holidays, read_lines, read_periods
 
 
 def shuffle_keys(plan):
@@ -52,3 +53,14 @@ def test_a_series_with_a_third_of_all_lines_makes_no_large_partition(spark):
     )
     partitions = quantity_panel(lines).groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"))
     assert values(partitions, "rows") == pytest.approx([2001 * 100 / 8] * 8, rel=0.2)
+
+
+def test_fitted_state_outlives_every_cached_block(spark, tiny_data):
+    periods = read_periods(spark, tiny_data)
+    prepared = Preparation.fit(periods).apply(periods)
+    before = prepared.toArrow()
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
+    newest = spark.sparkContext.emptyRDD().id()
+    for rdd in range(max(newest - 200, 0), newest):
+        blocks.removeRdd(rdd, True)
+    assert_same_rows(prepared.select("*"), before)

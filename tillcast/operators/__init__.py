@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps. Those that are fitted keep their state in a class that can save and load it."""
+"""DataFrame-to-DataFrame steps. Those that must be fitted first keep their state in a small class."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import END, PERIOD_KEY, SIDE, TRAIN, named, other_columns
-from tillcast.errors import InputError
+from tillcast.errors import MissingInputError
 from tillcast.functions.dates import in_years, year_list
 from tillcast.models.backtest import two_way_backtest, write_backtest
 from tillcast.models.boosting import BoostingSettings
@@ -60,7 +60,8 @@ def build_training_dataset(
             lambda: summarize_sides(rows),
             lambda: output.write_table(TEST_METADATA, holdout_metadata(rows)),
         )
-        output.report(sides=sides, made_from=_dataset_inputs(lines_csv or data_dir, test_years, scaler, encoding))
+        inputs = _dataset_inputs(lines_csv or data_dir, csv_schema, test_years, scaler, encoding)
+        output.report(sides=sides, made_from=inputs)
         prepared = preparation.apply(rows)
         values = [named(name) for name in other_columns(prepared, (*PERIOD_KEY, SIDE))]
         return output.write_table(PREPARED, prepared.select(*PERIOD_KEY, SIDE, *values), partition_by=[SIDE])
@@ -112,6 +113,8 @@ def forecast_end_to_end(
     test_years: Years = TEST_YEARS,
     boosting: BoostingSettings = BoostingSettings(),
     lines_csv: str | None = None,
+    csv_schema: str | None = None,
+    csv_multiline: bool = True,
     resume: bool = True,
 ) -> DataFrame:
     """Build the dataset from raw sales lines, audit it, train a model and backtest it both ways.
@@ -127,10 +130,11 @@ def forecast_end_to_end(
             job(spark, source, f"{root}/{name}", **settings)
         return latest(spark, f"{root}/{name}")
 
-    inputs = _dataset_inputs(lines_csv or data_dir, test_years, ROBUST, LABEL)
-    dataset = stage("dataset", inputs, build_training_dataset, data_dir, test_years=test_years, lines_csv=lines_csv)
+    inputs = _dataset_inputs(lines_csv or data_dir, csv_schema, test_years, ROBUST, LABEL)
+    csv_source = {"lines_csv": lines_csv, "csv_schema": csv_schema, "csv_multiline": csv_multiline}
+    dataset = stage("dataset", inputs, build_training_dataset, data_dir, test_years=test_years, **csv_source)
     if TRAIN not in dataset.facts["sides"]:
-        raise InputError("There are no training rows: no period ends outside the test years.")
+        raise MissingInputError("There are no training rows: no period ends outside the test years.")
     inputs = {"dataset": dataset.folder}
     model_inputs = inputs | {"boosting": vars(boosting)}
     _, model = concurrently(
@@ -142,5 +146,6 @@ def forecast_end_to_end(
     return read_table(spark, backtest.folder, "predictions")
 
 
-def _dataset_inputs(lines: str, test_years: Years, scaler: str, encoding: str) -> dict[str, Any]:
-    return {"lines": lines, "test_years": year_list(test_years), "scaler": scaler, "encoding": encoding}
+def _dataset_inputs(lines: str, schema: str | None, test_years: Years, scaler: str, encoding: str) -> dict[str, Any]:
+    years = year_list(test_years)
+    return {"lines": lines, "schema": schema, "test_years": years, "scaler": scaler, "encoding": encoding}

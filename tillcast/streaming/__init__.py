@@ -5,5 +5,5 @@ stored result. Run again with the same ``output_dir``, it resumes from its check
 Give it a ``Pace`` with an interval to keep it running instead.
 
 Lines and forecasts may be late by any amount and must still count, so no job uses a watermark. Totals that grow with
-history are merged into a stored table batch by batch; Spark's state store holds only state of a fixed size.
+history are merged into a stored table batch by batch; Spark's state store holds only a fixed amount per series.
 """

@@ -41,3 +41,9 @@ def require_count(value: int, what: str, minimum: int = 1) -> None:
     """Fail unless ``value`` is a whole number of at least ``minimum``."""
     if isinstance(value, bool) or not isinstance(value, int) or value < minimum:
         raise InputError(f"The {what} must be a whole number of at least {minimum}, not {value!r}.")
+
+
+def require_share(value: float, what: str) -> None:
+    """Fail unless ``value`` is above 0 and at most 1."""
+    if not 0 < value <= 1:
+        raise InputError(f"The {what} must be above 0 and at most 1, not {value!r}.")

@@ -38,9 +38,11 @@ class Lookup:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The memory that a row of text and fixed-width values takes in a hash table."""
-    text = [F.coalesce(F.octet_length(named(name)), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    return sum(text, F.lit(32 + 16 * len(table.columns)).cast("long"))
+    """The memory that a row of text, fixed-width values and arrays of such values takes in a hash table."""
+    text = [F.octet_length(named(name)) for name, kind in table.dtypes if kind == "string"]
+    arrays = [8 * F.array_size(named(name)).cast("long") for name, kind in table.dtypes if kind.startswith("array")]
+    fixed = F.lit(32 + 16 * len(table.columns)).cast("long")
+    return sum((F.coalesce(size, F.lit(0)) for size in text + arrays), fixed)
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:

@@ -18,6 +18,7 @@ from tillcast.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FEWEST_BYTES_PER_PARTITION = 2**19
 _folder_lock = threading.Lock()
 
@@ -50,6 +51,32 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Write a frame as a Parquet table in the shared folder and read it back.
+
+    Unlike a checkpoint, the table is compressed and is read column by column. Nothing needs the shuffle files behind
+    it any more, so Spark is asked to release them at once.
+    """
+    spark, path = frame.sparkSession, new_folder(frame.sparkSession)
+    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for the length of one block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached for the actions of one block. Lost blocks are recomputed from its lineage."""

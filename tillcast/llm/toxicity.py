@@ -68,9 +68,10 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic. A null or empty text scores as one without any known term."""
+        terms, machine = self.terms, self.machine
 
         def probabilities(texts: list[bytes]) -> pa.Array:
-            return pa.array(self.machine.probabilities(*_features(self.terms, _hashed_terms(texts))))
+            return pa.array(machine.probabilities(*_features(terms, _hashed_terms(texts))))
 
         return per_text(probabilities, "double")(text)
 

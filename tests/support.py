@@ -7,12 +7,14 @@ from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tillcast.sources import files
-from tillcast.statements import statement
+from tillcast.statements import JOB_PACKAGES, statement
 
 
 def day(text):
@@ -40,11 +42,31 @@ def copy_tables(source, target, *tables):
         write_arrow(target, table, read_arrow(source, table))
 
 
-def run_sql(name, data_dir):
+def run_sql(name, data_dir, packages=JOB_PACKAGES):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(statement(name, packages)).to_arrow_table()
+
+
+def read_csv_folder(folder):
+    """The records of a folder's CSV files, in the order of the files' names."""
+    parts = [pd.read_csv(path) for path in sorted(Path(folder).glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
+
+
+def rows_on_disk(folder):
+    """The rows of all Parquet files under a folder, in every version."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
+def error_ratio(predictions, column, periods, power):
+    """A model's MAE (power 1) or RMSE (power 2) on 2025 over that of always predicting the mean training quantity."""
+    mean = periods.where("year(end_date) < 2025").agg(F.avg("quantity")).first()[0]
+    errors = [F.avg(F.abs(guess - F.col("actual_quantity")) ** power) for guess in (F.col(column), F.lit(mean))]
+    assert predictions.dropna(subset=column).count() == periods.where("year(end_date) = 2025").count()
+    model, baseline = predictions.agg(*errors).first()
+    return (model / baseline) ** (1 / power)
 
 
 def values(frame, column, *order):

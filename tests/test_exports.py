@@ -12,14 +12,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, copy_tables, day, write_arrow
-from tillcast.errors import InputError, MissingInputError
+from tests.support import assert_same_rows, copy_tables, day, read_arrow, write_arrow
+from tillcast.errors import MissingInputError
 from tillcast.functions.csv_text import split_fields, split_records
 from tillcast.plans.ingest import infer_export_schema, read_sales_csv, validate_export_files
 from tillcast.plans.periods import build_period_table_open_schema
 from tillcast.sources import exports
 from tillcast.sources.csv_files import column_names
 from tillcast.sources.outputs import latest
+from tillcast.sources.tables import read_exports, read_table
+from tillcast.sources.outputs import latest
 from tillcast.sources.tables import read_table
 
 HEADER = "Date,Site_No,Item_No,Quantity"
@@ -150,10 +152,32 @@ def test_open_schema_table_keeps_every_unit(spark, small_data):
     assert_same_rows(totals[0], totals[1].fillna(0))
 
 
-def test_too_many_columns_are_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_OPEN_COLUMNS", 4)
-    with pytest.raises(InputError, match="different columns"):
-        build_period_table_open_schema(spark, write_exports(tmp_path, [f"{HEADER},Extra\n"]))
+def test_a_look_alike_header_displaces_no_known_column_and_an_overwide_file_is_set_aside(
+    spark, tiny_data, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(exports, "MAX_OPEN_COLUMNS", 12)
+    texts = [
+        f"{HEADER},Item_Name,PriceList,Periodic_Disc_Percentage\n2024-01-01,1,1,2,Tap,9.5,5%\n",
+        *[f"{HEADER},ITEM_NAME,PRICELIST,PERIODIC_DISC_PERCENTAGE\n"] * 2,
+        f"{HEADER},a,b,c,d\n2024-01-01,1,1,50,,,,\n2024-01-02,1,1,50,,,,\n",
+    ]
+    copy_tables(tiny_data, tmp_path, "holiday_dates")
+    (period,) = build_period_table_open_schema(spark, write_exports(tmp_path, texts), f"{tmp_path}/out").collect()
+    assert (period.quantity, period.item_name, period.price_list) == (2, "Tap", 9.5)
+    assert period.periodic_disc_percentage == 0.05 and "a" not in period
+    rejected = read_table(spark, latest(spark, f"{tmp_path}/out").folder, "rejected_exports")
+    assert [(len(row.header), row.reason) for row in rejected.collect()] == [(8, "too_many_columns")]
+
+
+def test_a_folder_is_parsed_like_the_table_of_the_same_files(spark, data, tmp_path):
+    texts = {row["file_id"]: row["csv_text"] for row in read_arrow(data, "export_files").to_pylist()}
+    texts = {file_id: text for file_id, text in texts.items() if text and text != "\ufeff"}
+    (tmp_path / "files").mkdir()
+    for file_id, text in texts.items():
+        (tmp_path / f"files/{file_id}.csv").write_bytes(text.encode())
+    file_id = F.regexp_extract("file_id", r"(\d+)\.csv", 1).cast("long")
+    from_folder = exports.parse_export_folder(spark, f"{tmp_path}/files").withColumn("file_id", file_id)
+    assert_same_rows(from_folder, exports.parse_exports(read_exports(spark, data).where(F.col("file_id").isin(*texts))))
 
 
 def test_headers_get_distinct_column_names():

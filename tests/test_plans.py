@@ -12,6 +12,7 @@ from tillcast.operators.preparation import Preparation
 from tillcast.plans.daily import holiday_features, rolling_features
 from tillcast.plans.evaluation import worst_series_by_site
 from tillcast.plans.forecasting import forecast_recursive_custom_scorer
+from tillcast.runtime import session_setting
 from tillcast.sources.tables import read_holidays, read_lines, read_periods
 
 
@@ -54,6 +55,16 @@ def test_a_series_with_a_third_of_all_lines_makes_no_large_partition(spark):
     partitions = quantity_panel(lines).groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"))
     assert values(partitions, "rows") == pytest.approx([2001 * 100 / 8] * 8, rel=0.2)
 
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        hot = quantity_panel(lines.where("site_no = -1"))
+        assert len(hot.collect()) == 100
+    node, shuffled = hot._jdf.queryExecution().executedPlan(), []
+    while node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+        node = node.children().head()
+    assert len(shuffled) == 2 and max(shuffled) < 1000, "the 200,000 lines must be summed before any shuffle"
+
 
 def test_fitted_state_outlives_every_cached_block(spark, tiny_data):
     periods = read_periods(spark, tiny_data)

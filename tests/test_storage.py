@@ -7,25 +7,27 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
     copy_tables,
+    physical_plan,
     read_arrow,
+    rows_on_disk,
     run_sql,
     stop_before_finishing,
     write_arrow,
     write_like,
 )
 from tillcast.errors import InputError, MissingInputError
-from tillcast.plans.incremental import PeriodStore, refresh_period_table, upsert_daily_totals
+from tillcast.plans.incremental import PeriodStore, compact_tables, refresh_period_table, upsert_daily_totals
 from tillcast.plans.splits import store_and_reload_splits
-from tillcast.runtime import new_folder, shared_folder, small_table
+from tillcast.runtime import new_folder, session_setting, shared_folder, small_table
+from tillcast.sources import stored_table
 from tillcast.sources.files import write_json
 from tillcast.sources.outputs import find_latest, latest, publish
 from tillcast.sources.split_files import read_split_files
-from tillcast.sources.stored_table import StoredTable
+from tillcast.sources.stored_table import Layout, StoredTable
 from tillcast.sources.tables import read_holidays, read_lines
 
 
@@ -53,23 +55,81 @@ def test_working_folders_are_shared(spark):
         shared_folder(cluster)
 
 
-def test_an_upsert_counts_once_and_rewrites_only_what_it_touches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), F.col("key") % 10)
+def test_a_load_counts_once_and_writes_only_its_own_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), Layout(["key"], lookup_keys=["key"]))
     loads = {0: [], 1: [(1, "a"), (11, "a"), (2, "a")], 5: [(1, "b"), (3, "b")], 6: [], 3: [(4, "c")]}
     for load, rows in loads.items():
-        table.upsert(load, small_table(spark, rows, "key int, value string"), ["key"])
-    table.upsert(1, small_table(spark, [(1, "again")], "key int, value string"), ["key"])
-    assert dict(table.read().collect()) == {1: "b", 11: "a", 2: "a", 3: "b", 4: "c"}
-    facts = latest(spark, str(tmp_path)).facts
-    assert facts["partitions"] == {"part=1": 3, "part=2": 2, "part=3": 3, "part=4": 5}
-    assert facts["loads"] == [[0, 1], [3, 3], [5, 6]]
+        table.add(load, small_table(spark, rows, "key int, value string"))
+    table.add(1, small_table(spark, [(1, "again")], "key int, value string"))
+    assert dict(StoredTable(spark, str(tmp_path)).read().collect()) == {1: "b", 11: "a", 2: "a", 3: "b", 4: "c"}
+    assert table.read_for(small_table(spark, [(1,), (99,)], "key int")).collect() == [(1, "b")]
+    assert rows_on_disk(tmp_path) == 6
+    assert latest(spark, str(tmp_path)).facts["loads"] == [[0, 1], [3, 3], [5, 6]]
+    with pytest.raises(InputError, match="differ"):
+        table.add(7, small_table(spark, [(1, "d")], "key long, value string"))
+
+
+def test_deltas_are_compacted_in_tiers_and_on_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "DELTAS_PER_TIER", 3)
+    table, counts = StoredTable(spark, f"{tmp_path}/sums", Layout(["key"], {"total": "sum(total)"})), []
+    for load in range(11):
+        table.add(load, small_table(spark, [(load % 2, load)], "key int, total long"))
+        counts.append(table.delta_count)
+    assert counts == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert compact_tables(spark, str(tmp_path)).collect() == [(f"{tmp_path}/sums", 3)]
+    compacted = StoredTable(spark, f"{tmp_path}/sums")
+    assert dict(compacted.read().collect()) == dict(table.read().collect()) == {0: 30, 1: 25}
+    assert compacted.has_load(10) and "Exchange" not in physical_plan(compacted.read())
+
+
+def test_reading_a_few_keys_skips_the_files_of_the_others(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), Layout(lookup_keys=["key"]))
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", "1000"):
+        table.add(0, spark.range(40_000).selectExpr("id % 400 AS key", "id"))
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = table.read_for(small_table(spark, [(5,), (250,)], "key long"))
+        assert len(found.collect()) == 200
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 200 <= scan.metrics().apply("numOutputRows").value() <= 4000
+
+
+def test_a_small_load_writes_as_little_into_a_table_a_hundred_times_larger(spark, tiny_data, tmp_path):
+    def lines(series, first_day, days):
+        return spark.range(series * days).selectExpr(
+            f"id + {first_day} * 1000 AS line_no",
+            f"string(date_add(DATE '2025-06-02', int({first_day} + id div {series}))) AS sale_date",
+            f"id % {series} % 3 AS site_no",
+            f"id % {series} AS item_no",
+            "concat('Item ', item_no) AS item_name",
+            "1D AS quantity",
+        )
+
+    written, holidays = [], read_holidays(spark, tiny_data)
+    for scale in (1, 10):
+        store = PeriodStore(spark, f"{tmp_path}/{scale}")
+        store.refresh(1, lines(6 * scale, -42 * scale, 42 * scale), holidays)
+        before = rows_on_disk(tmp_path / str(scale))
+        store.refresh(2, lines(2, 0, 3), holidays)
+        written.append(rows_on_disk(tmp_path / str(scale)) - before)
+    assert written == [6 + 2 + 2] * 2
+
+
+@pytest.mark.parametrize("job", [upsert_daily_totals, refresh_period_table])
+def test_new_lines_under_a_known_load_number_are_refused(spark, tiny_data, tmp_path, job):
+    lines = read_arrow(tiny_data, "till_lines")
+    copy_tables(tiny_data, tmp_path, "holiday_dates")
+    write_arrow(tmp_path, "till_lines", lines[:50], "first")
+    job(spark, str(tmp_path), f"{tmp_path}/out", load=1)
+    write_arrow(tmp_path, "till_lines", lines[50:], "second")
+    with pytest.raises(InputError, match="new load number"):
+        job(spark, str(tmp_path), f"{tmp_path}/out")
 
 
 def test_a_writer_that_was_overtaken_fails_and_loses_nothing(spark, tmp_path):
     slow, fast = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
-    fast.append(1, spark.range(3))
+    fast.add(1, spark.range(3))
     with pytest.raises(FileExistsError):
-        slow.append(2, spark.range(5))
+        slow.add(2, spark.range(5))
     assert StoredTable(spark, str(tmp_path)).read().count() == 3
 
 

@@ -11,10 +11,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, copy_tables, read_arrow, run_sql, stop_before_finishing, write_arrow
+from tests.support import (
+    assert_same_rows,
+    copy_tables,
+    day,
+    read_arrow,
+    run_sql,
+    stop_before_finishing,
+    write_arrow,
+    write_like,
+)
 from tillcast.errors import MissingColumnsError, MissingInputError
 from tillcast.jobs import all_jobs
 from tillcast.operators.cleaning import usable_lines
+from tillcast.plans.forecasting import forecast_future_periods
 from tillcast.plans.ingest import read_sales_csv
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import read_lines
@@ -100,13 +110,25 @@ def test_a_late_return_moves_the_last_sale_back(spark, tiny_data, tmp_path):
 
 
 def test_scores_are_appended_once(tiny_data, replay):
-    assert_same_rows(replay(stream_score_periods, "period_rows"), run_sql("stream_score_periods", tiny_data))
+    scores = replay(stream_score_periods, "period_rows", "predictions")
+    assert_same_rows(scores, run_sql("stream_score_periods", tiny_data))
 
 
 def test_forecasts_are_replaced(tiny_data, replay):
     assert_same_rows(replay(stream_reforecast, "period_rows", "forecasts"), brute_force.future_forecasts(tiny_data))
 
 
+def test_a_weekly_table_gives_adjoining_weekly_forecasts_in_batch_and_stream(spark, tiny_data, tmp_path):
+    row = read_arrow(tiny_data, "period_rows").to_pylist()[0]
+    weeks = [("2025-12-08", "2025-12-14"), ("2025-12-15", "2025-12-21")]
+    write_like(tmp_path, "period_rows", [row | {"start_date": day(a), "end_date": day(b)} for a, b in weeks], tiny_data)
+    copy_tables(tiny_data, tmp_path, "tree_nodes", "holiday_dates")
+    batch = forecast_future_periods(spark, str(tmp_path), horizon=2)
+    dates = [(str(step.start_date), str(step.end_date)) for step in batch.sort("step_no").collect()]
+    assert dates == [("2025-12-22", "2025-12-28"), ("2025-12-29", "2026-01-04")]
+    assert_same_rows(stream_reforecast(spark, str(tmp_path), horizon=2), batch)
+
+
 def test_partners_may_arrive_any_time_apart(tiny_data, replay):
     metrics = replay(stream_compare_forecasts, "forecast_rows", "metrics", repeats=100)
     assert_same_rows(metrics, run_sql("stream_compare_forecasts", tiny_data))

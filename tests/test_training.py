@@ -1,22 +1,25 @@
 """Trained models: accuracy on held-out rows, saving and loading, and what must not leak."""
 
+import subprocess
+import sys
 from pathlib import Path
 
+import numpy as np
 import pyarrow.compute as pc
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, read_arrow, stop_before_finishing, values, write_arrow
+from tests.support import assert_same_rows, day, error_ratio, read_arrow, read_csv_folder, values, write_arrow
 from tillcast.errors import InputError, MissingColumnsError, MissingInputError
 from tillcast.models import linear
 from tillcast.models.boosting import BoostingSettings, node_table
-from tillcast.models.demand import load_model
+from tillcast.models.demand import DemandModel, load_model
 from tillcast.models.trees import tree_scorer
+from tillcast.operators.preparation import Preparation
 from tillcast.plans import training
 from tillcast.plans.forecasting import backtest_one_step, forecast_future_periods
-from tillcast.plans.workflow import forecast_end_to_end
 from tillcast.sources.outputs import latest
 from tillcast.sources.tables import read_periods, read_table
 from tillcast.streaming.forecasts import stream_reforecast, stream_score_periods
@@ -26,15 +29,6 @@ KEY = ["site_no", "item_no", "start_date"]
 IS_TEST = "year(end_date) = 2025"
 
 
-def error_ratio(predictions, column, periods, power):
-    """A model's MAE (power 1) or RMSE (power 2) over that of always predicting the mean training quantity."""
-    mean = periods.where("year(end_date) < 2025").agg(F.avg("quantity")).first()[0]
-    errors = [F.avg(F.abs(guess - F.col("actual_quantity")) ** power) for guess in (F.col(column), F.lit(mean))]
-    assert predictions.dropna(subset=column).count() == periods.where(IS_TEST).count()
-    model, baseline = predictions.agg(*errors).first()
-    return (model / baseline) ** (1 / power)
-
-
 def with_other_test_quantities(source, target):
     periods = read_arrow(source, "period_rows")
     changed = pc.if_else(pc.greater_equal(periods["end_date"], day("2025-01-01")), 999.0, periods["quantity"])
@@ -48,10 +42,10 @@ def test_a_node_table_scores_like_the_mllib_model(spark, tiny_data):
     periods = read_periods(spark, tiny_data).withColumn("price_list", F.when(F.col("lag_2") > 1, F.col("price_list")))
     rows = periods.withColumn("features", vector)
     # Trained on odd months only, the even months lie exactly on the thresholds.
-    model = GBTRegressor(labelCol="quantity", maxIter=5).fit(rows.where("cal_month % 2 = 1"))
+    model = GBTRegressor(labelCol="quantity", predictionCol="theirs", maxIter=5).fit(rows.where("cal_month % 2 = 1"))
     scorer = tree_scorer(node_table(spark, model, features))
     scored = model.transform(rows).withColumn("own", scorer.column())
-    assert values(scored, "own") == pytest.approx(values(scored, "prediction"), abs=1e-9)
+    assert values(scored, "own") == pytest.approx(values(scored, "theirs"), abs=1e-9)
 
 
 def test_the_demand_model_beats_the_mean_and_serves_other_jobs(spark, small_data, tmp_path):
@@ -117,9 +111,7 @@ def test_a_saved_model_needs_only_its_folder(spark, small_data, tmp_path):
         load_model(spark, "unused", f"{tmp_path}/absent")
 
 
-@pytest.mark.parametrize("widest", [linear.WIDEST_DIRECT_SOLVE, 0], ids=["direct", "iterative"])
-def test_the_linear_model_beats_the_mean_and_names_its_weights(spark, small_data, tmp_path, monkeypatch, widest):
-    monkeypatch.setattr(linear, "WIDEST_DIRECT_SOLVE", widest)
+def test_the_linear_model_beats_the_mean_names_its_weights_and_leaks_nothing(spark, small_data, tmp_path):
     predictions = training.train_linear_model(spark, small_data, str(tmp_path))
     periods = read_periods(spark, small_data)
     assert error_ratio(predictions, "predicted_quantity", periods, 2) < 0.6
@@ -127,6 +119,78 @@ def test_the_linear_model_beats_the_mean_and_names_its_weights(spark, small_data
     levels = periods.select([F.count_distinct(name) for name in periods.columns if name.endswith("_name")]).first()
     assert len(weights) == 1 + 30 + sum(levels) - 4
     assert max(weights, key=lambda name: abs(weights[name])).startswith(("lag_", "rolling_"))
+    assert latest(spark, str(tmp_path)).facts["converged"]
+
+    table = read_arrow(small_data, "period_rows")
+    other = pc.if_else(pc.greater_equal(table["end_date"], day("2025-01-01")), 999.0, table["quantity"])
+    write_arrow(tmp_path / "changed", "period_rows", table.set_column(4, "quantity", other))
+    changed = training.train_linear_model(spark, f"{tmp_path}/changed")
+    assert_same_rows(changed.drop("actual_quantity"), predictions.drop("actual_quantity"))
+
+
+def test_a_wide_catalogue_converges_to_the_exact_ridge_solution_and_says_when_it_does_not(spark):
+    periods = spark.range(8000, numPartitions=2).selectExpr(
+        *("id % 7 AS site_no", "id % 1600 AS item_no", "current_date AS start_date", "current_date AS end_date"),
+        *("sin(id) AS lag_1", "string(site_no) AS site_name", "string(item_no) AS item_name"),
+        "3 * lag_1 + site_no + item_no % 5 + cos(id * id) AS quantity",
+    )
+    matrix = linear.linear_matrix(periods, Preparation.fit(periods, encoding="onehot"))
+    model = linear.fit_linear(matrix)
+    assert model.numFeatures > 1500 and linear.convergence(model)["converged"]
+    rows = model.transform(matrix).collect()
+    inputs, target = np.array([row.features.toArray() for row in rows]), np.array([row.quantity for row in rows])
+    scaled = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0, ddof=1)
+    ridge = len(rows) * linear.LinearSettings().penalty / target.std(ddof=1) * np.eye(model.numFeatures)
+    exact = target.mean() + scaled @ np.linalg.solve(scaled.T @ scaled + ridge, scaled.T @ target)
+    np.testing.assert_allclose([row.predicted_quantity for row in rows], exact, atol=1e-3)
+    assert not linear.convergence(linear.fit_linear(matrix, linear.LinearSettings(iterations=2)))["converged"]
+
+
+def test_the_trees_do_not_depend_on_the_number_of_cores(spark, small_data, tmp_path):
+    on_one_core = f"""
+from pyspark.sql import SparkSession
+from tillcast.models.boosting import BoostingSettings
+from tillcast.plans.training import model_roundtrip
+settings = {{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": 3, "spark.checkpoint.dir": "{tmp_path}/work"}}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+model_roundtrip(spark, "{small_data}", "{tmp_path}/one", test_years=1999, boosting={QUICK})
+"""
+    subprocess.run([sys.executable, "-c", on_one_core], cwd=Path(__file__).parents[1], check=True, timeout=600)
+    training.model_roundtrip(spark, small_data, f"{tmp_path}/all", test_years=1999, boosting=QUICK)
+    one, every = (load_model(spark, "unused", f"{tmp_path}/{cores}") for cores in ("one", "all"))
+    assert one.nodes.equals(every.nodes) and one.settings == QUICK
+
+
+def test_a_chosen_target_is_neither_scaled_nor_filled_nor_leaked(spark, tiny_data, tmp_path):
+    table = read_arrow(tiny_data, "period_rows")
+    scores = training.train_chosen_target(spark, tiny_data, str(tmp_path), boosting=QUICK)
+    output = latest(spark, str(tmp_path))
+    is_test = pc.greater_equal(table["end_date"], day(output.facts["test_cutoff"]))
+    known = table.filter(pc.invert(is_test))["price_list"].drop_null()
+    actual = scores.select(*KEY, F.col("actual_value").alias("price_list"))
+    assert_same_rows(actual, table.filter(is_test).select(actual.columns))
+    assert set(values(scores, "train_rows")) == {len(known)} and None not in values(scores, "predicted_value")
+    baseline = np.sqrt(np.nanmean((scores.toPandas().actual_value - pc.mean(known).as_py()) ** 2))
+    assert read_csv_folder(output.path("metrics")).set_index("Metric").Value["RMSE"] < baseline
+    model = DemandModel.load(spark, output.folder)
+    assert model.target == "price_list" and "quantity" in model.features and len(model.features) == 34
+    with pytest.raises(InputError, match="cannot forecast demand"):
+        load_model(spark, "unused", str(tmp_path))
+
+    def with_prices(name, prices):
+        write_arrow(tmp_path / name, "period_rows", table.drop_columns("price_list").append_column("price_list", prices))
+        return training.train_chosen_target(spark, str(tmp_path / name), boosting=QUICK)
+
+    hidden = with_prices("hidden", pc.if_else(is_test, None, table["price_list"]))
+    assert_same_rows(hidden.drop("actual_value"), scores.drop("actual_value"))
+    untrained = with_prices("untrained", pc.if_else(is_test, table["price_list"], None))
+    assert untrained.select("train_rows", "predicted_value").distinct().collect() == [(0, None)]
+
+
+@pytest.mark.parametrize(("target", "message"), [("margin", "Missing"), ("item_name", "not numeric")])
+def test_a_target_must_be_a_numeric_column(spark, tiny_data, target, message):
+    with pytest.raises(InputError, match=message):
+        training.train_chosen_target(spark, tiny_data, target=target)
 
 
 def test_the_history_model_agrees_with_its_recursion_and_leaks_nothing(spark, small_data, tmp_path):
@@ -160,6 +224,17 @@ def test_each_fold_trains_on_all_earlier_rows(spark, small_data):
     assert sorted(predictions.select("fold", "train_rows").distinct().collect()) == expected
 
 
+def test_a_fold_never_sees_its_own_quarter_in_training_or_a_rows_own_quantity(spark, tiny_data, tmp_path):
+    usual, changed = (
+        training.walk_forward_backtest(spark, folder, boosting=QUICK).drop("actual_quantity")
+        for folder in (tiny_data, with_other_test_quantities(tiny_data, tmp_path))
+    )
+    first_period = "end_date < '2025-01-15'"
+    assert not usual.where(first_period).isEmpty()
+    assert_same_rows(changed.where(first_period), usual.where(first_period))
+    assert not changed.exceptAll(usual).isEmpty()
+
+
 def test_a_fold_without_training_rows_has_no_predictions(spark, tiny_data):
     predictions = training.walk_forward_backtest(spark, tiny_data, test_year=2023, boosting=QUICK)
     assert set(values(predictions.where("predicted_quantity IS NULL"), "fold")) == {1}
@@ -168,24 +243,3 @@ def test_a_fold_without_training_rows_has_no_predictions(spark, tiny_data):
 def test_oversized_models_are_refused_before_training():
     with pytest.raises(InputError, match="nodes"):
         BoostingSettings(trees=1000, depth=20)
-
-
-def test_the_workflow_resumes_without_redoing_finished_stages(spark, tiny_data, tmp_path):
-    def versions():
-        return [latest(spark, f"{tmp_path}/{stage}").version for stage in ("dataset", "audit", "model", "backtest")]
-
-    with stop_before_finishing("model/v000001"):
-        forecast_end_to_end(spark, tiny_data, str(tmp_path), boosting=QUICK)
-    predictions = forecast_end_to_end(spark, tiny_data, str(tmp_path), boosting=QUICK)
-    assert versions() == [1, 1, 2, 1]
-    assert latest(spark, f"{tmp_path}/audit").facts["verdict"] == "passed"
-
-    periods = read_periods(spark, latest(spark, f"{tmp_path}/dataset").folder)
-    assert error_ratio(predictions, "predicted_quantity_normal", periods, 1) < 1
-    assert min(values(predictions, "predicted_quantity_recursive")) >= 0
-    identity = [*KEY, "site_name", "item_name", "actual_quantity"]
-    test_rows = periods.where(IS_TEST).withColumnRenamed("quantity", "actual_quantity")
-    assert_same_rows(predictions.select(identity), test_rows.select(identity))
-
-    forecast_end_to_end(spark, tiny_data, str(tmp_path), boosting=BoostingSettings(trees=2, depth=2))
-    assert versions() == [1, 1, 3, 2]

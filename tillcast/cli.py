@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tillcast.errors import InputError
-from tillcast.jobs import all_jobs
+from tillcast.jobs import Job, all_jobs
 from tillcast.models.scoring import Scorer
 from tillcast.sources.outputs import publish
 
@@ -22,16 +22,12 @@ from tillcast.sources.outputs import publish
 DEFAULT_SETTINGS = {
     # The JVM never compiles a longer method, so very wide tables run faster without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Keeps the streams' per-series state on disk instead of in the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None, program: str = "tillcast") -> None:
     """Run one job. The master and cluster settings come from ``spark-submit`` or Spark's defaults."""
-    parser = _parser()
+    parser = _parser(jobs or all_jobs(), program)
     options = vars(parser.parse_args(arguments))
     job, input_dir, shown, ui = (options.pop(name) for name in ("job", "input_dir", "show", "ui"))
     logging.basicConfig(format="%(message)s")
@@ -52,10 +48,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillcast", description="Retail demand forecasting on Spark.")
+def _parser(jobs: dict[str, Job], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS

@@ -12,6 +12,7 @@ SERIES_NAMES = ("site_name", "item_name")
 
 LINE_NO = "line_no"
 LOADED_AT = "loaded_at"
+READ_FAULTS = "read_faults"
 SALE_DATE = "sale_date"
 DAY = "sale_day"
 QUANTITY = "quantity"

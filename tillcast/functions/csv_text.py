@@ -12,6 +12,9 @@ _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELD_AND_COMMA = rf"\G({_QUOTED}[^,]*+),"
+_UNTIL_QUOTE = r'(?:[^"]++|"")*+'
+_CLOSED_FIELD = rf'(?:"{_UNTIL_QUOTE}"|(?!"))[^,]*+,'
+_LEFT_OPEN = rf'(?:{_CLOSED_FIELD})*+"{_UNTIL_QUOTE}\z'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -27,6 +30,12 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(record, ","))
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is open at the end of a line, so that its record goes on in the next."""
+    pattern = rf'\A{_UNTIL_QUOTE}(?:\z|"[^,]*+,{_LEFT_OPEN})' if starts_in_quotes else rf"\A{_LEFT_OPEN}"
+    return F.when(line.contains('"'), line.rlike(pattern)).otherwise(starts_in_quotes)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

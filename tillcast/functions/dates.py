@@ -5,11 +5,11 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillcast.columns import END, START
 from tillcast.errors import require_choice
-from tillcast.settings import PeriodGrid, Years
+from tillcast.settings import TIME_UNITS, PeriodGrid, Years
 
 CALENDAR_FEATURES = ("cal_month", "iso_week", "cal_year", "is_payday_window")
-TIME_UNITS = ("months", "weeks", "years")
 
 # Salaries arrive from this day of the month up to the first of the next.
 _PAYDAY = 25
@@ -37,6 +37,11 @@ def period_end(start: Column, grid: PeriodGrid) -> Column:
     return F.date_add(start, grid.days - 1)
 
 
+def period_length() -> Column:
+    """The number of days in a row's period."""
+    return F.datediff(END, START) + 1
+
+
 def shift_back(day: Column, length: int, unit: str) -> Column:
     """The day ``length`` months, weeks or years earlier. A day that the target month lacks becomes its last."""
     require_choice(unit, TIME_UNITS, "time unit")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _DAY_WITH_OPTIONAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _PLAIN_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 _PLAIN_INTEGER = r"\A-?\d{1,18}\z"
+_NUMBER = r"\A[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?\z"
 
 
 def parse_day(text: Column) -> Column:
@@ -26,6 +27,11 @@ def is_plain_integer(text: Column) -> Column:
     return text.rlike(_PLAIN_INTEGER)
 
 
+def is_number(text: Column) -> Column:
+    """Whether the text is a decimal number with an optional exponent, as programs write numbers to CSV."""
+    return text.rlike(_NUMBER)
+
+
 def parse_decimal(text: Column) -> Column:
     """The value of a plain decimal; null for any other text."""
     return F.when(is_plain_decimal(text), text.try_cast("double"))

@@ -1,5 +1,7 @@
 """Backtests of a demand model on the test rows of a period table, and the files that record them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillcast.columns import (
     SERIES_NAMES,
 )
 from tillcast.models.demand import DemandModel
-from tillcast.models.recursion import forecast_recursively
+from tillcast.models.recursion import fed_column, forecast_recursively
 from tillcast.operators.evaluation import EXPORT_ORDER, KIND, errors_by, metric_rows, preview, stack_kinds
 from tillcast.operators.names import with_name_columns
 from tillcast.runtime import concurrently
@@ -22,22 +24,26 @@ from tillcast.sources.outputs import Output
 _EXPORTS = {PREDICTED_ONE_STEP: "normal_predictions", PREDICTED_RECURSIVE: "recursive_predictions"}
 
 
-def one_step_backtest(model: DemandModel, periods: DataFrame, is_test: Column) -> DataFrame:
-    """Each test row's keys, names, actual quantity and unclipped score on its actual features."""
+def one_step_backtest(model: DemandModel, periods: DataFrame, is_test: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Each test row's keys, names, actual quantity, unclipped score on its actual features, and ``keep`` columns."""
     predictions = model.predict(with_name_columns(periods), is_test, PREDICTED_ONE_STEP)
-    return predictions.select(*PERIOD_KEY, *SERIES_NAMES, F.col(QUANTITY).alias(ACTUAL), PREDICTED_ONE_STEP)
+    return predictions.select(*PERIOD_KEY, *SERIES_NAMES, F.col(QUANTITY).alias(ACTUAL), PREDICTED_ONE_STEP, *keep)
 
 
-def two_way_backtest(model: DemandModel, periods: DataFrame, is_test: Column) -> DataFrame:
+def two_way_backtest(
+    model: DemandModel, periods: DataFrame, is_test: Column, keep: Sequence[str] = (), fed: Sequence[str] = ()
+) -> DataFrame:
     """The one-step backtest plus the recursive forecast. Both ride on the same rows, so they need no join."""
     rows = model.with_inputs(with_name_columns(periods))
-    stepped = forecast_recursively(rows, is_test, model.scorer(), keep=(*SERIES_NAMES, QUANTITY), one_step=True)
+    stepped = forecast_recursively(rows, is_test, model.scorer(), (*SERIES_NAMES, QUANTITY, *keep), fed, one_step=True)
     return stepped.select(
         *PERIOD_KEY,
         *SERIES_NAMES,
         F.col(QUANTITY).alias(ACTUAL),
         F.col("one_step_score").alias(PREDICTED_ONE_STEP),
         F.col(PREDICTED).alias(PREDICTED_RECURSIVE),
+        *keep,
+        *map(fed_column, fed),
     )
 
 
@@ -58,8 +64,8 @@ def write_backtest(output: Output, backtest: DataFrame) -> DataFrame:
     return stored
 
 
-def write_metrics(output: Output, forecasts: DataFrame, *group: str) -> None:
+def write_metrics(output: Output, forecasts: DataFrame, *group: str, prefix: str = "") -> None:
     """Report RMSE and MAE and write them as ``Metric,Value`` CSV, overall or for each of a few kinds or folds."""
     errors = errors_by(forecasts, group)
-    output.write_csv("metrics", metric_rows(errors, group), group)
-    output.report(errors=[row.asDict() for row in sorted(errors.collect())])
+    output.write_csv(f"{prefix}metrics", metric_rows(errors, group), group)
+    output.report(**{f"{prefix}errors": [row.asDict() for row in sorted(errors.collect())]})

@@ -1,6 +1,5 @@
 """Fitting gradient-boosted regression trees with MLlib."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,15 +15,17 @@ from tillcast.errors import InputError, MissingInputError, require_count
 from tillcast.models.trees import MAX_NODES, NODE_COLUMNS
 from tillcast.runtime import checkpoint, new_folder
 
-# Boosting runs one job per tree level. Tasks with fewer rows spend longer being scheduled than working, and tasks
-# with more no longer keep their rows in memory.
-_FEWEST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 2_000_000
+# The fields of a node in MLlib's saved form, in their order there.
+_SAVED_NODE = ("id", "value", "impurity", "statistics", "row_count", "gain", "left", "right", "split")
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size and sampling of a squared-error model."""
+    """The size and sampling of a squared-error model.
+
+    MLlib samples rows by partition and position, so the layout is as much part of a model's recipe as the seed. Rows
+    are hashed to ``base_partitions`` partitions plus one for every ``rows_per_partition``, whatever the cluster.
+    """
 
     trees: int = 100
     depth: int = 6
@@ -33,25 +34,37 @@ class BoostingSettings:
     column_share: float = 0.8
     bins: int = 256
     seed: int = 42
+    base_partitions: int = 4
+    rows_per_partition: int = 500_000
 
     def __post_init__(self) -> None:
         require_count(self.trees, "number of trees")
         require_count(self.depth, "tree depth")
+        require_count(self.base_partitions, "number of partitions")
+        require_count(self.rows_per_partition, "number of rows per partition")
         if self.trees * 2 ** (self.depth + 1) > MAX_NODES:
             raise InputError(f"{self.trees} trees of depth {self.depth} could exceed {MAX_NODES} nodes.")
 
 
-def fit_trees(rows: DataFrame, features: Sequence[str], settings: BoostingSettings) -> pd.DataFrame:
-    """Fit trees for ``quantity`` on numeric or boolean features, and return their node table with each split's gain."""
-    spark = rows.sparkSession
-    labelled = rows.dropna(subset=QUANTITY)
+def fit_trees(
+    rows: DataFrame,
+    features: Sequence[str],
+    settings: BoostingSettings,
+    target: str = QUANTITY,
+    keys: Sequence[str] = PERIOD_KEY,
+) -> pd.DataFrame:
+    """Fit trees on numeric or boolean features, and return their node table with each split's gain.
+
+    Rows without a target are left out. ``keys`` identify a row and fix its place in the layout.
+    """
+    labelled = rows.withColumn("_label", named(target).cast("double")).dropna(subset="_label")
     count = labelled.count()
     if count == 0:
         raise MissingInputError("There are no training rows.")
     values = F.array([F.coalesce(named(name).cast("double"), F.lit(0.0)) for name in features])
-    examples = labelled.select(*PERIOD_KEY, values.alias("values"), F.col(QUANTITY).cast("double").alias("label"))
-    # Rows are sampled by their position, so the same rows give the same model only if they are laid out the same.
-    arranged = examples.repartition(_task_count(spark, count), *PERIOD_KEY).sortWithinPartitions(*PERIOD_KEY)
+    examples = labelled.select(*keys, values.alias("values"), F.col("_label").alias("label"))
+    partitions = settings.base_partitions + count // settings.rows_per_partition
+    arranged = examples.repartition(partitions, *keys).sortWithinPartitions(*keys)
     learner = GBTRegressor(
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -62,20 +75,15 @@ def fit_trees(rows: DataFrame, features: Sequence[str], settings: BoostingSettin
         seed=settings.seed,
     )
     model = learner.fit(checkpoint(arranged.select(array_to_vector("values").alias("features"), "label")))
-    return node_table(spark, model, features)
-
-
-def _task_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    return node_table(rows.sparkSession, model, features)
 
 
 def node_table(spark: SparkSession, model: GBTRegressionModel, features: Sequence[str]) -> pd.DataFrame:
     """Convert through MLlib's saved form, the only one in which PySpark shows a model's nodes."""
     folder = new_folder(spark)
     model.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    is_leaf = F.col("leftChild") < 0
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toDF("treeID", *_SAVED_NODE)
+    is_leaf = F.col("left") < 0
 
     def node_id(local: str) -> Column:
         return F.col("treeID").cast("long") * MAX_NODES + F.when(is_leaf, F.col("id")).otherwise(F.col(local))
@@ -90,10 +98,10 @@ def node_table(spark: SparkSession, model: GBTRegressionModel, features: Sequenc
         is_leaf.alias("is_leaf"),
         of_split(F.lit(list(features))[F.col("split.featureIndex")], "").alias("feature"),
         of_split(F.col("split.leftCategoriesOrThreshold")[0], 0.0).alias("threshold"),
-        node_id("leftChild").alias("left_id"),
-        node_id("rightChild").alias("right_id"),
-        F.when(is_leaf, F.col("prediction") * weight).otherwise(0.0).alias("leaf_value"),
-        of_split(F.col("gain") * F.col("impurityStats")[0], 0.0).alias("gain"),
+        node_id("left").alias("left_id"),
+        node_id("right").alias("right_id"),
+        F.when(is_leaf, F.col("value") * weight).otherwise(0.0).alias("leaf_value"),
+        of_split(F.col("gain") * F.col("statistics")[0], 0.0).alias("gain"),
     )
     nodes = table.toArrow().to_pandas().sort_values("node_id", ignore_index=True)
     # MLlib goes left up to and including the threshold, and it was shown nulls as 0.

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import PREDICTED
+from tillcast.columns import PREDICTED, QUANTITY
 from tillcast.errors import InputError, require_columns
 from tillcast.functions.dates import CALENDAR_FEATURES
 from tillcast.models.boosting import BoostingSettings, fit_trees
@@ -37,13 +37,17 @@ class DemandModel:
     settings: BoostingSettings | None = None
     preparation: Preparation | None = None
     history: HistorySpec | None = None
+    target: str = QUANTITY
 
     @classmethod
-    def fit(cls, prepared: DataFrame, preparation: Preparation, settings: BoostingSettings) -> DemandModel:
+    def fit(
+        cls, prepared: DataFrame, preparation: Preparation, settings: BoostingSettings, target: str = QUANTITY
+    ) -> DemandModel:
         """Fit on training rows to which ``preparation`` has been applied."""
         if preparation.encoding != LABEL:
             raise InputError("Trees are fitted on label-encoded features.")
-        return cls(fit_trees(prepared, preparation.features, settings), preparation.features, settings, preparation)
+        nodes = fit_trees(prepared, preparation.features, settings, target)
+        return cls(nodes, preparation.features, settings, preparation, target=target)
 
     @classmethod
     def fit_on_history(cls, rows: DataFrame, history: HistorySpec, settings: BoostingSettings) -> DemandModel:
@@ -97,11 +101,12 @@ class DemandModel:
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees, feature order, settings and any preparation to a folder."""
+        """Write the trees, target, feature order, settings and any preparation to a folder."""
         write_nodes(spark, self.nodes, folder)
         if self.preparation:
             self.preparation.save(folder)
         description = {
+            "target": self.target,
             "features": list(self.features),
             "settings": self.settings and asdict(self.settings),
             "prepared": self.preparation is not None,
@@ -122,9 +127,13 @@ class DemandModel:
             saved["settings"] and BoostingSettings(**saved["settings"]),
             Preparation.load(spark, folder) if saved["prepared"] else None,
             saved["history"] and HistorySpec(**saved["history"]),
+            saved.get("target", QUANTITY),
         )
 
 
 def load_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> DemandModel:
     """The newest model that a training job published in ``model_dir``, or else the data folder's ``tree_nodes``."""
-    return DemandModel.load(spark, latest(spark, model_dir, "a saved model").folder if model_dir else data_dir)
+    model = DemandModel.load(spark, latest(spark, model_dir, "a saved model").folder if model_dir else data_dir)
+    if model.target != QUANTITY:
+        raise InputError(f"This model estimates {model.target}, so it cannot forecast demand.")
+    return model

@@ -1,5 +1,9 @@
 """Ridge regression on scaled numbers and sparse one-hot flags."""
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -7,17 +11,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillcast.columns import PERIOD_KEY, PREDICTED, QUANTITY, named
+from tillcast.errors import require_count
 from tillcast.operators.encoding import FLAG_POSITIONS
 from tillcast.operators.preparation import Preparation
-from tillcast.runtime import new_folder, small_table
+from tillcast.runtime import new_folder
 
-# Rolling sums and means are nearly collinear; a slight penalty keeps their weights finite.
-PENALTY = 0.001
+_SPARSE_VECTOR_TYPE = 0
 
-# The normal equations take memory in the square of the width in every task, and time in its cube on one machine.
-WIDEST_DIRECT_SOLVE = 1500
 
-_SPARSE_VECTOR_TYPE = 0
+@dataclass(frozen=True)
+class LinearSettings:
+    """Ridge regression by L-BFGS, which needs memory in proportion to the width and so serves every catalogue.
+
+    Rolling sums and means are nearly collinear; the ``penalty`` keeps their weights finite. The solver stops once the
+    objective changes by less than the share ``tolerance``, or after ``iterations`` passes over the rows.
+    """
+
+    penalty: float = 0.1
+    iterations: int = 1000
+    tolerance: float = 1e-6
+
+    def __post_init__(self) -> None:
+        require_count(self.iterations, "number of iterations")
 
 
 def linear_matrix(periods: DataFrame, preparation: Preparation) -> DataFrame:
@@ -42,20 +57,33 @@ def linear_matrix(periods: DataFrame, preparation: Preparation) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
-def fit_linear(matrix: DataFrame, penalty: float = PENALTY) -> LinearRegressionModel:
-    """Fit with an intercept: narrow matrices in one pass, wide ones by iterating."""
-    solver = "normal" if matrix.first().features.size <= WIDEST_DIRECT_SOLVE else "l-bfgs"
-    learner = LinearRegression(labelCol=QUANTITY, predictionCol=PREDICTED, regParam=penalty, solver=solver)
+def fit_linear(matrix: DataFrame, settings: LinearSettings = LinearSettings()) -> LinearRegressionModel:
+    """Fit with an intercept."""
+    learner = LinearRegression(
+        labelCol=QUANTITY,
+        predictionCol=PREDICTED,
+        regParam=settings.penalty,
+        solver="l-bfgs",
+        maxIter=settings.iterations,
+        tol=settings.tolerance,
+    )
     return learner.fit(matrix.dropna(subset=QUANTITY))
 
 
+def convergence(model: LinearRegressionModel) -> dict[str, int | bool]:
+    """How many iterations a fit took, and whether it settled before they ran out."""
+    iterations = model.summary.totalIterations
+    return {"iterations": iterations, "converged": iterations < model.getMaxIter()}
+
+
 def named_weights(model: LinearRegressionModel, preparation: Preparation) -> DataFrame:
     """The intercept and the weight of every number and flag, by ``feature`` name."""
-    flags = preparation.vocabulary.flags()
-    names, weights = ["(intercept)", *_dense_features(preparation)], [model.intercept, *model.coefficients.toArray()]
-    of_numbers = small_table(flags.sparkSession, zip(names, weights, strict=False), "feature string, weight double")
-    of_flags = small_table(flags.sparkSession, enumerate(weights[len(names) :]), "position long, weight double")
-    return of_numbers.union(flags.join(of_flags, "position").select("flag", "weight"))
+    flags, names = preparation.vocabulary.flags(), ["(intercept)", *_dense_features(preparation)]
+    of_names, of_flags = np.split(np.append(model.intercept, model.coefficients.toArray()), [len(names)])
+    spark = flags.sparkSession
+    by_name = spark.createDataFrame(pa.table({"feature": names, "weight": of_names}))
+    by_position = spark.createDataFrame(pa.table({"position": np.arange(len(of_flags)), "weight": of_flags}))
+    return by_name.union(flags.join(by_position, "position").select("flag", "weight"))
 
 
 def _dense_features(preparation: Preparation) -> list[str]:

@@ -1,4 +1,4 @@
-"""Recursive forecasting: each prediction becomes history for the series' next period.
+"""Recursive forecasting: each forecast becomes history for the series' next period.
 
 Steps within a series are sequential, but series are independent. One shuffle packs each series into a row: its latest
 few totals and the periods to forecast. Tasks then advance all series of an Arrow batch together, so the model is called
@@ -6,7 +6,7 @@ once per step and batch, however many series there are.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +16,25 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tillcast.columns import END, IDLE, PREDICTED, QUANTITY, SERIES, START, named
 from tillcast.errors import require_columns, require_count
-from tillcast.functions.dates import calendar_parts
+from tillcast.functions.dates import calendar_parts, period_length
 from tillcast.functions.moments import Moments, merge_moments, window_parts
 from tillcast.models.scoring import Features, Scorer, as_features, as_numbers
 from tillcast.operators.daily import by_series
 from tillcast.operators.holidays import HolidayDays
-from tillcast.settings import PERIOD_DAYS
 
 STEP_NO = "step_no"
 
 _HISTORY_FEATURE = re.compile(r"(lag|rolling_mean|rolling_sum|rolling_std)_([1-9][0-9]*)")
 
 
-def history_depth(scorer: Scorer) -> int:
-    """How many past totals the scorer's lag and rolling inputs reach back; at least 1."""
-    return max((int(match[2]) for match in map(_HISTORY_FEATURE.fullmatch, scorer.inputs) if match), default=1)
+def history_depth(features: Iterable[str]) -> int:
+    """How many past totals the lag and rolling features among these reach back; at least 1."""
+    return max((int(match[2]) for match in map(_HISTORY_FEATURE.fullmatch, features) if match), default=1)
+
+
+def fed_column(feature: str) -> str:
+    """The column that shows the value which recursion fed to a feature, such as ``fed_sum_56``."""
+    return f"fed_{feature.removeprefix('rolling_')}"
 
 
 def carried_inputs(scorer: Scorer) -> list[str]:
@@ -68,50 +72,63 @@ def pack_series(periods: DataFrame, known: Column, wanted: Column, columns: Sequ
 
 
 def forecast_recursively(
-    periods: DataFrame, is_test: Column, scorer: Scorer, keep: Sequence[str] = (), one_step: bool = False
+    periods: DataFrame,
+    is_test: Column,
+    scorer: Scorer,
+    keep: Sequence[str] = (),
+    fed: Sequence[str] = (),
+    one_step: bool = False,
 ) -> DataFrame:
     """Forecast each series' test rows in date order, starting from its other rows. Test quantities are never read.
 
     Lag and rolling inputs come from the history of totals and predictions, ``days_since_last_sale`` from the idle
-    counter, and all other inputs from the test row. The ``keep`` columns come back with their original values. With
-    ``one_step``, the same pass also scores each untouched row, as ``one_step_score``.
+    counter, and all other inputs from the test row. The ``keep`` columns come back with their original values, and each
+    history feature in ``fed`` as its ``fed_column``. With ``one_step``, the same pass also scores each untouched row,
+    as ``one_step_score``.
     """
     columns = (END, *keep, *(scorer.inputs if one_step else carried_inputs(scorer)))
-    return _step_through(pack_series(periods, ~is_test, is_test, columns, history_depth(scorer)), scorer, one_step)
+    series = pack_series(periods, ~is_test, is_test, columns, history_depth((*scorer.inputs, *fed)))
+    return _step_through(series, scorer, fed, one_step)
 
 
 def forecast_ahead(
-    states: DataFrame, scorer: Scorer, holidays: HolidayDays, horizon: int, period_days: int = PERIOD_DAYS
+    periods: DataFrame,
+    is_current: Column,
+    scorer: Scorer,
+    holidays: HolidayDays,
+    horizon: int,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Forecast the ``horizon`` periods after each series' latest one.
+    """Forecast the ``horizon`` periods after the latest one of each series in which that one ``is_current``.
 
-    ``states`` has a row per series: its ``history`` and ``idle``, and its latest period's start and carried inputs.
-    Calendar and holiday inputs are recomputed for every future period; the others stay as last seen.
+    The future periods are as long as the latest. Their calendar and holiday inputs are recomputed; the other inputs and
+    the ``keep`` columns stay as last seen.
     """
     require_count(horizon, "horizon")
-    ahead = states.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    start = F.date_add(START, F.col("_ahead") * period_days)
-    dated = ahead.withColumns({START: start, END: F.date_add(start, period_days - 1)})
-    future = holidays.add_to_periods(dated, END, F.lit(period_days)).withColumns(calendar_parts(F.col(END)))
-    step = F.struct(START, END, *[named(name) for name in carried_inputs(scorer)])
+    carried = list(dict.fromkeys((END, *keep, *carried_inputs(scorer))))
+    series = pack_series(periods, F.lit(True), is_current, carried, history_depth(scorer.inputs))
+    latest = series.select(*SERIES, "history", "idle", F.inline(F.slice("steps", -1, 1)))
+    ahead = latest.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    dated = ahead.withColumns({day: F.date_add(day, F.col("_ahead") * period_length()) for day in (START, END)})
+    future = holidays.add_to_periods(dated, END, period_length()).withColumns(calendar_parts(F.col(END)))
     packed = future.groupBy(*SERIES).agg(
         F.first("history").alias("history"),
         F.first("idle").alias("idle"),
-        F.sort_array(F.collect_list(step)).alias("steps"),
+        F.sort_array(F.collect_list(F.struct(START, *map(named, carried)))).alias("steps"),
     )
-    return _step_through(packed, scorer).select(*SERIES, START, END, STEP_NO, PREDICTED)
+    return _step_through(packed, scorer).select(*SERIES, START, END, STEP_NO, *map(named, keep), PREDICTED)
 
 
-def _step_through(series: DataFrame, scorer: Scorer, one_step: bool = False) -> DataFrame:
-    """Unpack the steps into rows with ``step_no``, ``idle_before``, ``raw_score`` and the clipped prediction."""
-    names = ["idle_before", "raw_score"] + (["one_step_score"] if one_step else [])
+def _step_through(series: DataFrame, scorer: Scorer, fed: Sequence[str] = (), one_step: bool = False) -> DataFrame:
+    """Unpack the steps into rows with ``step_no``, ``idle_before``, ``raw_score`` and the clipped forecast."""
+    names = ["raw_score", "idle_before", *map(fed_column, fed)] + (["one_step_score"] if one_step else [])
 
     @F.arrow_udf(ArrayType(StructType([StructField(name, DoubleType()) for name in names])))
     def outcomes(history: pa.Array, idle: pa.Array, steps: pa.Array) -> pa.Array:
         lengths = steps.value_lengths().to_numpy()
         newest_first = as_numbers(history.flatten()).reshape(len(history), -1).T[::-1]
         rows = as_features(steps.flatten(), carried_inputs(scorer))
-        results = list(_advance(scorer, newest_first, as_numbers(idle), rows, lengths))
+        results = list(_advance(scorer, newest_first, as_numbers(idle), rows, lengths, (IDLE, *fed)))
         if one_step:
             results.append(scorer.score(steps.flatten()))
         entries = pa.StructArray.from_arrays(results, names)
@@ -131,22 +148,26 @@ def _step_through(series: DataFrame, scorer: Scorer, one_step: bool = False) ->
 
 
 def _advance(
-    scorer: Scorer, history: np.ndarray, idle: np.ndarray, rows: Features, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Run a batch of series to their ends. ``history`` has a column per series; ``rows`` holds their steps in turn."""
+    scorer: Scorer, history: np.ndarray, idle: np.ndarray, rows: Features, lengths: np.ndarray, shown: Sequence[str]
+) -> np.ndarray:
+    """Run a batch of series to their ends, and return every step's raw score and its ``shown`` features.
+
+    ``history`` has a column per series; ``rows`` holds their steps in turn.
+    """
     ends = lengths.cumsum()
     at = ends - lengths
-    idle_before, raw_scores = np.empty(lengths.sum()), np.empty(lengths.sum())
+    outcomes = np.empty((1 + len(shown), lengths.sum()))
     while len(at):
         features = {name: values[at] for name, values in rows.items()} | {IDLE: idle}
-        features |= {name: _history_feature(name, history) for name in scorer.inputs if name not in features}
-        idle_before[at], raw_scores[at] = idle, scorer.predict(features)
-        predicted = np.maximum(raw_scores[at], 0.0)
+        features |= {name: _history_feature(name, history) for name in (*scorer.inputs, *shown) if name not in features}
+        outcomes[0, at] = scorer.predict(features)
+        outcomes[1:, at] = [features[name] for name in shown]
+        predicted = np.maximum(outcomes[0, at], 0.0)
         unfinished = at + 1 < ends
         history = np.vstack([predicted, history[:-1]])[:, unfinished]
         idle = np.where(predicted > 0, 0.0, idle + 1)[unfinished]
         at, ends = at[unfinished] + 1, ends[unfinished]
-    return idle_before, raw_scores
+    return outcomes
 
 
 def _history_feature(name: str, history: np.ndarray) -> np.ndarray:

@@ -5,7 +5,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import DAY, LOADED_AT, QUANTITY, SALE_DATE, SERIES, named, other_columns, present_columns
+from tillcast.columns import (
+    DAY,
+    LOADED_AT,
+    QUANTITY,
+    READ_FAULTS,
+    SALE_DATE,
+    SERIES,
+    named,
+    other_columns,
+    present_columns,
+)
 from tillcast.errors import require_columns
 from tillcast.functions.parsing import parse_day, parse_percentage
 from tillcast.settings import LineLayout
@@ -35,12 +45,13 @@ UNWANTED_COLUMNS = (
 # The promotion, card and extra discounts, which tills state in percent.
 PERCENTAGE_COLUMNS = ("periodic_disc_percentage", "periodic_disc_cc_percentage", "discount_tambahan_percentage")
 
-MISSING, INVALID = "missing", "invalid"
+MISSING, INVALID, MALFORMED = "missing", "invalid", "malformed"
+WHOLE_RECORD = "record"
 
 
 def drop_columns(lines: DataFrame, unwanted: Iterable[str] = UNWANTED_COLUMNS) -> DataFrame:
-    """Drop the arrival time and whichever of the unwanted columns exist."""
-    return lines.drop(LOADED_AT, *unwanted)
+    """Drop the arrival time, the faults found in reading and whichever of the unwanted columns exist."""
+    return lines.drop(LOADED_AT, READ_FAULTS, *unwanted)
 
 
 def parse_percentages(lines: DataFrame, columns: Iterable[str] = PERCENTAGE_COLUMNS) -> DataFrame:
@@ -68,7 +79,7 @@ def usable_lines(lines: DataFrame, layout: LineLayout = LineLayout()) -> DataFra
     """The lines with every key and a valid date, as keys, ``sale_day``, ``quantity`` and their other columns."""
     required = (*layout.keys, layout.date, layout.quantity)
     require_columns(lines, required, "the sales lines")
-    quantity = F.nanvl(named(layout.quantity).cast("double"), F.lit(None))
+    quantity = F.nanvl(named(layout.quantity).try_cast("double"), F.lit(None))
     usable = lines.select(
         *[named(key) for key in layout.keys],
         day_of(lines, layout.date).alias(DAY),
@@ -81,23 +92,29 @@ def usable_lines(lines: DataFrame, layout: LineLayout = LineLayout()) -> DataFra
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
-    """The lines with a missing key or date, an invalid date or a junk percentage, unchanged.
+    """The lines with a missing key or date, an invalid date, a junk number or a fault found in reading, unchanged.
 
     ``faults`` lists each faulty column with its problem and raw text. ``is_usable`` is true if the line still counts,
-    because only percentages are at fault.
+    because its keys and date are sound.
     """
     types = dict(lines.dtypes)
     checks = [(name, MISSING, F.col(name).isNull()) for name in (*SERIES, SALE_DATE)]
     checks.append((SALE_DATE, INVALID, F.col(SALE_DATE).isNotNull() & day_of(lines, SALE_DATE).isNull()))
     is_usable = ~F.greatest(*[failed for _, _, failed in checks])
+    parsers = dict.fromkeys(PERCENTAGE_COLUMNS, parse_percentage) | {QUANTITY: lambda text: text.try_cast("double")}
     checks += [
-        (name, INVALID, F.col(name).isNotNull() & parse_percentage(F.col(name)).isNull())
-        for name in PERCENTAGE_COLUMNS
+        (name, INVALID, F.col(name).isNotNull() & parse(F.col(name)).isNull())
+        for name, parse in parsers.items()
         if types.get(name) == "string"
     ]
-    faults = F.array([F.when(failed, _fault(name, problem)) for name, problem, failed in checks])
-    faulty = lines.where(F.greatest(*[failed for _, _, failed in checks]))
-    return faulty.withColumns({"faults": F.array_compact(faults), "is_usable": is_usable})
+    found = F.array([F.when(failed, fault(name, problem, F.col(name))) for name, problem, failed in checks])
+    faults, is_faulty = F.array_compact(found), F.greatest(*[failed for _, _, failed in checks])
+    if READ_FAULTS in types:
+        # A value that could not be read is null, but is not reported again as missing.
+        unread = F.col(READ_FAULTS)["column_name"]
+        further = F.filter(faults, lambda one: ~F.arrays_overlap(unread, F.array(one.column_name, F.lit(WHOLE_RECORD))))
+        faults, is_faulty = F.concat(READ_FAULTS, further), is_faulty | (F.size(READ_FAULTS) > 0)
+    return lines.where(is_faulty).withColumns({"faults": faults, "is_usable": is_usable}).drop(READ_FAULTS)
 
 
 def count_faults(faulty: DataFrame) -> dict[str, int]:
@@ -106,6 +123,7 @@ def count_faults(faulty: DataFrame) -> dict[str, int]:
     return {f"{problem} {column}": count for problem, column, count in sorted(counts)}
 
 
-def _fault(name: str, problem: str) -> Column:
-    raw_value = F.col(name).cast("string")
+def fault(name: str, problem: str, value: Column) -> Column:
+    """One entry of a line's ``faults``."""
+    raw_value = value.cast("string")
     return F.struct(F.lit(name).alias("column_name"), F.lit(problem).alias("problem"), raw_value.alias("raw_value"))

@@ -5,58 +5,86 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import named
-from tillcast.functions.parsing import is_plain_decimal
+from tillcast.functions.parsing import is_plain_decimal, parse_decimal
 from tillcast.operators.encoding import code_column, stacked_levels
 from tillcast.operators.lookup import Lookup, attach
 from tillcast.operators.ranking import number_rows
+from tillcast.sources.files import read_json, write_json
+from tillcast.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
 class Coercion:
     """How each group's text features become numbers. One mapping serves all of a group's rows, train and test alike.
 
-    A column whose values are all plain decimals becomes those numbers. Any other becomes category codes: ranks from 0
-    in code point order, with null last.
+    A column whose fitted values are all plain decimals becomes those numbers, and other text in it becomes null. Any
+    other column becomes category codes: ranks from 0 in code point order, with null and unseen text after the last.
     """
 
     features: Sequence[str]
     text: Sequence[str]
     group: str
-    decisions: DataFrame
-    numbers: Lookup
+    level_counts: Lookup
+    codes: Lookup
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], group: str) -> Coercion:
         """Decide every text feature for every group."""
         text = [name for name in features if dict(rows.dtypes)[name] == "string"]
         level, key = F.col("level"), [group, "column_name"]
-        levels = number_rows(stacked_levels(rows, text, [group]), [*key, level.asc_nulls_last()], "position")
+        levels = number_rows(stacked_levels(rows, text, [group]).dropna(subset="level"), [*key, level], "position")
         decided = levels.groupBy(*key).agg(
-            (F.count_if(~is_plain_decimal(level)) > 0).alias("is_category"),
+            F.bool_and(is_plain_decimal(level)).alias("is_numeric"),
             F.count(level).alias("level_count"),
             F.min("position").alias("start"),
         )
-        decisions = Lookup.measure(decided, key)
-        number = F.when(F.col("is_category"), F.col("position") - F.col("start")).otherwise(level.try_cast("double"))
-        numbers = attach(levels, decisions).select(*key, level, number.alias("number"))
-        return cls(features, text, group, decisions.table, Lookup.measure(numbers, [*key, "level"]))
+        ranked = Lookup.measure(decided.where(~F.col("is_numeric")).drop("is_numeric"), key)
+        codes = attach(levels, ranked).select(*key, level, (F.col("position") - F.col("start")).alias("code"))
+        return cls(features, text, group, ranked, Lookup.measure(codes.dropna(subset="code"), [*key, "level"]))
 
     def categories(self) -> DataFrame:
         """The group and column of every feature that becomes category codes, with its number of levels."""
-        return self.decisions.where("is_category").select(self.group, "column_name", "level_count")
+        return self.level_counts.table.select(self.group, "column_name", "level_count")
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Turn every feature into doubles. Booleans become 0 and 1."""
-        coded = attach(rows, *[self._lookup(name) for name in self.text])
-        sources = {name: code_column(name) if name in self.text else name for name in self.features}
-        numeric = coded.withColumns({name: named(source).cast("double") for name, source in sources.items()})
-        return numeric.drop(*map(code_column, self.text))
-
-    def _lookup(self, name: str) -> Lookup:
-        own = self.numbers.table.where(F.col("column_name") == name)
-        table = own.select(self.group, F.col("level").alias(name), F.col("number").alias(code_column(name)))
-        return replace(self.numbers, table=table, keys=[self.group, name])
+        coded = attach(rows, *[lookup for name in self.text for lookup in self._lookups(name)])
+        numbers = {name: named(name) for name in self.features} | {
+            name: F.coalesce(named(code_column(name)), named(_count_column(name)), parse_decimal(named(name)))
+            for name in self.text
+        }
+        numeric = coded.withColumns({name: number.cast("double") for name, number in numbers.items()})
+        return numeric.drop(*map(code_column, self.text), *map(_count_column, self.text))
+
+    def save(self, folder: str) -> None:
+        """Write everything that ``apply`` needs to a folder."""
+        self.categories().write.parquet(table_path(folder, "category_columns"))
+        self.codes.table.write.parquet(table_path(folder, "category_codes"))
+        description = {"features": list(self.features), "text": list(self.text), "group": self.group}
+        write_json(self.codes.table.sparkSession, f"{folder}/coercion.json", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Coercion:
+        """Read what ``save`` wrote."""
+        saved = read_json(spark, f"{folder}/coercion.json", "the saved text conversions")
+        key = [saved["group"], "column_name"]
+        level_counts = Lookup.measure(read_table(spark, folder, "category_columns"), key)
+        codes = Lookup.measure(read_table(spark, folder, "category_codes"), [*key, "level"])
+        return cls(**saved, level_counts=level_counts, codes=codes)
+
+    def _lookups(self, name: str) -> list[Lookup]:
+        counts, codes = (lookup.table.where(F.col("column_name") == name) for lookup in (self.level_counts, self.codes))
+        counts = counts.select(self.group, F.col("level_count").alias(_count_column(name)))
+        codes = codes.select(self.group, F.col("level").alias(name), F.col("code").alias(code_column(name)))
+        return [
+            replace(self.level_counts, table=counts, keys=[self.group]),
+            replace(self.codes, table=codes, keys=[self.group, name]),
+        ]
+
+
+def _count_column(name: str) -> str:
+    return f"_levels_of_{name}"

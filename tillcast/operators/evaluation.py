@@ -19,15 +19,17 @@ from tillcast.columns import (
     START,
 )
 from tillcast.functions.aggregates import mae, rmse
+from tillcast.functions.dates import period_length
 from tillcast.operators.ranking import first_rows, top_per_group
-from tillcast.settings import PERIOD_DAYS
 
 KIND = "kind"
 ONE_STEP, RECURSIVE = "normal", "recursive"
 EXPORT_ORDER = (*SERIES, END, START)
 PREVIEW_POINTS = 100
+PAIRED_ERRORS = (f"{ONE_STEP}_error", f"{RECURSIVE}_error")
+ERROR_SUMS = ("pair_count", "squared_standard", "absolute_standard", "squared_recursive", "absolute_recursive")
 
-_PREDICTION_OF_KIND = {ONE_STEP: PREDICTED_ONE_STEP, RECURSIVE: PREDICTED_RECURSIVE}
+_COLUMN_OF_KIND = {ONE_STEP: PREDICTED_ONE_STEP, RECURSIVE: PREDICTED_RECURSIVE}
 
 
 def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -41,15 +43,15 @@ def scored(forecasts: DataFrame) -> DataFrame:
 
 
 def stack_kinds(predictions: DataFrame) -> DataFrame:
-    """Turn a backtest's column per kind of prediction into a row per kind."""
-    kinds = [F.col(name).alias(kind) for kind, name in _PREDICTION_OF_KIND.items() if name in predictions.columns]
+    """Turn a backtest's column per kind of forecast into a row per kind."""
+    kinds = [F.col(name).alias(kind) for kind, name in _COLUMN_OF_KIND.items() if name in predictions.columns]
     return predictions.unpivot([*PERIOD_KEY, ACTUAL], kinds, KIND, PREDICTED)
 
 
 def side_by_side(forecasts: DataFrame) -> DataFrame:
-    """One row per series and period with both kinds of prediction; the one-step row's actual quantity goes first."""
-    actual = F.coalesce(*[_of_kind(kind, F.col(ACTUAL)) for kind in _PREDICTION_OF_KIND])
-    predictions = [_of_kind(kind, F.col(PREDICTED)).alias(name) for kind, name in _PREDICTION_OF_KIND.items()]
+    """One row per series and period with both kinds of forecast; the one-step row's actual quantity goes first."""
+    actual = F.coalesce(*[_of_kind(kind, F.col(ACTUAL)) for kind in _COLUMN_OF_KIND])
+    predictions = [_of_kind(kind, F.col(PREDICTED)).alias(name) for kind, name in _COLUMN_OF_KIND.items()]
     return _of_both_kinds(forecasts).groupBy(*PERIOD_KEY).agg(actual.alias(ACTUAL), *predictions)
 
 
@@ -96,36 +98,30 @@ def summarize(forecasts: DataFrame, train_rows: int, feature_count: int) -> Data
 
 def paired_errors(forecasts: DataFrame) -> DataFrame:
     """Per series and period: the error of each kind, null while it is missing. Repeated rows change nothing."""
-    errors = [_of_kind(kind, _error()).alias(f"{kind}_error") for kind in _PREDICTION_OF_KIND]
+    errors = [_of_kind(kind, _error()).alias(f"{kind}_error") for kind in _COLUMN_OF_KIND]
     return _of_both_kinds(scored(forecasts)).groupBy(*PERIOD_KEY).agg(*errors)
 
 
-def merge_paired_errors(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The paired errors of two deliveries together."""
-    errors = [F.max(f"{kind}_error").alias(f"{kind}_error") for kind in _PREDICTION_OF_KIND]
-    return stored.unionByName(fresh).groupBy(*PERIOD_KEY).agg(*errors)
+def error_sums(pairs: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """The ``ERROR_SUMS`` of the periods that have both kinds. Sums of different periods can be added up."""
+    errors = [F.col(name) for name in PAIRED_ERRORS]
+    sums = [F.count("*"), *(F.sum(term) for error in errors for term in (error * error, F.abs(error)))]
+    return pairs.dropna(subset=list(PAIRED_ERRORS)).groupBy(*group).agg(*sums).toDF(*group, *ERROR_SUMS)
 
 
-def compare_kinds(pairs: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Both kinds' RMSE and MAE over the periods that have both."""
-    one_step, recursive = F.col(f"{ONE_STEP}_error"), F.col(f"{RECURSIVE}_error")
-    return (
-        pairs.where(one_step.isNotNull() & recursive.isNotNull())
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("pair_count"),
-            rmse(one_step).alias("rmse_standard"),
-            mae(one_step).alias("mae_standard"),
-            rmse(recursive).alias("rmse_recursive"),
-            mae(recursive).alias("mae_recursive"),
-        )
-    )
+def compare_kinds(sums: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Both kinds' RMSE and MAE, from their ``error_sums``."""
+    metrics = {}
+    for label in ("standard", "recursive"):
+        metrics[f"rmse_{label}"] = F.sqrt(F.try_divide(f"squared_{label}", "pair_count"))
+        metrics[f"mae_{label}"] = F.try_divide(f"absolute_{label}", "pair_count")
+    return sums.withColumns(metrics).select(*group, "pair_count", *metrics)
 
 
-def with_horizon(forecasts: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
+def with_horizon(forecasts: DataFrame) -> DataFrame:
     """Add how many periods ahead each forecast lies, counting its series' earliest as 1."""
     days_ahead = F.datediff(START, F.min(START).over(Window.partitionBy(*SERIES)))
-    return forecasts.withColumn("horizon", (F.floor(days_ahead / period_days) + 1).cast("int"))
+    return forecasts.withColumn("horizon", (F.floor(days_ahead / period_length()) + 1).cast("int"))
 
 
 def worst_series(forecasts: DataFrame, per_site: int) -> DataFrame:

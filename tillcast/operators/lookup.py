@@ -48,15 +48,12 @@ def row_bytes(table: DataFrame) -> Column:
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's other columns to the rows; they are null where the key is absent. Null keys match each other.
 
-    A small lookup is broadcast. A large one is joined by shuffle, with the rows' hot keys salted unless they are a
-    stream, whose batches are bounded anyway.
+    A small lookup is broadcast. A large one is joined by shuffle, with the rows' hot keys salted.
     """
     joined = rows
     for lookup in lookups:
         if lookup.fits_broadcast:
             joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
-        elif rows.isStreaming:
-            joined = _left_join(joined, lookup.table.hint("merge"), lookup.keys)
         else:
             joined = _salted_join(joined, lookup, _salts_of_hot_keys(rows, lookup.keys))
     return joined

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import ITEM, PERIOD_KEY, SERIES, SERIES_NAMES, SITE, START, other_columns, present_columns
@@ -25,13 +25,17 @@ def most_frequent_names(
     def lookup(code: str, name: str) -> Lookup:
         uses = F.sum(weight) if weight else F.count("*")
         spellings = lines.dropna(subset=[code, name]).groupBy(code, name).agg(uses.alias("uses"))
-        winner = F.min_by(name, F.struct(-F.col("uses"), name))
-        return Lookup.measure(spellings.groupBy(code).agg(winner.alias(name)), [code])
+        return Lookup.measure(spellings.groupBy(code).agg(most_frequent(name, F.col("uses")).alias(name)), [code])
 
     pairs = [pair for pair in name_of_code.items() if set(pair) <= set(lines.columns)]
     return concurrently(lines.sparkSession, *[partial(lookup, *pair) for pair in pairs])
 
 
+def most_frequent(name: str, uses: Column) -> Column:
+    """Aggregate spellings to the non-null one with the most uses, ties going to the lowest; null if none is used."""
+    return F.min_by(name, F.when(F.isnotnull(name) & (uses > 0), F.struct(-uses, name)))
+
+
 def looked_up_columns(names: Sequence[Lookup]) -> list[str]:
     """The name columns that the lookups supply."""
     return [column for lookup in names for column in other_columns(lookup.table, lookup.keys)]

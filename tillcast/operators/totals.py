@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import LINE_NO, QUANTITY, named
-from tillcast.functions.aggregates import total
+from tillcast.columns import LINE_NO, QUANTITY, named, quoted
+from tillcast.sources.stored_table import Layout
 
 LINE_COUNT = "line_count"
 FIRST_LOAD = "first_load"
@@ -29,25 +29,26 @@ class RunningTotals:
         origins = {_origin(name): F.when(named(name).isNotNull(), F.col(LINE_NO)) for name in self.attributes}
         load_no = F.lit(load).cast("long")
         counters = {LINE_COUNT: F.lit(1), FIRST_LOAD: load_no, LAST_LOAD: load_no}
-        return self._add_up(lines.withColumns(counters | origins))
+        aggregates = [F.expr(formula).alias(name) for name, formula in self._aggregates().items()]
+        return lines.withColumns(counters | origins).groupBy(*self.keys).agg(*aggregates)
 
-    def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        """The totals of both inputs' lines together."""
-        return self._add_up(stored.unionByName(fresh))
+    def layout(self, lookup_keys: Sequence[str] = ()) -> Layout:
+        """The layout of a stored table in which the totals of several loads add up."""
+        return Layout(self.keys, self._aggregates(), lookup_keys)
 
     def values(self, totals: DataFrame) -> DataFrame:
         """The totals without the columns that only merging needs."""
         return totals.select(*self.keys, QUANTITY, LINE_COUNT, *[named(name) for name in self.attributes])
 
-    def _add_up(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*self.keys).agg(
-            total(QUANTITY).alias(QUANTITY),
-            F.sum(LINE_COUNT).alias(LINE_COUNT),
-            F.min(FIRST_LOAD).alias(FIRST_LOAD),
-            F.max(LAST_LOAD).alias(LAST_LOAD),
-            *[F.min_by(named(name), named(_origin(name))).alias(name) for name in self.attributes],
-            *[F.min(named(_origin(name))).alias(_origin(name)) for name in self.attributes],
-        )
+    def _aggregates(self) -> dict[str, str]:
+        return {
+            QUANTITY: f"coalesce(sum({QUANTITY}), 0D)",
+            LINE_COUNT: f"sum({LINE_COUNT})",
+            FIRST_LOAD: f"min({FIRST_LOAD})",
+            LAST_LOAD: f"max({LAST_LOAD})",
+            **{name: f"min_by({quoted(name)}, {quoted(_origin(name))})" for name in self.attributes},
+            **{_origin(name): f"min({quoted(_origin(name))})" for name in self.attributes},
+        }
 
 
 def merge_action(totals: DataFrame, load: int) -> DataFrame:

@@ -9,6 +9,7 @@ from tillcast.columns import END, START
 from tillcast.operators import audit
 from tillcast.runtime import concurrently
 from tillcast.sources.outputs import Output, publish
+from tillcast.sources.split_files import read_sets
 from tillcast.sources.tables import read_splits
 
 
@@ -43,14 +44,22 @@ def audit_feature_drift(spark: SparkSession, data_dir: str, output_dir: str | No
     return drift
 
 
-def audit_split_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audit_split_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    sets_dir: str | None = None,
+    csv_schema: str | None = None,
+) -> DataFrame:
     """Run all five checks on every dataset and give each a verdict.
 
     Overlapping keys are ``critical``, any other leak is ``failed``, and drift only warns. Checks that need the test
     rows' codes are skipped for a dataset that lost them. Each check's status and a few examples are written too.
+    The sets are the data folder's ``split_rows``, or the CSV files in ``sets_dir``.
     """
     with publish(spark, output_dir) as output:
-        return write_audit(output, read_splits(spark, data_dir))
+        return write_audit(output, read_sets(spark, data_dir, sets_dir, csv_schema))
 
 
 def write_audit(output: Output, rows: DataFrame) -> DataFrame:

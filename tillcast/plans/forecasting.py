@@ -1,22 +1,24 @@
 """Jobs that forecast with an existing model: the data folder's ``tree_nodes``, or one published in ``model_dir``."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import END, PERIOD_KEY, PREDICTED, QUANTITY, SERIES, START
+from tillcast.columns import END, PERIOD_KEY, PREDICTED, QUANTITY, START
 from tillcast.errors import require_count, require_rows
 from tillcast.functions.dates import date_literal, in_years
 from tillcast.models import recursion
 from tillcast.models.backtest import one_step_backtest, two_way_backtest, write_backtest
-from tillcast.models.demand import load_model
+from tillcast.models.demand import DemandModel, load_model
 from tillcast.models.scoring import Features, Scorer
 from tillcast.operators.evaluation import EXPORT_ORDER
 from tillcast.operators.features import add_period_history
 from tillcast.operators.holidays import HolidayDays, prepare_calendar
 from tillcast.runtime import concurrently
-from tillcast.settings import HORIZON, PERIOD_DAYS, TEST_YEARS, HistorySpec, Years
-from tillcast.sources.outputs import publish
+from tillcast.settings import HORIZON, TEST_YEARS, HistorySpec, Years
+from tillcast.sources.outputs import Output, publish
 from tillcast.sources.tables import read_holidays, read_periods
 
 
@@ -56,7 +58,7 @@ def backtest_recursive(
     test_years: Years = TEST_YEARS,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Backtest as in production, feeding each prediction into the next period, beside the one-step scores.
+    """Backtest as in production, feeding each forecast into the next period, beside the one-step scores.
 
     Writes both kinds' errors, the first 100 points and each kind's predictions as sorted CSV.
     """
@@ -98,24 +100,31 @@ def forecast_future_periods(
     output_dir: str | None = None,
     *,
     horizon: int = HORIZON,
-    period_days: int = PERIOD_DAYS,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Forecast the periods after the end of the data for every series that reaches it, and write them as sorted CSV."""
     require_count(horizon, "horizon")
-    periods = read_periods(spark, data_dir)
-    model, holidays, last_start = concurrently(
-        spark,
-        lambda: load_model(spark, data_dir, model_dir),
-        lambda: HolidayDays.of(prepare_calendar(read_holidays(spark, data_dir))),
+    periods, model = read_periods(spark, data_dir), load_model(spark, data_dir, model_dir)
+    with publish(spark, output_dir) as output:
+        return write_future_forecasts(output, model, periods, read_holidays(spark, data_dir), horizon)
+
+
+def write_future_forecasts(
+    output: Output,
+    model: DemandModel,
+    periods: DataFrame,
+    holiday_dates: DataFrame,
+    horizon: int,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Forecast the series that reach the table's last period, and store the result as a table and as sorted CSV."""
+    holidays, last_start = concurrently(
+        output.spark,
+        lambda: HolidayDays.of(prepare_calendar(holiday_dates)),
         lambda: periods.agg(F.max(START)).first()[0],
     )
-    scorer, is_last = model.scorer(), F.col(START) == date_literal(last_start)
-    carried, depth = recursion.carried_inputs(scorer), recursion.history_depth(scorer)
-    series = recursion.pack_series(model.with_codes(periods), F.lit(True), is_last, carried, depth)
-    states = series.select(*SERIES, "history", "idle", F.inline("steps"))
-    future = recursion.forecast_ahead(states, scorer, holidays, horizon, period_days)
-    with publish(spark, output_dir) as output:
-        forecasts = output.write_table("forecasts", future)
-        output.write_csv("forecasts", forecasts.orderBy(*EXPORT_ORDER))
+    is_last = F.col(START) == date_literal(last_start)
+    future = recursion.forecast_ahead(model.with_codes(periods), is_last, model.scorer(), holidays, horizon, keep)
+    forecasts = output.write_table("forecasts", future)
+    output.write_csv("forecasts", forecasts.orderBy(*EXPORT_ORDER))
     return forecasts

@@ -1,36 +1,29 @@
 """Jobs that fold further loads of sales lines, late ones included, into stored tables.
 
 Given a ``load`` number, a job takes the data folder's lines as that one load. Otherwise it divides them by
-``loaded_at`` into loads 1 and 2 and applies both. Loads are numbered upwards; one that was applied before is skipped.
+``loaded_at`` into loads 1 and 2 and applies both. Loads are numbered upwards. One that was applied before is skipped,
+and a known number that comes with other lines is refused.
 """
 
+import datetime as dt
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import (
-    DAY,
-    LINE_NO,
-    LOADED_AT,
-    QUANTITY,
-    SERIES,
-    SERIES_NAMES,
-    SITE,
-    START,
-    named,
-    other_columns,
-    present_columns,
-)
-from tillcast.errors import InputError, require_columns
+from tillcast.columns import DAY, LINE_NO, LOADED_AT, QUANTITY, SERIES, SERIES_NAMES, START, named, other_columns
+from tillcast.errors import InputError, MissingInputError, require_columns
 from tillcast.operators.cleaning import drop_columns, parse_percentages, usable_lines
-from tillcast.operators.daily import day_span
+from tillcast.operators.daily import DaySpan, day_span
 from tillcast.operators.holidays import HolidayDays, prepare_calendar
 from tillcast.operators.lookup import Lookup, with_key_in
-from tillcast.operators.names import looked_up_columns, most_frequent_names, with_names
+from tillcast.operators.names import NAME_OF_CODE, most_frequent, most_frequent_names
 from tillcast.operators.period_table import Sales
 from tillcast.operators.totals import FIRST_LOAD, LINE_COUNT, RunningTotals, merge_action
-from tillcast.runtime import concurrently, new_folder
+from tillcast.runtime import checkpoint, concurrently, new_folder, small_table
 from tillcast.settings import HistorySpec, PeriodGrid
-from tillcast.sources.stored_table import StoredTable, by_hash, by_quarter
+from tillcast.sources.files import list_names
+from tillcast.sources.stored_table import Layout, StoredTable, content_digest
 from tillcast.sources.tables import read_holidays, read_lines
 
 
@@ -43,10 +36,12 @@ def upsert_daily_totals(
     second_load_from: str = "2025-07-01 15:00:00",
 ) -> DataFrame:
     """Merge loads of sales lines into stored daily totals, and return them with what the last load did to each row."""
-    table, totals = StoredTable(spark, output_dir or new_folder(spark), by_quarter(DAY)), RunningTotals((*SERIES, DAY))
+    totals = RunningTotals((*SERIES, DAY))
+    table = StoredTable(spark, output_dir or new_folder(spark), totals.layout())
     loads = _loads(read_lines(spark, data_dir), load, second_load_from)
     for number, lines in loads.items():
-        table.merge(number, totals.of_lines(usable_lines(lines), number), totals.merge)
+        usable = usable_lines(lines).select(*SERIES, DAY, QUANTITY)
+        table.add(number, totals.of_lines(usable, number), digest=content_digest(usable))
     return merge_action(table.read(), max(loads))
 
 
@@ -57,93 +52,142 @@ def refresh_period_table(
     *,
     load: int | None = None,
     second_load_from: str = "2025-12-01 00:00:00",
+    history: HistorySpec = HistorySpec(),
+    grid: PeriodGrid = PeriodGrid(),
 ) -> DataFrame:
     """Bring a stored period table up to date with loads of sales lines.
 
     Returns the stored table, which equals a full rebuild; ``is_new`` marks the periods that the last load added.
     """
-    store, holiday_dates = PeriodStore(spark, output_dir or new_folder(spark)), read_holidays(spark, data_dir)
+    store = PeriodStore(spark, output_dir or new_folder(spark), history, grid)
     loads = _loads(read_lines(spark, data_dir), load, second_load_from)
     for number, lines in loads.items():
-        store.refresh(number, lines, holiday_dates)
+        store.refresh(number, lines, read_holidays(spark, data_dir))
     return store.periods.read().withColumn("is_new", F.col(FIRST_LOAD) == max(loads)).drop(FIRST_LOAD)
 
 
+def compact_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the deltas of the stored tables in an incremental job's or a stream's output folder, between its runs."""
+    roots = [tables_dir, *(f"{tables_dir}/{name}" for name in sorted(list_names(spark, tables_dir)))]
+    compacted = []
+    for root in roots:
+        table = StoredTable(spark, root)
+        if table.delta_count:
+            compacted.append((root, table.delta_count))
+            table.compact()
+    if not compacted:
+        raise MissingInputError(f"Cannot find a stored table in {tables_dir}.")
+    return small_table(spark, compacted, "stored_table string, deltas_merged int")
+
+
 class PeriodStore:
     """A period table that can be refreshed from new lines alone.
 
-    Beside the periods it keeps mergeable daily totals and counts of each spelling, so old lines are never read again.
-    Each of the three tables takes a load once and the periods take it last, so a stopped refresh can simply be rerun.
+    Beside the periods it keeps mergeable daily totals and counts of each code's spellings, so old lines are never read
+    again. Each table takes a load once and the periods take it last, so a stopped refresh can simply be rerun.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, history: HistorySpec = HistorySpec(), grid: PeriodGrid = PeriodGrid()
     ) -> None:
-        self.days = StoredTable(spark, f"{root}/days", by_quarter(DAY))
-        self.spellings = StoredTable(spark, f"{root}/spellings", by_hash(SITE))
-        self.periods = StoredTable(spark, f"{root}/periods", by_hash(SITE))
-        self._spark, self._history, self._grid = spark, history, grid
+        self.periods = StoredTable(spark, f"{root}/periods", Layout((*SERIES, START), lookup_keys=SERIES))
+        self._spark, self._root, self._history, self._grid = spark, root, history, grid
 
     def refresh(self, load: int, lines: DataFrame, holiday_dates: DataFrame) -> None:
         """Apply one numbered load of raw lines.
 
-        A late line can change any period of its series, through filling and the promotion threshold, so changed series
-        are rebuilt whole. All series are rebuilt only if the period boundaries, holidays or columns have changed.
+        A late line can change any period of its series, through filling and the promotion threshold. So the load's own
+        series and any that it renames are read and rebuilt, and the periods that differ are written. All series are
+        rebuilt only if the period boundaries, holidays or columns have changed.
         """
-        if self.periods.has_load(load):
-            return
         require_columns(lines, [LINE_NO], "the sales lines")
         cleaned = parse_percentages(drop_columns(lines))
         usable = usable_lines(cleaned).drop(*SERIES_NAMES)
-        days, names = concurrently(
-            self._spark, lambda: self._merge_days(load, usable), lambda: self._merge_spellings(load, cleaned)
-        )
-        span = day_span(days)
-        holidays = HolidayDays.of(prepare_calendar(holiday_dates, span))
-        grid = self._grid.or_anchored_at(span.first)
-        basis = {
-            "grid": [grid.days, str(grid.anchor)],
-            "holidays": holidays.fingerprint,
-            "columns": sorted([*days.columns, *looked_up_columns(names), *self._history.columns]),
-        }
+        totals = RunningTotals((*SERIES, DAY), other_columns(usable, (*SERIES, DAY, QUANTITY, LINE_NO)))
+        days = self._add_days(load, usable, totals, cleaned)
+        if self.periods.has_load(load):
+            return
+        named_codes = [code for code in SERIES if NAME_OF_CODE[code] in lines.columns]
+        spellings = [_Spellings(self._spark, self._root, code) for code in named_codes]
+        concurrently(self._spark, *[partial(counts.add, load, cleaned) for counts in spellings])
+        span = DaySpan(*(day and dt.date.fromisoformat(day) for day in days.notes["span"]))
+        holidays, grid = HolidayDays.of(prepare_calendar(holiday_dates, span)), self._grid.or_anchored_at(span.first)
+
+        def build(stored_days: DataFrame, series: DataFrame | None) -> DataFrame:
+            names = concurrently(self._spark, *[partial(counts.names, series) for counts in spellings])
+            sales = Sales(totals.values(stored_days).drop(LINE_COUNT), names, span, holidays)
+            return sales.period_table(self._history, grid).withColumn(FIRST_LOAD, F.lit(load).cast("long"))
+
+        basis = {"grid": [grid.days, str(grid.anchor)], "holidays": holidays.fingerprint, "lags": self._history.columns}
         if basis == self.periods.notes:
-            changed = usable.select(*SERIES).union(self._renamed_series(names)).distinct()
-            days = with_key_in(days, changed)
-        rebuilt = Sales(days, names, span, holidays).period_table(self._history, grid)
-        self.periods.merge(load, rebuilt.withColumn(FIRST_LOAD, F.lit(load).cast("long")), _replace_series, basis)
-
-    def _merge_days(self, load: int, usable: DataFrame) -> DataFrame:
-        known = self.days.notes.get("attributes")
-        attributes = other_columns(usable, (*SERIES, DAY, QUANTITY, LINE_NO))
-        if known is not None and set(known) != set(attributes):
-            raise InputError(f"The load has the attributes {attributes}, but the stored table has {known}.")
-        totals = RunningTotals((*SERIES, DAY), known or attributes)
-        self.days.merge(load, totals.of_lines(usable, load), totals.merge, {"attributes": totals.attributes})
-        return totals.values(self.days.read()).drop(LINE_COUNT)
-
-    def _merge_spellings(self, load: int, cleaned: DataFrame) -> list[Lookup]:
-        spelling = present_columns(cleaned, (*SERIES, *SERIES_NAMES))
-
-        def add(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return stored.unionByName(fresh).groupBy(spelling).agg(F.sum(LINE_COUNT).alias(LINE_COUNT))
-
-        self.spellings.merge(load, cleaned.groupBy(spelling).agg(F.count("*").alias(LINE_COUNT)), add)
-        return most_frequent_names(self.spellings.read(), weight=LINE_COUNT)
-
-    def _renamed_series(self, names: list[Lookup]) -> DataFrame:
-        """The stored series whose most frequent store or item name has changed, through other series' lines too."""
-        spelled = F.struct(*SERIES, *looked_up_columns(names))
-        stored = self.periods.read().select(*SERIES, *looked_up_columns(names)).distinct().withColumn("_was", spelled)
-        return with_names(stored, names).where(F.col("_was") != spelled).select(*SERIES)
-
-
-def _replace_series(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Swap in the rebuilt series. A period that was stored before keeps the load that first made it."""
-    untouched = with_key_in(stored, rebuilt.select(*SERIES).distinct(), present=False)
-    before = stored.select(*SERIES, START, F.col(FIRST_LOAD).alias("_first_stored"))
-    first_load = F.coalesce("_first_stored", FIRST_LOAD)
-    dated = rebuilt.join(before.hint("merge"), [*SERIES, START], "left").withColumn(FIRST_LOAD, first_load)
-    return dated.unionByName(untouched, allowMissingColumns=True).select([named(name) for name in rebuilt.columns])
+            changed = self._changed_series(usable, cleaned, spellings)
+            rebuilt = _compared(build(days.read_for(changed), changed), self.periods.read_for(changed))
+            self.periods.add(load, rebuilt.where("_differs").drop("_differs"), basis)
+        elif self.periods.delta_count:
+            before = self.periods.read().select(*SERIES, START, FIRST_LOAD)
+            self.periods.replace(load, _compared(build(days.read(), None), before).drop("_differs"), basis)
+        else:
+            self.periods.add(load, build(days.read(), None), basis)
+
+    def _add_days(self, load: int, usable: DataFrame, totals: RunningTotals, cleaned: DataFrame) -> StoredTable:
+        """Add a load to the daily totals, whose notes keep the span of all days so that it never takes a scan."""
+        days, digest = StoredTable(self._spark, f"{self._root}/days", totals.layout(SERIES)), content_digest(cleaned)
+        if days.has_load(load, digest):
+            return days
+        if days.notes and not self.periods.has_load(days.notes["load"]):
+            raise InputError(f"Load {days.notes['load']} was stopped half-way. Run it again before load {load}.")
+        attributes = sorted(cleaned.columns)
+        if days.notes.get("attributes", attributes) != attributes:
+            raise InputError(f"The load has the attributes {attributes}, but the table has {days.notes['attributes']}.")
+        ends = [str(day) for day in (*day_span(usable), *days.notes.get("span", ())) if day]
+        notes = {"load": load, "attributes": attributes, "span": [min(ends, default=None), max(ends, default=None)]}
+        days.add(load, totals.of_lines(usable, load), notes, digest)
+        return days
+
+    def _changed_series(self, usable: DataFrame, cleaned: DataFrame, spellings: list["_Spellings"]) -> DataFrame:
+        """The series with new lines or a new name. The stored keys are scanned only if a code was renamed."""
+        renamed = concurrently(self._spark, *[partial(counts.renamed_by, cleaned) for counts in spellings])
+        stored = [with_key_in(self.periods.read().select(*SERIES), codes) for codes in renamed if not codes.isEmpty()]
+        return checkpoint(reduce(DataFrame.union, stored, usable.select(*SERIES)).distinct())
+
+
+class _Spellings:
+    """How many lines have spelt each store's or item's name in each way, null included."""
+
+    def __init__(self, spark: SparkSession, root: str, code: str) -> None:
+        self._code, self._name = code, NAME_OF_CODE[code]
+        layout = Layout((code, self._name), {LINE_COUNT: f"sum({LINE_COUNT})"}, [code])
+        self._table = StoredTable(spark, f"{root}/{self._name}_counts", layout)
+
+    def add(self, load: int, lines: DataFrame) -> None:
+        self._table.add(load, self._count(lines))
+
+    def names(self, series: DataFrame | None) -> Lookup:
+        """The most frequent name of the codes of these series, or of all codes."""
+        counts = self._table.read() if series is None else self._table.read_for(series)
+        return most_frequent_names(counts, weight=LINE_COUNT)[0]
+
+    def renamed_by(self, lines: DataFrame) -> DataFrame:
+        """The codes known before whose most frequent name has changed through these lines, the last to be added."""
+        now, before = F.col(LINE_COUNT), F.col("before")
+        added = self._count(lines).withColumns({"before": -now, LINE_COUNT: F.lit(0)})
+        counts = self._table.read_for(added).withColumn("before", now).unionByName(added)
+        counts = counts.groupBy(self._code, self._name).agg(F.sum(now).alias(LINE_COUNT), F.sum(before).alias("before"))
+        same_name = most_frequent(self._name, now).eqNullSafe(most_frequent(self._name, before))
+        codes = counts.groupBy(self._code).agg(((F.sum(before) > 0) & ~same_name).alias("renamed"))
+        return checkpoint(codes.where("renamed").select(self._code))
+
+    def _count(self, lines: DataFrame) -> DataFrame:
+        return lines.dropna(subset=self._code).groupBy(self._code, self._name).agg(F.count("*").alias(LINE_COUNT))
+
+
+def _compared(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add whether each period ``_differs`` from the stored one. A stored period keeps the load that first made it."""
+    values = F.struct([named(name) for name in other_columns(stored, [FIRST_LOAD])])
+    before = stored.select(*SERIES, START, F.col(FIRST_LOAD).alias("_first_stored"), values.alias("_stored"))
+    marks = {FIRST_LOAD: F.coalesce("_first_stored", FIRST_LOAD), "_differs": ~values.eqNullSafe(F.col("_stored"))}
+    joined = rebuilt.join(before.hint("merge"), [*SERIES, START], "left")
+    return joined.withColumns(marks).drop("_first_stored", "_stored")
 
 
 def _loads(lines: DataFrame, load: int | None, second_load_from: str) -> dict[int, DataFrame]:

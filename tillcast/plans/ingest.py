@@ -23,8 +23,8 @@ def read_sales_csv(
     The exports come from the ``export_files`` table, or from the files under ``csv_folder``. Skipped files and bad
     records go to a quarantine table with their reason, so one store's mistake does not hold up the others.
     """
-    files = exports.read_export_folder(spark, csv_folder) if csv_folder else read_exports(spark, data_dir)
-    with publish(spark, output_dir) as output, cached(exports.parse_exports(files)) as parsed:
+    parsed = exports.parse_export_source(spark, data_dir, csv_folder)
+    with publish(spark, output_dir) as output, cached(parsed):
         records = output.write_table("sales_records", exports.good_records(parsed))
         output.write_table("quarantine", exports.rejects(parsed))
     return records

@@ -14,9 +14,9 @@ from tillcast.operators.roles import ColumnRoles
 from tillcast.runtime import cached, concurrently
 from tillcast.settings import LAGS, METRICS, PERIOD_DAYS, WINDOWS, HistorySpec, LineLayout, PeriodGrid
 from tillcast.sources import exports
-from tillcast.sources.csv_files import read_lines_csv
 from tillcast.sources.outputs import Output, publish
-from tillcast.sources.tables import PERIODS, read_exports, read_holidays, read_lines, read_table
+from tillcast.sources.sales_csv import read_sales_lines
+from tillcast.sources.tables import PERIODS, read_holidays, read_lines, read_table
 
 
 def build_period_table(
@@ -30,7 +30,6 @@ def build_period_table(
     period_days: int = PERIOD_DAYS,
     lines_csv: str | None = None,
     csv_schema: str | None = None,
-    csv_multiline: bool = True,
 ) -> DataFrame:
     """Turn raw sales lines into the stored table of demand per store, item and period, with all generated features.
 
@@ -38,7 +37,7 @@ def build_period_table(
     Parquet and as CSV. Faulty lines are quarantined, and the report counts their faults and lists the columns by role.
     """
     history, grid = HistorySpec(lags, windows, metrics), PeriodGrid(period_days)
-    lines = read_lines_csv(spark, lines_csv, csv_schema, csv_multiline) if lines_csv else read_lines(spark, data_dir)
+    lines = read_sales_lines(spark, data_dir, lines_csv, csv_schema)
     with publish(spark, output_dir) as output:
         periods = write_period_table(output, lines, read_holidays(spark, data_dir), history, grid)
         output.write_csv("period_rows_csv", periods)
@@ -46,20 +45,26 @@ def build_period_table(
 
 
 def build_period_table_open_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_folder: str | None = None,
+    history: HistorySpec = HistorySpec(),
+    grid: PeriodGrid = PeriodGrid(),
 ) -> DataFrame:
     """Build the period table straight from the stores' exports, keeping every column that any store sends.
 
     An unknown column gets its lower-cased header as name and the type that all its values fit. It is then filled and
     rolled up like a price or a discount, and so becomes a further feature. Codes stay text.
     """
-    files = exports.read_export_folder(spark, csv_folder) if csv_folder else read_exports(spark, data_dir)
-    reserved = (DAY, START, END, SIDE, IS_FILLED, PROMO_THRESHOLD, DAYS_COVERED, LAST_DAY, *generated_columns())
+    reserved = (DAY, START, END, SIDE, IS_FILLED, PROMO_THRESHOLD, DAYS_COVERED, LAST_DAY, *generated_columns(history))
     with publish(spark, output_dir) as output:
-        with cached(exports.parse_exports(files)) as parsed:
-            lines = output.write_table("sales_lines", exports.open_schema_lines(parsed, reserved))
-            output.write_table("rejected_exports", exports.rejects(parsed))
-        return write_period_table(output, lines, read_holidays(spark, data_dir), HistorySpec(), PeriodGrid())
+        with cached(exports.parse_export_source(spark, data_dir, csv_folder)) as parsed:
+            bounded = exports.without_overwide_files(parsed)
+            lines = output.write_table("sales_lines", exports.open_schema_lines(bounded, reserved))
+            output.write_table("rejected_exports", exports.rejects(bounded))
+        return write_period_table(output, lines, read_holidays(spark, data_dir), history, grid)
 
 
 def period_totals(spark: SparkSession, data_dir: str, *, period_days: int = PERIOD_DAYS) -> DataFrame:
@@ -115,6 +120,7 @@ def write_period_table(
     output.report(
         period_anchor=grid.or_anchored_at(sales.span.first).anchor,
         period_days=grid.days,
+        last_day=sales.span.last,
         faults=faults,
         generated_columns=generated_columns(history),
         numerical_columns=roles.numerical,

@@ -6,10 +6,9 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.columns import END, PERIOD_KEY, QUANTITY, SERIES_NAMES, SIDE, present_columns
-from tillcast.functions.dates import TIME_UNITS
 from tillcast.operators import splits
 from tillcast.runtime import concurrently
-from tillcast.settings import TEST_YEARS, Years
+from tillcast.settings import TEST_YEARS, TIME_UNITS, Years
 from tillcast.sources.outputs import publish
 from tillcast.sources.split_files import TEST_METADATA, read_split_files, write_split_files
 from tillcast.sources.tables import read_periods

@@ -1,35 +1,65 @@
-"""The whole workflow from raw sales lines, and its four stages: dataset, audit, model and backtest.
+"""The whole workflow from raw sales lines, its four stages (dataset, audit, model, backtest) and the production run.
 
-Each stage reads only what earlier stages stored, so it can also run alone.
+Each stage reads only what earlier stages stored, settings included, so it can also run alone.
 """
 
+import json
 from collections.abc import Callable
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import END, PERIOD_KEY, SIDE, TRAIN, named, other_columns
-from tillcast.errors import MissingInputError
-from tillcast.functions.dates import in_years, year_list
-from tillcast.models.backtest import two_way_backtest, write_backtest
+from tillcast.columns import (
+    ACTUAL,
+    END,
+    PERIOD_KEY,
+    PREDICTED_ONE_STEP,
+    PREDICTED_RECURSIVE,
+    SERIES_NAMES,
+    SIDE,
+    TEST,
+    TRAIN,
+    VALID,
+    named,
+    other_columns,
+)
+from tillcast.errors import MissingInputError, require_count
+from tillcast.functions.dates import date_literal
+from tillcast.models.backtest import one_step_backtest, two_way_backtest, write_backtest, write_metrics
 from tillcast.models.boosting import BoostingSettings
-from tillcast.models.demand import DemandModel
+from tillcast.models.demand import DemandModel, load_model
+from tillcast.models.recursion import fed_column
 from tillcast.operators.audit import DATASET
-from tillcast.operators.preparation import LABEL, Preparation, require_preparation
-from tillcast.operators.scaling import ROBUST
-from tillcast.operators.splits import holdout_metadata, rows_of_side, split_by_years, summarize_sides
+from tillcast.operators.evaluation import stack_kinds
+from tillcast.operators.names import with_name_columns
+from tillcast.operators.preparation import Preparation, require_preparation
+from tillcast.operators.splits import (
+    Cutoffs,
+    holdout_metadata,
+    rows_of_side,
+    split_at,
+    split_by_years,
+    summarize_sides,
+    trailing_cutoffs,
+)
 from tillcast.plans.audits import write_audit
+from tillcast.plans.forecasting import write_future_forecasts
 from tillcast.plans.periods import write_period_table
 from tillcast.plans.training import write_model
 from tillcast.runtime import concurrently, new_folder, small_table
-from tillcast.settings import TEST_YEARS, HistorySpec, PeriodGrid, Years
-from tillcast.sources.csv_files import read_lines_csv
+from tillcast.settings import HORIZON, DatasetSettings
+from tillcast.sources.files import files_digest
 from tillcast.sources.outputs import Output, find_latest, latest, publish
+from tillcast.sources.sales_csv import read_sales_lines
 from tillcast.sources.split_files import TEST_METADATA
-from tillcast.sources.tables import read_holidays, read_lines, read_periods, read_table
+from tillcast.sources.tables import HOLIDAYS, LINES, read_holidays, read_periods, read_table, table_path
 
 PREPARED = "prepared_rows"
+WEEKLY_HOLDOUT = DatasetSettings(
+    lags=(1, 7, 28), windows=(7, 56), metrics=("mean", "sum"), period_days=7, split_unit="months", valid_length=1
+)
 
 
 def build_training_dataset(
@@ -37,31 +67,32 @@ def build_training_dataset(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    test_years: Years = TEST_YEARS,
-    scaler: str = ROBUST,
-    encoding: str = LABEL,
+    settings: DatasetSettings = DatasetSettings(),
     lines_csv: str | None = None,
     csv_schema: str | None = None,
-    csv_multiline: bool = True,
 ) -> DataFrame:
-    """Go from raw sales lines to stored, scaled and encoded train and test sets, and return both.
+    """Go from raw sales lines to stored, scaled and encoded train, validation and test sets, and return them.
 
     Also stores the unscaled period table, the test metadata and the fitted preparation. The preparation is fitted on
-    both sides; ``training_table_fit_on_train`` is the stricter alternative.
+    all sides; ``training_table_fit_on_train`` is the stricter alternative.
     """
-    require_preparation(scaler, encoding)
-    lines = read_lines_csv(spark, lines_csv, csv_schema, csv_multiline) if lines_csv else read_lines(spark, data_dir)
+    require_preparation(settings.scaler, settings.encoding)
+    inputs = _dataset_inputs(spark, data_dir, settings, lines_csv, csv_schema)
+    lines = read_sales_lines(spark, data_dir, lines_csv, csv_schema)
     with publish(spark, output_dir) as output:
-        periods = write_period_table(output, lines, read_holidays(spark, data_dir), HistorySpec(), PeriodGrid())
-        rows = split_by_years(periods, test_years)
+        periods = write_period_table(output, lines, read_holidays(spark, data_dir), settings.history, settings.grid)
+        output.report(made_from=inputs)
+        if settings.split_unit:
+            lengths = {settings.split_unit: (settings.test_length, settings.valid_length)}
+            output.report(cutoffs=trailing_cutoffs(periods, lengths)[settings.split_unit]._asdict())
+        rows = _with_sides(periods, output)
         preparation, sides, _ = concurrently(
             spark,
-            lambda: Preparation.fit(rows, scaler, encoding).save(output.folder),
+            lambda: Preparation.fit(rows, settings.scaler, settings.encoding).save(output.folder),
             lambda: summarize_sides(rows),
             lambda: output.write_table(TEST_METADATA, holdout_metadata(rows)),
         )
-        inputs = _dataset_inputs(lines_csv or data_dir, csv_schema, test_years, scaler, encoding)
-        output.report(sides=sides, made_from=inputs)
+        output.report(sides=sides)
         prepared = preparation.apply(rows)
         values = [named(name) for name in other_columns(prepared, (*PERIOD_KEY, SIDE))]
         return output.write_table(PREPARED, prepared.select(*PERIOD_KEY, SIDE, *values), partition_by=[SIDE])
@@ -83,26 +114,33 @@ def train_on_dataset(
     *,
     boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
-    """Train and save a model on a stored dataset's train side, and return its feature importance."""
+    """Train a model on a stored dataset's train side, save it with the dataset's settings, and rank its features."""
     dataset = latest(spark, dataset_dir, "a training dataset")
     train = rows_of_side(read_table(spark, dataset.folder, PREPARED), TRAIN)
     model = DemandModel.fit(train, Preparation.load(spark, dataset.folder), boosting)
     with publish(spark, output_dir) as output:
         write_model(output, model)
-        output.report(made_from={"dataset": dataset.folder, "boosting": vars(boosting)})
+        inputs = {"dataset": dataset.folder, "boosting": vars(boosting)}
+        output.report(made_from=inputs, dataset_settings=asdict(_settings_of(dataset)))
     return small_table(spark, model.importance(), "feature string, importance double")
 
 
 def backtest_dataset(
     spark: SparkSession, dataset_dir: str, output_dir: str | None = None, *, model_dir: str
 ) -> DataFrame:
-    """Load a saved model and backtest it both ways on a stored dataset's test years."""
+    """Load a saved model, score a stored dataset's validation side, and backtest its test side both ways.
+
+    The longest lag and rolling sum are shown beside the scores, the latter also as the recursion fed it.
+    """
     dataset, saved = latest(spark, dataset_dir, "a training dataset"), latest(spark, model_dir, "a saved model")
-    is_test = in_years(F.col(END), dataset.facts["made_from"]["test_years"])
-    backtest = two_way_backtest(DemandModel.load(spark, saved.folder), read_periods(spark, dataset.folder), is_test)
+    model, rows = DemandModel.load(spark, saved.folder), _with_sides(read_periods(spark, dataset.folder), dataset)
+    lags, sums = _longest_lag_and_sum(_settings_of(dataset))
     with publish(spark, output_dir) as output:
         output.report(made_from={"dataset": dataset.folder, "model": saved.folder})
-        return write_backtest(output, backtest)
+        if VALID in dataset.facts["sides"]:
+            validation = one_step_backtest(model, rows, F.col(SIDE) == VALID, keep=lags + sums)
+            write_metrics(output, stack_kinds(output.write_table("validation", validation)), prefix="validation_")
+        return write_backtest(output, two_way_backtest(model, rows, F.col(SIDE) == TEST, keep=lags + sums, fed=sums))
 
 
 def forecast_end_to_end(
@@ -110,31 +148,94 @@ def forecast_end_to_end(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    test_years: Years = TEST_YEARS,
+    settings: DatasetSettings = DatasetSettings(),
     boosting: BoostingSettings = BoostingSettings(),
     lines_csv: str | None = None,
     csv_schema: str | None = None,
-    csv_multiline: bool = True,
-    resume: bool = True,
 ) -> DataFrame:
     """Build the dataset from raw sales lines, audit it, train a model and backtest it both ways.
 
-    A rerun on the same ``output_dir`` skips every stage that has finished with the same inputs and settings. Pass
-    ``resume=False`` after the sales lines have changed. The audit's verdict is reported but stops nothing.
+    A rerun on the same ``output_dir`` skips every stage that has finished with the same input files and settings. The
+    audit's verdict is reported but stops nothing.
+    """
+    _, backtest = _run_stages(spark, data_dir, output_dir, settings, boosting, lines_csv, csv_schema)
+    scores = read_table(spark, backtest.folder, "predictions")
+    return scores.select(*PERIOD_KEY, *SERIES_NAMES, ACTUAL, PREDICTED_ONE_STEP, PREDICTED_RECURSIVE)
+
+
+def forecast_trailing_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: DatasetSettings = WEEKLY_HOLDOUT,
+    boosting: BoostingSettings = BoostingSettings(),
+    lines_csv: str | None = None,
+    csv_schema: str | None = None,
+) -> DataFrame:
+    """Run the workflow with a trailing split: by default weekly, validated on one month and tested on the last two.
+
+    Returns the validation and test rows. Recursion starts from the train and validation rows together, and covers the
+    test rows only.
+    """
+    dataset, backtest = _run_stages(spark, data_dir, output_dir, settings, boosting, lines_csv, csv_schema)
+    sides, (lags, sums) = dataset.facts["sides"], _longest_lag_and_sum(settings)
+    rows = read_table(spark, backtest.folder, "predictions").withColumn(SIDE, F.lit(TEST))
+    if VALID in sides:
+        validation = read_table(spark, backtest.folder, "validation").withColumn(SIDE, F.lit(VALID))
+        rows = rows.unionByName(validation, allowMissingColumns=True)
+    train_rows = F.lit(sides[TRAIN]["rows"]).cast("long").alias("train_rows")
+    scores = (PREDICTED_ONE_STEP, PREDICTED_RECURSIVE, *map(fed_column, sums))
+    return rows.select(*PERIOD_KEY, SIDE, train_rows, ACTUAL, *lags, *sums, *scores)
+
+
+def forecast_from_sales_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    horizon: int = HORIZON,
+    model_dir: str | None = None,
+    lines_csv: str | None = None,
+    csv_schema: str | None = None,
+) -> DataFrame:
+    """Run the production forecast: from raw sales lines and a saved model to the next periods' named forecasts.
+
+    The periods are built as the model's dataset was. The unfinished period is set aside, so that its partial totals
+    never enter a history, and is forecast in full as the first step.
     """
+    require_count(horizon, "horizon")
+    model, holiday_dates = load_model(spark, data_dir, model_dir), read_holidays(spark, data_dir)
+    settings = DatasetSettings(**(latest(spark, model_dir).facts.get("dataset_settings", {}) if model_dir else {}))
+    lines = read_sales_lines(spark, data_dir, lines_csv, csv_schema)
+    with publish(spark, output_dir) as output:
+        periods = write_period_table(output, lines, holiday_dates, settings.history, settings.grid)
+        closed = with_name_columns(periods.where(F.col(END) <= date_literal(output.facts["last_day"])))
+        return write_future_forecasts(output, model, closed, holiday_dates, horizon, keep=SERIES_NAMES)
+
+
+def _run_stages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    settings: DatasetSettings,
+    boosting: BoostingSettings,
+    lines_csv: str | None,
+    csv_schema: str | None,
+) -> tuple[Output, Output]:
+    """Run the stages that are not up to date, and return the outputs of the first and the last."""
     root = output_dir or new_folder(spark)
 
-    def stage(name: str, inputs: dict[str, Any], job: Callable[..., DataFrame], source: str, **settings: Any) -> Output:
+    def stage(name: str, inputs: dict[str, Any], job: Callable[..., DataFrame], source: str, **options: Any) -> Output:
         finished = find_latest(spark, f"{root}/{name}")
-        if not (resume and finished and finished.facts.get("made_from") == inputs):
-            job(spark, source, f"{root}/{name}", **settings)
+        if not (finished and finished.facts.get("made_from") == inputs):
+            job(spark, source, f"{root}/{name}", **options)
         return latest(spark, f"{root}/{name}")
 
-    inputs = _dataset_inputs(lines_csv or data_dir, csv_schema, test_years, ROBUST, LABEL)
-    csv_source = {"lines_csv": lines_csv, "csv_schema": csv_schema, "csv_multiline": csv_multiline}
-    dataset = stage("dataset", inputs, build_training_dataset, data_dir, test_years=test_years, **csv_source)
+    build = {"settings": settings, "lines_csv": lines_csv, "csv_schema": csv_schema}
+    dataset = stage("dataset", _dataset_inputs(spark, data_dir, **build), build_training_dataset, data_dir, **build)
     if TRAIN not in dataset.facts["sides"]:
-        raise MissingInputError("There are no training rows: no period ends outside the test years.")
+        raise MissingInputError("There are no training rows: every period is held out.")
     inputs = {"dataset": dataset.folder}
     model_inputs = inputs | {"boosting": vars(boosting)}
     _, model = concurrently(
@@ -142,10 +243,31 @@ def forecast_end_to_end(
         lambda: stage("audit", inputs, audit_dataset, dataset.root),
         lambda: stage("model", model_inputs, train_on_dataset, dataset.root, boosting=boosting),
     )
-    backtest = stage("backtest", inputs | {"model": model.folder}, backtest_dataset, dataset.root, model_dir=model.root)
-    return read_table(spark, backtest.folder, "predictions")
+    inputs["model"] = model.folder
+    return dataset, stage("backtest", inputs, backtest_dataset, dataset.root, model_dir=model.root)
+
+
+def _dataset_inputs(
+    spark: SparkSession, data_dir: str, settings: DatasetSettings, lines_csv: str | None, csv_schema: str | None
+) -> dict[str, Any]:
+    """All that a dataset depends on, as it reads back from a report."""
+    sources = {LINES: lines_csv or table_path(data_dir, LINES), HOLIDAYS: table_path(data_dir, HOLIDAYS)}
+    files = {path: files_digest(spark, path, f"the table {name}") for name, path in sources.items()}
+    return {"files": files, "csv_schema": csv_schema, "settings": json.loads(json.dumps(asdict(settings)))}
+
+
+def _settings_of(dataset: Output) -> DatasetSettings:
+    return DatasetSettings(**dataset.facts["made_from"]["settings"])
+
+
+def _with_sides(periods: DataFrame, dataset: Output) -> DataFrame:
+    if "cutoffs" in dataset.facts:
+        return split_at(periods, Cutoffs(**dataset.facts["cutoffs"]))
+    settings = _settings_of(dataset)
+    return split_by_years(periods, settings.test_years, settings.valid_length)
 
 
-def _dataset_inputs(lines: str, schema: str | None, test_years: Years, scaler: str, encoding: str) -> dict[str, Any]:
-    years = year_list(test_years)
-    return {"lines": lines, "schema": schema, "test_years": years, "scaler": scaler, "encoding": encoding}
+def _longest_lag_and_sum(settings: DatasetSettings) -> tuple[list[str], list[str]]:
+    """The name of each of the two features in a list, which is empty if the dataset has no such feature."""
+    windows = settings.windows if "sum" in settings.metrics else ()
+    return [f"lag_{lag}" for lag in sorted(settings.lags)[-1:]], [f"rolling_sum_{k}" for k in sorted(windows)[-1:]]

@@ -1,4 +1,4 @@
-"""Validated settings: how lines are laid out, which history features to build and how periods are cut."""
+"""Validated settings: how lines are laid out, which history features to build, and how periods are cut and split."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ METRICS = ("mean", "sum", "std")
 PERIOD_DAYS = 14
 TEST_YEARS = (2025,)
 HORIZON = 6
+TIME_UNITS = ("months", "weeks", "years")
 
 Years = int | Sequence[int]
 
@@ -70,3 +71,39 @@ class PeriodGrid:
     def or_anchored_at(self, day: dt.date | None) -> PeriodGrid:
         """This grid, anchored at ``day`` unless it already has an anchor."""
         return self if self.anchor else replace(self, anchor=day)
+
+
+@dataclass(frozen=True)
+class DatasetSettings:
+    """How a training dataset is built, split and prepared.
+
+    With a ``split_unit``, the last ``test_length`` months, weeks or years are the test side. Without one, the
+    ``test_years`` are. The ``valid_length`` units, or years, before the test side are the validation side.
+    """
+
+    lags: Sequence[int] = LAGS
+    windows: Sequence[int] = WINDOWS
+    metrics: Sequence[str] = METRICS
+    period_days: int = PERIOD_DAYS
+    test_years: Years = TEST_YEARS
+    split_unit: str | None = None
+    test_length: int = 2
+    valid_length: int = 0
+    scaler: str = "robust"
+    encoding: str = "label"
+
+    def __post_init__(self) -> None:
+        if self.split_unit is not None:
+            require_choice(self.split_unit, TIME_UNITS, "time unit")
+        require_count(self.test_length, "test length", minimum=0)
+        require_count(self.valid_length, "validation length", minimum=0)
+
+    @property
+    def history(self) -> HistorySpec:
+        """The lag and rolling features."""
+        return HistorySpec(self.lags, self.windows, self.metrics)
+
+    @property
+    def grid(self) -> PeriodGrid:
+        """The periods, which start on the earliest day."""
+        return PeriodGrid(self.period_days)

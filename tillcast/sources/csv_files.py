@@ -1,12 +1,11 @@
-"""CSV files with a header: the hand-over format between jobs, and a source of sales lines."""
+"""CSV files with a header: the hand-over format between jobs, and the names of the tills' columns."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.columns import LINE_NO, SALE_DATE, named
+from tillcast.columns import SALE_DATE
 from tillcast.sources.files import require_path
 
 # Spark's defaults trim text and escape with backslashes; these options follow RFC 4180 and keep text as it is.
@@ -18,6 +17,22 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The headers that the tills write.
+KNOWN_HEADERS = (
+    "Date",
+    "Site_No",
+    "Site_Name",
+    "Item_No",
+    "Item_Name",
+    "Vendor_No",
+    "Vendor_Name",
+    "Quantity",
+    "PriceList",
+    "Periodic_Disc_Percentage",
+    "Periodic_Disc_CC_Percentage",
+    "Discount_Tambahan_Percentage",
+)
+
 # Lower-cased till headers whose column is called something else here.
 _HEADER_ALIASES = {"date": SALE_DATE, "pricelist": "price_list"}
 
@@ -33,30 +48,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, what: str
     return reader.options(mode="FAILFAST", enforceSchema=False).csv(require_path(spark, path, what))
 
 
-def read_lines_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
-) -> DataFrame:
-    """Read sales lines from CSV files that share one header, such as ``Date,Site_No,Item_No,Quantity``.
+def column_names(headers: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
+    """The lower-case column name for each till header, in the order given.
 
-    Without a schema, types are inferred in an extra pass. Lines without a ``line_no`` get their position in the files.
-    Pass ``multiline=False`` if no field holds a line break, so that Spark can split large files between tasks.
+    A name that is taken or reserved gets a number. Known headers choose first, so a look-alike never displaces one.
     """
-    require_path(spark, path, "the sales lines")
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-    lines = reader.csv(path, schema=schema, inferSchema=schema is None)
-    names = column_names(lines.columns)
-    columns = [named(header).alias(name) for header, name in names.items()]
-    if LINE_NO not in names.values():
-        row = F.monotonically_increasing_id().alias("row")
-        columns.append(F.struct("_metadata.file_path", "_metadata.file_block_start", row).alias(LINE_NO))
-    return lines.select(columns)
-
-
-def column_names(headers: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
-    """The lower-case column name for each till header. A name that is taken or reserved gets a number."""
-    names: dict[str, str] = {}
-    taken = set(reserved)
-    for header in headers:
+    names, taken = dict.fromkeys(headers, ""), set(reserved)
+    for header in sorted(names, key=lambda header: header not in KNOWN_HEADERS):
         wanted = _HEADER_ALIASES.get(header.lower(), header.lower()).lstrip("_") or "unnamed"
         name, number = wanted, 1
         while name in taken:

@@ -1,4 +1,4 @@
-"""The stores' CSV exports: whole files as text, each with its own header.
+"""The stores' CSV exports, each with its own header: a table that holds whole files as text, or a folder of files.
 
 ``parse_exports`` checks every file and record once. The other functions are views of its result.
 """
@@ -8,12 +8,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import DAY, ITEM, LINE_NO, LOADED_AT, QUANTITY, SITE
-from tillcast.errors import InputError
+from tillcast.columns import DAY, ITEM, LINE_NO, LOADED_AT, QUANTITY, READ_FAULTS, SITE
 from tillcast.functions.csv_text import split_fields, split_records
 from tillcast.functions.parsing import is_plain_decimal, is_plain_integer, parse_day
+from tillcast.operators.lookup import Lookup, attach
 from tillcast.sources.csv_files import column_names
+from tillcast.sources.csv_records import read_records
 from tillcast.sources.files import require_path
+from tillcast.sources.tables import read_exports
 
 REQUIRED_HEADERS = ("Date", "Site_No", "Item_No", "Quantity")
 RECORD_PROBLEMS = ("bad_width", "bad_key", "bad_date", "bad_number")
@@ -26,15 +28,18 @@ _TEXT_HEADERS = ("Date", "Site_No", "Item_No", "Vendor_No", "Site_Name", "Item_N
 _KNOWN_TYPES = dict.fromkeys(_TEXT_HEADERS, "string") | {"Quantity": "double", "PriceList": "double"}
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder in the shape of the exports table, with each file's path as its ``file_id``."""
-    files = spark.read.text(
-        require_path(spark, folder, "the export folder"),
-        wholetext=True,
-        pathGlobFilter="*.[cC][sS][vV]",
-        recursiveFileLookup=True,
-    )
-    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
+def parse_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``parse_exports`` gives for the CSV files under a folder, with each file's path as its ``file_id``.
+
+    The files are read block by block, so they may have any size.
+    """
+    require_path(spark, folder, "the export folder")
+    headers, records = read_records(spark, folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    headers = Lookup.measure(headers, ["file_id"])
+    accepted = _with_header(attach(records, headers)).where(F.col("file_status") == ACCEPTED)
+    others = _with_header(headers.table).join(accepted.where(F.col("record_no") == 1), "file_id", "left_anti")
+    parsed = accepted.withColumn("fields", split_fields(F.col("record")))
+    return _with_problem(parsed.unionByName(others, allowMissingColumns=True))
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
@@ -43,16 +48,18 @@ def parse_exports(files: DataFrame) -> DataFrame:
     Columns: ``file_id``, ``header``, ``file_status``, ``record_no``, ``fields`` and ``problem``, which is null for a
     good record. A file that was delivered several times counts once.
     """
-    blocks = _distinct_blocks(files).withColumn("header", split_fields(F.col("header_line")))
-    blocks = blocks.withColumn("file_status", _file_status())
     readable = F.when(F.col("file_status") == ACCEPTED, F.transform("records", split_fields))
-    records = blocks.select(
+    records = _with_header(_distinct_blocks(files)).select(
         "file_id", "header", "file_status", "block_no", F.posexplode_outer(readable).alias("position", "fields")
     )
     record_no = F.col("block_no").cast("long") * RECORDS_PER_BLOCK + F.col("position") + 1
-    return records.where(F.col("position").isNotNull() | (F.col("block_no") == 0)).select(
-        "file_id", "header", "file_status", record_no.alias("record_no"), "fields", _record_problem().alias("problem")
-    )
+    records = records.where(F.col("position").isNotNull() | (F.col("block_no") == 0))
+    return _with_problem(records.withColumn("record_no", record_no))
+
+
+def parse_export_source(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
+    """The parsed files under ``csv_folder`` if it is given, or else those of the data folder's table."""
+    return parse_export_folder(spark, csv_folder) if csv_folder else parse_exports(read_exports(spark, data_dir))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -105,18 +112,30 @@ def infer_schema(parsed: DataFrame) -> DataFrame:
     )
 
 
+def without_overwide_files(parsed: DataFrame) -> DataFrame:
+    """Skip the widest files, as ``too_many_columns``, until the others have ``MAX_OPEN_COLUMNS`` columns at most."""
+    is_accepted, opens_file = F.col("file_status") == ACCEPTED, F.coalesce("record_no", F.lit(1)) == 1
+    columns = parsed.where(is_accepted & opens_file).select(F.size("header").alias("width"), F.explode("header"))
+    widths = columns.groupBy("col").agg(F.min("width").alias("width")).orderBy("width").take(MAX_OPEN_COLUMNS + 1)
+    if len(widths) <= MAX_OPEN_COLUMNS:
+        return parsed
+    too_wide = is_accepted & (F.size("header") >= widths[-1].width)
+    status = F.lit("too_many_columns").alias("file_status")
+    skipped = parsed.where(too_wide & opens_file).select("file_id", "header", status)
+    return parsed.where(~too_wide).unionByName(skipped, allowMissingColumns=True)
+
+
 def open_schema_lines(parsed: DataFrame, reserved: Iterable[str] = ()) -> DataFrame:
     """The good records as sales lines with every column that any accepted file has, in its inferred type.
 
-    ``line_no`` orders the lines by file and record. Headers never take one of the ``reserved`` column names.
+    ``parsed`` comes from ``without_overwide_files``, which bounds the columns. ``line_no`` orders the lines by file and
+    record. Headers never take one of the ``reserved`` column names, and the more common of two gets the plain name.
     """
-    found = infer_schema(parsed).orderBy("column_name").take(MAX_OPEN_COLUMNS + 1)
-    if len(found) > MAX_OPEN_COLUMNS:
-        raise InputError(f"The exports have over {MAX_OPEN_COLUMNS} different columns; check their header lines.")
+    found = infer_schema(parsed).orderBy(F.desc("file_count"), "column_name").collect()
     types = dict.fromkeys(REQUIRED_HEADERS) | {row.column_name: row.inferred_type for row in found}
     columns = [
         _field(header).try_cast(_KNOWN_TYPES.get(header, types[header])).alias(name)
-        for header, name in column_names(types, (LINE_NO, LOADED_AT, *reserved)).items()
+        for header, name in column_names(types, (LINE_NO, LOADED_AT, READ_FAULTS, *reserved)).items()
     ]
     return parsed.where(_is_good()).select(F.struct("file_id", "record_no").alias(LINE_NO), *columns)
 
@@ -134,6 +153,14 @@ def _distinct_blocks(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_header(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("header", split_fields(F.col("header_line"))).withColumn("file_status", _file_status())
+
+
+def _with_problem(records: DataFrame) -> DataFrame:
+    return records.select("file_id", "header", "file_status", "record_no", "fields", _record_problem().alias("problem"))
+
+
 def _missing_headers() -> Column:
     return F.array_except(F.lit(list(REQUIRED_HEADERS)), F.coalesce("header", F.array()))
 

@@ -6,6 +6,7 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.errors import MissingInputError
 
@@ -32,6 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def files_digest(spark: SparkSession, path: str, what: str) -> str:
+    """A short text that changes with the names, sizes and times of the files under a path, which are not read."""
+    found = spark.read.load(require_path(spark, path, what), "binaryFile", recursiveFileLookup=True)
+    count, bits = found.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}:{bits}"
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
     system, location = _locate(spark, path)

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.columns import SIDE, TEST, TRAIN
+from tillcast.columns import PERIOD_KEY, QUANTITY, SIDE, TEST, TRAIN, named
+from tillcast.errors import require_columns
+from tillcast.operators.audit import DATASET, ROW_NO
+from tillcast.operators.ranking import number_rows
 from tillcast.operators.splits import holdout_metadata, rows_of_side
 from tillcast.runtime import concurrently
 from tillcast.sources.csv_files import read_csv
 from tillcast.sources.files import exists
 from tillcast.sources.outputs import Output, latest
+from tillcast.sources.tables import read_splits
 
 TEST_METADATA = "test_metadata"
 
@@ -45,3 +49,22 @@ def read_split_files(spark: SparkSession, root: str) -> SplitFiles:
     train, test = (read(side).withColumn(SIDE, F.lit(side)) for side in (TRAIN, TEST))
     metadata = read(TEST_METADATA) if exists(spark, stored.path(TEST_METADATA)) else None
     return SplitFiles(train.unionByName(test), metadata)
+
+
+def read_sets(spark: SparkSession, data_dir: str, sets_dir: str | None, csv_schema: str | None) -> DataFrame:
+    """Handed-in sets: the data folder's ``split_rows``, or the CSV files in ``sets_dir``.
+
+    That is a folder written by ``write_split_files``, or given a ``csv_schema`` any folder with ``train`` and ``test``
+    in it. Files without a ``dataset`` are one dataset, and files without a ``row_no`` are numbered by side and key.
+    """
+    if not sets_dir:
+        return read_splits(spark, data_dir)
+    if csv_schema:
+        train, test = (read_csv(spark, f"{sets_dir}/{side}", csv_schema, f"the {side} files") for side in (TRAIN, TEST))
+        rows = train.withColumn(SIDE, F.lit(TRAIN)).union(test.withColumn(SIDE, F.lit(TEST)))
+    else:
+        rows = read_split_files(spark, sets_dir).rows
+    require_columns(rows, (*PERIOD_KEY, QUANTITY), "the handed-in sets")
+    rows = rows if DATASET in rows.columns else rows.withColumn(DATASET, F.lit("handed_in"))
+    order = [SIDE, *PERIOD_KEY, F.xxhash64(*map(named, rows.columns))]
+    return rows if ROW_NO in rows.columns else number_rows(rows, order, ROW_NO)

@@ -1,133 +1,167 @@
-"""A partitioned Parquet table that takes numbered loads, each exactly once.
+"""A Parquet table that takes numbered loads, each exactly once and at a cost that follows the load alone.
 
-A load rewrites only the partitions it touches, as a new output version whose report says which version holds each
-partition. Until that report exists, readers and retries see the table as it was.
+A load is written as a delta: a new output version that holds only its own rows, and whose report lists the versions
+that now make up the table. Until that report exists, readers and retries see the table as it was. Rows of the same key
+are merged when the table is read, or for good when deltas are compacted.
 """
 
-from collections.abc import Callable, Container, Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.errors import MissingInputError
-from tillcast.runtime import checkpoint
-from tillcast.sources.files import list_names
+from tillcast.columns import named, other_columns
+from tillcast.errors import InputError, MissingInputError
+from tillcast.operators.lookup import with_key_in
 from tillcast.sources.outputs import Output, find_latest, publish
 
-_PARTITION = "part"
+# This many deltas of one tier are compacted into one of the next, so a row is rewritten a logarithmic number of times.
+DELTAS_PER_TIER = 16
 
+_BUCKETS = 2**13
+_BUCKET, _VERSION = "_bucket", "_version"
 
-def by_quarter(day: str) -> Column:
-    """Partition by the quarter of a date column, so that a load of recent days leaves history alone."""
-    return F.year(day) * 10 + F.quarter(day)
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are merged and found.
 
-def by_hash(key: str, buckets: int = 16) -> Column:
-    """Partition by a hash of a column, so that a load from a few stores leaves the others alone."""
-    return F.pmod(F.xxhash64(key), buckets)
+    Rows with equal ``keys`` merge by the SQL ``aggregates`` of the other columns, or without those the newest wins.
+    Without keys, rows are only added. Files are sorted by a hash bucket of ``lookup_keys``, so that a reader who wants
+    a few of those skips the other row groups.
+    """
 
+    keys: Sequence[str] = ()
+    aggregates: Mapping[str, str] = field(default_factory=dict)
+    lookup_keys: Sequence[str] = ()
 
-class StoredTable:
-    """The table in ``root`` as of now, plus the loads applied through this object.
 
-    ``partition`` maps a row's key to one of a bounded set of whole numbers. Reading and appending need none.
-    """
+class StoredTable:
+    """The table in ``root`` as of now, plus the loads applied through this object. It keeps its first ``layout``."""
 
-    def __init__(self, spark: SparkSession, root: str, partition: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout()) -> None:
+        empty = {"layout": asdict(layout), "deltas": [], "loads": [], "digests": {}, "notes": {}}
         self._spark = spark
-        self._partition = partition
-        self._current = find_latest(spark, root) or Output(spark, root, 0, {"partitions": {}, "loads": [], "notes": {}})
+        self._current = find_latest(spark, root) or Output(spark, root, 0, empty)
+        if "layout" not in self._current.facts:
+            raise InputError(f"{root} holds an output that is not a table of deltas; use a new folder.")
+        self._layout = Layout(**self._current.facts["layout"])
 
     @property
     def notes(self) -> dict[str, Any]:
         """What the last load noted about how the rows were made."""
         return self._current.facts["notes"]
 
-    def has_load(self, load: int) -> bool:
-        """Whether this load is already part of the table."""
+    @property
+    def delta_count(self) -> int:
+        """How many deltas a reader has to merge; 0 before the first load."""
+        return len(self._deltas)
+
+    def has_load(self, load: int, digest: str | None = None) -> bool:
+        """Whether this load is already part of the table. Fails if it was stored with another ``content_digest``."""
+        if digest and self._current.facts["digests"].get(str(load), digest) != digest:
+            raise InputError(f"Load {load} of {self._current.root} had other rows. Give new rows a new load number.")
         return any(first <= load <= last for first, last in self._current.facts["loads"])
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read(self._holders)
+        return self._merged(self._scan(self._deltas)).drop(_BUCKET, _VERSION)
+
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their lookup keys with any of ``rows``."""
+        wanted = rows.select(*self._layout.lookup_keys).distinct()
+        buckets = ", ".join(str(bucket) for (bucket,) in wanted.select(self._bucket).distinct().collect())
+        near = self._scan(self._deltas).where(f"{_BUCKET} IN ({buckets or 'NULL'})")
+        return self._merged(with_key_in(near, wanted)).drop(_BUCKET, _VERSION)
+
+    def add(self, load: int, rows: DataFrame, notes: dict[str, Any] | None = None, digest: str | None = None) -> None:
+        """Write a load's rows, at most one per key, as a delta. A load that was applied before is skipped."""
+        if not self.has_load(load, digest):
+            self._commit(rows, self._deltas, 0, **self._with_load(load, notes, digest))
+        while self._has_full_tier:
+            self._compact(DELTAS_PER_TIER)
+
+    def replace(self, load: int, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
+        """Make a load's rows the whole table. A load that was applied before is skipped."""
+        if not self.has_load(load):
+            self._commit(rows, [], 0, **self._with_load(load, notes, None))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The rows of those partitions that ``rows`` fall into."""
-        return self._read(self._partitions_of(rows))
+    def compact(self) -> None:
+        """Merge all deltas into one, after which reading needs no shuffle and no older version."""
+        if self.delta_count > 1:
+            self._compact(self.delta_count)
 
-    def append(self, load: int, rows: DataFrame) -> None:
-        """Add rows as a partition of their own, unless the load was applied before."""
-        if not self.has_load(load):
-            self._commit(load, rows.withColumn(_PARTITION, F.lit(load)), replaced=(), notes={})
-
-    def merge(
-        self,
-        load: int,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: dict[str, Any] | None = None,
-    ) -> None:
-        """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``.
-
-        An empty table takes the changes as they are, and a load that was applied before is skipped.
-        """
-        if self.has_load(load):
-            return
-        rows, touched = changes, set()
-        if self._holders:
-            changes = checkpoint(changes)
-            touched = self._partitions_of(changes)
-            rows = combine(self._read(touched), changes)
-        self._commit(load, rows.withColumn(_PARTITION, self._partition), touched, notes or {})
-
-    def upsert(self, load: int, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that share their keys with a change, and add the other changes."""
-
-        def overwrite(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            unchanged = stored.join(fresh.select(*keys).hint("merge"), list(keys), "left_anti")
-            return fresh.unionByName(unchanged)
-
-        self.merge(load, changes, overwrite)
+    @property
+    def _deltas(self) -> list[dict[str, int]]:
+        return self._current.facts["deltas"]
 
     @property
-    def _holders(self) -> dict[str, int]:
-        """The version that holds each partition."""
-        return self._current.facts["partitions"]
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._current.facts["schema"])
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {f"{_PARTITION}={row[0]}" for row in rows.select(self._partition).distinct().collect()}
+    @property
+    def _has_full_tier(self) -> bool:
+        """The oldest delta usually holds the bulk of the history, so it is left to ``compact``."""
+        return self.delta_count > DELTAS_PER_TIER and self._deltas[-DELTAS_PER_TIER]["tier"] == self._deltas[-1]["tier"]
 
-    def _read(self, partitions: Container[str]) -> DataFrame:
-        if not self._current.version:
-            raise MissingInputError(f"Cannot find a stored table in {self._current.root}.")
-        wanted = {name: version for name, version in self._holders.items() if name in partitions}
-        paths = [replace(self._current, version=version).path(name) for name, version in wanted.items()]
-        return self._spark.read.schema(StructType.fromJson(self._current.facts["schema"])).parquet(*paths)
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._layout.lookup_keys), _BUCKETS).cast("int")
 
-    def _commit(self, load: int, rows: DataFrame, replaced: Container[str], notes: dict[str, Any]) -> None:
+    def _scan(self, deltas: Sequence[dict[str, int]]) -> DataFrame:
+        if not deltas:
+            raise MissingInputError(f"Cannot find a stored table in {self._current.root}.")
+        paths = [replace(self._current, version=delta["version"]).path("rows") for delta in deltas]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        keys, aggregates = self._layout.keys, self._layout.aggregates
+        if not keys or self.delta_count == 1:
+            return rows
+        if aggregates:
+            formulas = {_BUCKET: f"max({_BUCKET})", _VERSION: f"max({_VERSION})", **aggregates}
+            return rows.groupBy(*keys).agg(*[F.expr(formulas[name]).alias(name) for name in other_columns(rows, keys)])
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_VERSION)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _compact(self, count: int) -> None:
+        older, newest = self._deltas[:-count], self._deltas[-count:]
+        self._commit(self._merged(self._scan(newest)), older, newest[0]["tier"] + 1)
+
+    def _commit(self, rows: DataFrame, kept: list[dict[str, int]], tier: int, **facts: Any) -> None:
         with publish(self._spark, self._current.root, after=self._current.version) as output:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(output.folder)
-            written = [name for name in list_names(self._spark, output.folder) if name.startswith(f"{_PARTITION}=")]
-            kept = {name: version for name, version in self._holders.items() if name not in replaced}
-            output.facts.update(
-                schema=rows.drop(_PARTITION).schema.jsonValue(),
-                partitions=kept | dict.fromkeys(written, output.version),
-                loads=_with_load(self._current.facts["loads"], load),
-                notes=notes,
-            )
+            rows = rows.withColumn(_VERSION, F.lit(output.version))
+            if self._layout.lookup_keys:
+                rows = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+            if kept:
+                self._require_stored_types(rows)
+            rows.write.parquet(output.path("rows"))
+            deltas = [*kept, {"version": output.version, "tier": tier}]
+            output.facts.update(self._current.facts, schema=rows.schema.jsonValue(), deltas=deltas, **facts)
         self._current = output
 
-
-def _with_load(runs: list[list[int]], load: int) -> list[list[int]]:
-    """Add a load to ``[first, last]`` runs of applied loads. A stream's consecutive batches stay one run."""
-    merged: list[list[int]] = []
-    for first, last in sorted([*runs, [load, load]]):
-        if merged and first == merged[-1][1] + 1:
-            merged[-1][1] = last
-        else:
-            merged.append([first, last])
-    return merged
+    def _require_stored_types(self, rows: DataFrame) -> None:
+        stored = {(column.name, column.dataType.simpleString()) for column in self._schema}
+        if differing := sorted(stored ^ set(rows.dtypes)):
+            raise InputError(f"The rows differ from the table in {self._current.root} in these columns: {differing}.")
+
+    def _with_load(self, load: int, notes: dict[str, Any] | None, digest: str | None) -> dict[str, Any]:
+        """The facts after a load. Loads are kept as ``[first, last]`` runs, so a stream's batches stay one entry."""
+        runs: list[list[int]] = []
+        for first, last in sorted([*self._current.facts["loads"], [load, load]]):
+            if runs and first == runs[-1][1] + 1:
+                runs[-1][1] = last
+            else:
+                runs.append([first, last])
+        digests = self._current.facts["digests"] | ({str(load): digest} if digest else {})
+        return {"loads": runs, "digests": digests, "notes": notes or {}}
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes with the rows, but not with their order or with how they are stored."""
+    row_hash = F.xxhash64(*[named(name) for name in sorted(rows.columns)])
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(19, 0)"))).first()
+    return f"{count}:{total}"

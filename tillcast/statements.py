@@ -5,21 +5,24 @@ statements that one reads from.
 """
 
 import re
+from collections.abc import Sequence
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
+JOB_PACKAGES = ("plans", "streaming")
 
-def statement_texts() -> dict[str, str]:
-    """The text of every statement by name."""
-    folders = [files(__package__).joinpath(package, "sql") for package in ("plans", "streaming")]
+
+def statement_texts(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, str]:
+    """The text of every statement of these subpackages, by name."""
+    folders = [files(__package__).joinpath(package, "sql") for package in packages]
     found = [file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")]
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
 
-def statement(name: str) -> str:
+def statement(name: str, packages: Sequence[str] = JOB_PACKAGES) -> str:
     """The named statement, made self-contained by putting all that it uses in a WITH clause."""
-    texts, parts = statement_texts(), {}
+    texts, parts = statement_texts(packages), {}
 
     def add(part: str) -> None:
         for line in _USES.findall(texts[part]):

@@ -4,6 +4,6 @@ Each job reads a table of the data folder as a file stream, works through everyt
 stored result. Run again with the same ``output_dir``, it resumes from its checkpoint and reads only new files.
 Give it a ``Pace`` with an interval to keep it running instead.
 
-Lines and forecasts may be late by any amount and must still count, so no job uses a watermark. Totals that grow with
-history are merged into a stored table batch by batch; Spark's state store holds only a fixed amount per series.
+Lines and forecasts may be late by any amount and must still count, so no job uses a watermark. State therefore
+grows with history, and is kept in stored tables to which each batch adds a delta, rather than in Spark's state store.
 """

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.columns import DAY, SERIES, SITE
+from tillcast.columns import DAY, SERIES
 from tillcast.operators.cleaning import usable_lines
 from tillcast.operators.features import last_day_features
-from tillcast.operators.lookup import with_key_in
 from tillcast.operators.totals import RunningTotals
 from tillcast.runtime import new_folder
 from tillcast.settings import HistorySpec
-from tillcast.sources.stored_table import StoredTable, by_hash, by_quarter
+from tillcast.sources.stored_table import Layout, StoredTable
 from tillcast.sources.tables import LINES
 from tillcast.streaming.feeds import Pace, open_feed, run_batches
 
@@ -20,16 +19,15 @@ def stream_latest_features(
     """Keep the lag, rolling and days-since-sale features of each series' last day current, ready for scoring.
 
     A late return can cancel the last sale and so bring back any earlier one. The stream therefore stores all daily
-    totals, and derives the features from them again for the series that a batch has lines for.
+    totals by series, and reads back only those of the series that a batch has lines for.
     """
-    root = output_dir or new_folder(spark)
-    days, totals = StoredTable(spark, f"{root}/daily_totals", by_quarter(DAY)), RunningTotals((*SERIES, DAY))
-    latest = StoredTable(spark, f"{root}/latest_features", by_hash(SITE))
+    root, totals = output_dir or new_folder(spark), RunningTotals((*SERIES, DAY))
+    days = StoredTable(spark, f"{root}/daily_totals", totals.layout(lookup_keys=SERIES))
+    latest = StoredTable(spark, f"{root}/latest_features", Layout(SERIES))
 
     def apply(lines: DataFrame, batch: int) -> None:
-        days.merge(batch, totals.of_lines(lines, batch), totals.merge)
-        changed = days.read() if batch == 0 else with_key_in(days.read(), lines.select(*SERIES).distinct())
-        latest.upsert(batch, last_day_features(changed, HistorySpec()), SERIES)
+        days.add(batch, totals.of_lines(lines, batch))
+        latest.add(batch, last_day_features(days.read() if batch == 0 else days.read_for(lines), HistorySpec()))
 
     run_batches(usable_lines(open_feed(spark, data_dir, LINES, pace)), root, pace, apply)
     return latest.read()

@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.settings import HistorySpec
 from tillcast.sources import tables
@@ -58,16 +57,13 @@ def open_feed(spark: SparkSession, data_dir: str, table: str, pace: Pace, requir
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 
-def run_batches(
-    stream: DataFrame, root: str, pace: Pace, apply: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Pass each new batch and its number to ``apply``. After a stop, the last batch comes again under its number."""
-    run_stream(stream.writeStream.outputMode(mode).foreachBatch(apply), root, pace)
+def run_batches(stream: DataFrame, root: str, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:
+    """Pass each new batch and its number to ``apply``, from the checkpoint in ``root`` until the stream ends or stops.
 
-
-def run_stream(writer: DataStreamWriter, root: str, pace: Pace) -> None:
-    """Run a stream from its checkpoint in ``root`` until it ends or is stopped."""
+    After a stop, the last batch comes again under its number.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply)
     query = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -1,25 +1,19 @@
 """Streams that score periods, refresh forecasts and monitor their accuracy."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillcast.columns import ACTUAL, END, IDLE, PERIOD_KEY, PREDICTED, QUANTITY, SERIES, SITE, START, named
-from tillcast.errors import InputError, require_count
+from tillcast.columns import ACTUAL, END, IDLE, PERIOD_KEY, PREDICTED, QUANTITY, SERIES, START, named
+from tillcast.errors import InputError, require_columns, require_count
 from tillcast.models import recursion
 from tillcast.models.demand import load_model
 from tillcast.operators import evaluation
-from tillcast.operators.daily import by_series
 from tillcast.operators.holidays import HolidayDays, prepare_calendar
-from tillcast.runtime import checkpoint, concurrently, new_folder
+from tillcast.runtime import concurrently, new_folder
 from tillcast.settings import HORIZON
-from tillcast.sources.stored_table import StoredTable, by_hash, by_quarter
+from tillcast.sources.stored_table import Layout, StoredTable
 from tillcast.sources.tables import FORECASTS, PERIODS, read_holidays
-from tillcast.streaming.feeds import Pace, open_feed, run_batches, run_stream
+from tillcast.streaming.feeds import Pace, open_feed, run_batches
 
 
 def stream_score_periods(
@@ -30,14 +24,18 @@ def stream_score_periods(
     model_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Score period rows with the saved model as they arrive. The file sink appends each prediction exactly once."""
+    """Score period rows with the saved model as they arrive, and append each score exactly once."""
     root, model = output_dir or new_folder(spark), load_model(spark, data_dir, model_dir)
     if model.history:
         raise InputError("This model reads earlier period totals, which one row lacks; use stream_reforecast.")
-    scored = model.predict(open_feed(spark, data_dir, PERIODS, pace, model.features))
-    predictions = scored.select(*PERIOD_KEY, F.col(QUANTITY).alias(ACTUAL), PREDICTED)
-    run_stream(predictions.writeStream.format("parquet").option("path", f"{root}/predictions"), root, pace)
-    return spark.read.schema(predictions.schema).parquet(f"{root}/predictions")
+    table, feed = StoredTable(spark, f"{root}/predictions"), open_feed(spark, data_dir, PERIODS, pace, model.features)
+    require_columns(feed, model.features, "the feed")
+
+    def apply(periods: DataFrame, batch: int) -> None:
+        table.add(batch, model.predict(periods).select(*PERIOD_KEY, F.col(QUANTITY).alias(ACTUAL), PREDICTED))
+
+    run_batches(feed, root, pace, apply)
+    return table.read()
 
 
 def stream_reforecast(
@@ -51,7 +49,7 @@ def stream_reforecast(
 ) -> DataFrame:
     """Replace a series' recursive forecast whenever one of its periods arrives, in date order or not.
 
-    A series' state has a fixed size: as many of its latest totals as the model reads, and its latest row.
+    The totals and carried inputs of all periods are stored by series. A batch reads back only its own series.
     """
     require_count(horizon, "horizon")
     root = output_dir or new_folder(spark)
@@ -60,29 +58,15 @@ def stream_reforecast(
         lambda: load_model(spark, data_dir, model_dir),
         lambda: HolidayDays.of(prepare_calendar(read_holidays(spark, data_dir))),
     )
-    table, scorer = StoredTable(spark, f"{root}/forecasts", by_hash(SITE)), model.scorer()
-    carried = recursion.carried_inputs(scorer)
-    periods = model.with_codes(open_feed(spark, data_dir, PERIODS, pace, model.features))
-    row = F.array([named(name).cast("double") for name in (IDLE, *carried)])
-    changed = (
-        periods.select(*SERIES, F.unix_date(START).alias("start"), QUANTITY, row.alias("row"))
-        .groupBy(*SERIES)
-        .applyInPandasWithState(
-            partial(_update_series, recursion.history_depth(scorer)),
-            outputStructType="site_no long, item_no long, start int, history array<double>, row array<double>",
-            stateStructType="starts array<int>, totals array<double>, row array<double>",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+    seen = StoredTable(spark, f"{root}/periods", Layout((*SERIES, START), lookup_keys=SERIES))
+    table, scorer = StoredTable(spark, f"{root}/forecasts", Layout((*SERIES, recursion.STEP_NO))), model.scorer()
+    needed = dict.fromkeys((*PERIOD_KEY, QUANTITY, IDLE, *recursion.carried_inputs(scorer)))
 
-    def apply(series: DataFrame, batch: int) -> None:
-        latest = [F.get("row", position).alias(name) for position, name in enumerate(("idle", *carried))]
-        states = checkpoint(series).select(*SERIES, F.date_from_unix_date("start").alias(START), "history", *latest)
-        forecasts = recursion.forecast_ahead(by_series(states), scorer, holidays, horizon)
-        table.upsert(batch, forecasts, (*SERIES, recursion.STEP_NO))
+    def apply(periods: DataFrame, batch: int) -> None:
+        seen.add(batch, model.with_codes(periods.dropDuplicates([*SERIES, START])).select([*map(named, needed)]))
+        table.add(batch, recursion.forecast_ahead(seen.read_for(periods), F.lit(True), scorer, holidays, horizon))
 
-    run_batches(changed, root, pace, apply, mode="update")
+    run_batches(open_feed(spark, data_dir, PERIODS, pace, model.features), root, pace, apply)
     return table.read()
 
 
@@ -91,34 +75,21 @@ def stream_compare_forecasts(
 ) -> DataFrame:
     """Monitor one-step against recursive accuracy per end date while the two kinds of forecast arrive separately.
 
-    A forecast waits for its partner in a stored table, for as long as it takes. Each batch recomputes the metrics of
-    the quarters that it touches.
+    A forecast waits for its partner in a stored table, for as long as it takes. A pair's errors are added to the stored
+    sums of its end date by the batch in which the later of the two first arrives.
     """
     root = output_dir or new_folder(spark)
-    pairs = StoredTable(spark, f"{root}/paired_errors", by_quarter(END))
-    metrics = StoredTable(spark, f"{root}/metrics", F.year(END))
+    arrivals = {error: f"{error}_batch" for error in evaluation.PAIRED_ERRORS}
+    earliest = {name: f"min({name})" for name in (*arrivals, *arrivals.values())}
+    pairs = StoredTable(spark, f"{root}/paired_errors", Layout(PERIOD_KEY, earliest, lookup_keys=PERIOD_KEY))
+    added_up = {name: f"sum({name})" for name in evaluation.ERROR_SUMS}
+    sums = StoredTable(spark, f"{root}/metrics", Layout([END], added_up))
 
     def apply(forecasts: DataFrame, batch: int) -> None:
-        pairs.merge(batch, evaluation.paired_errors(forecasts), evaluation.merge_paired_errors)
-        metrics.upsert(batch, evaluation.compare_kinds(pairs.read_near(forecasts), [END]), [END])
+        arrived = {name: F.when(F.isnotnull(error), F.lit(batch).cast("long")) for error, name in arrivals.items()}
+        pairs.add(batch, evaluation.paired_errors(forecasts).withColumns(arrived))
+        completed = pairs.read_for(forecasts).where(F.greatest(*arrivals.values()) == batch)
+        sums.add(batch, evaluation.error_sums(completed, [END]))
 
     run_batches(open_feed(spark, data_dir, FORECASTS, pace), root, pace, apply)
-    return metrics.read()
-
-
-def _update_series(
-    depth: int, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Merge a batch into a series' latest totals and latest row, and emit them."""
-    starts, totals, row = state.get if state.exists else ([], [], [])
-    total_of = dict(zip(starts, totals, strict=True))
-    for part in arrivals:
-        arrived = part["start"].tolist()
-        total_of.update(zip(arrived, part[QUANTITY].tolist(), strict=True))
-        if (newest := max(total_of)) in arrived:
-            row = part["row"].iat[arrived.index(newest)].tolist()
-    starts = sorted(total_of)[-depth:]
-    totals = [total_of[start] for start in starts]
-    state.update((starts, totals, row))
-    history = [0.0] * (depth - len(totals)) + totals
-    yield pd.DataFrame([(*key, starts[-1], history, row)], columns=[*SERIES, "start", "history", "row"])
+    return evaluation.compare_kinds(sums.read(), [END])

@@ -11,7 +11,7 @@ from tillcast.operators.totals import LINE_COUNT, RunningTotals
 from tillcast.runtime import cached, concurrently, new_folder
 from tillcast.settings import PERIOD_DAYS, PeriodGrid
 from tillcast.sources import exports
-from tillcast.sources.stored_table import StoredTable, by_quarter
+from tillcast.sources.stored_table import Layout, StoredTable
 from tillcast.sources.tables import EXPORTS, LINES
 from tillcast.streaming.feeds import Pace, open_feed, run_batches
 
@@ -24,23 +24,23 @@ def stream_ingest_exports(
     A ledger of ingested ``file_id`` values makes a file count once, however late it is delivered again. Skipped files
     and bad records are quarantined with their reason.
     """
-    root = output_dir or new_folder(spark)
-    table, totals = StoredTable(spark, f"{root}/daily_totals", by_quarter(DAY)), RunningTotals((*SERIES, DAY))
-    ledger, quarantine = StoredTable(spark, f"{root}/ingested_files"), StoredTable(spark, f"{root}/quarantine")
+    root, totals = output_dir or new_folder(spark), RunningTotals((*SERIES, DAY))
+    table = StoredTable(spark, f"{root}/daily_totals", totals.layout())
+    ledger = StoredTable(spark, f"{root}/ingested_files", Layout(lookup_keys=["file_id"]))
+    quarantine = StoredTable(spark, f"{root}/quarantine")
 
     def apply(files: DataFrame, batch: int) -> None:
         if batch > 0:
             # Repeats are found among the ids alone. They are usually few, and then no text is shuffled to drop them.
-            repeats = with_key_in(ledger.read(), files.select("file_id").distinct())
-            files = with_key_in(files, repeats, present=False)
+            files = with_key_in(files, ledger.read_for(files), present=False)
         with cached(exports.parse_exports(files)) as parsed:
             concurrently(
                 spark,
-                lambda: quarantine.append(batch, exports.rejects(parsed)),
-                lambda: table.merge(batch, totals.of_lines(exports.good_records(parsed), batch), totals.merge),
+                lambda: quarantine.add(batch, exports.rejects(parsed)),
+                lambda: table.add(batch, totals.of_lines(exports.good_records(parsed), batch)),
             )
         # The ledger comes last, so that a batch which was stopped half-way finds the same files new again.
-        ledger.append(batch, files.select("file_id").distinct())
+        ledger.add(batch, files.select("file_id").distinct())
 
     run_batches(open_feed(spark, data_dir, EXPORTS, pace), root, pace, apply)
     return totals.values(table.read()).withColumnRenamed(LINE_COUNT, "record_count")
@@ -53,16 +53,15 @@ def stream_collapse_daily(
 
     Price and vendor are the day's first in file order, whatever the order of arrival.
     """
-    root = output_dir or new_folder(spark)
-    table = StoredTable(spark, f"{root}/daily_totals", by_quarter(DAY))
+    root, totals = output_dir or new_folder(spark), RunningTotals((*SERIES, DAY), ("price_list", "vendor_name"))
+    table = StoredTable(spark, f"{root}/daily_totals", totals.layout())
     quarantine = StoredTable(spark, f"{root}/quarantine")
-    totals = RunningTotals((*SERIES, DAY), attributes=("price_list", "vendor_name"))
 
     def apply(lines: DataFrame, batch: int) -> None:
         concurrently(
             spark,
-            lambda: quarantine.append(batch, faulty_lines(lines).where("NOT is_usable")),
-            lambda: table.merge(batch, totals.of_lines(usable_lines(lines), batch), totals.merge),
+            lambda: quarantine.add(batch, faulty_lines(lines).where("NOT is_usable")),
+            lambda: table.add(batch, totals.of_lines(usable_lines(lines), batch)),
         )
 
     run_batches(open_feed(spark, data_dir, LINES, pace, (LINE_NO, *totals.attributes)), root, pace, apply)
@@ -83,12 +82,13 @@ def stream_period_totals(
     The anchor is given, because a stream never knows its earliest day.
     """
     root, grid = output_dir or new_folder(spark), PeriodGrid(period_days, anchor)
-    table, totals = StoredTable(spark, f"{root}/period_totals", by_quarter(START)), RunningTotals(PERIOD_KEY)
+    totals = RunningTotals(PERIOD_KEY)
+    table = StoredTable(spark, f"{root}/period_totals", totals.layout())
     start = period_start(F.col(DAY), grid)
     feed = usable_lines(open_feed(spark, data_dir, LINES, pace))
 
     def apply(lines: DataFrame, batch: int) -> None:
-        table.merge(batch, totals.of_lines(lines, batch), totals.merge)
+        table.add(batch, totals.of_lines(lines, batch))
 
     run_batches(feed.withColumns({START: start, END: period_end(start, grid)}), root, pace, apply)
     return totals.values(table.read())

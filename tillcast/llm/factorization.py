@@ -17,7 +17,7 @@ class MachineSettings:
     steps: int = 300
     batch_size: int = 1024
     weight_rate: float = 5.0
-    factor_rate: float = 0.1
+    factor_rate: float = 0.2
     weight_penalty: float = 0.3
     factor_penalty: float = 10.0
     seed: int = 0
@@ -46,24 +46,26 @@ class FactorizationMachine:
         """Learn labels of 0 and 1.
 
         ``trust`` is positive for each feature. As in the adaptive lasso, a weight's penalty is divided by it, and a
-        weight with a trust below 1 also moves more slowly. Factors are treated alike whatever the trust, since a
-        feature may matter in pairs only.
+        weight with a trust below 1 also moves more slowly. A feature may matter in pairs only, so factors are treated
+        alike whatever the trust, and both penalties ease as a feature's factors grow.
         """
         random = np.random.default_rng(settings.seed)
         bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         machine = cls(bias, np.zeros(len(trust)), random.normal(0, 0.02, (settings.factors, len(trust))))
-        rates = (settings.weight_rate, settings.weight_rate * np.minimum(trust, 1), settings.factor_rate)
         squares = [1.0, 1.0, 1.0]
         for _ in range(settings.steps if len(labels) else 0):
             batch = random.permutation(len(labels))[: settings.batch_size]
             counts, share = np.diff(bounds)[batch], len(batch) / len(labels)
             slopes = machine._slopes(features[ranges(bounds[batch], counts)], bounds_of(counts), labels[batch])
             squares = [total + slope**2 for total, slope in zip(squares, slopes, strict=True)]
+            strength = (machine.factors**2).sum(axis=0)
+            earned, factor_penalty = trust + strength, settings.factor_penalty / (1 + strength)
+            rates = (settings.weight_rate, settings.weight_rate * np.minimum(earned, 1), settings.factor_rate)
             steps = [rate / np.sqrt(total) for rate, total in zip(rates, squares, strict=True)]
             machine = cls(
                 machine.bias - steps[0] * slopes[0],
-                _shrunk(machine.weights - steps[1] * slopes[1], steps[1] * share * settings.weight_penalty / trust),
-                (machine.factors - steps[2] * slopes[2]) / (1 + steps[2] * share * settings.factor_penalty),
+                _shrunk(machine.weights - steps[1] * slopes[1], steps[1] * share * settings.weight_penalty / earned),
+                (machine.factors - steps[2] * slopes[2]) / (1 + steps[2] * share * factor_penalty),
             )
         return machine
 

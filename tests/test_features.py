@@ -165,6 +165,12 @@ def test_the_period_table_is_built_from_csv_and_replaced_by_a_rerun(spark, tiny_
     assert "site_no" in output.facts["categorical_columns"] and "is_promo" in output.facts["numerical_columns"]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_period_table_is_the_same_when_names_are_too_many_to_broadcast(spark, tiny_data):
+    periods = Sales.from_lines(read_lines(spark, tiny_data), read_holidays(spark, tiny_data)).period_table()
+    assert_same_rows(periods, run_sql("build_period_table", tiny_data))
+
+
 def test_no_usable_line_gives_an_empty_period_table(spark, tiny_data, tmp_path):
     write_like(tmp_path, "till_lines", [{"line_no": 1}], tiny_data)
     copy_tables(tiny_data, tmp_path, "holiday_dates")

@@ -19,11 +19,15 @@ _SALTS_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key, and its measured size in bytes."""
+    """A table with at most one row per key, and its measured size in bytes.
+
+    ``key_weights`` may give keys followed by a number of uses, so that hot keys are known without counting the rows.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     size: int
+    key_weights: DataFrame | None = None
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -55,7 +59,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
         if lookup.fits_broadcast:
             joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
         else:
-            joined = _salted_join(joined, lookup, _salts_of_hot_keys(rows, lookup.keys))
+            joined = _salted_join(joined, lookup, _salts_of_hot_keys(rows, lookup))
     return joined
 
 
@@ -65,13 +69,14 @@ def with_key_in(rows: DataFrame, keys: DataFrame, present: bool = True) -> DataF
     return marked.where(F.isnotnull("_found") if present else F.isnull("_found")).drop("_found")
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salts_of_hot_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """Share out a fixed number of salts among the most frequent keys, in proportion to their rows.
 
     There are as many of these keys as tasks, so no other key can have more than one task's share of the rows.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy([named(key) for key in keys]).agg(F.count("*").alias("_rows"))
+    tasks, keys = shuffle_partitions(rows.sparkSession), [named(key) for key in lookup.keys]
+    weights = rows.select(*keys, F.lit(1)) if lookup.key_weights is None else lookup.key_weights
+    counts = weights.toDF(*lookup.keys, "_rows").groupBy(keys).agg(F.sum("_rows").alias("_rows"))
     hottest = checkpoint(counts.orderBy(F.desc("_rows")).limit(tasks))
     rows_per_salt = (hottest.agg(F.sum("_rows")).first()[0] or 1) / (_SALTS_PER_TASK * tasks)
     return hottest.withColumn("_salts", F.ceil(F.col("_rows") / rows_per_salt)).drop("_rows")

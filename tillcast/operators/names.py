@@ -14,6 +14,11 @@ NAME_OF_CODE = {SITE: "site_name", ITEM: "item_name", "vendor_no": "vendor_name"
 UNKNOWN = "Unknown"
 
 
+def code_and_name_pairs(lines: DataFrame, name_of_code: Mapping[str, str] = NAME_OF_CODE) -> list[tuple[str, str]]:
+    """The pairs of a code column and its name column of which the lines have both."""
+    return [pair for pair in name_of_code.items() if set(pair) <= set(lines.columns)]
+
+
 def most_frequent_names(
     lines: DataFrame, name_of_code: Mapping[str, str] = NAME_OF_CODE, weight: str | None = None
 ) -> list[Lookup]:
@@ -27,7 +32,7 @@ def most_frequent_names(
         spellings = lines.dropna(subset=[code, name]).groupBy(code, name).agg(uses.alias("uses"))
         return Lookup.measure(spellings.groupBy(code).agg(most_frequent(name, F.col("uses")).alias(name)), [code])
 
-    pairs = [pair for pair in name_of_code.items() if set(pair) <= set(lines.columns)]
+    pairs = code_and_name_pairs(lines, name_of_code)
     return concurrently(lines.sparkSession, *[partial(lookup, *pair) for pair in pairs])
 
 

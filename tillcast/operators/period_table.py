@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import DAY, IDLE, PERIOD_KEY, QUANTITY, SERIES, named, other_columns
+from tillcast.columns import DAY, IDLE, ITEM, PERIOD_KEY, QUANTITY, SALE_DATE, SERIES, SITE, named, other_columns
 from tillcast.functions.dates import CALENDAR_FEATURES, calendar_parts, period_end, period_start
-from tillcast.operators.cleaning import drop_columns, parse_percentages, usable_lines
+from tillcast.operators.cleaning import day_of, drop_columns, parse_percentages, usable_lines
 from tillcast.operators.daily import (
     DaySpan,
     along_series,
     by_series,
     collapse_days,
     daily_panel,
-    day_span,
     densify,
     fill_attributes,
 )
 from tillcast.operators.features import IS_PROMO, add_sales_features
 from tillcast.operators.holidays import HOLIDAY_FEATURES, HolidayDays, prepare_calendar
 from tillcast.operators.lookup import Lookup
-from tillcast.operators.names import looked_up_columns, most_frequent_names, with_names
+from tillcast.operators.names import code_and_name_pairs, looked_up_columns, most_frequent_names, with_names
 from tillcast.operators.periods import DAYS_COVERED, LAST_DAY, roll_up
-from tillcast.runtime import concurrently
+from tillcast.runtime import checkpoint, concurrently
 from tillcast.settings import HistorySpec, PeriodGrid
 
 
@@ -49,15 +48,19 @@ class Sales:
 
     @classmethod
     def from_lines(cls, lines: DataFrame, holiday_dates: DataFrame) -> Sales:
-        """Clean raw lines. Names and the span take one narrow scan each; the days stay lazy."""
+        """Clean raw lines. Names and the span come from one narrow scan; the days stay lazy."""
         cleaned = parse_percentages(drop_columns(lines))
-        usable = usable_lines(cleaned)
+        usable, spellings = usable_lines(cleaned), _spellings_and_spans(cleaned)
 
         def calendar() -> tuple[DaySpan, HolidayDays]:
-            span = day_span(usable)
+            span = DaySpan(*spellings.agg(F.min("first_day"), F.max("last_day")).first())
             return span, HolidayDays.of(prepare_calendar(holiday_dates, span))
 
-        names, (span, holidays) = concurrently(lines.sparkSession, lambda: most_frequent_names(cleaned), calendar)
+        def name_lookups() -> list[Lookup]:
+            lookups = most_frequent_names(spellings, weight="lines")
+            return [replace(one, key_weights=spellings.select(*one.keys, "lines").dropna()) for one in lookups]
+
+        names, (span, holidays) = concurrently(lines.sparkSession, name_lookups, calendar)
         return cls(collapse_days(usable.drop(*looked_up_columns(names))), names, span, holidays)
 
     def daily_features(self, history: HistorySpec = HistorySpec()) -> DataFrame:
@@ -96,3 +99,12 @@ class Sales:
     def _in_order(self, rows: DataFrame, key: Sequence[str], history: HistorySpec) -> DataFrame:
         attributes = looked_up_columns(self.names) + self._attributes(history)
         return rows.select(*key, QUANTITY, *[named(name) for name in attributes], *generated_columns(history))
+
+
+def _spellings_and_spans(lines: DataFrame) -> DataFrame:
+    """Per code and spelling of its name: the number of ``lines``, and the first and last day of the usable ones."""
+    pairs = code_and_name_pairs(lines) or [(SITE,)]
+    dated = lines.withColumn(DAY, F.when(F.isnotnull(SITE) & F.isnotnull(ITEM), day_of(lines, SALE_DATE)))
+    groups = dated.groupingSets(pairs, *[column for pair in pairs for column in pair])
+    days = F.min(DAY).alias("first_day"), F.max(DAY).alias("last_day")
+    return checkpoint(groups.agg(F.count("*").alias("lines"), *days))

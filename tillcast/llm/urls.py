@@ -26,6 +26,7 @@ MAX_BUCKETS = 2**18
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _EXAMPLES_PER_TASK = 10_000
 _MOMENTUM = 0.8
+_FIXED_POINT = 2.0**32
 
 
 @dataclass(frozen=True)
@@ -85,8 +86,8 @@ class UrlClassifier:
         examples, count = _examples(labelled, training)
         weights, squares, velocities = ([0.0] * (training.buckets + 1) for _ in range(3))
         for _ in range(training.steps if count else 0):
-            for bucket, total in _gradient(examples, weights).collect():
-                slope = float(total) / count + training.l2_penalty * weights[bucket]
+            for bucket, total in _gradient(examples, weights).items():
+                slope = total / count + training.l2_penalty * weights[bucket]
                 squares[bucket] += slope**2
                 velocities[bucket] = _MOMENTUM * velocities[bucket] + slope / math.sqrt(squares[bucket] + 1e-6)
                 weights[bucket] -= training.learning_rate * velocities[bucket]
@@ -150,18 +151,19 @@ def _examples(labelled: DataFrame, training: UrlTraining) -> tuple[DataFrame, in
     rows = labelled.select("url", F.col("blocked").cast("boolean").cast("int").alias("label")).dropna().distinct()
     sample = checkpoint(hash_sample(rows, training.max_examples, "url", "label"))
     count = sample.count()
-    parsed = sample.repartition(1 + count // _EXAMPLES_PER_TASK).withColumns(host_and_path(F.col("url")))
+    tasks = 1 + count // _EXAMPLES_PER_TASK
+    parsed = sample.repartition(tasks).withColumns(host_and_path(F.col("url")))
     features = _hashed_ngrams(F.col("host"), F.col("path"), training.ngram_sizes, training.buckets)
-    return checkpoint(parsed.select(features.alias("features"), "label")), count
+    # Restating the number of tasks lets Spark leave out every step's shuffle when there is only one.
+    return checkpoint(parsed.select(features.alias("features"), "label")).coalesce(tasks), count
 
 
-def _gradient(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """The summed slope of the log loss by bucket. Decimal sums do not depend on the order of the rows."""
-    features = F.col("features")
-    errors = examples.select(features, (_probability(features, weights) - F.col("label")).alias("error"))
-    intercept = len(weights) - 1
-    terms = errors.select(
-        "error", _feature_value(features).alias("value"), F.explode(F.array_append(features, intercept)).alias("bucket")
-    )
+def _gradient(examples: DataFrame, weights: Sequence[float]) -> dict[int, float]:
+    """The summed slope of the log loss by bucket. Sums in fixed point do not depend on the order of the rows."""
+    features, intercept = F.col("features"), len(weights) - 1
+    error = (_probability(features, weights) - F.col("label")) * _FIXED_POINT
+    errors = examples.select(features, error.alias("error"), _feature_value(features).alias("value"))
+    terms = errors.select("error", "value", F.explode(F.array_append(features, intercept)).alias("bucket"))
     slope = F.col("error") * F.when(F.col("bucket") == intercept, 1.0).otherwise(F.col("value"))
-    return terms.groupBy("bucket").agg(F.sum(slope.cast("decimal(8, 7)")))
+    totals = terms.groupBy("bucket").agg(F.sum(slope.cast("long")))
+    return {bucket: total / _FIXED_POINT for bucket, total in totals.collect()}

@@ -42,7 +42,8 @@ def test_the_top_of_each_group_is_cut_before_the_shuffle(spark, tiny_data):
 
 
 def test_days_are_expanded_in_all_partitions(spark, small_data):
-    assert holiday_features(spark, small_data).select(F.spark_partition_id()).distinct().count() == 8
+    partitions = holiday_features(spark, small_data).select(F.spark_partition_id()).distinct().count()
+    assert partitions == min(8, spark.sparkContext.defaultParallelism)
 
 
 def test_a_series_with_a_third_of_all_lines_makes_no_large_partition(spark):

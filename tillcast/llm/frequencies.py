@@ -12,17 +12,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import from_lists, opens_run, owners, positions_in, to_lists
 from tillcast.llm.words import text_pieces
-from tillcast.runtime import shuffle_partitions
+from tillcast.runtime import partitions_for
 
 BLOCK_BYTES = 2**23
 
 _ROW_BYTES = 64
-_MESSAGES = "block long, bucket long, cells array<int>, counts array<int>"
+_MESSAGES = "block int, bucket int, cells array<int>, counts array<int>"
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,13 @@ def map_with_frequencies(
     schema: str,
 ) -> DataFrame:
     """Count the 64-bit ``keys_of`` all texts, then apply ``function(doc_ids, texts, frequencies)`` piece by piece."""
-    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    groups = max(shuffle_partitions(documents.sparkSession), math.ceil(size / BLOCK_BYTES))
+    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
+    tasks = partitions_for(documents)
+    groups = tasks * math.ceil((size or 1) / (tasks * BLOCK_BYTES))
+
+    def by(rows: DataFrame, group: str) -> GroupedData:
+        """Deal the groups to the tasks in turn. Hashing so few of them would give some tasks several times the work."""
+        return rows.repartitionById(tasks, group).groupBy(group)
 
     def ask(block: pa.Table) -> pa.Table:
         keys = np.concatenate([_cells(keys_of(texts), groups) for _, texts in text_pieces(block["text"])])
@@ -61,9 +66,9 @@ def map_with_frequencies(
         pieces = text_pieces(block["text"])
         return pa.concat_tables([function(block["doc_id"][rows], texts, frequencies) for rows, texts in pieces])
 
-    blocks = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), groups)).groupBy("block")
-    answered = blocks.applyInArrow(ask, _MESSAGES).groupBy("bucket").applyInArrow(_answer, _MESSAGES)
-    return blocks.cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
+    blocks = by(documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), groups).cast("int")), "block")
+    answered = by(blocks.applyInArrow(ask, _MESSAGES), "bucket").applyInArrow(_answer, _MESSAGES)
+    return blocks.cogroup(by(answered, "block")).applyInArrow(finish, schema)
 
 
 def _cells(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -72,7 +77,7 @@ def _cells(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _questions(block: pa.Scalar, cells: np.ndarray, counts: np.ndarray) -> pa.Table:
-    buckets = (cells >> np.uint64(32)).view(np.int64)
+    buckets = (cells >> np.uint64(32)).astype(np.int32)
     starts = np.flatnonzero(opens_run(buckets))
     bounds = np.append(starts, len(cells))
     lists = {"cells": to_lists(cells.astype(np.int32), bounds), "counts": to_lists(counts.astype(np.int32), bounds)}

@@ -6,7 +6,8 @@ min-hash, so one entry stands for them all. Stretches shorter than a passage are
 ``2 / length`` entries per token.
 """
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -30,9 +31,19 @@ class Windows(NamedTuple):
     first: np.ndarray
     last: np.ndarray
 
-    def where(self, mask: np.ndarray) -> "Windows":
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """Several lists of windows, back to back."""
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def where(self, mask: np.ndarray) -> Self:
         """Some of the windows."""
-        return Windows(*(values[mask] for values in self))
+        return self._make(values[mask] for values in self)
+
+    def exact_signatures(self, tokens: np.ndarray, length: int) -> np.ndarray:
+        """Signatures that also stand for all the tokens of each window's first passage."""
+        sums = np.cumsum(np.append(np.uint64(0), tokens))
+        return scramble(self.signature + sums[self.first + length] - sums[self.first])
 
     def centres(self, tokens: np.ndarray, length: int) -> np.ndarray:
         """Where each window first has its token."""
@@ -53,7 +64,7 @@ def compact_windows(tokens: np.ndarray, bounds: np.ndarray, length: int, hashes:
         opens = opens_run(tokens[centre]) | (first != np.roll(last, 1) + 1)
         token = tokens[centre[opens]]
         found.append(Windows(scramble(token + multiplier), token, first[opens], last[np.roll(opens, -1)]))
-    return Windows(*map(np.concatenate, zip(*found, strict=True)))
+    return Windows.joined(found)
 
 
 def _cartesian_tree(keys: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:

@@ -5,8 +5,9 @@ is joined with the corpus' first window of the same signature, so a passage that
 million matches and not their square. The matches are intervals of passage starts on one alignment of two documents.
 Where intervals of enough hash functions overlap, the aligned passages are verified by their exact Jaccard similarity.
 
-Nothing is cut without verification. As with any min-hash search a repeat can be missed, here if nearly all of its
-min-hashes first occur in other, dissimilar passages.
+Earlier fragments or looser variants of a passage can draw away its min-hashes. So every window is filed a second time,
+under the exact tokens of its first passage, where one match is enough. Nothing is cut without verification, but as with
+any min-hash search a repeat can be missed, above all one that is barely long or similar enough.
 """
 
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from tillcast.llm.frequencies import Frequencies, map_with_frequencies
 from tillcast.llm.words import BETWEEN_SPACES, Words
 from tillcast.runtime import stage
 
-_WINDOWS = "signature long, doc_id long, centre int, first int, last int, from_byte int, to_byte int"
+_WINDOWS = "signature long, doc_id long, votes int, centre int, first int, last int, from_byte int, to_byte int"
 _CUT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -82,7 +83,7 @@ def cut_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule(
     documents = ids_and_texts(documents)
     windows = map_with_frequencies(
         documents.dropna(),
-        lambda texts: _windows_of(Words.of(texts, BETWEEN_SPACES), rule)[0].signature,
+        lambda texts: _filed_twice(*Words.of(texts, BETWEEN_SPACES).ngrams(rule.shingle_words), rule).signature,
         lambda doc_ids, texts, frequencies: _repeated_windows(doc_ids, texts, frequencies, rule),
         _WINDOWS,
     )
@@ -99,9 +100,10 @@ def cut_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule(
     return with_candidates.mapInArrow(cut, from_arrow_schema(_CUT)).withColumn("text", F.col("text").cast("string"))
 
 
-def _windows_of(words: Words, rule: PassageRule) -> tuple[Windows, np.ndarray, np.ndarray]:
-    tokens, bounds = words.ngrams(rule.shingle_words)
-    return compact_windows(tokens, bounds, rule.length, rule.hashes), tokens, bounds
+def _filed_twice(tokens: np.ndarray, bounds: np.ndarray, rule: PassageRule) -> Windows:
+    """All windows under their min-hash, followed by all of them under their exact signature."""
+    windows = compact_windows(tokens, bounds, rule.length, rule.hashes)
+    return Windows.joined([windows, windows._replace(signature=windows.exact_signatures(tokens, rule.length))])
 
 
 def _repeated_windows(
@@ -109,11 +111,14 @@ def _repeated_windows(
 ) -> pa.Table:
     """The windows whose signature occurs again, placed within their text in words, and with the bytes they cover."""
     words = Words.of(texts, BETWEEN_SPACES)
-    windows, tokens, bounds = _windows_of(words, rule)
-    windows = windows.where(frequencies.of(windows.signature) > 1)
+    tokens, bounds = words.ngrams(rule.shingle_words)
+    windows = _filed_twice(tokens, bounds, rule)
+    repeated = frequencies.of(windows.signature) > 1
+    windows = windows.where(repeated)
     text = np.searchsorted(bounds, windows.first, side="right") - 1
     first, last = windows.first - bounds[text], windows.last - bounds[text]
     places = {
+        "votes": np.repeat([1, rule.votes], len(repeated) // 2)[repeated],
         "centre": windows.centres(tokens, rule.length) - bounds[text],
         "first": first,
         "last": last,
@@ -132,6 +137,7 @@ def _matches(windows: DataFrame) -> DataFrame:
     shift = F.col("source.centre") - F.col("centre")
     matches = windows.join(sources, "signature").select(
         "doc_id",
+        "votes",
         F.col("source.doc_id").alias("source_id"),
         shift.alias("shift"),
         F.greatest("first", F.col("source.first") - shift).alias("first"),
@@ -144,15 +150,15 @@ def _matches(windows: DataFrame) -> DataFrame:
 
 
 def _voted_runs(matches: DataFrame, votes: int) -> DataFrame:
-    """Join the intervals of each alignment into runs of starts, and keep those in which ``votes`` of them overlap.
+    """Join the intervals of each alignment into runs of starts, and keep those that somewhere have enough ``votes``.
 
-    One hash function's intervals are disjoint, so the depth of the sweep is the number of min-hashes that agree.
+    One hash function's intervals are disjoint, so the depth of the sweep counts the min-hashes that agree.
     """
     alignment = ("doc_id", "source_id", "shift")
-    opening = F.struct(F.col("first").alias("at"), F.lit(1).alias("step"))
-    closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("step"))
+    opening = F.struct(F.col("first").alias("at"), F.col("votes").alias("step"))
+    closing = F.struct((F.col("last") + 1).alias("at"), (-F.col("votes")).alias("step"))
     sweep = Window.partitionBy(*alignment).orderBy("at")
-    events = matches.select("*", F.inline(F.array(opening, closing))).drop("first", "last")
+    events = matches.select("*", F.inline(F.array(opening, closing))).drop("first", "last", "votes")
     events = events.withColumn("depth", F.sum("step").over(sweep))
     earlier_gaps = F.count_if(F.col("depth") == 0).over(sweep.rangeBetween(Window.unboundedPreceding, -1))
     runs = events.withColumn("run", earlier_gaps).groupBy(*alignment, "run")

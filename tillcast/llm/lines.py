@@ -20,12 +20,12 @@ from tillcast.errors import InputError, require_count
 from tillcast.llm.documents import ids_and_texts
 from tillcast.llm.edit_distance import MAX_EDITS, common_ends, edit_distance, without_ends
 from tillcast.llm.expressions import bind, fingerprint
-from tillcast.operators.lookup import Lookup, attach
 from tillcast.runtime import stage
 
 # The hash of the text tells apart, and orders, rows whose id is null or repeated.
 _DOCUMENT = ("doc_id", "text_hash")
 _PLACE = (*_DOCUMENT, "line_no")
+_LINE_ID = ["high", "low"]
 
 
 class Probe(NamedTuple):
@@ -76,9 +76,9 @@ def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Da
     under one id are ordered by their hash. Other columns are ignored, and an empty table stays empty.
     """
     documents = ids_and_texts(documents).withColumn("text_hash", F.xxhash64("text"))
-    hashed = _with_exact_repeats(stage(_hashed_lines(documents, rule)))
-    entries = _entries(documents, hashed.where(~F.col("is_repeat")), rule)
-    repeats = [hashed.where("is_repeat").select(*_PLACE), *_near_repeats(entries, rule)]
+    lines = _lines(documents)
+    distinct = stage(_distinct_lines(lines, rule))
+    repeats = [_exact_repeats(lines, distinct), *_near_repeats(_entries(documents, distinct, rule), rule)]
     removed = F.coalesce("line_nos", F.array().cast("array<int>"))
     marked = _with_line_numbers(documents, reduce(DataFrame.union, repeats))
     marked = marked.select("doc_id", F.split("text", "\n").alias("lines"), removed.alias("removed_lines"))
@@ -112,55 +112,74 @@ def _is_own_segment(probe: Column) -> Column:
     return (probe["gap"] == 0) & (probe["shift"] == 0)
 
 
-def _hashed_lines(documents: DataFrame, rule: LineRule) -> DataFrame:
-    """The place and fingerprint of every line that is not blank, and the bucket of each of its probes."""
-    line, length = F.col("line"), F.col("length")
+def _lines(documents: DataFrame) -> DataFrame:
+    """Every ``line`` that is not blank, with its ``place`` and fingerprint."""
     lines = documents.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.btrim(line, F.lit(" \t\r")) != "").withColumn("length", F.length(line))
-    buckets = F.when(length >= rule.min_chars, F.array([_bucket(line, length, probe, rule) for probe in _probes(rule)]))
-    return lines.withColumn("id", fingerprint(line)).select(*_PLACE, "id.high", "id.low", buckets.alias("buckets"))
+    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("id", fingerprint("line"))
+    return lines.select(F.struct(*_PLACE).alias("place"), "id.*", "line")
+
+
+def _distinct_lines(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """Each different line's ``first`` place, its number of ``copies`` and the bucket of each of its probes."""
+    length = F.col("length")
+    buckets = F.array([_bucket(F.col("line"), length, probe, rule) for probe in _probes(rule)])
+    measured = lines.withColumn("length", F.length("line"))
+    hashed = measured.select(*_LINE_ID, "place", F.when(length >= rule.min_chars, buckets).alias("buckets"))
+    return hashed.groupBy(_LINE_ID).agg(
+        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+    )
 
 
-def _with_exact_repeats(hashed: DataFrame) -> DataFrame:
-    place = F.struct(*_PLACE)
-    copies = hashed.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    marked = attach(hashed, Lookup.measure(copies.where(F.col("copies") > 1), ["high", "low"]))
-    return marked.withColumn("is_repeat", F.coalesce(F.col("first") < place, F.lit(False)))
+def _exact_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    copied = distinct.where(F.col("copies") > 1)
+    return lines.join(copied, _LINE_ID).where(F.col("first") < F.col("place")).select("place")
 
 
 def _with_line_numbers(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """Add each document's sorted ``line_nos`` among the places; null if it has none."""
-    lists = places.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_set("line_no")).alias("line_nos"))
-    return attach(documents, Lookup.measure(lists, _DOCUMENT))
+    """Add each document's sorted ``line_nos`` among the places; null if it has none.
 
+    The lists grow with the corpus, so they are joined by shuffle at every size.
+    """
+    document, line_nos = F.struct(*_DOCUMENT), F.array_sort(F.collect_set("line_no"))
+    lists = places.select("place.*").groupBy(document.alias("document")).agg(line_nos.alias("line_nos"))
+    return documents.withColumn("document", document).join(stage(lists).hint("merge"), "document", "left")
 
-def _in_shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries of buckets that hold an indexed segment and something else, with the ``bucket_size``."""
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size"), F.bool_or("indexed").alias("in_index"))
-    shared = buckets.where(F.col("in_index") & (F.col("bucket_size") > 1)).drop("in_index")
-    return attach(entries, Lookup.measure(shared, ["bucket"])).dropna(subset="bucket_size")
 
+def _meeting_probes(distinct: DataFrame, rule: LineRule) -> DataFrame:
+    """The probes that find another line in the index, and the index entries that they find.
 
-def _entries(documents: DataFrame, distinct_lines: DataFrame, rule: LineRule) -> DataFrame:
-    """The index entries and probes that share a bucket, each with its ``line``, which is also its ``rest`` to cut."""
-    probe = F.array(_probes(rule))[F.col("probe_no")]
-    probes = distinct_lines.select(*_PLACE, F.posexplode("buckets").alias("probe_no", "bucket"))
-    meeting = stage(_in_shared_buckets(probes.withColumn("indexed", _is_own_segment(probe))))
+    A line's own segments are among its probes, so the entries of a bucket with several find each other.
+    """
+    probes = distinct.select("high", F.posexplode("buckets").alias("probe_no", "bucket"))
+    is_own = _is_own_segment(F.array(_probes(rule))[F.col("probe_no")])
+    one_entry = F.min("high").alias("found_high"), F.min_by("probe_no", "high").alias("found_no")
+    index = stage(probes.where(is_own).groupBy("bucket").agg((F.count("*") > 1).alias("several"), *one_entry))
+    hits = probes.join(index, "bucket").where(F.col("several") | ~is_own)
+    found = F.struct(F.col("found_high").alias("high"), F.col("found_no").alias("probe_no"))
+    return hits.select("bucket", F.inline(F.array(F.struct("high", "probe_no"), found))).distinct()
+
+
+def _entries(documents: DataFrame, distinct: DataFrame, rule: LineRule) -> DataFrame:
+    """The index entries and probes that meet, each with its ``line``, which is also its ``rest`` to cut."""
+    places = distinct.select("high", F.col("first").alias("place"))
+    meeting = stage(_meeting_probes(distinct, rule).join(places, "high"))
 
     def wanted(lines: Column) -> Column:
         return F.transform("line_nos", lambda at: F.struct(at.alias("line_no"), F.get(lines, at).alias("line")))
 
     holders = _with_line_numbers(documents, meeting).dropna(subset="line_nos")
     texts = holders.select(*_DOCUMENT, F.inline(bind(F.split("text", "\n"), wanted)))
-    entries = meeting.join(texts.withColumn("sketch", _sketch(F.col("line"))), _same_place(meeting, texts))
-    place = F.struct([meeting[name] for name in _PLACE]).alias("place")
-    return entries.select(
-        "bucket", "bucket_size", "indexed", place, "line", "sketch", probe.alias("probe"), F.col("line").alias("rest")
-    )
+    texts = texts.select(F.struct(*_PLACE).alias("place"), "line", _sketch(F.col("line")).alias("sketch"))
+    probe = F.array(_probes(rule))[F.col("probe_no")]
+    entries = meeting.join(texts, "place").select("bucket", "place", "line", "sketch", probe.alias("probe"))
+    return entries.withColumns({"indexed": _is_own_segment(F.col("probe")), "rest": F.col("line")})
 
 
-def _same_place(one: DataFrame, other: DataFrame) -> list[Column]:
-    return [one[name].eqNullSafe(other[name]) for name in _PLACE]
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of buckets that hold an indexed segment and something else, with the ``bucket_size``."""
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size"), F.bool_or("indexed").alias("in_index"))
+    shared = buckets.where(F.col("in_index") & (F.col("bucket_size") > 1)).drop("in_index")
+    return entries.join(stage(shared), "bucket")
 
 
 def _sketch(line: Column) -> Column:
@@ -184,11 +203,11 @@ def _near_repeats(entries: DataFrame, rule: LineRule) -> Iterator[DataFrame]:
     can_be_cut = F.length("rest") - F.col("probe.gap") > rule.max_edits
     crowded = (F.col("bucket_size") > rule.bucket_lines) & can_be_cut
     while True:
-        entries = stage(entries)
+        entries = stage(_in_shared_buckets(stage(entries)))
         yield _near_an_earlier_entry(entries.where(~crowded), rule)
         if entries.where(crowded).isEmpty():
             return
-        entries = _in_shared_buckets(stage(_split_again(entries.where(crowded), rule)))
+        entries = _split_again(entries.where(crowded), rule)
 
 
 def _near_an_earlier_entry(entries: DataFrame, rule: LineRule) -> DataFrame:
@@ -200,7 +219,7 @@ def _near_an_earlier_entry(entries: DataFrame, rule: LineRule) -> DataFrame:
     )
     is_near = edit_distance(F.col("earlier.line"), F.col("later.line"), rule.max_edits) <= rule.max_edits
     matches = (F.col("earlier.bucket") == F.col("later.bucket")) & F.when(is_candidate, is_near)
-    return entries.alias("later").join(entries.alias("earlier"), matches, "left_semi").select("place.*")
+    return entries.alias("later").join(entries.alias("earlier"), matches, "left_semi").select("place")
 
 
 def _split_again(crowded: DataFrame, rule: LineRule) -> DataFrame:
@@ -214,7 +233,7 @@ def _split_again(crowded: DataFrame, rule: LineRule) -> DataFrame:
     by_start = F.min(rest), F.max(rest)
     by_end = F.reverse(F.min(F.reverse(rest))), F.reverse(F.max(F.reverse(rest)))
     ends = remains.groupBy("bucket").agg(common_ends(by_start, by_end, F.min(F.length(rest))).alias("ends"))
-    trimmed = attach(remains, Lookup.measure(ends, ["bucket"])).withColumn("rest", without_ends(rest, F.col("ends")))
+    trimmed = remains.join(stage(ends), "bucket").withColumn("rest", without_ends(rest, F.col("ends")))
     same_gap = F.filter(F.array(_probes(rule)), lambda candidate: candidate["gap"] == probe["gap"])
     probed = trimmed.drop("ends").withColumn("probe", F.explode(same_gap))
     bucket = F.xxhash64("bucket", _bucket(rest, F.length(rest), probe, rule))

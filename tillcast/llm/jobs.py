@@ -13,7 +13,7 @@ from tillcast.llm.lines import LineRule, drop_repeated_lines
 from tillcast.llm.mixing import MixSettings, in_turn, plan_mix
 from tillcast.llm.passages import PassageRule, cut_repeated_passages
 from tillcast.llm.quality import ImportanceModel, resample
-from tillcast.llm.sharding import ShardTable, assign_shards, gather_shards
+from tillcast.llm.sharding import ShardTable, shard_rows
 from tillcast.llm.toxicity import ToxicityModel, ToxicityTraining, score_documents
 from tillcast.llm.urls import ALLOW, BLOCK, UrlClassifier, UrlRule, UrlTraining, judge_urls
 from tillcast.sources.outputs import publish
@@ -65,9 +65,9 @@ def shard_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, shards: int = SHARDS
 ) -> DataFrame:
     """Write the documents as balanced shards that change little when shards are added, with a manifest of sizes."""
-    assigned = assign_shards(read_documents(spark, data_dir), ShardTable.of(shards))
+    sharded = shard_rows(read_documents(spark, data_dir), ShardTable.of(shards))
     with publish(spark, output_dir) as output:
-        stored = output.write_table("documents", gather_shards(assigned), partition_by=["shard"])
+        stored = output.write_table("documents", sharded, partition_by=["shard"])
         sizes = F.count("*").alias("n_documents"), F.sum(F.octet_length("text")).alias("n_bytes")
         output.write_table("manifest", stored.groupBy("shard").agg(*sizes))
         output.report(shards=shards)

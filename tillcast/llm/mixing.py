@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import InputError, require_columns, require_count
 from tillcast.llm.arrays import bounds_of, from_lists, to_lists
 from tillcast.llm.expressions import uniform
+from tillcast.llm.sharding import gather_shards
 from tillcast.llm.words import word_count
 from tillcast.runtime import shuffle_partitions, small_table, stage
 
@@ -79,7 +80,7 @@ def mix_documents(
     """
     placed = _place(documents, F.struct("*"), weights, settings)
     draws = placed.select("row", "place", F.posexplode("shards").alias("epoch", "shard"))
-    shuffled = draws.hint("rebalance", "shard").sortWithinPartitions("shard", F.xxhash64("place", "epoch"))
+    shuffled = gather_shards(draws, settings.shards, "place", "epoch")
     if shard_column:
         shuffled = shuffled.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
     return shuffled.select("row.*")

@@ -12,12 +12,13 @@ from itertools import cycle, islice
 from typing import Self
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import named
 from tillcast.errors import InputError, require_columns
-from tillcast.runtime import small_table
+from tillcast.llm.expressions import uniform
+from tillcast.runtime import shuffle_partitions, small_table
 
 # The table is broadcast, so its size is bounded.
 MAX_SLOTS = 2**21
@@ -69,10 +70,19 @@ def assign_shards(rows: DataFrame, table: ShardTable, keys: Sequence[str] = ("do
     return rows.select(*kept, slot.alias("slot")).join(F.broadcast(owners), "slot").select(*kept, "slot", "shard")
 
 
-def gather_shards(assigned: DataFrame, keys: Sequence[str] = ("doc_id",), seed: int = 0) -> DataFrame:
-    """Bring each shard's rows together in a pseudo-random order, ready to be written. Spark splits large shards."""
-    order = F.xxhash64(F.lit(seed), *[named(key) for key in keys])
-    return assigned.hint("rebalance", "shard").sortWithinPartitions("shard", order)
+def shard_rows(rows: DataFrame, table: ShardTable, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The result of ``assign_shards`` with each shard's rows together and shuffled, ready to be written."""
+    return gather_shards(assign_shards(rows, table, keys), len(table.shards), *map(named, keys))
+
+
+def gather_shards(assigned: DataFrame, shards: int, *keys: Column | str) -> DataFrame:
+    """Bring the rows of each ``shard`` together, in the order of a hash of the keys.
+
+    If the session has more shuffle partitions than there are shards, each shard is cut into equal random parts.
+    """
+    parts, order = math.ceil(shuffle_partitions(assigned.sparkSession) / shards), uniform(0, *keys)
+    part = F.pmod(F.col("shard"), shards) * parts + F.floor(order * parts)
+    return assigned.repartitionById(shards * parts, part.cast("int")).sortWithinPartitions("shard", order)
 
 
 def _is_prime(number: int) -> bool:

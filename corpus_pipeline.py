@@ -11,7 +11,7 @@ from tillcast.llm import jobs
 from tillcast.llm.decontamination import drop_contaminated
 from tillcast.llm.jaccard import drop_near_duplicates
 from tillcast.llm.mixing import in_turn, mix_documents
-from tillcast.llm.sharding import ShardTable, assign_shards, gather_shards
+from tillcast.llm.sharding import ShardTable, shard_rows
 from tillcast.llm.toxicity import drop_toxic
 from tillcast.runtime import stage
 from tillcast.sources.tables import read_table
@@ -45,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def split_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``slot`` and ``shard``, replacing columns of those names. Rows with equal or null ids share a shard."""
-    return gather_shards(assign_shards(docs, ShardTable.of(jobs.SHARDS)))
+    return shard_rows(docs, ShardTable.of(jobs.SHARDS))
 
 
 STAGES = [

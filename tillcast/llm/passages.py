@@ -7,7 +7,8 @@ Where intervals of enough hash functions overlap, the aligned passages are verif
 
 Earlier fragments or looser variants of a passage can draw away its min-hashes. So every window is filed a second time,
 under the exact tokens of its first passage, where one match is enough. Nothing is cut without verification, but as with
-any min-hash search a repeat can be missed, above all one that is barely long or similar enough.
+any min-hash search a repeat can be missed, above all one that is barely long or similar enough. A run of one word over
+and over is cut only as far as its first occurrence reaches.
 """
 
 from collections.abc import Iterator

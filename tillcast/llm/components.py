@@ -45,13 +45,13 @@ def smallest_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.
 def _as_stars(edges: DataFrame, batch_edges: int) -> DataFrame:
     """Edges with the same components that lead from each node to the smallest one it reaches within its batch."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in _overlapping_batches(batches, batch_edges):
             nodes, numbers = np.unique(pairs, return_inverse=True)
             parents = nodes[smallest_reachable(len(nodes), *numbers.reshape(-1, 2).T)]
             yield pa.record_batch({"node": nodes[nodes != parents], "parent": parents[nodes != parents]})
 
-    return edges.mapInArrow(contract, "node long, parent long")
+    return edges.mapInArrow(unite, "node long, parent long")
 
 
 def _overlapping_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:

@@ -178,7 +178,8 @@ def test_a_chosen_target_is_neither_scaled_nor_filled_nor_leaked(spark, tiny_dat
         load_model(spark, "unused", str(tmp_path))
 
     def with_prices(name, prices):
-        write_arrow(tmp_path / name, "period_rows", table.drop_columns("price_list").append_column("price_list", prices))
+        repriced = table.drop_columns("price_list").append_column("price_list", prices)
+        write_arrow(tmp_path / name, "period_rows", repriced)
         return training.train_chosen_target(spark, str(tmp_path / name), boosting=QUICK)
 
     hidden = with_prices("hidden", pc.if_else(is_test, None, table["price_list"]))

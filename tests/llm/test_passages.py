@@ -8,6 +8,7 @@ from tests.llm.corpora import (
     by_id,
     documents_of,
     made_up_text,
+    made_up_words,
     shingles_of,
     with_changed_words,
     with_clashing_columns,
@@ -40,6 +41,22 @@ def repeated_words_by_brute_force(texts, rule):
     return repeated
 
 
+def exactly_repeated_words(texts, size):
+    """Per text, the words of every ``size`` consecutive ones that an earlier text has too."""
+    earlier, repeated = set(), []
+    for words in map(words_of, texts):
+        passages = [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
+        starts = [start for start, passage in enumerate(passages) if passage in earlier]
+        repeated.append({word for start in starts for word in range(start, start + size)})
+        earlier.update(passages)
+    return repeated
+
+
+def removed_words(text, row):
+    spans = [[text[:offset].count(" ") for offset in span] for span in row.removed_spans]
+    return {word for first, last in spans for word in range(first, last + 1)}
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(1, 12), max_size=40), max_size=4), st.integers(2, 9))
 def test_the_windows_give_every_passage_its_min_hash_exactly_once(texts, length):
@@ -73,7 +90,25 @@ def test_earlier_fragments_and_loose_variants_do_not_hide_an_exact_repeat(spark)
     decoys += [with_changed_words(text, 10, seed) for seed, text in enumerate(passages)]
     texts = [around(text, seed) for seed, text in enumerate([*decoys, *passages, *passages])]
     found = sorted(cut_repeated_passages(documents_of(spark, texts)).collect())
-    assert all(row.n_removed_words >= 65 and row.doc_id - 10 in row.source_ids for row in found[-10:])
+    assert all(row.n_removed_words == 80 and row.doc_id - 10 in row.source_ids for row in found[-10:])
+
+
+def test_no_exact_repeat_stays_among_overlapping_excerpts_and_repetitive_text(spark):
+    generator, texts = random.Random(0), []
+    originals = [made_up_words(200, seed) for seed in range(8)]
+    originals += [(made_up_words(period, 100 + period) * 200)[:200] for period in (1, 2, 7, 23, 46, 60)]
+    originals += [generator.choices(made_up_words(2, 99), weights=(9, 1), k=200) for _ in range(4)]
+    for seed in range(400):
+        words = []
+        for original in generator.choices(originals, k=generator.randint(1, 2)):
+            start = generator.randrange(150)
+            words += original[start : start + generator.randint(30, 52 + seed // 4)]
+        texts.append(around(" ".join(words), seed) if seed % 3 else " ".join(words))
+    expected = exactly_repeated_words(texts, 50)
+    assert sum(map(bool, expected)) > 150
+    for doc_id, row in by_id(cut_repeated_passages(documents_of(spark, texts))).items():
+        assert expected[doc_id] <= removed_words(texts[doc_id], row)
+        assert bool(row.source_ids) == bool(row.n_removed_words)
 
 
 def test_near_repeats_agree_with_brute_force(spark):
@@ -85,8 +120,7 @@ def test_near_repeats_agree_with_brute_force(spark):
     expected = repeated_words_by_brute_force(texts, PassageRule())
     cut = 0
     for doc_id, row in by_id(cut_repeated_passages(documents_of(spark, texts))).items():
-        spans = [[texts[doc_id][:offset].count(" ") for offset in span] for span in row.removed_spans]
-        words = {word for first, last in spans for word in range(first, last + 1)}
+        words = removed_words(texts[doc_id], row)
         assert words <= expected[doc_id]
         cut += len(words)
     assert cut >= 0.95 * sum(map(len, expected)) > 1000
@@ -106,12 +140,13 @@ def test_odd_rows_have_defined_results(spark):
         (7, f"{own} {own}"),
         (8, long_text),
         (9, f"start {long_text}"),
-        (10, "la " * 50_000),
+        (10, "la " * 50),
         (11, "la " * 50_000),
+        (12, "la " * 50_000),
     ]
     found = cut_repeated_passages(with_clashing_columns(documents_of(spark, rows))).collect()
     assert len(found) == len(rows)
-    assert {row.doc_id: row.text for row in found} == dict(rows) | {6: "", 9: "start ", 11: " "}
+    assert {row.doc_id: row.text for row in found} == dict(rows) | {6: "", 9: "start ", 11: " ", 12: " "}
 
 
 def test_an_empty_table_stays_empty(spark):

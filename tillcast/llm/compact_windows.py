@@ -12,7 +12,7 @@ from typing import NamedTuple, Self
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillcast.llm.arrays import opens_run
+from tillcast.llm.arrays import opens_run, owners, ranges
 from tillcast.llm.words import scramble
 
 # Multiplying positions by this odd number shuffles them reversibly, so that equal tokens still give a shallow tree.
@@ -20,6 +20,14 @@ _SHUFFLE = np.uint32(0x9E3779B1)
 _UNSHUFFLE = np.uint32(pow(int(_SHUFFLE), -1, 2**32))
 
 
+class Passages(NamedTuple):
+    """Per passage: the number of its text, its first token's place among those of all texts, and its hash."""
+
+    text: np.ndarray
+    start: np.ndarray
+    fingerprint: np.ndarray
+
+
 class Windows(NamedTuple):
     """Per window: the passages that start from ``first`` to ``last`` all have ``token`` as their min-hash.
 
@@ -40,11 +48,6 @@ class Windows(NamedTuple):
         """Some of the windows."""
         return self._make(values[mask] for values in self)
 
-    def exact_signatures(self, tokens: np.ndarray, length: int) -> np.ndarray:
-        """Signatures that also stand for all the tokens of each window's first passage."""
-        sums = np.cumsum(np.append(np.uint64(0), tokens))
-        return scramble(self.signature + sums[self.first + length] - sums[self.first])
-
     def centres(self, tokens: np.ndarray, length: int) -> np.ndarray:
         """Where each window first has its token."""
         if not len(self.first):
@@ -53,7 +56,7 @@ class Windows(NamedTuple):
 
 
 def compact_windows(tokens: np.ndarray, bounds: np.ndarray, length: int, hashes: int) -> Windows:
-    """The windows of all passages of ``length`` tokens within each text, under each of several hash functions."""
+    """The windows of all passages of ``length`` tokens within each text, in text order, one hash function at a time."""
     tie_breakers = np.arange(len(tokens) + 1, dtype=np.uint32) * _SHUFFLE
     padded, found = np.append(tokens, np.uint64(0)), []
     for multiplier in scramble(np.arange(1, hashes + 1, dtype=np.uint64)) | np.uint64(1):
@@ -67,6 +70,13 @@ def compact_windows(tokens: np.ndarray, bounds: np.ndarray, length: int, hashes:
     return Windows.joined(found)
 
 
+def fingerprints(tokens: np.ndarray, bounds: np.ndarray, length: int) -> Passages:
+    """Every passage of ``length`` tokens within each text. Passages with equal fingerprints have the same tokens."""
+    counts = np.maximum(np.diff(bounds) - length + 1, 0)
+    starts, sums = ranges(bounds[:-1], counts), np.cumsum(np.append(np.uint64(0), tokens))
+    return Passages(owners(bounds)[starts], starts, scramble(sums[starts + length] - sums[starts]))
+
+
 def _cartesian_tree(keys: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
     """The start, root and end of every subtree that spans at least ``length`` keys, built level by level."""
     left, right, nodes = bounds[:-1], bounds[1:], [np.empty((3, 0), np.int64)]

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.llm.arrays import from_lists, opens_run, owners, positions_in, to_lists
 from tillcast.llm.words import text_pieces
@@ -46,7 +47,7 @@ def map_with_frequencies(
     documents: DataFrame,
     keys_of: Callable[[list[bytes]], np.ndarray],
     function: Callable[[pa.ChunkedArray, list[bytes], Frequencies], pa.Table],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """Count the 64-bit ``keys_of`` all texts, then apply ``function(doc_ids, texts, frequencies)`` piece by piece."""
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]

@@ -5,10 +5,11 @@ is joined with the corpus' first window of the same signature, so a passage that
 million matches and not their square. The matches are intervals of passage starts on one alignment of two documents.
 Where intervals of enough hash functions overlap, the aligned passages are verified by their exact Jaccard similarity.
 
-Earlier fragments or looser variants of a passage can draw away its min-hashes. So every window is filed a second time,
-under the exact tokens of its first passage, where one match is enough. Nothing is cut without verification, but as with
-any min-hash search a repeat can be missed, above all one that is barely long or similar enough. A run of one word over
-and over is cut only as far as its first occurrence reaches.
+Earlier fragments or looser variants of a passage can draw away its min-hashes, so a signature's later windows are also
+compared with each other, without pairing them. The windows of the first hash function are trimmed to *stretches* of
+passages that occur again. Equal stretches take part once, and those that differ under one signature are joined passage
+by passage. Every exact repeat thus meets its first occurrence, whatever else the corpus holds. Nothing is cut without
+verification, but as with any min-hash search a repeat that is only similar can be missed.
 """
 
 from collections.abc import Iterator
@@ -18,19 +19,28 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillcast.errors import require_count, require_share
-from tillcast.llm.arrays import positions_in, true_runs
-from tillcast.llm.compact_windows import Windows, compact_windows
+from tillcast.llm.arrays import opens_run, positions_in, to_lists, true_runs
+from tillcast.llm.compact_windows import Passages, Windows, compact_windows, fingerprints
 from tillcast.llm.documents import ids_and_texts
 from tillcast.llm.frequencies import Frequencies, map_with_frequencies
 from tillcast.llm.words import BETWEEN_SPACES, Words
 from tillcast.runtime import stage
 
-_WINDOWS = "signature long, doc_id long, votes int, centre int, first int, last int, from_byte int, to_byte int"
+_PLACE = ("centre", "first", "last", "from_byte", "to_byte")
+_WINDOWS = pa.schema(
+    {
+        "signature": pa.int64(),
+        "doc_id": pa.int64(),
+        **dict.fromkeys(_PLACE, pa.int32()),
+        "min_hash": pa.int64(),
+        "passages": pa.list_(pa.int64()),
+    }
+)
 _CUT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -84,11 +94,11 @@ def cut_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule(
     documents = ids_and_texts(documents)
     windows = map_with_frequencies(
         documents.dropna(),
-        lambda texts: _filed_twice(*Words.of(texts, BETWEEN_SPACES).ngrams(rule.shingle_words), rule).signature,
+        lambda texts: _counted_keys(texts, rule),
         lambda doc_ids, texts, frequencies: _repeated_windows(doc_ids, texts, frequencies, rule),
-        _WINDOWS,
+        from_arrow_schema(_WINDOWS),
     )
-    runs = stage(_voted_runs(_matches(stage(windows)), rule.votes))
+    runs = stage(_voted_runs(_matches(stage(windows), rule.votes), rule.votes))
     encoded = documents.withColumn("text", F.col("text").cast("binary"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,42 +111,106 @@ def cut_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule(
     return with_candidates.mapInArrow(cut, from_arrow_schema(_CUT)).withColumn("text", F.col("text").cast("string"))
 
 
-def _filed_twice(tokens: np.ndarray, bounds: np.ndarray, rule: PassageRule) -> Windows:
-    """All windows under their min-hash, followed by all of them under their exact signature."""
+def _counted_keys(texts: list[bytes], rule: PassageRule) -> np.ndarray:
+    """The signatures of all windows and the fingerprints of all passages."""
+    tokens, bounds = Words.of(texts, BETWEEN_SPACES).ngrams(rule.shingle_words)
     windows = compact_windows(tokens, bounds, rule.length, rule.hashes)
-    return Windows.joined([windows, windows._replace(signature=windows.exact_signatures(tokens, rule.length))])
+    return np.concatenate([windows.signature, fingerprints(tokens, bounds, rule.length).fingerprint])
 
 
 def _repeated_windows(
     doc_ids: pa.ChunkedArray, texts: list[bytes], frequencies: Frequencies, rule: PassageRule
 ) -> pa.Table:
-    """The windows whose signature occurs again, placed within their text in words, and with the bytes they cover."""
+    """The windows whose signature occurs again, and the stretches, which alone have a ``min_hash`` and ``passages``.
+
+    Both are placed within their text in words, and with the bytes they cover. A stretch is widened by half a passage
+    either way, so that the passages around a changed word are verified along with the exact ones beside them.
+    """
     words = Words.of(texts, BETWEEN_SPACES)
     tokens, bounds = words.ngrams(rule.shingle_words)
-    windows = _filed_twice(tokens, bounds, rule)
-    repeated = frequencies.of(windows.signature) > 1
-    windows = windows.where(repeated)
-    text = np.searchsorted(bounds, windows.first, side="right") - 1
-    first, last = windows.first - bounds[text], windows.last - bounds[text]
-    places = {
-        "votes": np.repeat([1, rule.votes], len(repeated) // 2)[repeated],
-        "centre": windows.centres(tokens, rule.length) - bounds[text],
-        "first": first,
-        "last": last,
-        "from_byte": words.starts[words.bounds[text] + first] - words.text_starts[text],
-        "to_byte": words.ends[words.bounds[text] + last + rule.passage_words - 1] - words.text_starts[text],
-    }
-    places = {name: values.astype(np.int32) for name, values in places.items()}
-    return pa.table({"signature": windows.signature.view(np.int64), "doc_id": doc_ids.take(text), **places})
 
+    def placed(signature: np.ndarray, centre: np.ndarray, first: np.ndarray, last: np.ndarray, **more: Any) -> pa.Table:
+        text = np.searchsorted(bounds, centre, side="right") - 1
+        first = np.maximum(first - bounds[text], 0)
+        last = np.minimum(last, bounds[text + 1] - rule.length) - bounds[text]
+        from_byte = words.starts[words.bounds[text] + first] - words.text_starts[text]
+        to_byte = words.ends[words.bounds[text] + last + rule.passage_words - 1] - words.text_starts[text]
+        place = dict(zip(_PLACE, (centre - bounds[text], first, last, from_byte, to_byte), strict=True))
+        return pa.table({"signature": signature.view(np.int64), "doc_id": doc_ids.take(text), **place, **more})
+
+    windows = compact_windows(tokens, bounds, rule.length, rule.hashes)
+    repeated = windows.where(frequencies.of(windows.signature) > 1)
+    by_min_hash = placed(repeated.signature, repeated.centres(tokens, rule.length), repeated.first, repeated.last)
+
+    starts, prints = _repeated_passages(fingerprints(tokens, bounds, rule.length), frequencies)
+    edges, min_hashes = _stretches(starts, windows)
+    first, last, margin = starts[edges[:-1]], starts[edges[1:] - 1], (rule.passage_words + 1) // 2
+    stretches = placed(
+        np.add.reduceat(prints, edges[:-1]),
+        first,
+        first - margin,
+        last + margin,
+        min_hash=min_hashes.view(np.int64),
+        passages=to_lists(prints.view(np.int64), edges),
+    )
+    return pa.concat_tables([by_min_hash, stretches], promote_options="default").cast(_WINDOWS)
+
+
+def _repeated_passages(passages: Passages, frequencies: Frequencies) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and fingerprints of the passages that occur again, each only where its text first has it."""
+    repeated = np.flatnonzero(frequencies.of(passages.fingerprint) > 1)
+    within_text = passages.fingerprint[repeated] + passages.text[repeated].view(np.uint64)
+    chosen = repeated[np.sort(np.unique(within_text, return_index=True)[1])]
+    return passages.start[chosen], passages.fingerprint[chosen]
+
+
+def _stretches(starts: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of the runs of consecutive starts within a window of the first hash function, and its signature."""
+    window = np.searchsorted(np.maximum.accumulate(windows.last), starts)
+    opening = np.flatnonzero(opens_run(window) | opens_run(starts - np.arange(len(starts))))
+    return np.append(opening, len(starts)), windows.signature[window[opening]]
 
-def _matches(windows: DataFrame) -> DataFrame:
-    """The starts from ``first`` to ``last`` whose passage shares a min-hash with the source's, ``shift`` words on."""
-    place = F.struct("doc_id", "centre", "first", "last", "from_byte", "to_byte")
-    firsts = windows.groupBy("signature").agg(F.min(place).alias("source"), F.max("doc_id").alias("latest"))
-    sources = stage(firsts.where(F.col("source.doc_id") < F.col("latest")).drop("latest"))
+
+def _sources(windows: DataFrame) -> DataFrame:
+    """The places that the windows of each ``signature`` are matched with, if a later document has one of them."""
+    is_earlier, is_stretch = F.col("source.doc_id") < F.col("latest"), F.col("min_hash").isNotNull()
+    first = F.min(F.struct("doc_id", *_PLACE, "passages"))
+    firsts = windows.groupBy("signature", "min_hash").agg(
+        first.dropFields("passages").alias("source"),
+        first["passages"].alias("passages"),
+        F.max("doc_id").alias("latest"),
+    )
+    firsts = stage(firsts.where(is_earlier | is_stretch))
+    of_stretches = _first_occurrences(firsts.where(is_stretch)).where(is_earlier).select("signature", "source")
+    return firsts.where(~is_stretch).select("signature", "source").union(stage(of_stretches.distinct()))
+
+
+def _first_occurrences(stretches: DataFrame) -> DataFrame:
+    """For each of these different stretches, every ``source`` that is the first to have one of its passages.
+
+    Equal passages have equal min-hashes, so a stretch that is alone under its min-hash need not be taken apart.
+    """
+    rivals = stretches.groupBy("min_hash").agg((F.count("*") > 1).alias("has_rivals"))
+    compared = F.when(F.col("has_rivals"), F.col("passages")).otherwise(F.slice("passages", 1, 1))
+    passages = stretches.join(rivals.hint("merge"), "min_hash").select(
+        "signature", "source", "latest", F.posexplode(compared).alias("at", "passage")
+    )
+
+    def moved(words: Column) -> Column:
+        return F.col("source").withField("centre", F.col("source.centre") + words)
+
+    firsts = passages.groupBy("passage").agg(F.min(moved(F.col("at"))).alias("source"))
+    return passages.drop("source").join(firsts.hint("merge"), "passage").withColumn("source", moved(-F.col("at")))
+
+
+def _matches(windows: DataFrame, votes: int) -> DataFrame:
+    """The starts from ``first`` to ``last`` whose passage shares a min-hash with the source's, ``shift`` words on.
+
+    A window's match has one vote, and that of a stretch all the ``votes`` needed.
+    """
     shift = F.col("source.centre") - F.col("centre")
-    matches = windows.join(sources, "signature").select(
+    voting = windows.withColumn("votes", F.when(F.col("min_hash").isNull(), 1).otherwise(votes))
+    matches = voting.join(_sources(windows), "signature").select(
         "doc_id",
         "votes",
         F.col("source.doc_id").alias("source_id"),
@@ -216,6 +290,12 @@ def _repeated_words(words: Words, candidates: list[dict[str, Any]], rule: Passag
             covered[first:end] = shared[in_both] = True
             shared_with.append((candidate["source_id"], in_both))
 
+    # Repetitive text has a passage in more places than one alignment reaches.
+    text, _, prints = fingerprints(tokens, bounds, rule.length)
+    quoted = positions_in(np.sort(prints[text > 0]), prints[text == 0]) >= 0
+    for first, end in true_runs(quoted) + [0, rule.length - 1]:
+        covered[first:end] = shared[first:end] = True
+
     removed = np.zeros(words.counts[0], bool)
     for start, end in true_runs(covered):
         first, last = start + np.flatnonzero(shared[start:end])[[0, -1]]

@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         # On tiny tables, recording the call site of every expression takes longer than the rows do.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # So does compiling generated code, unless it is kept and its classes are looked up locally.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

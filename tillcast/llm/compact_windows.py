@@ -48,6 +48,10 @@ class Windows(NamedTuple):
         """Some of the windows."""
         return self._make(values[mask] for values in self)
 
+    def reduced(self, operation: np.ufunc, by_start: np.ndarray) -> np.ndarray:
+        """Combine the values at each window's starts."""
+        return operation.reduceat(by_start, _interleaved(self.first, self.last + 1))[::2]
+
     def centres(self, tokens: np.ndarray, length: int) -> np.ndarray:
         """Where each window first has its token."""
         if not len(self.first):

@@ -121,7 +121,7 @@ def _counted_keys(texts: list[bytes], rule: PassageRule) -> np.ndarray:
 def _repeated_windows(
     doc_ids: pa.ChunkedArray, texts: list[bytes], frequencies: Frequencies, rule: PassageRule
 ) -> pa.Table:
-    """The windows whose signature occurs again, and the stretches, which alone have a ``min_hash`` and ``passages``.
+    """The windows that are worth joining, and the stretches, which alone have a ``min_hash`` and ``passages``.
 
     Both are placed within their text in words, and with the bytes they cover. A stretch is widened by half a passage
     either way, so that the passages around a changed word are verified along with the exact ones beside them.
@@ -139,10 +139,12 @@ def _repeated_windows(
         return pa.table({"signature": signature.view(np.int64), "doc_id": doc_ids.take(text), **place, **more})
 
     windows = compact_windows(tokens, bounds, rule.length, rule.hashes)
-    repeated = windows.where(frequencies.of(windows.signature) > 1)
-    by_min_hash = placed(repeated.signature, repeated.centres(tokens, rule.length), repeated.first, repeated.last)
+    passages, copies = fingerprints(tokens, bounds, rule.length), np.zeros(len(tokens), np.int32)
+    copies[passages.start] = frequencies.of(passages.fingerprint)
+    joined = _worth_joining(windows, frequencies.of(windows.signature), copies, rule.votes)
+    by_min_hash = placed(joined.signature, joined.centres(tokens, rule.length), joined.first, joined.last)
 
-    starts, prints = _repeated_passages(fingerprints(tokens, bounds, rule.length), frequencies)
+    starts, prints = _repeated_passages(passages, copies)
     edges, min_hashes = _stretches(starts, windows)
     first, last, margin = starts[edges[:-1]], starts[edges[1:] - 1], (rule.passage_words + 1) // 2
     stretches = placed(
@@ -156,9 +158,21 @@ def _repeated_windows(
     return pa.concat_tables([by_min_hash, stretches], promote_options="default").cast(_WINDOWS)
 
 
-def _repeated_passages(passages: Passages, frequencies: Frequencies) -> tuple[np.ndarray, np.ndarray]:
+def _worth_joining(windows: Windows, occurrences: np.ndarray, copies: np.ndarray, votes: int) -> Windows:
+    """The windows that can lead to a near repeat, given how often each signature and each start's passage occurs.
+
+    A signature that occurs no more often than each passage of its window leads only to exact copies, which the
+    stretches find. And a passage can get no more votes than it has signatures that occur again.
+    """
+    repeated, occurrences = windows.where(occurrences > 1), occurrences[occurrences > 1]
+    opened, closed = (np.bincount(at, minlength=len(copies)) for at in (repeated.first, repeated.last + 1))
+    most_votes = repeated.reduced(np.maximum, np.cumsum(opened - closed))
+    return repeated.where((occurrences > repeated.reduced(np.minimum, copies)) & (most_votes >= votes))
+
+
+def _repeated_passages(passages: Passages, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and fingerprints of the passages that occur again, each only where its text first has it."""
-    repeated = np.flatnonzero(frequencies.of(passages.fingerprint) > 1)
+    repeated = np.flatnonzero(copies[passages.start] > 1)
     within_text = passages.fingerprint[repeated] + passages.text[repeated].view(np.uint64)
     chosen = repeated[np.sort(np.unique(within_text, return_index=True)[1])]
     return passages.start[chosen], passages.fingerprint[chosen]

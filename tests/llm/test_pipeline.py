@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tests.llm.corpora import made_up_text, with_changed_words, with_clashing_columns
@@ -33,14 +34,34 @@ def folder(tiny_data, tmp_path_factory):
     return str(path)
 
 
-def test_only_clean_documents_reach_the_shards_and_in_the_wanted_mix(spark, folder):
-    rows = corpus_pipeline.run(spark, folder).collect()
+@pytest.fixture(scope="module")
+def rows(spark, folder):
+    return corpus_pipeline.run(spark, folder).collect()
+
+
+def test_only_clean_documents_reach_the_shards_and_in_the_wanted_mix(rows):
     draws = Counter(row.doc_id for row in rows)
     assert set(draws) <= set(range(60)) and max(draws.values()) == 2
     assert Counter(row.source for row in rows) == {"a": 40, "b": 17, "c": 33}
     assert len({(row.doc_id, row.shard) for row in rows}) == len(draws) == 57
 
 
+def test_losing_all_that_executors_hold_before_every_write_changes_nothing(spark, folder, rows, monkeypatch):
+    context, write, losses = spark.sparkContext._jsc, DataFrameWriter.parquet, []
+
+    def lose_and_write(writer, path, **options):
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd, True)
+        losses.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
+    assert Counter(corpus_pipeline.run(spark, folder).collect()) == Counter(rows)
+    assert len(losses) > len(corpus_pipeline.STAGES)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name):
     repeated = (3, made_up_text(30, 0), "en", "a", 1)

@@ -18,6 +18,7 @@ from tests.support import (
     read_arrow,
     run_sql,
     stop_before_finishing,
+    values,
     write_arrow,
     write_like,
 )
@@ -109,6 +110,33 @@ def test_a_late_return_moves_the_last_sale_back(spark, tiny_data, tmp_path):
         assert stream_latest_features(spark, str(tmp_path), f"{tmp_path}/out").first().days_since_last_sale == idle
 
 
+def test_stored_days_are_read_only_for_a_series_whose_last_sale_is_in_doubt(spark, tiny_data, tmp_path, monkeypatch):
+    schema, read_for, looked_up = read_arrow(tiny_data, "till_lines").schema, StoredTable.read_for, set()
+
+    def recording(table, rows):
+        found = read_for(table, rows)
+        if "line_count" in found.columns:
+            looked_up.update(values(found, "item_no"))
+        return found
+
+    def deliver(name, lines):
+        records = [dict(zip(("item_no", "sale_date", "quantity"), line, strict=True), site_no=1) for line in lines]
+        write_arrow(tmp_path, "till_lines", pa.Table.from_pylist(records, schema), name)
+        return stream_latest_features(spark, str(tmp_path), f"{tmp_path}/out")
+
+    monkeypatch.setattr(StoredTable, "read_for", recording)
+    # From June 30 the features reach back to June 2.
+    history = [("2024-01-01", 1.0), ("2024-02-01", 1.0), ("2024-03-01", 2.0)]
+    history += [("2024-06-01", -3.0), ("2024-06-02", -3.0), ("2024-06-30", 0.0)]
+    deliver("history", [(item, *line) for item in range(1, 7) for line in history])
+    news = [(1, "2024-07-01", 0.0), (2, "2024-06-02", 4.0), (3, "2024-03-01", -2.0), (3, "2024-07-02", 5.0)]
+    news += [(4, "2024-06-01", 2.0), (5, "2024-06-01", 4.0), (6, "2024-03-01", -2.0), (7, "2024-01-01", 0.0)]
+    latest = deliver("news", news)
+    assert looked_up == {4, 5, 6}
+    assert values(latest, "days_since_last_sale", "item_no") == [122, 28, 0, 121, 29, 150, 1]
+    assert_same_rows(latest, run_sql("stream_latest_features", str(tmp_path)))
+
+
 def test_scores_are_appended_once(tiny_data, replay):
     scores = replay(stream_score_periods, "period_rows", "predictions")
     assert_same_rows(scores, run_sql("stream_score_periods", tiny_data))

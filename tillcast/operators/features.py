@@ -10,6 +10,7 @@ from tillcast.functions.moments import Moments, merge_moments, window_parts
 from tillcast.operators.daily import along_series, by_series, densify
 from tillcast.settings import HistorySpec
 
+DECIDING_DAYS = "deciding_days"
 IS_PROMO = "is_promo"
 PROMO_THRESHOLD = "q3"
 PROMO_QUANTILE = 0.75
@@ -70,23 +71,30 @@ def add_sales_features(panel: DataFrame, spec: HistorySpec, keys: Sequence[str]
 def last_day_features(days: DataFrame, spec: HistorySpec) -> DataFrame:
     """The history features and idle days of each series' last day, from its collapsed days.
 
-    Only the days that the features reach are made gap-free. The observed day before them is moved up to just outside
-    that reach, where it shows that the series was already running but adds to no feature.
+    They follow from a bounded number of days, which ``deciding_days`` lists: the first, the last with a sale, and those
+    that the features reach. Only the latter are made gap-free. The day before them is moved up to just outside that
+    reach, where it shows that the series was already running but adds to no feature.
     """
     whole = along_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_day, last_day = F.min(DAY).over(whole), F.max(DAY).over(whole)
-    last_sale = F.coalesce(F.max(F.when(F.col(QUANTITY) > 0, F.col(DAY))).over(whole), F.date_sub(first_day, 1))
+    day, first_day, last_day, last_sale = map(F.col, (DAY, "_first_day", "_last_day", "_last_sale"))
+    spanned = by_series(days.select(*SERIES, DAY, QUANTITY)).withColumns(
+        {
+            "_first_day": F.min(day).over(whole),
+            "_last_day": F.max(day).over(whole),
+            "_last_sale": F.max(F.when(F.col(QUANTITY) > 0, day)).over(whole),
+        }
+    )
     out_of_reach = F.date_sub(last_day, spec.depth + 1)
-    marked = by_series(days.select(*SERIES, DAY, QUANTITY)).withColumns(
+    marked = spanned.where((day > out_of_reach) | (day == first_day) | (day == last_sale)).withColumns(
         {
-            "_is_needed": F.coalesce(F.lead(DAY).over(along_series()), DAY) > out_of_reach,
-            "_last_day": last_day,
-            IDLE: F.datediff(last_day, last_sale),
-            DAY: F.greatest(DAY, out_of_reach),
+            "_is_needed": F.coalesce(F.lead(day).over(along_series()), day) > out_of_reach,
+            DECIDING_DAYS: F.when(day == last_day, F.collect_list(F.struct(DAY, QUANTITY)).over(whole)),
+            IDLE: F.datediff(last_day, F.coalesce(last_sale, F.date_sub(first_day, 1))),
+            DAY: F.greatest(day, out_of_reach),
         }
     )
     tail = add_daily_history(densify(marked.where("_is_needed")), spec)
-    return tail.where(F.col(DAY) == F.col("_last_day")).select(*SERIES, DAY, QUANTITY, *spec.columns, IDLE)
+    return tail.where(day == last_day).select(*SERIES, DAY, QUANTITY, *spec.columns, IDLE, DECIDING_DAYS)
 
 
 def _add_history(

@@ -1,33 +1,64 @@
 """A stream that keeps each series' newest daily features current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillcast.columns import DAY, SERIES
+from tillcast.columns import DAY, QUANTITY, SERIES
 from tillcast.operators.cleaning import usable_lines
-from tillcast.operators.features import last_day_features
+from tillcast.operators.daily import by_series
+from tillcast.operators.features import DECIDING_DAYS, last_day_features
 from tillcast.operators.totals import RunningTotals
-from tillcast.runtime import new_folder
+from tillcast.runtime import checkpoint, new_folder
 from tillcast.settings import HistorySpec
 from tillcast.sources.stored_table import Layout, StoredTable
 from tillcast.sources.tables import LINES
 from tillcast.streaming.feeds import Pace, open_feed, run_batches
 
+_HISTORY = HistorySpec()
+
 
 def stream_latest_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the lag, rolling and days-since-sale features of each series' last day current, ready for scoring.
 
-    A late return can cancel the last sale and so bring back any earlier one. The stream therefore stores all daily
-    totals by series, and reads back only those of the series that a batch has lines for.
+    A series' row also stores the few days that decide its features, so a batch reads one row per series that it has
+    lines for. A late return can cancel the last sale and so bring back any earlier one. All daily totals are therefore
+    stored too, but read only for a series that gets late lines and is left without a recent sale.
     """
     root, totals = output_dir or new_folder(spark), RunningTotals((*SERIES, DAY))
     days = StoredTable(spark, f"{root}/daily_totals", totals.layout(lookup_keys=SERIES))
-    latest = StoredTable(spark, f"{root}/latest_features", Layout(SERIES))
+    latest = StoredTable(spark, f"{root}/latest_features", Layout(SERIES, lookup_keys=SERIES))
 
     def apply(lines: DataFrame, batch: int) -> None:
-        days.add(batch, totals.of_lines(lines, batch))
-        latest.add(batch, last_day_features(days.read() if batch == 0 else days.read_for(lines), HistorySpec()))
+        arrived = checkpoint(totals.of_lines(lines, batch))
+        days.add(batch, arrived)
+        if not latest.has_load(batch):
+            current = _current_days(arrived, latest.read_for(arrived), days) if latest.delta_count else arrived
+            latest.add(batch, last_day_features(current, _HISTORY))
 
     run_batches(usable_lines(open_feed(spark, data_dir, LINES, pace)), root, pace, apply)
-    return latest.read()
+    return latest.read().drop(DECIDING_DAYS)
+
+
+def _current_days(arrived: DataFrame, features: DataFrame, all_days: StoredTable) -> DataFrame:
+    """A batch's daily totals added to the deciding days of its series, or all days of a series that is in doubt.
+
+    The deciding days are complete as far back as the features reach. So a sale among those is certain, and no older
+    day can matter. Without one, the stored last sale still holds unless the batch has lines for a day already covered.
+    """
+    kept = features.select(*SERIES, F.inline(DECIDING_DAYS), F.col(DAY).alias("stored_until"))
+    new = arrived.select(*SERIES, DAY, QUANTITY, F.col(DAY).alias("arrived_for"))
+    merged = (
+        by_series(kept.unionByName(new, allowMissingColumns=True))
+        .groupBy(*SERIES, DAY)
+        .agg(F.sum(QUANTITY).alias(QUANTITY), *[F.max(name).alias(name) for name in ("stored_until", "arrived_for")])
+    )
+    series = Window.partitionBy(*SERIES)
+    stored_until = F.max("stored_until").over(series)
+    last_sale = F.max(F.when(F.col(QUANTITY) > 0, F.col(DAY))).over(series)
+    has_late_lines = (F.min("arrived_for").over(series) <= stored_until).eqNullSafe(True)
+    sold_recently = (F.datediff(stored_until, last_sale) <= _HISTORY.depth).eqNullSafe(True)
+    judged = checkpoint(merged.select(*SERIES, DAY, QUANTITY, (has_late_lines & ~sold_recently).alias("in_doubt")))
+    settled, in_doubt = judged.where("NOT in_doubt").drop("in_doubt"), judged.where("in_doubt")
+    return settled if in_doubt.isEmpty() else settled.union(all_days.read_for(in_doubt).select(settled.columns))

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,6 +15,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
+from tillcast.llm import crowds
 from tillcast.llm.arrays import bounds_of
 from tillcast.llm.compact_windows import compact_windows
 from tillcast.llm.passages import PassageRule, cut_repeated_passages
@@ -93,6 +95,34 @@ def test_earlier_fragments_and_loose_variants_do_not_hide_an_exact_repeat(spark)
     assert all(row.n_removed_words == 80 and row.doc_id - 10 in row.source_ids for row in found[-10:])
 
 
+def with_word_changed(text, position):
+    return " ".join("changed" if at == position else word for at, word in enumerate(text.split(" ")))
+
+
+@pytest.mark.parametrize("part_windows", [crowds.PART_WINDOWS, 1])
+def test_earlier_fragments_and_loose_variants_do_not_hide_a_near_repeat(spark, monkeypatch, part_windows):
+    monkeypatch.setattr(crowds, "PART_WINDOWS", part_windows)
+    # The fragments and the altered copies are made up for the test.
+    passages = [made_up_text(80, seed) for seed in range(10)]
+    decoys = [" ".join(text.split()[start : start + 30]) for text in passages for start in (0, 25, 50)]
+    decoys += [with_changed_words(text, 10, seed) for seed, text in enumerate(passages)]
+    copies = [with_word_changed(text, 40) for text in passages]
+    texts = [around(text, seed) for seed, text in enumerate([*decoys, *passages, *copies])]
+    found = sorted(cut_repeated_passages(documents_of(spark, texts)).collect())
+    assert [(row.n_removed_words, row.doc_id - 10 in row.source_ids) for row in found[-10:]] == [(80, True)] * 10
+
+
+def test_a_near_repeat_is_cut_each_time_a_text_has_it(spark):
+    # The fragments and the altered copy are made up for the test.
+    passage = made_up_text(300, 0)
+    copy = passage
+    for position in range(25, 300, 50):
+        copy = with_word_changed(copy, position)
+    decoys = [" ".join(passage.split()[start : start + 30]) for start in range(0, 300, 25)]
+    texts = [around(text, seed) for seed, text in enumerate([*decoys, passage, f"{around(copy, 90)} {copy}"])]
+    assert max(cut_repeated_passages(documents_of(spark, texts)).collect()).n_removed_words == 600
+
+
 def test_no_exact_repeat_stays_among_overlapping_excerpts_and_repetitive_text(spark):
     generator, texts = random.Random(0), []
     originals = [made_up_words(200, seed) for seed in range(8)]
@@ -126,6 +156,18 @@ def test_near_repeats_agree_with_brute_force(spark):
     assert cut >= 0.95 * sum(map(len, expected)) > 1000
 
 
+def test_every_near_repeat_in_a_crowd_of_variants_is_cut(spark):
+    # The altered copies are made up for the test. The loosest come first.
+    original, rule = made_up_text(80, 0), PassageRule()
+    texts = [with_changed_words(original, 6 - seed // 5, seed) for seed in range(30)]
+    expected, found = repeated_words_by_brute_force(texts, rule), cut_repeated_passages(documents_of(spark, texts))
+    assert sum(len(words) >= 50 for words in expected) > 5
+    for doc_id, row in by_id(found).items():
+        passages = [set(range(start, start + 50)) for start in expected[doc_id]]
+        long_enough = set().union(*(passage for passage in passages if passage <= expected[doc_id]))
+        assert long_enough <= removed_words(texts[doc_id], row)
+
+
 def test_odd_rows_have_defined_results(spark):
     text, own, long_text = made_up_text(60, 0), made_up_text(60, 1), made_up_text(100_000, 2)
     rows = [

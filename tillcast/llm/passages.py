@@ -1,15 +1,15 @@
 """Substring deduplication: cut passages that nearly repeat a passage of an earlier document.
 
-Tokens are word shingles. Compact windows give the min-hashes of every passage under several hash functions. A window
-is joined with the corpus' first window of the same signature, so a passage that a million documents share makes a
-million matches and not their square. The matches are intervals of passage starts on one alignment of two documents.
-Where intervals of enough hash functions overlap, the aligned passages are verified by their exact Jaccard similarity.
-
-Earlier fragments or looser variants of a passage can draw away its min-hashes, so a signature's later windows are also
-compared with each other, without pairing them. The windows of the first hash function are trimmed to *stretches* of
-passages that occur again. Equal stretches take part once, and those that differ under one signature are joined passage
-by passage. Every exact repeat thus meets its first occurrence, whatever else the corpus holds. Nothing is cut without
-verification, but as with any min-hash search a repeat that is only similar can be missed.
+Tokens are word shingles. Compact windows give the min-hashes of every passage under several hash functions, and a
+window is joined with all the earlier ones of its signature. The matches are intervals of passage starts on one
+alignment of two documents. Where intervals of enough hash functions overlap, the aligned passages are verified by their
+exact Jaccard similarity. The windows of a signature that has more than two are verified as they are joined (see
+``crowds``), so fragments and looser variants cannot hide a source, and only the sources that are needed become matches.
+
+Exact repeats take a shorter way. The windows of the first hash function are trimmed to *stretches* of passages that
+occur again. Equal stretches take part once, and those that differ under one signature are joined passage by passage.
+Every exact repeat thus meets its first occurrence. Nothing is cut without verification, but as with any min-hash search
+a repeat that is only similar is missed if too few of its min-hashes agree with its source's.
 """
 
 from collections.abc import Iterator
@@ -24,21 +24,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillcast.errors import require_count, require_share
-from tillcast.llm.arrays import opens_run, positions_in, to_lists, true_runs
+from tillcast.llm.arrays import opens_run, positions_in, ranges, to_lists, true_runs
 from tillcast.llm.compact_windows import Passages, Windows, compact_windows, fingerprints
+from tillcast.llm.crowds import MEMBER, PLACE, jaccard, packed, pair_crowds, representatives, span_hashes
 from tillcast.llm.documents import ids_and_texts
 from tillcast.llm.frequencies import Frequencies, map_with_frequencies
 from tillcast.llm.words import BETWEEN_SPACES, Words
 from tillcast.runtime import stage
 
-_PLACE = ("centre", "first", "last", "from_byte", "to_byte")
 _WINDOWS = pa.schema(
     {
         "signature": pa.int64(),
         "doc_id": pa.int64(),
-        **dict.fromkeys(_PLACE, pa.int32()),
+        **dict.fromkeys(PLACE, pa.int32()),
         "min_hash": pa.int64(),
         "passages": pa.list_(pa.int64()),
+        "members": pa.list_(MEMBER),
+        "tokens": pa.binary(),
     }
 )
 _CUT = pa.schema(
@@ -98,7 +100,7 @@ def cut_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule(
         lambda doc_ids, texts, frequencies: _repeated_windows(doc_ids, texts, frequencies, rule),
         from_arrow_schema(_WINDOWS),
     )
-    runs = stage(_voted_runs(_matches(stage(windows), rule.votes), rule.votes))
+    runs = stage(_voted_runs(_matches(stage(windows), rule), rule.votes))
     encoded = documents.withColumn("text", F.col("text").cast("binary"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +126,8 @@ def _repeated_windows(
     """The windows that are worth joining, and the stretches, which alone have a ``min_hash`` and ``passages``.
 
     Both are placed within their text in words, and with the bytes they cover. A stretch is widened by half a passage
-    either way, so that the passages around a changed word are verified along with the exact ones beside them.
+    either way, so that the passages around a changed word are verified along with the exact ones beside them. The
+    windows of crowded signatures are packed into rows of ``members`` and ``tokens``, which have no ``signature``.
     """
     words = Words.of(texts, BETWEEN_SPACES)
     tokens, bounds = words.ngrams(rule.shingle_words)
@@ -135,16 +138,27 @@ def _repeated_windows(
         last = np.minimum(last, bounds[text + 1] - rule.length) - bounds[text]
         from_byte = words.starts[words.bounds[text] + first] - words.text_starts[text]
         to_byte = words.ends[words.bounds[text] + last + rule.passage_words - 1] - words.text_starts[text]
-        place = dict(zip(_PLACE, (centre - bounds[text], first, last, from_byte, to_byte), strict=True))
+        place = dict(zip(PLACE, (centre - bounds[text], first, last, from_byte, to_byte), strict=True))
         return pa.table({"signature": signature.view(np.int64), "doc_id": doc_ids.take(text), **place, **more})
 
     windows = compact_windows(tokens, bounds, rule.length, rule.hashes)
     passages, copies = fingerprints(tokens, bounds, rule.length), np.zeros(len(tokens), np.int32)
     copies[passages.start] = frequencies.of(passages.fingerprint)
-    joined = _worth_joining(windows, frequencies.of(windows.signature), copies, rule.votes)
-    by_min_hash = placed(joined.signature, joined.centres(tokens, rule.length), joined.first, joined.last)
-
     starts, prints = _repeated_passages(passages, copies)
+    # One window of repetitive text can hold many copies of a passage, so their number says nothing about the others.
+    first_copies = np.zeros_like(copies)
+    first_copies[starts] = copies[starts]
+    joined = _worth_joining(windows, frequencies.of(windows.signature), first_copies, rule.votes)
+    is_crowded = frequencies.of(joined.signature) > 2
+    paired = joined.where(~is_crowded)
+    by_min_hash = placed(paired.signature, paired.centres(tokens, rule.length), paired.first, paired.last)
+
+    token_ids = np.repeat(doc_ids.to_numpy(), np.diff(bounds))
+    crowded, centres, contents = representatives(joined.where(is_crowded), tokens, token_ids, rule.length)
+    facts = {"content": contents.view(np.int64), "occurrences": frequencies.of(crowded.signature)}
+    members = placed(crowded.signature, centres, crowded.first, crowded.last, **facts)
+    crowds = packed(members, crowded.first, crowded.last + rule.length, tokens)
+
     edges, min_hashes = _stretches(starts, windows)
     first, last, margin = starts[edges[:-1]], starts[edges[1:] - 1], (rule.passage_words + 1) // 2
     stretches = placed(
@@ -155,7 +169,7 @@ def _repeated_windows(
         min_hash=min_hashes.view(np.int64),
         passages=to_lists(prints.view(np.int64), edges),
     )
-    return pa.concat_tables([by_min_hash, stretches], promote_options="default").cast(_WINDOWS)
+    return pa.concat_tables([by_min_hash, stretches, crowds], promote_options="default").cast(_WINDOWS)
 
 
 def _worth_joining(windows: Windows, occurrences: np.ndarray, copies: np.ndarray, votes: int) -> Windows:
@@ -186,9 +200,12 @@ def _stretches(starts: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.nda
 
 
 def _sources(windows: DataFrame) -> DataFrame:
-    """The places that the windows of each ``signature`` are matched with, if a later document has one of them."""
+    """The places that the windows of each ``signature`` are matched with, if a later document has one of them.
+
+    Apart from stretches, a signature has at most two windows here, so the first is the only possible source.
+    """
     is_earlier, is_stretch = F.col("source.doc_id") < F.col("latest"), F.col("min_hash").isNotNull()
-    first = F.min(F.struct("doc_id", *_PLACE, "passages"))
+    first = F.min(F.struct("doc_id", *PLACE, "passages"))
     firsts = windows.groupBy("signature", "min_hash").agg(
         first.dropFields("passages").alias("source"),
         first["passages"].alias("passages"),
@@ -217,14 +234,18 @@ def _first_occurrences(stretches: DataFrame) -> DataFrame:
     return passages.drop("source").join(firsts.hint("merge"), "passage").withColumn("source", moved(-F.col("at")))
 
 
-def _matches(windows: DataFrame, votes: int) -> DataFrame:
+def _matches(rows: DataFrame, rule: PassageRule) -> DataFrame:
     """The starts from ``first`` to ``last`` whose passage shares a min-hash with the source's, ``shift`` words on.
 
-    A window's match has one vote, and that of a stretch all the ``votes`` needed.
+    A window's match has one vote. That of a stretch, or a verified one from a crowd, has all the ``votes`` needed.
     """
     shift = F.col("source.centre") - F.col("centre")
-    voting = windows.withColumn("votes", F.when(F.col("min_hash").isNull(), 1).otherwise(votes))
-    matches = voting.join(_sources(windows), "signature").select(
+    windows = rows.where(F.col("signature").isNotNull()).drop("members", "tokens")
+    verified = stage(pair_crowds(rows.where(F.col("signature").isNull()), rule.length, rule.threshold))
+    verified = verified.withColumn("votes", F.lit(rule.votes))
+    voting = windows.withColumn("votes", F.when(F.col("min_hash").isNull(), 1).otherwise(rule.votes))
+    pairs = voting.join(_sources(windows), "signature").select(verified.columns).union(verified)
+    matches = pairs.select(
         "doc_id",
         "votes",
         F.col("source.doc_id").alias("source_id"),
@@ -295,10 +316,12 @@ def _repeated_words(words: Words, candidates: list[dict[str, Any]], rule: Passag
     tokens, bounds = words.ngrams(rule.shingle_words)
     own, *excerpts = np.split(tokens, bounds[1:-1])
     covered, shared, shared_with = np.zeros(len(own), bool), np.zeros(len(own), bool), []
+    verified = np.zeros(max(len(own) - rule.length + 1, 0), bool)
     for candidate, excerpt in zip(candidates, excerpts, strict=True):
         start = candidate["start"]
         theirs = excerpt[start - candidate["excerpt_start"] :]
         similar = _similar_passages(own[start : candidate["end"] + rule.length - 1], theirs, rule)
+        verified[start : start + len(similar)] |= similar
         for first, end in start + true_runs(similar) + [0, rule.length - 1]:
             in_both = first + np.flatnonzero(positions_in(np.sort(excerpt), own[first:end]) >= 0)
             covered[first:end] = shared[in_both] = True
@@ -309,6 +332,8 @@ def _repeated_words(words: Words, candidates: list[dict[str, Any]], rule: Passag
     quoted = positions_in(np.sort(prints[text > 0]), prints[text == 0]) >= 0
     for first, end in true_runs(quoted) + [0, rule.length - 1]:
         covered[first:end] = shared[first:end] = True
+    twins, originals = _twins(own, verified & ~quoted, ~verified & ~quoted, rule.length)
+    covered[twins] = shared[twins[shared[originals]]] = True
 
     removed = np.zeros(words.counts[0], bool)
     for start, end in true_runs(covered):
@@ -318,6 +343,19 @@ def _repeated_words(words: Words, candidates: list[dict[str, Any]], rule: Passag
     return removed, sorted({source_id for source_id, places in shared_with if removed[places].any()})
 
 
+def _twins(tokens: np.ndarray, found: np.ndarray, others: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The token places of those ``others`` that equal a ``found`` passage of the text, and the same places in that."""
+    found, others = np.flatnonzero(found), np.flatnonzero(others)
+    if not (len(found) and len(others)):
+        return found[:0], found[:0]
+    starts = np.append(found, others)
+    known, wanted = np.split(span_hashes(tokens, starts, starts + length), [len(found)])
+    order = np.argsort(known)
+    at = positions_in(known[order], wanted)
+    sizes = np.full((at >= 0).sum(), length)
+    return ranges(others[at >= 0], sizes), ranges(found[order[at[at >= 0]]], sizes)
+
+
 def _similar_passages(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> np.ndarray:
     """For each start, whether the passages there in two aligned token sequences reach the threshold."""
     size = min(len(ours), len(theirs))
@@ -329,11 +367,5 @@ def _similar_passages(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) -
     for offset in range(0, len(unequal), _PASSAGES_AT_A_TIME):
         starts = unequal[offset : offset + _PASSAGES_AT_A_TIME]
         one, other = (sliding_window_view(tokens, rule.length)[starts] for tokens in (ours, theirs))
-        union = _distinct_per_row(np.hstack([one, other]))
-        similar[starts] = (_distinct_per_row(one) + _distinct_per_row(other) - union) / union >= rule.threshold
+        similar[starts] = jaccard(one, other) >= rule.threshold
     return similar
-
-
-def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)

@@ -1,13 +1,16 @@
 """The corpus jobs on a data folder: against SQL where it can state the result, else against held-out labels."""
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpora import made_up_text, words_of
 from tests.support import assert_same_rows, copy_tables, read_arrow, run_sql, write_arrow
 from tillcast.cli import DEFAULT_SETTINGS, main
 from tillcast.jobs import jobs_of
 from tillcast.llm import jobs
+from tillcast.llm.mixing import in_turn, plan_mix
 from tillcast.sources.outputs import latest
 from tillcast.sources.tables import read_table
 
@@ -31,6 +34,21 @@ def test_each_source_is_taken_to_within_half_a_document_of_its_target(spark, sma
         assert abs(taken - target) <= longest / 2 and within_two_epochs
 
 
+def test_the_words_taken_are_those_of_the_rows_drawn_into_the_shards(spark, tmp_path):
+    rows = [(doc_id, made_up_text(100 + doc_id, doc_id), ("web", "books", None)[doc_id % 3]) for doc_id in range(60)]
+    rows += [rows[0], rows[0], (None, "no id", "web"), (60, None, "web"), (61, "", None)]
+    write_arrow(tmp_path, "documents", pa.table(list(zip(*rows, strict=True)), ["doc_id", "text", "source"]))
+    mixed = jobs.mix_sources(spark, str(tmp_path), f"{tmp_path}/out")
+    stored = read_table(spark, latest(spark, f"{tmp_path}/out").folder, "documents").collect()
+    tally = mixed.collect()
+    assert sum(row.taken for row in tally) == sum(len(words_of(row.text)) for row in stored) > 0
+    assert sorted(shard for row in tally for shard in row.shards) == sorted(row.shard for row in stored)
+
+    planned = plan_mix(jobs.read_documents(spark, str(tmp_path)), in_turn(jobs.SOURCE_WEIGHTS), jobs.MIX)
+    planned = planned.withColumns({"taken": F.col("size") * F.size("shards"), "shards": F.sort_array("shards")})
+    assert sorted(tally, key=str) == sorted(planned.select(mixed.columns).collect(), key=str)
+
+
 def test_shards_hold_every_document_once_and_match_their_manifest(spark, tiny_data, tmp_path):
     main(["shard_documents", tiny_data, "--output-dir", str(tmp_path), "--shards", "4", "--show", "0"], jobs_of(jobs))
     for name in DEFAULT_SETTINGS:

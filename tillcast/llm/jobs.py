@@ -10,7 +10,7 @@ from tillcast.llm.documents import with_id_in
 from tillcast.llm.embeddings import CosineRule, link_embeddings
 from tillcast.llm.jaccard import JaccardJoin, JaccardRule
 from tillcast.llm.lines import LineRule, drop_repeated_lines
-from tillcast.llm.mixing import MixSettings, in_turn, plan_mix
+from tillcast.llm.mixing import MixSettings, in_turn, tally_mix
 from tillcast.llm.passages import PassageRule, cut_repeated_passages
 from tillcast.llm.quality import ImportanceModel, resample
 from tillcast.llm.sharding import ShardTable, shard_rows
@@ -103,12 +103,24 @@ def fit_toxicity(spark: SparkSession, folder: str, training: ToxicityTraining =
 
 
 def mix_sources(
-    spark: SparkSession, data_dir: str, *, weights: Sequence[float] = SOURCE_WEIGHTS, settings: MixSettings = MIX
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    weights: Sequence[float] = SOURCE_WEIGHTS,
+    settings: MixSettings = MIX,
 ) -> DataFrame:
-    """Plan a mix of the sources, which take the weights in turn: the words taken of each document, and their shards."""
-    planned = plan_mix(read_documents(spark, data_dir), in_turn(weights), settings)
-    taken = F.col("size") * F.size("shards")
-    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "shards")
+    """Draw a mix of the sources, which take the weights in turn: the words taken of each document, and their shards.
+
+    With an ``output_dir``, the shuffled shards are stored there beside this result.
+    """
+    mix = read_documents(spark, data_dir), in_turn(weights), settings
+    columns = ["doc_id", "size", "source_size", "target", "taken", "source", "shards"]
+    if not output_dir:
+        return tally_mix(*mix).select(columns)
+    with publish(spark, output_dir) as output:
+        tally = tally_mix(*mix, store=lambda drawn: output.write_table("documents", drawn, partition_by=["shard"]))
+        return output.write_table("mix_sources", tally.select(columns))
 
 
 def dedup_passages(spark: SparkSession, data_dir: str, *, rule: PassageRule = PassageRule()) -> DataFrame:

@@ -31,6 +31,7 @@ MAX_SOURCES_TIMES_SHARDS = 2**24
 
 # NumPy draws from fewer than a billion items, so blocks grow once a mix would have more than this many.
 _MOST_BLOCKS = 9 * 10**8
+_PLANNED = ("doc_id", "source", "size", "source_size", "target")
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
@@ -67,8 +68,7 @@ def plan_mix(documents: DataFrame, weights: Weights, settings: MixSettings = Mix
     Documents without words and sources without a weight are never drawn. Repeated rows and rows with a null id count
     as documents of their own. Other columns are ignored, and an empty table stays empty.
     """
-    placed = _place(documents, F.struct("doc_id"), weights, settings)
-    return placed.select("row.doc_id", "source", "size", "source_size", "target", "shards")
+    return _place(documents, weights, settings).select(*_PLANNED, "shards")
 
 
 def mix_documents(
@@ -78,14 +78,33 @@ def mix_documents(
 
     If ``shard_column`` is given, it holds the shard and replaces any column of that name.
     """
-    placed = _place(documents, F.struct("*"), weights, settings)
-    draws = placed.select("row", "place", F.posexplode("shards").alias("epoch", "shard"))
-    shuffled = gather_shards(draws, settings.shards, "place", "epoch")
+    shuffled = _draw(_place(documents, weights, settings), settings)
     if shard_column:
         shuffled = shuffled.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
     return shuffled.select("row.*")
 
 
+def tally_mix(
+    documents: DataFrame,
+    weights: Weights,
+    settings: MixSettings = MixSettings(),
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Draw and shuffle the mix, and count what arrives: the rows of ``plan_mix`` with the words ``taken`` of each.
+
+    ``store`` may write the mix and return it as stored, which is then what is counted. It gets ``doc_id``, ``source``,
+    ``text`` and ``shard``, and as ``offset`` the words before the document in its source, which tell equal rows apart.
+    """
+    placed = _place(documents, weights, settings)
+    drawn = _draw(placed, settings).select("doc_id", "source", "row.text", "shard", "offset")
+    drawn = store(drawn) if store else drawn
+    counted = stage(drawn.select(F.struct("source", "offset", word_count("text").alias("size")).alias("key"), "shard"))
+    tally = counted.groupBy("key").agg(F.sum("key.size").alias("taken"), F.collect_list("shard").alias("shards"))
+    rows = placed.select(*_PLANNED, F.struct("source", "offset", "size").alias("key")).join(tally, "key", "left")
+    shards = F.coalesce(F.sort_array("shards"), F.array())
+    return rows.select(*_PLANNED, shards.alias("shards"), F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
 def capped_targets(sizes: np.ndarray, weights: np.ndarray, total: float, max_epochs: int) -> np.ndarray:
     """Share ``total`` by weight. What exceeds ``max_epochs`` times a source's size is shared among the others."""
     targets = np.where(weights > 0, max_epochs * sizes, 0).astype(float)
@@ -140,11 +159,18 @@ class _Plan:
         return F.arrow_udf(look_up, "array<int>")(ranks)
 
 
-def _place(documents: DataFrame, carried: Column, weights: Weights, settings: MixSettings) -> DataFrame:
-    """What is carried of each input row as ``row``, with its size, its source's plan and the shards that draw it."""
+def _draw(placed: DataFrame, settings: MixSettings) -> DataFrame:
+    """The placed rows once per draw, gathered by ``shard`` and shuffled within it."""
+    draws = placed.select("row", "doc_id", "source", "offset", "place", F.posexplode("shards").alias("epoch", "shard"))
+    return gather_shards(draws, settings.shards, "place", "epoch")
+
+
+def _place(documents: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:
+    """Each input row as ``row``, with its id, its size, its source's plan and the shards that draw it."""
     require_columns(documents, ("doc_id", "text", "source"), "the documents")
     sized = documents.select(
-        carried.alias("row"),
+        F.struct("*").alias("row"),
+        "doc_id",
         F.col("source").cast("string"),
         word_count("text").alias("size"),
         uniform(settings.seed, "doc_id", "text").alias("place"),

@@ -95,6 +95,31 @@ def test_a_large_group_of_near_copies_costs_few_verifications_and_none_twice(spa
     assert len(set(verified)) == len(verified) < 3 * len(texts)
 
 
+def test_exact_copies_store_no_shingles_and_keep_their_links(spark):
+    texts = [made_up_text(30 + seed, seed) for seed in range(5)]
+    rows = [*enumerate(texts * 4), (20, texts[0] + " more"), (1, texts[2])]
+    join = JaccardJoin.of(documents_of(spark, rows))
+    assert sorted(row.doc_id for row in join.sets.collect() if row.shared) == [0, 20]
+    expected = [(doc_id, 26 + doc_id % 5, (0, 1, 1, 3, 4)[doc_id % 5]) for doc_id in range(20)]
+    assert sorted(join.components().collect()) == sorted([*expected, (20, 27, 0), (1, 28, 1)])
+
+
+def test_near_misses_are_dropped_before_their_sets_are_fetched(spark, monkeypatch):
+    generator, lines = random.Random(0), [made_up_text(12, seed) for seed in range(24)]
+    texts = [" ".join(lines[at] for at in sorted(generator.sample(range(24), 16))) for _ in range(400)]
+    fetched, verify = [], JaccardJoin._verified
+
+    def counting(self, pairs):
+        fetched.append(pairs.count())
+        return verify(self, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    found = JaccardJoin.of(documents_of(spark, texts)).components().select("doc_id", "component_id")
+    _, links = similarities_by_brute_force(texts, JaccardRule())
+    assert links and dict(found.collect()) == components_of(range(len(texts)), links)
+    assert fetched[-1] < len(texts)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = made_up_text(100, 0)
     rows = [(3, text), (1, text + " x"), (1, text + " x"), (2, None), (4, None), (None, text)]

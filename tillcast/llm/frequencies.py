@@ -9,6 +9,7 @@ size, and a key that every document has still costs only one entry per block.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tillcast.runtime import partitions_for
 BLOCK_BYTES = 2**23
 
 _ROW_BYTES = 64
+_SLOTS = 2**21
 _MESSAGES = "block int, bucket int, cells array<int>, counts array<int>"
 
 
@@ -40,7 +42,18 @@ class Frequencies:
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """How often the corpus has each of these keys, up to the largest 32-bit integer."""
-        return np.append(self.counts, 1)[positions_in(self.repeated_cells, _cells(keys, self.buckets))]
+        suspects = np.flatnonzero(self._taken_slots[_slots(keys)])
+        positions = positions_in(self.repeated_cells, _cells(keys[suspects], self.buckets))
+        counts = np.ones(len(keys), np.int64)
+        counts[suspects[positions >= 0]] = self.counts[positions[positions >= 0]]
+        return counts
+
+    @cached_property
+    def _taken_slots(self) -> np.ndarray:
+        """Which slots hold a repeated cell. Most keys occur once, and an empty slot spares them the search."""
+        taken = np.zeros(_SLOTS, bool)
+        taken[_slots(self.repeated_cells)] = True
+        return taken
 
 
 def map_with_frequencies(
@@ -77,6 +90,11 @@ def _cells(keys: np.ndarray, buckets: int) -> np.ndarray:
     return keys % np.uint64(buckets << 32)
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    """The lowest bits, which a key has in common with its cell."""
+    return keys.view(np.int64) & (_SLOTS - 1)
+
+
 def _questions(block: pa.Scalar, cells: np.ndarray, counts: np.ndarray) -> pa.Table:
     buckets = (cells >> np.uint64(32)).astype(np.int32)
     starts = np.flatnonzero(opens_run(buckets))
@@ -87,8 +105,11 @@ def _questions(block: pa.Scalar, cells: np.ndarray, counts: np.ndarray) -> pa.Ta
 
 def _answer(questions: pa.Table) -> pa.Table:
     (cells, bounds), (counts, _) = from_lists(questions["cells"]), from_lists(questions["counts"])
-    numbers = np.unique(cells, return_inverse=True)[1]
-    totals = np.minimum(np.bincount(numbers, counts), np.iinfo(np.int32).max).astype(np.int32)[numbers]
+    # Sorting each cell with its position in the low bits is several times faster than an indirect sort.
+    ordered = np.sort(cells.astype(np.int64) << 32 | np.arange(len(cells)))
+    positions, numbers = ordered & 0xFFFFFFFF, np.cumsum(opens_run(ordered >> 32))
+    totals = np.empty(len(cells), np.int32)
+    totals[positions] = np.minimum(np.bincount(numbers, counts[positions]), np.iinfo(np.int32).max)[numbers]
     repeated = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(repeated, bounds)
     lists = {"cells": to_lists(cells[repeated], bounds), "counts": to_lists(totals[repeated], bounds)}

@@ -4,7 +4,8 @@ Every set is put in one corpus-wide order, rarest shingle first. Two sets that a
 shingle within short prefixes, so candidates come from a join on prefix shingles. The length and positional filters are
 conditions of that join. Each surviving pair is fetched once, put through the suffix filter and then counted out.
 
-Shingles are compared by 56 bits of their hash. Equal sets are joined through one representative.
+Shingles are compared by 56 bits of their hash, and texts by 128. Equal texts are cut into shingles once, and equal sets
+are joined through one representative.
 """
 
 import math
@@ -21,15 +22,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import require_count, require_share
-from tillcast.llm.arrays import bounds_of, distinct, from_lists, to_lists
+from tillcast.llm.arrays import bounds_of, distinct, from_lists, owners, to_lists
 from tillcast.llm.components import connected_components
 from tillcast.llm.documents import ids_and_texts, with_id_in
 from tillcast.llm.frequencies import Frequencies, map_with_frequencies
 from tillcast.llm.words import BETWEEN_SPACES, Words
+from tillcast.operators.lookup import Lookup, attach, with_key_in
 from tillcast.runtime import stage
 
-_SETS = "doc_id long, n_shingles long, set_id binary, shared array<long>"
+_SETS = (
+    "doc_id long, text_high long, text_low long, is_copied boolean, "
+    "n_shingles long, set_id binary, n_shared long, shared array<long>, parity array<long>"
+)
+_TEXT_ID = ["text_high", "text_low"]
 _PAIR = ["doc_id", "other_id"]
+_PARITY_WORDS = 8
 _SUFFIX_DEPTH = 3
 
 
@@ -62,8 +69,8 @@ class JaccardRule:
 class JaccardJoin:
     """The self-join of a table of documents.
 
-    ``sets`` has one row per input row. Shingles that no other document has come first in the order and can match
-    nothing, so ``shared`` lists only the others, and none at all if the prefix ends before them.
+    ``sets`` has one row per input row. Shingles that no other text has come first in the order and can match nothing,
+    so ``shared`` lists only the others, and none at all if the prefix ends before them or a smaller id has the text.
 
     A null or wordless text has an empty set and links with nothing, as does a row without an id. Rows that repeat an
     id are one document with the links of all its texts. Other columns are ignored; empty input gives empty results.
@@ -75,14 +82,18 @@ class JaccardJoin:
 
     @classmethod
     def of(cls, documents: DataFrame, rule: JaccardRule = JaccardRule()) -> Self:
-        """Count the shingles of all documents and store each one's set in rare-first order."""
+        """Count the shingles of all different texts and store each one's set in rare-first order."""
+        originals, copies = _originals_and_copies(ids_and_texts(documents))
         sets = map_with_frequencies(
-            ids_and_texts(documents),
+            originals.select(F.struct("doc_id", *_TEXT_ID, "is_copied").alias("doc_id"), "text"),
             lambda texts: np.concatenate(_shingle_sets(texts, rule)),
-            lambda doc_ids, texts, frequencies: _ordered_sets(doc_ids, _shingle_sets(texts, rule), frequencies, rule),
+            lambda ids, texts, frequencies: _ordered_sets(ids, _shingle_sets(texts, rule), frequencies, rule),
             _SETS,
         )
         sets = stage(sets)
+        copied = sets.where("is_copied").select(*_TEXT_ID, "n_shingles", "set_id").distinct()
+        copies = stage(copies.join(copied, _TEXT_ID))
+        sets = sets.unionByName(copies, allowMissingColumns=True).drop(*_TEXT_ID, "is_copied")
         comparable = sets.dropna(subset=["doc_id", "set_id"])
         return cls(rule, sets, stage(comparable.groupBy("set_id").agg(F.min("doc_id").alias("representative_id"))))
 
@@ -93,7 +104,7 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``doc_id``, the larger ``other_id`` and their ``similarity``."""
         postings = stage(self._postings().withColumn("component_id", F.col("entry.doc_id")))
-        return self._verified(self._candidates_between_components(postings))
+        return self._verified(self._screened(self._candidates_between_components(postings)))
 
     def components(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id its links reach.
@@ -103,25 +114,30 @@ class JaccardJoin:
         are still apart, and the components are the same as if every link had been found.
         """
         postings = self._postings_with_pivots()
-        first_pairs = _distinct_pairs(postings, "entry", "pivot", self._may_link("entry", "pivot"))
+        first_pairs = stage(_distinct_pairs(postings, "entry", "pivot", self._may_link("entry", "pivot")))
         labels = connected_components(self.membership().union(self._verified(first_pairs).select(_PAIR)))
 
         labelled = stage(_with_components(postings.drop("pivot"), "entry.doc_id", labels))
         other_pairs = self._candidates_between_components(labelled).join(first_pairs, _PAIR, "left_anti")
-        further_links = self._verified(other_pairs).select(_PAIR)
+        further_links = self._verified(self._screened(other_pairs)).select(_PAIR)
         if not further_links.isEmpty():
             labels = connected_components(labels.union(further_links))
         return _with_components(self.sets.select("doc_id", "n_shingles"), "doc_id", labels)
 
+    @property
+    def _sharing(self) -> DataFrame:
+        """The sets that share enough shingles to link with another text."""
+        return self.sets.where(F.col("n_shared") > 0)
+
     def _postings(self) -> DataFrame:
         """For each shared ``shingle`` in a representative's prefix an ``entry``: id, size and shingles from there."""
         numerator, denominator = self.rule.exact_threshold.as_integer_ratio()
         least_overlap = F.expr(f"(n_shingles * {numerator} + {denominator - 1}) div {denominator}")
-        prefixes = self.sets.dropna(subset="set_id").select(
+        prefixes = self._sharing.select(
             "doc_id",
             "set_id",
             F.col("n_shingles").alias("size"),
-            F.size("shared").cast("long").alias("n_shared"),
+            "n_shared",
             F.slice("shared", 1, F.size("shared") - least_overlap + 1).alias("prefix"),
         )
         chosen = self.representatives.withColumnRenamed("representative_id", "doc_id")
@@ -158,8 +174,22 @@ class JaccardJoin:
         probes = postings.join(cohorts, "shingle").where(apart & self._may_link("entry", "best"))
         return _distinct_pairs(probes.join(indexed, cohort), "entry", "indexed", self._may_link("entry", "indexed"))
 
+    def _screened(self, pairs: DataFrame) -> DataFrame:
+        """Store the pairs that their parity bits cannot rule out.
+
+        Each bit in which two sets differ stands for a shingle that only one has. So no link is lost, and the many near
+        misses around a large group of near copies are dropped before their sets are fetched.
+        """
+        sketches = self._sharing.select("doc_id", F.struct("n_shingles", "n_shared", "parity").alias("one"))
+        both = pairs.join(sketches, "doc_id").join(sketches.toDF("other_id", "other"), "other_id")
+        one, other = F.col("one"), F.col("other")
+        differences = sum(F.bit_count(one.parity[word].bitwiseXOR(other.parity[word])) for word in range(_PARITY_WORDS))
+        most_overlap = F.shiftright(one.n_shared + other.n_shared - differences, 1)
+        possible = both.where(self.rule.is_enough(most_overlap, one.n_shingles + other.n_shingles))
+        return stage(possible.select(*_PAIR, "shingle").distinct())
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that are linked, with their similarity."""
+        """The stored pairs that are linked, with their similarity. Only the sets in some pair are fetched."""
         rule = self.rule
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +197,8 @@ class JaccardJoin:
                 similarities = _similarities(batch, rule)
                 yield batch.select(_PAIR).append_column("similarity", pa.array(similarities)).filter(similarities > 0)
 
-        sets = self.sets.dropna(subset="set_id").drop("set_id")
+        paired = pairs.select(F.explode(F.array(*_PAIR)).alias("doc_id")).distinct()
+        sets = with_key_in(self._sharing.select("doc_id", "n_shingles", "shared"), paired)
         both = pairs.join(sets, "doc_id").join(sets.toDF("other_id", "other_size", "other_shared"), "other_id")
         return stage(both.mapInArrow(verify, "doc_id long, other_id long, similarity double"))
 
@@ -195,15 +226,26 @@ def fewest_differences(one: np.ndarray, other: np.ndarray, depth: int = _SUFFIX_
     return low + 1 - found + fewest_differences(one[cut + found :], other[middle + 1 :], depth - 1)
 
 
+def _originals_and_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose text no smaller id has, marked if it ``is_copied``, and the others without their texts."""
+    hashed = documents.withColumns({name: F.xxhash64(F.lit(name), "text") for name in _TEXT_ID})
+    ids = stage(hashed.dropna(subset="doc_id").drop("text"))
+    texts = ids.groupBy(_TEXT_ID).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    copied = Lookup.measure(texts.where(F.col("first_id") < F.col("last_id")).drop("last_id"), _TEXT_ID)
+    is_copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
+    originals = attach(hashed, copied).where(~is_copy).withColumn("is_copied", F.isnotnull("first_id"))
+    return originals, attach(ids, copied).where(is_copy).drop("first_id")
+
+
 def _shingle_sets(texts: list[bytes], rule: JaccardRule) -> list[np.ndarray]:
     shingles, bounds = Words.of(texts, BETWEEN_SPACES).ngrams(rule.shingle_words)
     return [distinct(own) for own in np.split(shingles, bounds[1:-1])]
 
 
 def _ordered_sets(
-    doc_ids: pa.ChunkedArray, sets: list[np.ndarray], frequencies: Frequencies, rule: JaccardRule
+    ids: pa.ChunkedArray, sets: list[np.ndarray], frequencies: Frequencies, rule: JaccardRule
 ) -> pa.Table:
-    """Rows of ``sets``. A shingle's rank holds the logarithm of its document count above 56 bits of its hash."""
+    """Rows of ``sets``. A shingle's rank holds the logarithm of its count of texts above 56 bits of its hash."""
     sizes, shingles, threshold = [len(own) for own in sets], np.concatenate(sets), rule.exact_threshold
     counts = frequencies.of(shingles)
     repeated = np.flatnonzero(counts > 1)
@@ -213,9 +255,21 @@ def _ordered_sets(
         np.sort(own) if len(own) >= math.ceil(threshold * size) else own[:0]
         for own, size in zip(np.split(ranks, np.searchsorted(repeated, bounds_of(sizes)[1:-1])), sizes, strict=True)
     ]
-    set_ids = [xxhash.xxh3_128_digest(whole) if len(own) else None for whole, own in zip(sets, shared, strict=True)]
-    lists = to_lists(np.concatenate(shared), bounds_of([len(own) for own in shared]))
-    return pa.table({"doc_id": doc_ids, "n_shingles": sizes, "set_id": pa.array(set_ids, pa.binary()), "shared": lists})
+    columns = {field.name: column for field, column in zip(ids.type, ids.flatten(), strict=True)}
+    set_ids = [
+        xxhash.xxh3_128_digest(whole) if len(whole if is_copied else own) else None
+        for whole, own, is_copied in zip(sets, shared, columns["is_copied"].to_pylist(), strict=True)
+    ]
+    ranks, bounds = np.concatenate(shared), bounds_of([len(own) for own in shared])
+    columns |= {"n_shingles": sizes, "set_id": pa.array(set_ids, pa.binary()), "n_shared": np.diff(bounds)}
+    return pa.table(columns | {"shared": to_lists(ranks, bounds), "parity": _parities(ranks, bounds)})
+
+
+def _parities(ranks: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each list a few words, in which each of its shingles has flipped one bit."""
+    words = np.zeros((len(bounds) - 1) * _PARITY_WORDS, np.int64)
+    np.bitwise_xor.at(words, owners(bounds) * _PARITY_WORDS + (ranks >> 6) % _PARITY_WORDS, 1 << (ranks & 63))
+    return to_lists(words, np.arange(len(bounds)) * _PARITY_WORDS)
 
 
 def _similarities(batch: pa.RecordBatch, rule: JaccardRule) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Fitting gradient-boosted regression trees with MLlib."""
+"""Fitting gradient-boosted regression trees: with MLlib, or on large tables the same trees from histograms."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import PERIOD_KEY, QUANTITY, named
 from tillcast.errors import InputError, MissingInputError, require_count
+from tillcast.models.histogram_trees import fit_by_histograms
 from tillcast.models.trees import MAX_NODES, NODE_COLUMNS
 from tillcast.runtime import checkpoint, new_folder
 
 # The fields of a node in MLlib's saved form, in their order there.
 _SAVED_NODE = ("id", "value", "impurity", "statistics", "row_count", "gain", "left", "right", "split")
 
+# Below this many rows, starting a Python task for every tree level costs more than the cheaper passes save.
+FEWEST_ROWS_FOR_HISTOGRAMS = 1_000_000
+# A level's histograms are held together, at 16 bytes a cell. MLlib divides a larger level into several passes.
+_MOST_HISTOGRAM_CELLS = 2**21
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -42,6 +48,9 @@ class BoostingSettings:
         require_count(self.depth, "tree depth")
         require_count(self.base_partitions, "number of partitions")
         require_count(self.rows_per_partition, "number of rows per partition")
+        require_count(self.bins, "number of bins", minimum=2)
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.column_share)):
+            raise InputError("The learning rate and the shares of rows and columns must be above 0 and at most 1.")
         if self.trees * 2 ** (self.depth + 1) > MAX_NODES:
             raise InputError(f"{self.trees} trees of depth {self.depth} could exceed {MAX_NODES} nodes.")
 
@@ -65,6 +74,9 @@ def fit_trees(
     examples = labelled.select(*keys, values.alias("values"), F.col("_label").alias("label"))
     partitions = settings.base_partitions + count // settings.rows_per_partition
     arranged = examples.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    cells = 2 ** (settings.depth - 1) * len(features) * settings.bins
+    if count >= FEWEST_ROWS_FOR_HISTOGRAMS and cells <= _MOST_HISTOGRAM_CELLS:
+        return fit_by_histograms(arranged, count, features, settings)
     learner = GBTRegressor(
         maxIter=settings.trees,
         maxDepth=settings.depth,

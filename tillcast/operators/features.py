@@ -23,15 +23,16 @@ def add_daily_history(panel: DataFrame, spec: HistorySpec, keys: Sequence[str] =
     observation. Windows are shorter at the start of a series, and the deviation is the sample deviation.
     """
     order = along_series(keys)
+    numbered = panel.withColumn("_day_no", F.row_number().over(order))
+    return _add_history(numbered, spec, order, daily_statistics).drop("_day_no")
 
-    def statistics(window: Moments) -> dict[str, Column]:
-        count = F.least("_day_no", F.lit(window.size))
-        from_padding = window.total * window.total * (1 / count - 1 / window.size)
-        variance = F.greatest(window.squares - from_padding, F.lit(0.0)) / F.greatest(count - 1, F.lit(1))
-        return {"mean": window.total / count, "sum": window.total, "std": F.sqrt(variance)}
 
-    numbered = panel.withColumn("_day_no", F.row_number().over(order))
-    return _add_history(numbered, spec, order, statistics).drop("_day_no")
+def daily_statistics(window: Moments) -> dict[str, Column]:
+    """The rolling metrics of a window padded with zeros, of which only the first ``_day_no`` values count."""
+    count = F.least("_day_no", F.lit(window.size))
+    from_padding = window.total * window.total * (1 / count - 1 / window.size)
+    variance = F.greatest(window.squares - from_padding, F.lit(0.0)) / F.greatest(count - 1, F.lit(1))
+    return {"mean": window.total / count, "sum": window.total, "std": F.sqrt(variance)}
 
 
 def add_period_history(periods: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:

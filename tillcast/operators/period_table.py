@@ -24,6 +24,7 @@ from tillcast.operators.features import IS_PROMO, add_sales_features
 from tillcast.operators.holidays import HOLIDAY_FEATURES, HolidayDays, prepare_calendar
 from tillcast.operators.lookup import Lookup
 from tillcast.operators.names import code_and_name_pairs, looked_up_columns, most_frequent_names, with_names
+from tillcast.operators.packed_series import ATTRIBUTES, fits_one_loop, packed_sales_features
 from tillcast.operators.periods import DAYS_COVERED, LAST_DAY, roll_up
 from tillcast.runtime import checkpoint, concurrently
 from tillcast.settings import HistorySpec, PeriodGrid
@@ -75,22 +76,17 @@ class Sales:
         Names, holidays and calendar parts follow from a period's codes and last day, so they are added after the
         roll-up, to a fraction of the rows.
         """
-        grid = grid.or_anchored_at(self.span.first)
-        panel = add_sales_features(self._slim_panel(self._attributes(history), grid), history)
-        periods = roll_up(panel, grid).select("*", "_attributes.*")
+        periods = self._rolled_up(history, grid.or_anchored_at(self.span.first)).select("*", f"{ATTRIBUTES}.*")
         dated = self.holidays.add_to_periods(periods, LAST_DAY, F.col(DAYS_COVERED))
         complete = with_names(dated.withColumns(calendar_parts(F.col(LAST_DAY))), self.names)
         return self._in_order(complete, PERIOD_KEY, history)
 
-    def _slim_panel(self, attributes: Sequence[str], grid: PeriodGrid) -> DataFrame:
-        """The daily panel with its attributes packed in one column that is set only where a period takes them from.
-
-        After filling, that is the period's last day, so the other days pass through the windows as narrow rows.
-        """
-        filled = fill_attributes(by_series(self.days)).withColumn("_next_day", F.lead(DAY).over(along_series()))
-        is_last_day = F.isnull("_next_day") | (F.col(DAY) == period_end(period_start(F.col(DAY), grid), grid))
-        packed = F.when(is_last_day, F.struct([named(name) for name in attributes]))
-        return densify(filled).select(*SERIES, DAY, QUANTITY, packed.alias("_attributes"))
+    def _rolled_up(self, history: HistorySpec, grid: PeriodGrid) -> DataFrame:
+        """The periods' sales features and packed attributes. Long windows and wide tables take the slower windows."""
+        filled, attributes = fill_attributes(by_series(self.days)), self._attributes(history)
+        if fits_one_loop(filled, history):
+            return roll_up(packed_sales_features(filled, attributes, history, grid), grid, (*SERIES, ATTRIBUTES))
+        return roll_up(add_sales_features(_slim_panel(filled, attributes, grid), history), grid)
 
     def _attributes(self, history: HistorySpec) -> list[str]:
         """The days' own columns. One that is named like a generated feature gives way to it."""
@@ -101,6 +97,17 @@ class Sales:
         return rows.select(*key, QUANTITY, *[named(name) for name in attributes], *generated_columns(history))
 
 
+def _slim_panel(filled: DataFrame, attributes: Sequence[str], grid: PeriodGrid) -> DataFrame:
+    """The daily panel with its attributes packed in one column that is set only where a period takes them from.
+
+    After filling, that is the period's last day, so the other days pass through the windows as narrow rows.
+    """
+    linked = filled.withColumn("_next_day", F.lead(DAY).over(along_series()))
+    is_last_day = F.isnull("_next_day") | (F.col(DAY) == period_end(period_start(F.col(DAY), grid), grid))
+    packed = F.when(is_last_day, F.struct([named(name) for name in attributes]))
+    return densify(linked).select(*SERIES, DAY, QUANTITY, packed.alias(ATTRIBUTES))
+
+
 def _spellings_and_spans(lines: DataFrame) -> DataFrame:
     """Per code and spelling of its name: the number of ``lines``, and the first and last day of the usable ones."""
     pairs = code_and_name_pairs(lines) or [(SITE,)]

@@ -1,12 +1,17 @@
 """Trees fitted from histograms are MLlib's trees to the last bit, however the rows are cut into blocks and tasks."""
 
+import pickle
+from pathlib import Path
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tillcast import runtime
 from tillcast.errors import InputError
 from tillcast.models import binned_blocks, boosting, histogram_trees
 from tillcast.models.boosting import BoostingSettings, fit_trees
+from tillcast.sources.files import mounted_path
 
 FEATURES = ["constant", "wave", "level", "mirror", "sparse", "gappy", "flag", "ripple", "triple", "digit"]
 
@@ -43,6 +48,31 @@ def test_blocks_tasks_and_checkpoints_change_no_tree_and_nothing_stays_cached(sp
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_a_pass_is_handed_only_the_scores_and_no_file_of_bins_stays(spark, monkeypatch):
+    handed = []
+
+    def add_up(blocks, *level):
+        handed.append(blocks.values().collect())
+        return binned_blocks.add_up(blocks, *level)
+
+    monkeypatch.setattr(histogram_trees, "add_up", add_up)
+    assert_same_trees_both_ways(monkeypatch, made_up_rows(spark, 20_000), BoostingSettings(trees=2, depth=2))
+    assert max(len(pickle.dumps(blocks)) for blocks in handed) < 9 * 20_000
+    assert not any(block.fixed.parent.exists() for block in handed[0])
+
+
+def test_a_shared_folder_that_only_spark_reaches_changes_no_tree(spark, monkeypatch, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bins.link./shared", tmp_path.as_uri())
+    assert mounted_path(spark, f"file:{tmp_path}/a b") == Path(tmp_path, "a b")
+    assert mounted_path(spark, "viewfs://bins/shared/new") is None
+    monkeypatch.setattr(runtime, "new_folder", lambda _: "viewfs://bins/shared/new")
+    assert_same_trees_both_ways(monkeypatch, made_up_rows(spark, 3000), BoostingSettings(trees=2, depth=3))
+
+
+def test_trees_with_more_nodes_than_a_byte_can_number(spark, monkeypatch):
+    assert_same_trees_both_ways(monkeypatch, made_up_rows(spark, 9000), BoostingSettings(trees=2, depth=10, bins=16))
+
+
 @pytest.mark.parametrize("target", ["quantity", "id % 2", "7"])
 def test_ties_in_small_nodes_are_settled_alike(spark, monkeypatch, target):
     rows = made_up_rows(spark, 300).withColumns({"quantity": F.expr(target), "digit": F.expr("id % 9")})

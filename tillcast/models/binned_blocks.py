@@ -1,10 +1,13 @@
 """Training rows as blocks of bin numbers, and the sums that tasks take over them."""
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
-from operator import add, itemgetter
+from operator import itemgetter
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +15,37 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bin numbers by feature and row; a bit per tree and row that says whether it is sampled; the labels; the scores so far.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 # The feature and the last bin to the left, by node. The root is node 1, and the children of n are 2n and 2n + 1.
 Splits = Mapping[int, tuple[int, int]]
+# The partition that a histogram comes from, a bit per cell that says whether it is filled, and the filled cells.
+_Part = tuple[int, np.ndarray, np.ndarray]
 
 _ROWS_PER_BLOCK = 60_000
 _MOST_COLLECTED_PARTITIONS = 128
 _SCREEN, _CHECK, _SQUARES = range(3)
 
 
-def binned_blocks(examples: DataFrame, thresholds: Sequence[np.ndarray]) -> RDD:
+class Block(NamedTuple):
+    """Rows of ``width`` features: what no tree changes, as bytes or as a file of them, and the scores so far."""
+
+    fixed: bytes | Path
+    width: int
+    bin_type: np.dtype
+    scores: np.ndarray
+
+    def columns(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The labels, the bin numbers by feature and row, and a bit per tree and row that says if it is sampled."""
+        data = np.frombuffer(np.memmap(self.fixed, mode="r") if isinstance(self.fixed, Path) else self.fixed, np.uint8)
+        rows, start = len(self.scores), self.scores.nbytes
+        labels, bins, sampled = np.split(data, [start, start + rows * self.width * self.bin_type.itemsize])
+        return labels.view(np.float64), bins.view(self.bin_type).reshape(-1, rows), sampled.reshape(-1, rows)
+
+
+def binned_blocks(examples: DataFrame, thresholds: Sequence[np.ndarray], folder: Path | None) -> RDD:
     """Rows of ``values``, ``sampled`` and ``label`` as blocks in the same order, keyed by the rows' partition.
 
+    Spark copies a cached block into Python for every pass, which takes longer than adding it up. So if all tasks can
+    open a ``folder``, only the scores stay in the blocks, and the rest is mapped into memory from files in that folder.
     A row with a feature that is not finite gets NaN as its label.
     """
     width, bin_type = len(thresholds), np.min_scalar_type(max(map(len, thresholds)))
@@ -34,29 +55,35 @@ def binned_blocks(examples: DataFrame, thresholds: Sequence[np.ndarray]) -> RDD:
         bins = np.array([cuts.searchsorted(own) for cuts, own in zip(thresholds, values.T, strict=True)], bin_type)
         sampled = batch["sampled"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
         labels = np.where(np.isfinite(values).all(axis=1), batch["label"].to_numpy(), np.nan)
-        return bins, np.packbits(sampled, axis=1, bitorder="little").T, labels
+        return labels, bins, np.packbits(sampled, axis=1, bitorder="little").T
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for origin, own in groupby(filter(len, batches), lambda batch: batch["origin"][0].as_py()):
             for pieces in _in_full_blocks(map(binned, own)):
-                parts = [np.concatenate(part, axis=-1).tobytes() for part in zip(*pieces, strict=True)]
-                yield pa.RecordBatch.from_pydict({"origin": [origin], "parts": [parts]})
-
-    def unpack(parts: Sequence[bytes]) -> Block:
-        bins, sampled, labels = map(np.frombuffer, parts, (bin_type, np.uint8, np.float64))
-        return bins.reshape(width, -1), sampled.reshape(-1, len(labels)), labels, np.zeros(len(labels))
+                parts = [np.concatenate(part, axis=-1) for part in zip(*pieces, strict=True)]
+                fixed = b"".join(part.tobytes() for part in parts)
+                yield pa.RecordBatch.from_pydict({"origin": [origin], "rows": [len(parts[0])], "fixed": [fixed]})
+
+    def unpack(packed: tuple[int, int, bytes]) -> tuple[int, Block]:
+        origin, rows, fixed = packed
+        if folder:
+            # A repeated task must not write to a file that another one is reading.
+            path = folder / uuid.uuid4().hex
+            path.write_bytes(fixed)
+            fixed = path
+        return origin, Block(fixed, width, bin_type, np.zeros(rows))
 
     placed = examples.withColumn("origin", F.spark_partition_id())
-    return placed.mapInArrow(pack, "origin long, parts array<binary>").rdd.mapValues(unpack)
+    return placed.mapInArrow(pack, "origin long, rows long, fixed binary").rdd.map(unpack)
 
 
 def after_tree(splits: Splits, leaves: Mapping[int, float], block: Block) -> Block:
     """Add a tree's leaf values to the scores of all rows, sampled or not."""
-    bins, sampled, labels, scores = block
-    added = np.empty(len(scores))
-    for leaf, arrived in _members(bins, splits, np.ones(len(scores), bool)).items():
-        added[np.flatnonzero(arrived)] = leaves[leaf]
-    return bins, sampled, labels, scores + added
+    (_, bins, _), depth = block.columns(), _level(max(leaves))
+    values, at = np.zeros(2 << depth), np.ones(len(block.scores), np.min_scalar_type((2 << depth) - 1))
+    for leaf, value in leaves.items():
+        values[leaf << (depth - _level(leaf))] = value
+    return block._replace(scores=block.scores + values.take(_descend(at, bins, splits, range(depth))))
 
 
 def add_up(
@@ -71,9 +98,10 @@ def add_up(
     """Add up the targets of a tree's sampled rows by feature and bin, in one Spark job.
 
     Returns the cells of the ``screened`` nodes over all features, those of the ``checked`` nodes over the features
-    listed, and the sum of all squared targets. Cells are complex so that one addition serves two sums: the real part
-    sums the targets, and the imaginary part counts the rows if screened, or sums the squares if checked. Checked cells
-    are added in the order of the rows and then of their ``origins`` partitions, so they round alike on any cluster.
+    listed, and if the root is screened the sum of all squared targets. The checked nodes lie on one level, and the
+    screened ones on a lower one. Cells are complex so that one addition serves two sums: the real part sums the
+    targets, and the imaginary part counts the rows if screened, or sums the squares if checked. Checked cells are added
+    in the order of the rows and then of their ``origins`` partitions, so they round alike on any cluster.
     """
     parts = blocks.mapPartitions(partial(_task_sums, shape, tree, splits, checked, screened))
     if origins > _MOST_COLLECTED_PARTITIONS:
@@ -83,8 +111,9 @@ def add_up(
         for key, part in parts.collect():
             by_key[key].append(part)
         sums = {key: _sum_in_order(own) for key, own in by_key.items()}
-    screens, checks = {node: sums[_SCREEN, node] for node in screened}, {node: sums[_CHECK, node] for node in checked}
-    return screens, checks, sums[_SQUARES, 1]
+    screens = {node: sums[_SCREEN, node][:, : shape[1]] for node in screened}
+    checks = {node: sums[_CHECK, node][:, : shape[1]] for node in checked}
+    return screens, checks, sums[_SQUARES, 1][0, 0].real
 
 
 def _task_sums(
@@ -94,35 +123,65 @@ def _task_sums(
     checked: Mapping[int, Sequence[int]],
     screened: Sequence[int],
     blocks: Iterable[tuple[int, Block]],
-) -> Iterator[tuple]:
-    width, bin_count = shape
-    above = {node: split for node, split in splits.items() if node not in checked}
-    screens, squares, origin = np.zeros((width, len(screened) * bin_count), complex), 0.0, 0
+) -> Iterator[tuple[tuple[int, int], _Part]]:
+    (width, bin_count), checked_level = shape, _level(max(checked, default=1))
+    screens, squares, origin = np.zeros((width, len(screened), bin_count), complex), np.zeros((1, 1)), 0
     for origin, own_blocks in groupby(blocks, itemgetter(0)):
         checks = {node: np.zeros((len(features), bin_count), complex) for node, features in checked.items()}
-        for _, (bins, sampled, labels, scores) in own_blocks:
+        for _, block in own_blocks:
+            labels, bins, sampled = block.columns()
             # The first tree fits the labels, and the others the negative gradient of the squared error.
-            targets = 2 * (labels - scores) if tree else labels
-            members = _members(bins, above, (sampled[tree // 8] & (1 << tree % 8)) > 0)
-            squares += np.square(targets).sum()
-            for node, features in checked.items():
-                rows = np.flatnonzero(members[node])
-                own = targets.take(rows)
-                terms = _pairs(own, own * own)
-                for cells, feature in zip(checks[node], features, strict=True):
-                    np.add.at(cells, bins[feature].take(rows), terms)
-                _divide(members, node, bins, splits)
-            if screened:
-                rows_by_node = [np.flatnonzero(members[node]) for node in screened]
-                rows = np.concatenate(rows_by_node)
-                offsets = np.repeat(np.arange(len(screened)) * bin_count, [len(own) for own in rows_by_node])
-                terms = _pairs(targets.take(rows), 1.0)
-                for feature in range(width):
-                    np.add.at(screens[feature], offsets + bins[feature].take(rows), terms)
-        yield from (((_CHECK, node), (origin, cells)) for node, cells in checks.items())
-    for place, node in enumerate(screened):
-        yield (_SCREEN, node), (origin, screens[:, place * bin_count : (place + 1) * bin_count].copy())
-    yield (_SQUARES, 1), (origin, squares)
+            targets = 2 * (labels - block.scores) if tree else labels
+            # Sampled rows start at the root, and the others stay at 0.
+            at = ((sampled[tree // 8] & (1 << tree % 8)) > 0).astype(np.min_scalar_type(max([*checked, *screened])))
+            at = _descend(at, bins, splits, range(checked_level))
+            if checked:
+                _add_checks(checks, checked, at, bins, targets)
+            if 1 in screened:
+                squares += np.square(targets).sum()
+                _add_root(screens[:, 0], at, bins, targets)
+            elif screened:
+                at = _descend(at, bins, splits, range(checked_level, _level(screened[0])))
+                _add_screens(screens, screened, at, bins, targets)
+        yield from (((_CHECK, node), _filled_cells(origin, cells)) for node, cells in checks.items())
+    yield from (((_SCREEN, node), _filled_cells(origin, screens[:, place])) for place, node in enumerate(screened))
+    yield (_SQUARES, 1), _filled_cells(origin, squares)
+
+
+def _add_checks(
+    checks: Mapping[int, np.ndarray],
+    checked: Mapping[int, Sequence[int]],
+    at: np.ndarray,
+    bins: np.ndarray,
+    targets: np.ndarray,
+) -> None:
+    """One stable sort lists the rows of all nodes, each in their order."""
+    order, nodes = at.argsort(kind="stable"), np.array(list(checked), at.dtype)
+    starts, ends = (at.searchsorted(nodes, side, order).tolist() for side in ("left", "right"))
+    ordered = targets.take(order)
+    terms = _pairs(ordered, ordered * ordered)
+    for (node, features), own in zip(checked.items(), map(slice, starts, ends), strict=True):
+        if own.start < own.stop:
+            for cells, feature in zip(checks[node], features, strict=True):
+                np.add.at(cells, bins[feature].take(order[own]), terms[own])
+
+
+def _add_root(screen: np.ndarray, at: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> None:
+    """Adding zeros for the rows that are not sampled is cheaper than picking out the others."""
+    terms = _pairs(targets * at, at)
+    for cells, own in zip(screen, bins, strict=True):
+        np.add.at(cells, own, terms)
+
+
+def _add_screens(
+    screens: np.ndarray, screened: Sequence[int], at: np.ndarray, bins: np.ndarray, targets: np.ndarray
+) -> None:
+    starts = np.full(2 << _level(screened[0]), -1)
+    starts[list(screened)] = np.arange(len(screened)) * screens.shape[2]
+    rows = np.flatnonzero((starts >= 0).take(at))
+    offsets, terms = starts.take(at.take(rows)), _pairs(targets.take(rows), 1.0)
+    for cells, own in zip(screens.reshape(len(bins), -1), bins, strict=True):
+        np.add.at(cells, offsets + own.take(rows), terms)
 
 
 def _pairs(real: np.ndarray, imaginary: np.ndarray | float) -> np.ndarray:
@@ -131,29 +190,41 @@ def _pairs(real: np.ndarray, imaginary: np.ndarray | float) -> np.ndarray:
     return pairs
 
 
-def _sum_in_order(parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
-    return reduce(add, (cells for _, cells in sorted(parts, key=itemgetter(0))))
+def _filled_cells(origin: int, cells: np.ndarray) -> _Part:
+    """The deeper a node, the more of its cells are empty. Those need not travel."""
+    is_filled = cells != 0
+    return origin, np.packbits(is_filled, axis=1), cells[is_filled]
+
+
+def _sum_in_order(parts: Iterable[_Part]) -> np.ndarray:
+    """The sum of histograms, each feature's bins padded to a multiple of eight."""
+    _, marks, filled = zip(*sorted(parts, key=itemgetter(0)), strict=True)
+    total = np.zeros(8 * marks[0].size, complex)
+    for own_marks, own_cells in zip(marks, filled, strict=True):
+        np.add.at(total, np.flatnonzero(np.unpackbits(own_marks).view(bool)), own_cells)
+    return total.reshape(len(marks[0]), -1)
 
 
-def _members(bins: np.ndarray, splits: Splits, at_root: np.ndarray) -> dict[int, np.ndarray]:
-    """Which rows end in each node that is not split."""
-    members = {1: at_root}
-    for node in sorted(splits):
-        _divide(members, node, bins, splits)
-    return members
+def _level(node: int) -> int:
+    return node.bit_length() - 1
 
 
-def _divide(members: dict[int, np.ndarray], node: int, bins: np.ndarray, splits: Splits) -> None:
-    arrived, (feature, last_bin) = members.pop(node), splits[node]
-    members[2 * node] = arrived & (bins[feature] <= last_bin)
-    members[2 * node + 1] = arrived ^ members[2 * node]
+def _descend(at: np.ndarray, bins: np.ndarray, splits: Splits, levels: range) -> np.ndarray:
+    """Move rows from the nodes they are ``at`` through some levels. Where a node is not split, they keep left."""
+    for level in levels:
+        goes_right = np.zeros(len(at), bool)
+        for node, (feature, last_bin) in splits.items():
+            if node >> level == 1:
+                goes_right |= (at == node) & (bins[feature] > last_bin)
+        at = at + at + goes_right.view(np.uint8)
+    return at
 
 
 def _in_full_blocks(pieces: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[tuple[np.ndarray, ...]]]:
     pending, rows = [], 0
     for piece in pieces:
         pending.append(piece)
-        rows += len(piece[-1])
+        rows += len(piece[0])
         if rows >= _ROWS_PER_BLOCK:
             yield pending
             pending, rows = [], 0

@@ -11,20 +11,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from tillcast.errors import InputError
 from tillcast.models.binned_blocks import add_up, after_tree, binned_blocks
 from tillcast.models.tree_samples import column_samples, row_samples, split_thresholds
 from tillcast.models.trees import MAX_NODES, NODE_COLUMNS
-from tillcast.runtime import checkpoint
+from tillcast.runtime import checkpoint, mounted_scratch
 
 if TYPE_CHECKING:
     from tillcast.models.boosting import BoostingSettings
@@ -34,6 +36,7 @@ _PARTITIONS_PER_TASK = 32
 _TREES_PER_CHECKPOINT = 25
 # Gains this close, as a share of the summed squared targets, may differ by rounding alone.
 _SCREEN_MARGIN = 1e-9
+_MOST_NODES_DRAWN_AHEAD = 255
 
 
 @dataclass(frozen=True)
@@ -49,16 +52,34 @@ def fit_by_histograms(rows: DataFrame, count: int, features: Sequence[str], sett
     """Fit trees on ``count`` rows of ``values`` and ``label`` as they are laid out, and return their node table."""
     spark, examples = rows.sparkSession, checkpoint(rows.select("values", "label"))
     thresholds = split_thresholds(examples, count, len(features), settings.bins, settings.seed)
-    cuts = np.array([len(own) for own in thresholds])
     origins, cores = examples.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    shape, tasks = (len(cuts), max(2, 1 + cuts.max())), cores * math.ceil(origins / (cores * _PARTITIONS_PER_TASK))
+    tasks = cores * math.ceil(origins / (cores * _PARTITIONS_PER_TASK))
     sampled = examples.withColumn("sampled", row_samples(settings.trees, settings.row_share, settings.seed))
-    held, nodes = [binned_blocks(sampled, thresholds).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)], []
+    with mounted_scratch(spark) as folder, ThreadPoolExecutor(max_workers=1) as pool:
+        blocks = binned_blocks(sampled, thresholds, folder).coalesce(tasks)
+        seeds = range(settings.seed, settings.seed + settings.trees)
+        samples = (column_samples(spark, len(features), settings.column_share, seed) for seed in seeds)
+        columns_by_tree = (_drawn_ahead(pool, own, settings.depth) for own in samples)
+        nodes = _boost(blocks, origins, columns_by_tree, features, thresholds, settings)
+    return pd.DataFrame(nodes, columns=[*NODE_COLUMNS, "gain"]).astype({"node_depth": np.int32})
+
+
+def _boost(
+    blocks: RDD,
+    origins: int,
+    columns_by_tree: Iterator[Iterator[list[int]]],
+    features: Sequence[str],
+    thresholds: Sequence[np.ndarray],
+    settings: BoostingSettings,
+) -> list[tuple]:
+    """Grow one tree after another, each on the errors of those before it, and return the rows of the node table."""
+    cuts = np.array([len(own) for own in thresholds])
+    shape = len(cuts), max(2, 1 + cuts.max())
+    held, nodes = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], []
     try:
-        if held[-1].values().filter(lambda block: not np.isfinite(block[2]).all()).count():
+        if held[-1].values().filter(lambda block: not np.isfinite(block.columns()[0]).all()).count():
             raise InputError("The training rows hold a target or feature that is NaN or infinite.")
-        for number in range(settings.trees):
-            columns = column_samples(spark, len(features), settings.column_share, settings.seed + number)
+        for number, columns in enumerate(columns_by_tree):
             tree = _grow(partial(add_up, held[-1], origins, shape, number), columns, cuts, settings.depth)
             if number:
                 held.pop(0).unpersist()
@@ -70,9 +91,20 @@ def fit_by_histograms(rows: DataFrame, count: int, features: Sequence[str], sett
             if (number + 1) % _TREES_PER_CHECKPOINT == 0:
                 held[-1].checkpoint()
     finally:
-        for blocks in held:
-            blocks.unpersist()
-    return pd.DataFrame(nodes, columns=[*NODE_COLUMNS, "gain"]).astype({"node_depth": np.int32})
+        for cached in held:
+            cached.unpersist()
+    return nodes
+
+
+def _drawn_ahead(pool: ThreadPoolExecutor, samples: Iterator[list[int]], depth: int) -> Iterator[list[int]]:
+    """A tree's column samples, drawn while its first pass runs so that no task has to wait for them."""
+    first = pool.submit(list, islice(samples, min(2**depth - 1, _MOST_NODES_DRAWN_AHEAD)))
+
+    def in_order() -> Iterator[list[int]]:
+        yield from first.result()
+        yield from samples
+
+    return in_order()
 
 
 def _grow(add_level: Callable[..., tuple], columns: Iterator[list[int]], cuts: np.ndarray, depth: int) -> _Tree:

@@ -20,6 +20,11 @@ from tillcast.runtime import small_table
 BINS_PER_DOUBLING = 32
 BINS_PER_REFINEMENT = 2048
 
+# No double other than zero and infinity is this many bins away from 1.
+_FARTHEST_BIN = 1100 * BINS_PER_DOUBLING
+# Columns number their bins from different starts, so that bins of similar values do not collide when they are hashed.
+_COLUMN_STRIDE = 2003
+
 
 @dataclass(frozen=True)
 class _Bin:
@@ -76,8 +81,10 @@ def _histograms(values: DataFrame, *bin_keys: Column | str) -> pd.DataFrame:
 
 def _coarse_histograms(frame: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
     """Logarithmic bins need no prior knowledge of the range, and the exponents of doubles bound their number."""
-    magnitude = F.rint(F.log2(F.abs("value")) * BINS_PER_DOUBLING)
-    return _histograms(stacked_numbers(frame, columns), "column", F.signum("value"), magnitude)
+    magnitude = F.least(F.ln(F.abs("value")) * (BINS_PER_DOUBLING / math.log(2)), F.lit(_FARTHEST_BIN))
+    # Spark groups fastest by whole numbers that are never null. Zero and the infinities each get their own.
+    number = F.floor(F.signum("value") * (magnitude + _FARTHEST_BIN))
+    return _histograms(stacked_numbers(frame, columns), "column", number + F.col("column") * _COLUMN_STRIDE)
 
 
 def _finer_histograms(frame: DataFrame, columns: Sequence[str], parents: Sequence[_Bin]) -> pd.DataFrame:

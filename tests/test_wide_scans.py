@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tillcast.operators import quantiles
+from tillcast.operators import audit, quantiles
 
 
 def test_the_first_quantile_scan_groups_by_whole_numbers_that_are_never_null(spark, monkeypatch):
@@ -22,3 +22,17 @@ def test_the_first_quantile_scan_groups_by_whole_numbers_that_are_never_null(spa
     found = quantiles.exact_quantiles(rows, ["b", "a"], [rank / 32 for rank in range(33)])
     np.testing.assert_equal(found, {"a": ranked, "b": [7.0] * 33})
     assert {type(key) for (own,) in keys[0] for key in own} == {int}
+
+
+def test_the_drift_of_a_full_feature_table_is_one_compiled_scan(spark):
+    sides = "array('train', 'test', 'valid', NULL)[id % 4] AS side"
+    features = [f"if(id = 4, NULL, id * {factor}) AS f{factor}" for factor in range(34)]
+    drift = audit.feature_drift(spark.range(11).selectExpr("if(id < 10, 'a', NULL) AS dataset", sides, *features))
+    means = {(row.dataset, row.feature): (row.train_mean, row.test_mean) for row in drift.collect()}
+    assert means == {
+        **{("a", f"f{factor}"): (4 * factor, 5 * factor) for factor in range(34)},
+        **{(None, f"f{factor}"): (None, None) for factor in range(34)},
+    }
+    plan = drift._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    [scan] = [step for step in plan.splitlines() if "partial_avg" in step]
+    assert scan.lstrip(" +-").startswith("*")

@@ -112,15 +112,17 @@ def feature_drift(rows: DataFrame) -> DataFrame:
     features = [name for name in audited_features(rows) if isinstance(rows.schema[name].dataType, has_mean)]
     if not features:
         raise InputError("The rows to audit have no numeric or boolean feature.")
-    sides = [_is(TRAIN), _is(TEST)]
 
-    def means(name: str) -> list[Column]:
-        value = named(name).cast("double")
-        return [F.avg(F.when(side, value)) for side in sides]
+    def mean(name: str) -> list[Column]:
+        return [F.avg(named(name).cast("double"))]
 
+    # Both sides' means in one group would be more fields than Spark compiles into one loop.
+    by_side = aggregate_per_column(rows, features, mean, ("feature", "mean"), [DATASET, SIDE])
+    sides = [F.max(F.when(_is(side), F.col("mean"))).alias(f"{side}_mean") for side in (TRAIN, TEST)]
+    means = by_side.groupBy(DATASET, "feature").agg(*sides)
     difference = F.abs(F.col("train_mean") - F.col("test_mean"))
     larger = F.greatest(F.abs("train_mean"), F.abs("test_mean"))
-    return aggregate_per_column(rows, features, means, ("feature", "train_mean", "test_mean"), [DATASET]).withColumns(
+    return means.withColumns(
         {
             "difference_pct": F.when(difference == 0, 0.0).otherwise(F.try_divide(100 * difference, larger)),
             "drifted": F.coalesce(difference > DRIFT_SHARE * larger, F.lit(False)),

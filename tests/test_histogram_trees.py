@@ -61,6 +61,13 @@ def test_a_pass_is_handed_only_the_scores_and_no_file_of_bins_stays(spark, monke
     assert not any(block.fixed.parent.exists() for block in handed[0])
 
 
+def test_whoever_may_write_to_the_shared_folder_may_write_files_of_bins(spark, monkeypatch, tmp_path):
+    tmp_path.chmod(0o770)
+    monkeypatch.setattr(runtime, "new_folder", lambda _: f"{tmp_path}/new")
+    with runtime.mounted_scratch(spark) as folder:
+        assert folder.stat().st_mode == tmp_path.stat().st_mode
+
+
 def test_a_shared_folder_that_only_spark_reaches_changes_no_tree(spark, monkeypatch, tmp_path):
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bins.link./shared", tmp_path.as_uri())
     assert mounted_path(spark, f"file:{tmp_path}/a b") == Path(tmp_path, "a b")
